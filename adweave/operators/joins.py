@@ -1,6 +1,6 @@
 """Joins on keys that may be null, and broadcasts behind a check of their size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,16 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it has at most `max_rows`.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it has at most `BROADCAST_ROWS`.
 
     A larger one is returned as it is. It is then joined by a shuffle, whose hot partitions adaptive
     execution splits.
     """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    return broadcaster_for(lookup)(lookup)
+
+
+def broadcaster_for(bound: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`broadcast_if_small` for any number of tables that are no larger than `bound`, at the cost of one check."""
+    is_small = bound.select().offset(BROADCAST_ROWS).isEmpty()
+    return F.broadcast if is_small else lambda lookup: lookup

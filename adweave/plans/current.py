@@ -28,7 +28,7 @@ PRODUCT_INPUT = SHOPPING.narrowed({*SHOPPING.key, "currency_code", _CHANNEL, *ME
 
 def campaign_fetches(raw: DataFrame, *extra: str) -> DataFrame:
     """Every fetch of a campaign's day in typed raw rows, with `CAMPAIGN_COLUMNS` and `extra` raw columns."""
-    return _attributable(flatten(raw, CAMPAIGN_INPUT)).select(*CAMPAIGN_COLUMNS, *extra)
+    return _cleaned(flatten(raw, CAMPAIGN_INPUT)).select(*CAMPAIGN_COLUMNS, *extra)
 
 
 def current_campaigns(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
@@ -44,7 +44,7 @@ def campaign_versions(warehouse: Warehouse, settings: Settings = Settings()) ->
 
 def current_products(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
     """The greatest fetch of each key of the shopping report, across all sources."""
-    rows = _attributable(flatten(warehouse.read(PRODUCT_INPUT, settings), PRODUCT_INPUT))
+    rows = _cleaned(flatten(warehouse.read(PRODUCT_INPUT, settings), PRODUCT_INPUT))
     return one_per_key(with_defaults(rows, SHOPPING.null_defaults).select(*PRODUCT_COLUMNS), SHOPPING.key)
 
 
@@ -53,8 +53,11 @@ def identified_products(warehouse: Warehouse, settings: Settings = Settings()) -
     return current_products(warehouse, settings).where(F.col("product_item_id") != "")
 
 
-def _attributable(rows: DataFrame) -> DataFrame:
-    """The rows that name a day and a campaign, with metrics that are not finite as null."""
-    known = rows.where(F.col("date").isNotNull() & (F.col("campaign_id") != 0))
-    cleaned = {metric: finite(F.col(metric)) for metric in ("conversions", "conversions_value")}
-    return known.withColumns({**cleaned, "channel_type": F.col(_CHANNEL)})
+def attributable(rows: DataFrame) -> DataFrame:
+    """The flat rows that name a day and a campaign. An id of 0 names none."""
+    return rows.where(F.col("date").isNotNull() & (F.col("campaign_id") != 0))
+
+
+def _cleaned(rows: DataFrame) -> DataFrame:
+    finite_metrics = {metric: finite(F.col(metric)) for metric in ("conversions", "conversions_value")}
+    return attributable(rows).withColumns({**finite_metrics, "channel_type": F.col(_CHANNEL)})
