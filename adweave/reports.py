@@ -69,19 +69,23 @@ class Report:
             records.setdefault(field.record, []).append(field)
         return records
 
+    @property
+    def raw_runtime(self) -> str:
+        """The name of the runtime column in the raw tables."""
+        return self._raw_name(RUNTIME)
+
     @property
     def raw_schema(self) -> T.StructType:
         """The schema with which raw tables are read.
 
         It names only the fields in use. Scans skip the others, and sources may differ in them.
         """
-        is_json = self.encoding is Encoding.JSON
         schema = T.StructType()
         for record, fields in self.records.items():
             element = T.StructType([T.StructField(field.name, field.type) for field in fields])
-            schema.add(record, TEXT if is_json else T.ArrayType(element))
+            schema.add(record, TEXT if self.encoding is Encoding.JSON else T.ArrayType(element))
         for column in LOADER_COLUMNS:
-            schema.add(column.removeprefix("_") if is_json else column, INTEGER)
+            schema.add(self._raw_name(column), INTEGER)
         return schema.add(LANDED_AT, T.TimestampNTZType())
 
     @property
@@ -108,6 +112,9 @@ class Report:
         fields = tuple(replace(field, type=field.json_type or field.type) for field in self.fields)
         return replace(self, fields=fields, null_defaults=null_defaults, encoding=Encoding.JSON)
 
+    def _raw_name(self, loader_column: str) -> str:
+        return loader_column.removeprefix("_") if self.encoding is Encoding.JSON else loader_column
+
 
 _CURRENCY = Field("customer", "currency_code", "currency_code")
 _DATE = Field("segments", "date", "date", DATE)

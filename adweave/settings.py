@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from typing import Any
 
 from adweave.errors import SettingsError
 from adweave.reports import REPORTS, Encoding, Report
@@ -90,6 +91,17 @@ class Settings:
         if self.lookback_days < 0:
             raise SettingsError(f"lookback_days must not be negative, but is {self.lookback_days}.")
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings from plain values, such as those of a TOML file, named like the attributes."""
+        plain, defaults = dict(values), cls()
+        try:
+            tags = {name: replace(getattr(defaults, name), **plain.pop(name, {})) for name in ("brand", "store")}
+            reports = {name: ReportSettings(**overrides) for name, overrides in plain.pop("reports", {}).items()}
+            return cls(encoding=Encoding(plain.pop("encoding", defaults.encoding)), reports=reports, **tags, **plain)
+        except (TypeError, ValueError) as error:
+            raise SettingsError(f"Invalid settings: {error}") from error
+
     @property
     def target_name(self) -> str:
         """The full name of the schema that holds the unified tables."""

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
 from adweave.operators.joins import join_on
+from adweave.operators.versions import per_key
 from adweave.storage import Location, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,8 @@ MAX_WRITERS_OF_SMALL_CHANGE = 32
 
 _MANIFEST = "_manifest.json"
 _PUBLISHED = "_published"
+_IS_NEW = "_is_new"
+_PLACE = "_place"
 
 Note = Mapping[str, Any]
 
@@ -113,6 +116,26 @@ class PartitionedTable:
             stage.keep(self._conformed(rows))
             self._commit(stage, whole_table=False, note={})
 
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append one row for each key in `rows` that is not stored yet. No stored file is rewritten.
+
+        This needs no staging: after a crash, the same call appends just what is still missing.
+        """
+        if not self.key:
+            raise SettingsError(f"{self.location.path} has no key to recognise rows by.")
+        stored = self.read(self.partitions_of(rows))
+        # A key's place in the stored table and its repeats within `rows` are settled in one shuffle.
+        both = stored.withColumn(_IS_NEW, F.lit(False)).unionByName(self._conformed(rows).withColumn(_IS_NEW, F.lit(True)))
+        others = [column for column in self.schema.names if column not in self.key]
+        first = both.withColumn(_PLACE, F.row_number().over(per_key(self.key).orderBy(_IS_NEW, *others)))
+        missing = first.where((F.col(_PLACE) == 1) & F.col(_IS_NEW)).select(*self.schema.names)
+        ordered = missing.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
+        ordered.write.parquet(self.location.path, mode="append", partitionBy=self.partition_by)
+
+    def partitions_of(self, rows: DataFrame) -> list[date | None]:
+        """The partitions in which `rows` fall, of which there is at most one for each calendar day."""
+        return [partition for (partition,) in rows.select(self.partition_by).distinct().collect()]
+
     def recover(self) -> Note | None:
         """Finish a write that was ready but got interrupted, and return its note; None if there is none.
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
-from adweave.reports import Report
+from adweave.reports import AUDIT_COLUMNS, Report
 from adweave.settings import Settings
 from adweave.sinks.quarantine import Quarantine
 from adweave.sinks.table import PartitionedTable
@@ -29,6 +30,12 @@ class TargetSchema:
         key = report.key if keyed else ()
         return self.table_class(self.location / report.name, report.schema, key=key, cluster_by=report.cluster_by)
 
+    def live_table(self, report: Report) -> PartitionedTable:
+        """The report's table as a stream maintains it. It has no audit columns, since there are no runs."""
+        schema = T.StructType([column for column in report.schema if column.name not in AUDIT_COLUMNS])
+        location = self.location / f"{report.name}_live"
+        return self.table_class(location, schema, key=report.key, cluster_by=report.cluster_by)
+
     def quarantine(self, report: Report) -> Quarantine:
         """Where the report's rejected raw rows go."""
         return Quarantine(self.location / f"{report.name}_quarantine")
