@@ -55,7 +55,8 @@ def heavy_values(rows: DataFrame, column: str, min_share: float = 0.01) -> DataF
     partial = values.groupBy("merge_group").agg(
         F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"), F.count("*").alias("records")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty input, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("records").alias("total_records"),
     )

@@ -1,14 +1,19 @@
 """Strict reading of JSON text that holds a list of records.
 
-`from_json` on its own is too forgiving to validate with. It ignores whatever follows the first
-value, and it answers null both for broken text and for valid text of another shape. So each text
-is parsed inside a frame, `{"name": [<text>, null]}`: the closing null is found in second place only
-if the text is exactly one value.
+An array gives its elements, a lone object counts as one element, and null or any other scalar gives
+none.
 
-Throughout, an array gives its elements, a lone object counts as one element, and null or any other
-scalar gives none.
+`from_json` on its own is too forgiving to validate with. It ignores whatever follows the first
+value, and it answers null both for broken text and for valid text of another shape. So each text is
+parsed inside a frame, `{"slot": [<text>, <seal>]}`. The seal comes out in second place only if the
+text is exactly one value.
 """
 
+from __future__ import annotations
+
+import json
+import operator
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
@@ -18,6 +23,8 @@ from pyspark.sql import types as T
 
 from adweave.functions.numbers import finite
 
+# Random, so that no stored text can imitate a part of the frame.
+_SEAL = secrets.token_hex(6)
 _UNPARSED = "_unparsed"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNPARSED}
 
@@ -27,7 +34,7 @@ _MARK = "s"
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _TYPE_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
-_DECIMAL_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_DECIMAL_NUMBER = r"\A\s*+[+-]?+[\d.]++(?:[eE][+-]?+\d++)?+\s*+\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -41,17 +48,23 @@ def parse_records(fields: Mapping[str, Sequence[str]]) -> Column:
     One parser call covers all columns of a regular row. Only a row with broken text or an element
     of another shape is taken apart column by column.
     """
-    records = {name: T.StructType([T.StructField(field, T.StringType()) for field in fields[name]]) for name in fields}
+    slots = [
+        _Slot(column, F.col(column), T.StructType([T.StructField(name, T.StringType()) for name in names]))
+        for column, names in fields.items()
+    ]
 
-    def one_by_one(name: str) -> Column:
-        return F.transform(_marked_objects(F.col(name)), lambda text: F.from_json(_unmark(text), records[name]))
+    def one_by_one(objects: Column) -> Column:
+        def parsed(position: int, slot: _Slot) -> Column:
+            return F.transform(F.get(objects, position), lambda marked: F.from_json(_unmark(marked), slot.element))
+
+        return F.struct(*(parsed(position, slot).alias(slot.name) for position, slot in enumerate(slots)))
 
     def choose(frame: Column) -> Column:
-        regular = reduce(Column.__and__, (_is_one_value(frame, name, F.col(name)) for name in records))
-        at_once = F.struct(*(_elements(frame, name, F.col(name)).alias(name) for name in records))
-        return F.when(regular, at_once).otherwise(F.struct(*(one_by_one(name).alias(name) for name in records)))
+        at_once = F.struct(*(slot.elements(frame).alias(slot.name) for slot in slots))
+        objects = F.transform(F.array(*fields), _marked_objects)
+        return F.when(_is_intact(frame, slots), at_once).otherwise(_with(objects, one_by_one))
 
-    return _with(_parse_frame({name: F.col(name) for name in records}, records), choose)
+    return _with(_parse_frame(slots), choose)
 
 
 def field_types(text: Column) -> Column:
@@ -90,45 +103,60 @@ def convert(text: Column, kind: T.DataType) -> Column:
             return text.try_cast(kind)
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+class _Slot:
+    """One text's place in a frame. Its elements are read as `element`: text, or a struct of texts."""
 
+    def __init__(self, name: str, text: Column, element: T.StringType | T.StructType) -> None:
+        self.name, self.text, self.element = name, text, element
+        self.field = T.StructField(f"{name}_{_SEAL}", T.ArrayType(T.ArrayType(element)))
+        self._sealed_field = element.names[0] if isinstance(element, T.StructType) else None
+        self._is_array = self._opens_with("[")
 
-def _opens_with(text: Column, brackets: str) -> Column:
-    return text.rlike(rf"\A\s*[{brackets}]")
+    def member(self) -> Column:
+        """This slot as a member of the frame. A text that is not an array is put into one."""
+        seal = json.dumps([{self._sealed_field: _SEAL} if self._sealed_field else _SEAL])
+        array = F.when(self._is_array, self.text).otherwise(F.concat(F.lit("["), self.text, F.lit("]")))
+        return F.concat(F.lit(f'"{self.field.name}":['), F.coalesce(array, F.lit("[]")), F.lit(f",{seal}]"))
 
+    def holds_one_value(self, frame: Column) -> Column:
+        """Whether the parsed frame shows the text to be null or exactly one JSON value."""
+        content = frame[self.field.name]
+        second = F.get(F.get(content, 1), 0)
+        is_sealed = (second[self._sealed_field] if self._sealed_field else second) == _SEAL
+        return is_sealed & (self._is_array | F.isnull(self.text) | (F.size(F.get(content, 0)) == 1))
 
-def _parse_frame(texts: Mapping[str, Column], element_types: Mapping[str, T.DataType]) -> Column:
-    schema = T.StructType([T.StructField(name, T.ArrayType(T.ArrayType(element_types[name]))) for name in texts])
-    members = []
-    for name, text in texts.items():
-        as_array = F.when(_opens_with(text, r"\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-        members.append(F.concat(F.lit(f'"{name}":['), F.coalesce(as_array, F.lit("[]")), F.lit(",null]")))
-    frame = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return F.from_json(frame, schema.add(_UNPARSED, T.StringType()), _STRICT)
+    def elements(self, frame: Column) -> Column:
+        """The text's elements in the parsed frame."""
+        return F.when(self._is_array | self._opens_with("{"), F.get(frame[self.field.name], 0)).otherwise(F.array())
 
+    def _opens_with(self, bracket: str) -> Column:
+        return F.startswith(self.text, F.lit(bracket)) | F.rlike(self.text, F.lit(rf"\A\s+\{bracket}"))
 
-def _is_one_value(frame: Column, name: str, text: Column) -> Column:
-    slots = frame[name]
-    closed = frame[_UNPARSED].isNull() & (F.size(slots) == 2) & F.get(slots, 1).isNull()
-    return closed & ((F.size(F.get(slots, 0)) == 1) | text.isNull() | _opens_with(text, r"\["))
 
+def _parse_frame(slots: Sequence[_Slot]) -> Column:
+    frame = F.concat(F.lit("{"), F.concat_ws(",", *(slot.member() for slot in slots)), F.lit("}"))
+    return F.from_json(frame, T.StructType([slot.field for slot in slots]).add(_UNPARSED, T.StringType()), _STRICT)
 
-def _elements(frame: Column, name: str, text: Column) -> Column:
-    return F.when(_opens_with(text, r"\[{"), F.get(frame[name], 0)).otherwise(F.array())
+
+def _is_intact(frame: Column, slots: Sequence[_Slot]) -> Column:
+    return reduce(operator.and_, (slot.holds_one_value(frame) for slot in slots), F.isnull(frame[_UNPARSED]))
 
 
 def _marked_objects(text: Column) -> Column:
     """Each element's text with its strings marked, or null for a non-object. Null if `text` is invalid."""
 
-    def objects(frame: Column) -> Column:
-        elements = F.when(_is_one_value(frame, "value", text), _elements(frame, "value", text))
+    def objects_in(marked: Column) -> Column:
+        slot = _Slot("value", marked, T.StringType())
+        elements = _with(_parse_frame([slot]), lambda frame: F.when(_is_intact(frame, [slot]), slot.elements(frame)))
         return F.transform(elements, lambda element: F.when(element.startswith("{"), element))
 
-    marked = F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{_MARK}$1"')
-    return _with(_parse_frame({"value": marked}, {"value": T.StringType()}), objects)
+    return _with(F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{_MARK}$1"'), objects_in)
 
 
 def _unmark(marked: Column) -> Column:
     return F.regexp_replace(marked, f'"{_MARK}{_STRING_BODY}"', '"$1"')
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)

@@ -11,8 +11,8 @@ ACCOUNT = ["brand", "store", "currency_code"]
 
 # Outside these elasticities a curve is too flat to steer by, or has no diminishing returns.
 MIN_ELASTICITY, MAX_ELASTICITY = 0.01, 0.99
-# Six passes that each cut the search interval into 32 leave a billionth of it.
-SEARCH_PASSES, SEARCH_STEPS = 6, 32
+# Five passes that each cut the search interval into 64 leave a billionth of it.
+SEARCH_PASSES, SEARCH_STEPS = 5, 64
 
 
 def response_curves(campaigns: DataFrame, *, min_days: int = 10) -> DataFrame:
@@ -64,19 +64,21 @@ def best_budgets(curves: DataFrame, *, min_factor: float = 0.5, max_factor: floa
 
     lowest, highest = F.min("log_return"), F.max("log_return")
     intervals = campaigns.groupBy(*ACCOUNT).agg(lowest.alias("low"), (highest - lowest).alias("width"))
-    small = broadcaster_for(intervals)
+    interval, small = intervals.columns, broadcaster_for(intervals)
 
     low, step = F.col("low"), F.col("width") / SEARCH_STEPS
-    overspends = [F.sum(budget_at(low + step * n) - mean_cost) > 0 for n in range(1, SEARCH_STEPS)]
-    steps_too_low = F.size(F.array_remove(F.array(*overspends), False))
+    trial_steps = F.explode(F.sequence(F.lit(1), F.lit(SEARCH_STEPS - 1)))
+    overspends = (F.sum(budget_at(low + step * F.col("steps")) - mean_cost) > 0).alias("overspends")
     for _ in range(SEARCH_PASSES):
-        tried = campaigns.join(small(intervals), ACCOUNT).groupBy(*intervals.columns).agg(steps_too_low.alias("steps"))
-        intervals = tried.select(*ACCOUNT, (low + step * F.col("steps")).alias("low"), step.alias("width"))
+        trials = campaigns.join(small(intervals), ACCOUNT).withColumn("steps", trial_steps)
+        outcomes = trials.groupBy(*interval, "steps").agg(overspends)
+        too_low = outcomes.groupBy(*interval).agg(F.count_if("overspends").alias("steps"))
+        intervals = too_low.select(*ACCOUNT, (low + step * F.col("steps")).alias("low"), step.alias("width"))
 
     # Blending the budgets at both ends of the last interval makes them add up exactly.
     most, least = budget_at(low), budget_at(low + F.col("width"))
     blend = F.least(F.greatest(F.try_divide(F.sum(mean_cost - least), F.sum(most - least)), F.lit(0.0)), F.lit(1.0))
-    blends = campaigns.join(small(intervals), ACCOUNT).groupBy(*intervals.columns).agg(blend.alias("blend"))
+    blends = campaigns.join(small(intervals), ACCOUNT).groupBy(*interval).agg(blend.alias("blend"))
     budgets = campaigns.join(small(blends), ACCOUNT).withColumn("budget", least + F.col("blend") * (most - least))
     expected_clicks = (F.exp("intercept") * F.pow("budget", elasticity)).alias("expected_clicks")
     return budgets.select(*ACCOUNT, "campaign_id", "mean_cost", "budget", expected_clicks)

@@ -18,12 +18,12 @@ def segment_products(products: DataFrame, *, count: int = 5, seed: int = 1) -> D
     """
     sums = [F.sum(F.greatest(figure, F.lit(0))).alias(figure) for figure in FIGURES]
     figures = materialize(products.groupBy("brand", "product_item_id").agg(*sums))
-    if figures.isEmpty():
+    point = [F.log1p(figure) for figure in FIGURES]
+    if not any(figures.agg(*(F.min(axis) < F.max(axis) for axis in point)).first()):
         return figures.withColumn("segment", F.lit(0))
 
-    point = [F.log1p(figure) for figure in FIGURES]
     points = figures.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2, solver="row").fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in centres))
     return figures.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -1,16 +1,17 @@
 """Validation of raw JSON rows, and their conversion to the shape of typed ones."""
 
+import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.json_text import convert, parse_records
-from adweave.reports import TEXT, Field, Report
+from adweave.reports import TEXT, Field, Report, by_record
 
 FAULTS = "faults"
-_PARSED = "_parsed"
+_TEXTS = "_texts"
 _RECORDS = "_records"
 
 
@@ -20,18 +21,14 @@ def check_records(raw: DataFrame, report: Report) -> DataFrame:
     It lists the `column_name` and `reason` of each bad column: 'invalid_json' if the text is not
     one JSON value, 'bad_value' if a field that is present does not convert to its type.
     """
-    records = report.records
-    names = {record: [field.name for field in fields] for record, fields in records.items()}
-    parsed = spread(raw).withColumn(_PARSED, parse_records(names))
-    texts = {record: F.col(f"{_PARSED}.{record}") for record in records}
-    typed = F.struct(*(_converted(texts[record], fields).alias(record) for record, fields in records.items()))
-    faults = F.array_compact(F.array(*(_fault(record, texts[record], fields) for record, fields in records.items())))
-    checked = parsed.select(*raw.columns, typed.alias(_RECORDS), faults.alias(FAULTS))
+    texts, records, faults = _expressions(report.fields)
+    parsed = _spread(raw).withColumn(_TEXTS, texts).withColumn(_RECORDS, records)
+    checked = parsed.withColumn(FAULTS, faults).drop(_TEXTS)
     return checked.withColumn(FAULTS, F.when(F.size(FAULTS) > 0, F.col(FAULTS)))
 
 
 def without_good_text(checked: DataFrame) -> DataFrame:
-    """Blank the text of good rows, which only their parsed records are needed of, before storing them."""
+    """Blank the text of good rows before storing them, since only their parsed records are needed."""
     is_bad = F.col(FAULTS).isNotNull()
     return checked.withColumns({record: F.when(is_bad, F.col(record)) for record in _record_names(checked)})
 
@@ -52,7 +49,7 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     return without_records(checked).where(F.col(FAULTS).isNotNull())
 
 
-def spread(raw: DataFrame) -> DataFrame:
+def _spread(raw: DataFrame) -> DataFrame:
     """Deal the rows of a source with few file splits out to all cores, since parsing is bound by CPU.
 
     A source with enough splits to keep half of the cores busy is not shuffled.
@@ -65,22 +62,36 @@ def _record_names(checked: DataFrame) -> list[str]:
     return checked.schema[_RECORDS].dataType.names
 
 
-def _converted(records: Column, fields: Sequence[Field]) -> Column:
-    if all(field.type == TEXT for field in fields):
-        return records
-    return F.transform(
-        records, lambda record: F.struct(*(convert(record[field.name], field.type).alias(field.name) for field in fields))
+@cache
+def _expressions(fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
+    """The records as text, the typed records and the faults. They are large, and a stream needs them in every batch."""
+    records = by_record(fields)
+    return (
+        parse_records({record: [field.name for field in records[record]] for record in records}),
+        F.struct(*(_typed(record, records[record]).alias(record) for record in records)),
+        F.array_compact(F.array(*(_fault(record, records[record]) for record in records))),
     )
 
 
-def _fault(column: str, records: Column, fields: Sequence[Field]) -> Column:
+def _typed(record: str, fields: Sequence[Field]) -> Column:
+    def converted(element: Column) -> Column:
+        return F.struct(*(convert(element[field.name], field.type).alias(field.name) for field in fields))
+
+    texts = F.col(f"{_TEXTS}.{record}")
+    return texts if all(field.type == TEXT for field in fields) else F.transform(texts, converted)
+
+
+def _fault(record: str, fields: Sequence[Field]) -> Column:
+    converted = [field.name for field in fields if field.type != TEXT]
+
     def fault(reason: str) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason"))
+        return F.struct(F.lit(record).alias("column_name"), F.lit(reason).alias("reason"))
 
-    def has_bad_value(record: Column) -> Column:
-        lost = (record[field.name].isNotNull() & convert(record[field.name], field.type).isNull() for field in typed)
-        return reduce(Column.__or__, lost)
+    def lost_a_value(text: Column, typed: Column) -> Column:
+        return reduce(operator.or_, (F.isnotnull(text[name]) & F.isnull(typed[name]) for name in converted))
 
-    typed = [field for field in fields if field.type != TEXT]
-    invalid = F.when(records.isNull(), fault("invalid_json"))
-    return invalid.when(F.exists(records, has_bad_value), fault("bad_value")) if typed else invalid
+    invalid = F.when(F.isnull(f"{_TEXTS}.{record}"), fault("invalid_json"))
+    if not converted:
+        return invalid
+    losses = F.zip_with(f"{_TEXTS}.{record}", f"{_RECORDS}.{record}", lost_a_value)
+    return invalid.when(F.array_contains(losses, True), fault("bad_value"))

@@ -165,8 +165,8 @@ class ReportSql:
             FROM (
                 SELECT * {self.defaults and f"REPLACE ({self.defaults})"} FROM (
                     SELECT * FROM ({self.flat}) WHERE {where}
-                    QUALIFY _loader_batch_runtime IS NOT DISTINCT FROM
-                            max(_loader_batch_runtime) OVER (PARTITION BY source_table, {self.key}))
+                    QUALIFY 1 = rank() OVER (
+                        PARTITION BY source_table, {self.key} ORDER BY {descending("_loader_batch_runtime")}))
             ) n LEFT JOIN {rates} x ON x.date = n.date AND x.to_currency_code = n.currency_code)
         """
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adweave.errors import SettingsError
 from adweave.operators.columns import with_defaults, with_loader_columns
 from adweave.operators.json_records import check_records, good_records, rejected_rows, without_good_text
-from adweave.operators.rates import attach_rates, one_rate_per_day
+from adweave.operators.rates import RATE_TABLE_COLUMNS, attach_rates, one_rate_per_day
 from adweave.operators.unnest import project_fields, unnest
 from adweave.operators.versions import newest_versions, one_per_key
 from adweave.reports import AUDIT_COLUMNS, LANDED_AT, SOURCE, Encoding, Report
@@ -23,6 +23,9 @@ def rates_in_use(rates: DataFrame | None, settings: Settings) -> DataFrame | Non
         return None
     if rates is None:
         raise SettingsError("Currency conversion is on, but no exchange rate table was given.")
+    missing = [column for column in RATE_TABLE_COLUMNS if column not in rates.columns]
+    if missing:
+        raise SettingsError(f"The exchange rate table lacks the columns {missing}.")
     if settings.base_currency is None:
         return rates
     return rates.where(F.col("from_currency_code") == settings.base_currency)

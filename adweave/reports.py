@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
@@ -39,6 +39,14 @@ class Field:
     json_type: T.DataType | None = None
 
 
+def by_record(fields: Iterable[Field]) -> dict[str, list[Field]]:
+    """The fields grouped by their record, in order of first appearance."""
+    records: dict[str, list[Field]] = {}
+    for field in fields:
+        records.setdefault(field.record, []).append(field)
+    return records
+
+
 @dataclass(frozen=True)
 class Report:
     """One family of raw tables and the unified table that is built from it.
@@ -64,10 +72,7 @@ class Report:
     @property
     def records(self) -> dict[str, list[Field]]:
         """The kept fields of each raw record column."""
-        records: dict[str, list[Field]] = {}
-        for field in self.fields:
-            records.setdefault(field.record, []).append(field)
-        return records
+        return by_record(self.fields)
 
     @property
     def raw_runtime(self) -> str:

@@ -18,6 +18,10 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.shuffle.partitions": str(cores),
         # Listing a few hundred local folders takes less time than scheduling a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # A refresh runs more distinct stages than the default cache of generated code holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python call site of every expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("adweave")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
