@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import month_start, week_start
 from adweave.functions.numbers import from_micros, or_zero, totals
-from adweave.operators.joins import join_on
+from adweave.operators.skew import with_group_figures
 from adweave.storage import materialize
 
 
@@ -33,23 +33,17 @@ def rolling_spend(campaigns: DataFrame) -> DataFrame:
 
 
 def weekly_change(products: DataFrame) -> DataFrame:
-    """Each ad group's weekly clicks and cost beside those of the week before, and its share of the campaign.
-
-    A campaign may have any number of ad groups, so its total is joined in, not taken from a window.
-    """
+    """Each ad group's weekly clicks and cost beside those of the week before, and its share of the campaign."""
     series = ["campaign_id", "ad_group_id", "currency_code"]
-    campaign_week = ["campaign_id", "currency_code", "week_start"]
-    by_week = products.groupBy(*series, week_start("date").alias("week_start"))
-    weeks = materialize(by_week.agg(*totals("clicks", "cost_micros")))
-    campaign_costs = weeks.groupBy(*campaign_week).agg(F.sum("cost_micros").alias("campaign_cost"))
-
+    sums = products.groupBy(*series, week_start("date").alias("week_start")).agg(*totals("clicks", "cost_micros"))
     week_before = Window.partitionBy(*series).orderBy("day").rangeBetween(-7, -7)
     previous = {f"previous_{column}": F.sum(column).over(week_before) for column in ("clicks", "cost_micros")}
-    compared = weeks.withColumn("day", F.unix_date("week_start")).withColumns(previous)
+    weeks = materialize(sums.withColumn("day", F.unix_date("week_start")).withColumns(previous).drop("day"))
+
+    campaign_week = ["campaign_id", "currency_code", "week_start"]
     change = F.col("cost_micros") - F.col("previous_cost_micros")
-    return join_on(compared, campaign_costs, campaign_week).select(
+    return with_group_figures(weeks, campaign_week, {"campaign_cost": F.sum("cost_micros")}).select(
         *weeks.columns,
-        *previous,
         F.try_divide(change, "previous_cost_micros").alias("cost_change"),
         F.try_divide("cost_micros", "campaign_cost").alias("campaign_share"),
     )

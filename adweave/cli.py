@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweave.errors import AdweaveError, SettingsError
 from adweave.plans.refresh import export, refresh
-from adweave.reports import REPORTS, Encoding
+from adweave.reports import REPORT_NAMES, Encoding
 from adweave.settings import Run, Settings
 from adweave.sinks import TargetSchema
 from adweave.sources import FolderWarehouse, MetastoreWarehouse, StackedWarehouse, Warehouse
@@ -44,6 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = SparkSession.builder.getOrCreate()
         target = TargetSchema.under(spark, options.target_root, settings)
         results = JOBS[options.job](_warehouse(spark, options), target, _rates(spark, options), settings, run)
+        if options.register:
+            for report in settings.enabled_reports():
+                target.register(report)
     except AdweaveError as error:
         print(f"adweave: {error}", file=sys.stderr)
         return 1
@@ -56,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adweave", description="Unify the raw ad reports of many brands and stores.")
     parser.add_argument("job", choices=JOBS, help="refresh: keep one row for each key; export: rebuild with all ties")
     parser.add_argument("--target-root", required=True, metavar="FOLDER", help="where the target schema lies")
+    parser.add_argument("--register", action="store_true", help="also list the tables in the session's catalog")
 
     group = parser.add_argument_group("raw tables")
     layout = group.add_mutually_exclusive_group(required=True)
@@ -79,8 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     group.add_argument("--base-currency", metavar="CODE")
     group.add_argument("--lookback-days", type=int, metavar="DAYS")
     group.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
-    names = [report.name for report in REPORTS[Encoding.TYPED]]
-    group.add_argument("--disable", action="append", default=[], choices=names, help="leave this report alone")
+    group.add_argument("--disable", action="append", default=[], choices=REPORT_NAMES, help="leave this report alone")
 
     group = parser.add_argument_group("run")
     group.add_argument("--run-id", default=Run().id, metavar="ID", help="stamped on the rows (default: %(default)s)")

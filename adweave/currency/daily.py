@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import month_start
 from adweave.functions.numbers import from_micros, is_positive, or_zero, totals
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.storage import materialize
 
 CURRENCY_DAY = ["date", "currency_code"]

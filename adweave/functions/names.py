@@ -1,4 +1,4 @@
-"""What a raw table's name tells about it."""
+"""Table names, and what they tell about a table."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def name_tag(table_name: Column, tag: NameTag) -> Column:
         return F.lit(tag.default)
     part = tag.position + 1 if tag.position >= 0 else tag.position
     return F.split_part(table_name, F.lit("_"), F.lit(part))
+
+
+def quoted_name(*parts: str) -> str:
+    """A qualified name for use in SQL, whatever characters its parts hold."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

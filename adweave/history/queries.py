@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adweave.history.names import name_periods
 from adweave.history.restatements import conversion_lag, restatements
 from adweave.history.snapshots import monthly_totals_as_of
-from adweave.plans.current import CAMPAIGN_INPUT, campaign_fetches, campaign_versions
-from adweave.plans.unify import flatten
+from adweave.plans.current import CAMPAIGN_INPUT, campaign_fetches, campaign_versions, flat_rows
 from adweave.reports import CAMPAIGN, LANDED_AT
 from adweave.sources import StackedWarehouse
 
@@ -27,11 +26,11 @@ def conversion_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_as_of_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals as they were known at each month's close, to explain why reported figures moved."""
-    fetches = campaign_fetches(StackedWarehouse(spark, data_dir).read(CAMPAIGN_INPUT), LANDED_AT)
+    fetches = campaign_fetches(flat_rows(StackedWarehouse(spark, data_dir), CAMPAIGN_INPUT), LANDED_AT)
     return monthly_totals_as_of(fetches, MONTH_CLOSES)
 
 
 def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's names, with the period in which each was valid."""
     names = CAMPAIGN.narrowed(["campaign_id", "campaign_name"])
-    return name_periods(flatten(StackedWarehouse(spark, data_dir).read(names), names))
+    return name_periods(flat_rows(StackedWarehouse(spark, data_dir), names))

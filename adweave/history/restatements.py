@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import epoch_day
-from adweave.operators.versions import per_key
+from adweave.operators.keys import per_key
 from adweave.plans.current import CAMPAIGN_DAY
 from adweave.reports import METRICS, RUNTIME
 

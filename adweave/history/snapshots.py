@@ -3,21 +3,32 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import calendar_day, month_start
 from adweave.functions.numbers import totals
-from adweave.operators.versions import one_per_key
+from adweave.operators.keys import per_key
+from adweave.operators.versions import one_per_key, precedence
 from adweave.plans.current import CAMPAIGN_DAY
 from adweave.reports import LANDED_AT
 
 
 def known_as_of(fetches: DataFrame, days: Sequence[date]) -> DataFrame:
-    """For each `as_of` in `days`, the greatest fetch of every campaign day that had landed when it began."""
-    landed = calendar_day(F.col(LANDED_AT))
-    visible = fetches.withColumn("as_of", F.explode(F.lit(sorted(set(days))))).where(landed < F.col("as_of"))
-    return one_per_key(visible.drop(LANDED_AT), ["as_of", *CAMPAIGN_DAY])
+    """For each `as_of` in `days`, the greatest fetch of every campaign day that had landed when it began.
+
+    A fetch holds from the first snapshot that sees it until the first that sees a greater one. Rows
+    are repeated for their snapshots only after that is settled, so more snapshots add no sorting.
+    """
+    days = sorted(set(days))
+    first_seen = sum((calendar_day(F.col(LANDED_AT)) >= day).cast("int") for day in days)
+    seen = fetches.withColumn("first_seen", first_seen).where(F.col("first_seen") < len(days)).drop(LANDED_AT)
+    key = [*CAMPAIGN_DAY, "first_seen"]
+    greatest_first = per_key(CAMPAIGN_DAY).orderBy(*precedence(seen.columns, key))
+    beaten_from = F.min("first_seen").over(greatest_first.rowsBetween(Window.unboundedPreceding, -1))
+    spans = one_per_key(seen, key).withColumn("span", F.coalesce(beaten_from, F.lit(len(days))) - F.col("first_seen"))
+    as_of = F.explode(F.slice(F.lit(days), F.col("first_seen") + 1, F.col("span")))
+    return spans.where(F.col("span") > 0).withColumn("as_of", as_of).drop("first_seen", "span")
 
 
 def monthly_totals_as_of(fetches: DataFrame, days: Sequence[date]) -> DataFrame:

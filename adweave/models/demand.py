@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.operators.joins import broadcaster_for
+from adweave.operators.broadcasts import broadcaster_for
 from adweave.storage import materialize
 
 

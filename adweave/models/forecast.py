@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.storage import materialize
 
 # A campaign counts as running if it had spend in this many days before the forecast starts.

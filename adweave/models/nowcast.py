@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.history.restatements import age_days
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.plans.current import CAMPAIGN_DAY
 from adweave.reports import RUNTIME
 from adweave.storage import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero, total
-from adweave.operators.versions import per_key
+from adweave.operators.keys import per_key
 from adweave.storage import materialize
 
 EXAMPLE = ["brand", "store", "product_item_id", "date"]

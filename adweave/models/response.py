@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import from_micros
-from adweave.operators.joins import broadcaster_for
+from adweave.operators.broadcasts import broadcaster_for
 from adweave.storage import materialize
 
 ACCOUNT = ["brand", "store", "currency_code"]

@@ -1,6 +1,6 @@
-"""Joins on keys that may be null, and broadcasts behind a check of their size."""
+"""Broadcasts behind a check of their size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null equals null. The key columns are the left side's."""
-    renamed = {column: f"_right_{column}" for column in key}
-    condition = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has at most `BROADCAST_ROWS`.
 

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.reports import LOADER_COLUMNS
+from adweave.reports import Report
 from adweave.settings import Run
 
 
-def with_loader_columns(raw: DataFrame) -> DataFrame:
-    """Name the loader's columns `_loader_*`, also where a warehouse drops the leading underscore."""
-    return raw.withColumnsRenamed({column.removeprefix("_"): column for column in LOADER_COLUMNS})
+def with_loader_columns(raw: DataFrame, report: Report) -> DataFrame:
+    """Name the loader's columns `_loader_*`, whatever the report's raw tables call them."""
+    return raw.withColumnsRenamed({raw_name: column for column, raw_name in report.raw_loader_columns.items()})
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, int | str]) -> DataFrame:

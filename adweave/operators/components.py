@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.skew import with_group_figures
 from adweave.storage import materialize, work_folder
 
 
@@ -18,8 +19,7 @@ def star_edges(members: DataFrame, scope: Sequence[str], group: Sequence[str]) -
 
     A group of n members gives n - 1 edges, not all of its pairs.
     """
-    hubs = members.groupBy(*scope, *group).agg(F.min("node").alias("a"), F.max("node").alias("_last"))
-    linked = members.join(hubs.where(F.col("a") != F.col("_last")), [*scope, *group])
+    linked = with_group_figures(members.select(*scope, *group, "node"), [*scope, *group], {"a": F.min("node")})
     return linked.where(F.col("node") != F.col("a")).select(*scope, "a", F.col("node").alias("b"))
 
 
@@ -29,9 +29,8 @@ def with_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str]) ->
     `nodes` holds each node once. `edges` joins nodes `a` and `b` within a scope, in any direction.
     Neither nodes nor scope columns may be null.
     """
-    labels = _labels(edges, scope)
-    sizes = labels.groupBy(*scope, "label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    connected = labels.join(sizes, [*scope, "label"]).drop("label")
+    figures = {"component": F.min("node"), "component_size": F.count("*")}
+    connected = with_group_figures(_labels(edges, scope), [*scope, "label"], figures).drop("label")
     alone = {"component": F.coalesce("component", "node"), "component_size": F.coalesce("component_size", F.lit(1))}
     return nodes.join(connected, [*scope, "node"], "left").withColumns(alone)
 

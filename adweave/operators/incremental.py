@@ -25,8 +25,7 @@ def find_cutoff(stored: DataFrame, lookback_days: int) -> int:
 
 def loaded_since(raw: DataFrame, cutoff: int) -> DataFrame:
     """The rows fetched at or after `cutoff`, whatever their report date. Rows without a runtime are left out."""
-    runtime = RUNTIME if RUNTIME in raw.columns else RUNTIME.removeprefix("_")
-    return raw.where(F.col(runtime) >= cutoff)
+    return raw.where(F.col(RUNTIME) >= cutoff)
 
 
 def landed_before(moment: datetime) -> Column:

@@ -15,7 +15,7 @@ from adweave.operators.rates import RATE, RATE_CODE, attach_rates, join_rates, w
 from adweave.operators.timezones import with_local_times
 from adweave.operators.unnest import unnest, unnest_child, unnest_text, unnest_text_child
 from adweave.operators.versions import newest_versions, with_version_rank
-from adweave.plans.current import current_campaigns
+from adweave.plans.current import current_campaigns, flat_rows
 from adweave.plans.presets import FIRST_RUN, MANUAL_RUN, settings_for
 from adweave.plans.unify import flatten, report_rows, usable_records
 from adweave.reports import (
@@ -93,7 +93,8 @@ def default_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader columns of the raw JSON campaign rows, under the names that the unified tables use."""
-    return with_loader_columns(StackedWarehouse(spark, data_dir).stack(CAMPAIGN_JSON)).select(SOURCE, *LOADER_COLUMNS)
+    raw = StackedWarehouse(spark, data_dir).stack(CAMPAIGN_JSON)
+    return with_loader_columns(raw, CAMPAIGN_JSON).select(SOURCE, *LOADER_COLUMNS)
 
 
 def add_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def store_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
-    return flatten(StackedWarehouse(spark, data_dir).read(report), report)
+    return flat_rows(StackedWarehouse(spark, data_dir), report)
 
 
 def _tracking_parameters(rows: DataFrame, runtime: str) -> DataFrame:

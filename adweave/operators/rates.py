@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import calendar_day
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 
 RATE_TABLE_COLUMNS = ("date", "from_currency_code", "to_currency_code", "value")
 RATE = "exchange_currency_rate"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.operators.joins import join_on
+from adweave.operators.keys import join_on
 from adweave.storage import materialize
 
 _SLICE = "_slice"

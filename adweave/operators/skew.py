@@ -1,29 +1,50 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping a key that holds a large share of the rows from ending up in one task.
 
-from collections.abc import Sequence
+A key is hot if a sample shows it with thousands of rows and with more than one in `MAX_HOT_KEYS` of
+all. That bounds their number, so one row for each can be broadcast, and their own rows need not be
+shuffled at all. The sample only picks a key's route. Results are the same on either.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.keys import join_on, per_key
+
 SAMPLE_FRACTION = 0.002
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 10_000
 
 
-def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Divide `rows` into those of ordinary keys and those of hot keys, or None if there are none.
-
-    A key is hot if a sample shows it with thousands of rows and more than one in `MAX_HOT_KEYS` of
-    all, which bounds their number. The sample only picks a key's route: all its rows end up on the
-    same side, and no row is left out.
-    """
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition on the key columns that holds for the hot keys of `rows`, or None if there are none."""
     key_hash = F.xxhash64(*key)
     sampled = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
     counts = sampled.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
     frequent = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     sample_size = frequent.pop(None, 0)
     hot_hashes = [value for value, count in frequent.items() if count * MAX_HOT_KEYS > sample_size]
-    if not hot_hashes:
-        return rows, None
-    is_hot = key_hash.isin(hot_hashes)
-    return rows.where(~is_hot), rows.where(is_hot)
+    return key_hash.isin(hot_hashes) if hot_hashes else None
+
+
+def with_group_figures(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add to each row the named `aggregates` over all rows of its key, as a window would for small groups.
+
+    `rows` is read more than once, so it should come straight from storage.
+    """
+    in_window = {name: aggregate.over(per_key(key)) for name, aggregate in aggregates.items()}
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return rows.withColumns(in_window)
+    figures = rows.where(is_hot).groupBy(*key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return rows.where(~is_hot).withColumns(in_window).unionByName(join_on(rows, F.broadcast(figures), key))
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_on` with a `lookup` of any size that has at most one row for each key, in the same types."""
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return join_on(rows, lookup, key, how)
+    hot = join_on(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), key, how)
+    return join_on(rows.where(~is_hot), lookup, key, how).unionByName(hot)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import add_time
 from adweave.functions.numbers import or_zero
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.reports import SOURCE
 
 MAX_OFFSET_HOURS = 24

@@ -5,11 +5,12 @@ In every key, null equals null. In every order, null is least.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.operators.joins import broadcast_if_small, join_on
-from adweave.operators.skew import split_hot_keys
+from adweave.operators.broadcasts import broadcast_if_small
+from adweave.operators.keys import join_on, per_key
+from adweave.operators.skew import find_hot_keys
 from adweave.reports import BATCH_ID, RUNTIME
 from adweave.storage import materialize
 
@@ -22,12 +23,12 @@ def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Because ties stay, no map-side step can shrink a hot key. Such keys are not shuffled at all:
     their greatest runtimes, at most `MAX_HOT_KEYS` rows, are broadcast to where their rows lie.
     """
-    ordinary, hot = split_hot_keys(rows, key)
-    newest = ordinary.withColumn(_RANK, _version_rank(key)).where(F.col(_RANK) == 1).drop(_RANK)
-    if hot is None:
-        return newest
-    greatest = hot.groupBy(*key).agg(F.max(RUNTIME).alias(RUNTIME))
-    return newest.unionByName(join_on(hot, F.broadcast(greatest), [*key, RUNTIME], "semi"))
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return _first_rank(rows, _version_rank(key))
+    greatest = rows.where(is_hot).groupBy(*key).agg(F.max(RUNTIME).alias(RUNTIME))
+    hot = join_on(rows, F.broadcast(greatest), [*key, RUNTIME], "semi")
+    return _first_rank(rows.where(~is_hot), _version_rank(key)).unionByName(hot)
 
 
 def with_version_rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,12 +36,13 @@ def with_version_rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     For a hot key, only its distinct runtimes are ranked, one for each load, and joined back.
     """
-    ordinary, hot = split_hot_keys(rows, key)
-    ranked = ordinary.withColumn("version_rank", _version_rank(key))
-    if hot is None:
-        return ranked
-    loads = materialize(hot.select(*key, RUNTIME).distinct().withColumn("version_rank", _version_rank(key)))
-    return ranked.unionByName(join_on(hot, broadcast_if_small(loads), [*key, RUNTIME]))
+    rank = {"version_rank": _version_rank(key)}
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
+        return rows.withColumns(rank)
+    loads = materialize(rows.where(is_hot).select(*key, RUNTIME).distinct().withColumns(rank))
+    hot = join_on(rows.where(is_hot), broadcast_if_small(loads), [*key, RUNTIME])
+    return rows.where(~is_hot).withColumns(rank).unionByName(hot)
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -49,24 +51,18 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The choice depends on the values alone, so repeating, reordering or splitting the input changes
     nothing. Each task passes on one row for a key before the shuffle, however hot the key is.
     """
-    order = [F.desc_nulls_last(column) for column in precedence(rows.columns, key)]
-    return rows.withColumn(_RANK, F.row_number().over(per_key(key).orderBy(*order))).where(F.col(_RANK) == 1).drop(_RANK)
+    return _first_rank(rows, F.row_number().over(per_key(key).orderBy(*precedence(rows.columns, key))))
 
 
-def precedence(columns: Sequence[str], key: Sequence[str]) -> list[str]:
-    """The columns that decide between rows of one key: runtime, batch, then the rest by name."""
+def precedence(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
+    """The order that puts a key's greatest row first: by runtime, batch, then the other columns by name."""
     leading = (RUNTIME, BATCH_ID)
     rest = sorted(set(columns) - set(leading))
-    return [column for column in (*leading, *rest) if column not in key]
+    return [F.desc_nulls_last(column) for column in (*leading, *rest) if column not in key]
 
 
-def per_key(key: Sequence[str]) -> WindowSpec:
-    """A window over the rows of each key.
-
-    Spark's sorter settles most comparisons from the first eight bytes of the first column. Dates
-    and resource names hardly differ there, so the key's hash goes first.
-    """
-    return Window.partitionBy(F.xxhash64(*key), *key)
+def _first_rank(rows: DataFrame, rank: Column) -> DataFrame:
+    return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def _version_rank(key: Sequence[str]) -> Column:

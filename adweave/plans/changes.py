@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero
-from adweave.operators.joins import join_on
+from adweave.operators.keys import join_on
 from adweave.reports import AUDIT_COLUMNS, METRICS, RUNTIME
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero
-from adweave.operators.joins import join_on
+from adweave.operators.skew import look_up
 from adweave.plans.unify import flatten
-from adweave.reports import RUNTIME, SOURCE, Report
+from adweave.reports import RUNTIME, SOURCE, Field, Report
 from adweave.storage import Location, materialize
 
 
@@ -18,23 +18,23 @@ def needed_rows(raw: DataFrame, report: Report) -> DataFrame:
     """
     keys = report.narrowed(report.key)
     version = [SOURCE, RUNTIME, *report.key]
-    arrays = {record: _key_fields(record, [field.name for field in fields]) for record, fields in keys.records.items()}
-    copies = {f"_{record}": array for record, array in arrays.items()}
+    arrays = {record: _key_fields(record, fields) for record, fields in keys.records.items()}
+    whole_arrays = {f"_all_{record}": array for record, array in arrays.items()}
+    identity = [SOURCE, RUNTIME, *whole_arrays]
 
     def flat_keys(rows: DataFrame) -> DataFrame:
-        return flatten(rows.select(SOURCE, RUNTIME, *(c.alias(name) for name, c in (arrays | copies).items())), keys)
+        return flatten(rows.withColumns(arrays | whole_arrays).select(*identity, *arrays), keys)
 
     newest = materialize(flat_keys(raw).groupBy(SOURCE, *report.key).agg(F.max(RUNTIME).alias(RUNTIME)))
     has_several_keys = F.greatest(F.lit(1), *(F.array_size(record) for record in arrays)) > 1
 
     only_key = {field.column: F.get(field.record, 0)[field.name] for field in keys.fields}
-    single = join_on(raw.where(~has_several_keys).withColumns(only_key), newest, version, "semi")
+    with_one_key = look_up(raw.where(~has_several_keys).withColumns(only_key), newest, version, "semi")
 
-    several = raw.where(has_several_keys)
-    identity = [SOURCE, RUNTIME, *copies]
-    chosen = join_on(flat_keys(several), newest, version, "semi").select(*identity).distinct()
-    multiple = join_on(several.withColumns(copies), chosen, identity, "semi")
-    return single.select(*raw.columns).unionByName(multiple.select(*raw.columns))
+    several = materialize(raw.where(has_several_keys))
+    chosen = look_up(flat_keys(several), newest, version, "semi").select(*identity).distinct()
+    with_several_keys = look_up(several.withColumns(whole_arrays), chosen, identity, "semi")
+    return with_one_key.select(*raw.columns).unionByName(with_several_keys.select(*raw.columns))
 
 
 def compact(raw: DataFrame, report: Report, destination: Location) -> DataFrame:
@@ -50,6 +50,6 @@ def compact(raw: DataFrame, report: Report, destination: Location) -> DataFrame:
     return counts.withColumn("rows_dropped", F.col("rows_before") - F.col("rows_after"))
 
 
-def _key_fields(record: str, names: list[str]) -> Column:
+def _key_fields(record: str, fields: list[Field]) -> Column:
     """An array of records cut down to some fields, in a form that lets the scan skip the others."""
-    return F.arrays_zip(*(F.col(f"{record}.{name}").alias(name) for name in names))
+    return F.arrays_zip(*(F.col(f"{record}.{field.name}").alias(field.name) for field in fields))

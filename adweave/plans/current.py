@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from adweave.functions.numbers import finite
 from adweave.operators.columns import with_defaults
 from adweave.operators.versions import one_per_key
-from adweave.plans.unify import flatten
-from adweave.reports import BATCH_ID, CAMPAIGN, METRICS, RUNTIME, SHOPPING
+from adweave.plans.unify import flatten, usable_records
+from adweave.reports import BATCH_ID, CAMPAIGN, METRICS, RUNTIME, SHOPPING, Encoding, Report
 from adweave.settings import Settings
 from adweave.sources import Warehouse
 
@@ -26,26 +26,21 @@ CAMPAIGN_INPUT = CAMPAIGN.narrowed({*CAMPAIGN.key, "currency_code", _CHANNEL, *M
 PRODUCT_INPUT = SHOPPING.narrowed({*SHOPPING.key, "currency_code", _CHANNEL, *METRICS})
 
 
-def campaign_fetches(raw: DataFrame, *extra: str) -> DataFrame:
-    """Every fetch of a campaign's day in typed raw rows, with `CAMPAIGN_COLUMNS` and `extra` raw columns."""
-    return _cleaned(flatten(raw, CAMPAIGN_INPUT)).select(*CAMPAIGN_COLUMNS, *extra)
-
-
 def current_campaigns(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
     """The greatest fetch of each campaign and day, across all sources and names."""
-    return one_per_key(campaign_fetches(warehouse.read(CAMPAIGN_INPUT, settings)), CAMPAIGN_DAY)
+    return one_per_key(campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings)), CAMPAIGN_DAY)
 
 
 def campaign_versions(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
     """What each load reported for each campaign and day: one row for every known runtime."""
-    raw = warehouse.read(CAMPAIGN_INPUT, settings).where(F.col(RUNTIME).isNotNull())
-    return one_per_key(campaign_fetches(raw), [*CAMPAIGN_DAY, RUNTIME])
+    fetches = campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings))
+    return one_per_key(fetches.where(F.col(RUNTIME).isNotNull()), [*CAMPAIGN_DAY, RUNTIME])
 
 
 def current_products(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
     """The greatest fetch of each key of the shopping report, across all sources."""
-    rows = _cleaned(flatten(warehouse.read(PRODUCT_INPUT, settings), PRODUCT_INPUT))
-    return one_per_key(with_defaults(rows, SHOPPING.null_defaults).select(*PRODUCT_COLUMNS), SHOPPING.key)
+    rows = with_defaults(_cleaned(flat_rows(warehouse, PRODUCT_INPUT, settings)), SHOPPING.null_defaults)
+    return one_per_key(rows.select(*PRODUCT_COLUMNS), SHOPPING.key)
 
 
 def identified_products(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
@@ -53,6 +48,25 @@ def identified_products(warehouse: Warehouse, settings: Settings = Settings()) -
     return current_products(warehouse, settings).where(F.col("product_item_id") != "")
 
 
+def flat_rows(warehouse: Warehouse, wanted: Report, settings: Settings = Settings()) -> DataFrame:
+    """Every fetch, flattened, with the columns and types of the typed report `wanted`, from either encoding.
+
+    Typed sources are read in just those fields. JSON sources are validated in all of theirs.
+    """
+    types = {field.column: field.type for field in wanted.fields}
+    report = settings.report(wanted.name)
+    if report.encoding is Encoding.TYPED:
+        report = report.narrowed(types)
+        return flatten(warehouse.read(report, settings), report)
+    rows = flatten(usable_records(warehouse.read(report, settings), report), report)
+    return rows.withColumns({column: F.col(column).try_cast(kind) for column, kind in types.items()})
+
+
+def campaign_fetches(rows: DataFrame, *extra: str) -> DataFrame:
+    """The `attributable` flat campaign rows, in `CAMPAIGN_COLUMNS` and any `extra` columns."""
+    return _cleaned(rows).select(*CAMPAIGN_COLUMNS, *extra)
+
+
 def attributable(rows: DataFrame) -> DataFrame:
     """The flat rows that name a day and a campaign. An id of 0 names none."""
     return rows.where(F.col("date").isNotNull() & (F.col("campaign_id") != 0))

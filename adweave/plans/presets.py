@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from adweave.reports import REPORTS, Encoding, Report
+from adweave.reports import REPORT_NAMES, Encoding, Report
 from adweave.settings import ReportSettings, Run, Settings
 from adweave.sinks import TargetSchema
 from adweave.storage import work_folder
@@ -21,7 +21,7 @@ CATALOGS = {Encoding.TYPED: "lake", Encoding.JSON: "vault"}
 
 def settings_for(report: Report, overrides: ReportSettings = ReportSettings(), **changes: Any) -> Settings:
     """Settings that enable only `report`, in the catalog of its encoding."""
-    reports = {other.name: ReportSettings(enabled=False) for other in REPORTS[report.encoding]}
+    reports = dict.fromkeys(REPORT_NAMES, ReportSettings(enabled=False))
     only = Settings(CATALOGS[report.encoding], encoding=report.encoding, reports={**reports, report.name: overrides})
     return replace(only, **changes)
 

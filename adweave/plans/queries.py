@@ -164,7 +164,7 @@ def shopping_raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw product rows each source keeps when superseded fetches are dropped."""
     warehouse = StackedWarehouse(spark, data_dir)
     stored = warehouse.table("shopping_raw")
-    raw = warehouse.sources(SHOPPING).tag(stored).select(*stored.columns)
+    raw = warehouse.sources(SHOPPING).consolidate(stored).select(*stored.columns)
     return compact(raw, SHOPPING, work_folder(spark) / "shopping_raw")
 
 

@@ -72,9 +72,11 @@ def export(
     inputs = [(report, warehouse.read(report, settings)) for report in settings.enabled_reports()]
     results = []
     for report, raw in inputs:
+        table = target.table(report, keyed=False)
+        table.recover()
         with _screened(raw, report, target, run) as records:
             rows = with_audit_columns(report_rows(records, report, rates), run)
-            results.append(RefreshResult(report.name, None, target.table(report, keyed=False).replace(rows)))
+            results.append(RefreshResult(report.name, None, table.replace(rows)))
     return results
 
 

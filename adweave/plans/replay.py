@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from adweave.functions.numbers import total
 from adweave.operators.incremental import landed_before
 from adweave.plans.refresh import RefreshResult, refresh
-from adweave.reports import Report
 from adweave.settings import Run, Settings
 from adweave.sinks import PartitionedTable, TargetSchema
 from adweave.sinks.table import is_among
@@ -27,8 +26,8 @@ class WarehouseAsOf(Warehouse):
     def list_tables(self, catalog: str, schema: str) -> DataFrame:
         return self._warehouse.list_tables(catalog, schema)
 
-    def scan(self, sources: Sources, report: Report, settings: Settings) -> DataFrame:
-        return self._warehouse.scan(sources, report, settings).where(landed_before(self._moment))
+    def scan(self, sources: Sources, settings: Settings) -> DataFrame:
+        return self._warehouse.scan(sources, settings).where(landed_before(self._moment))
 
 
 def replay_schedule(

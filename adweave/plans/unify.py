@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.errors import SettingsError
-from adweave.operators.columns import with_defaults, with_loader_columns
+from adweave.operators.columns import with_defaults
 from adweave.operators.json_records import check_records, good_records, rejected_rows, without_good_text
 from adweave.operators.rates import RATE_TABLE_COLUMNS, attach_rates, one_rate_per_day
 from adweave.operators.unnest import project_fields, unnest
@@ -40,7 +40,7 @@ def decode(raw: DataFrame, report: Report, folder: WorkFolder) -> tuple[DataFram
     if report.encoding is Encoding.TYPED:
         return raw, None
     checked = folder.keep(without_good_text(check_records(raw, report)))
-    return with_loader_columns(good_records(checked)), rejected_rows(checked).drop("brand", "store")
+    return good_records(checked), rejected_rows(checked).drop("brand", "store")
 
 
 def usable_records(raw: DataFrame, report: Report) -> DataFrame:

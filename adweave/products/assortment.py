@@ -5,23 +5,35 @@ from pyspark.sql import functions as F
 
 from adweave.functions.datetimes import week_start
 from adweave.functions.numbers import totals
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.storage import materialize
 
 LISTING = ["brand", "store", "product_item_id"]
 
 
 def product_list(products: DataFrame) -> DataFrame:
-    """Each store's products, with their latest title and the period in which they were advertised."""
-    title = F.nullif("product_title", F.lit(""))
-    latest_title = F.max(F.when(title.isNotNull(), F.struct("date", "product_title")))["product_title"]
-    return products.groupBy(*LISTING).agg(
-        latest_title.alias("current_title"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("active_days"),
+    """Each store's products, with their latest title and the period in which they were advertised.
+
+    Days are first folded into one set for each campaign and title, so the distinct counts see a few
+    rows for each product and not all of its daily ones.
+    """
+    title = F.nullif("product_title", F.lit("")).alias("title")
+    stints = materialize(products.groupBy(*LISTING, "campaign_id", title).agg(F.collect_set("date").alias("days")))
+    days = stints.withColumn("date", F.explode("days")).groupBy(*LISTING).agg(F.collect_set("date").alias("days"))
+    dated_title = F.when(F.col("title").isNotNull(), F.struct(F.array_max("days"), "title"))
+    described = stints.groupBy(*LISTING).agg(
+        F.max(dated_title)["title"].alias("current_title"),
         F.count_distinct("campaign_id").alias("campaign_count"),
-        F.count_distinct(title).alias("title_count"),
+        F.count_distinct("title").alias("title_count"),
+    )
+    return described.join(days, LISTING).select(
+        *LISTING,
+        "current_title",
+        F.array_min("days").alias("first_date"),
+        F.array_max("days").alias("last_date"),
+        F.size("days").cast("long").alias("active_days"),
+        "campaign_count",
+        "title_count",
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adweave.functions.numbers import totals
 from adweave.functions.text import ascii_lower, word_set
 from adweave.operators.components import star_edges, with_components
+from adweave.operators.skew import with_group_figures
 from adweave.storage import materialize
 
 BRAND = ["brand"]
@@ -41,16 +42,15 @@ def match_products(products: DataFrame, *, min_similarity: float = MIN_SIMILARIT
     ids = listings.groupBy("brand", "node").agg(latest_title.alias("product_title"), *totals(*FIGURES))
     matched = materialize(with_components(ids, _links(listings, min_similarity), BRAND))
 
-    combined = [F.sum(figure).alias(f"matched_{figure}") for figure in FIGURES]
-    consolidated = matched.groupBy("brand", "component").agg(*combined)
-    return matched.join(consolidated, ["brand", "component"]).select(
+    combined = {f"matched_{figure}": F.sum(figure) for figure in FIGURES}
+    return with_group_figures(matched, ["brand", "component"], combined).select(
         "brand",
         F.col("node").alias("product_item_id"),
         "product_title",
         F.col("component").alias("matched_product_id"),
         F.col("component_size").alias("matched_ids"),
         *FIGURES,
-        *(f"matched_{figure}" for figure in FIGURES),
+        *combined,
     )
 
 
@@ -83,7 +83,7 @@ def _weighted(wordings: DataFrame, min_similarity: float) -> DataFrame:
     followed, in both, by enough weight to reach the threshold. Only such words are probes.
     """
     words = wordings.select(*WORDING, F.explode("words").alias("word"))
-    counted = words.join(words.groupBy("brand", "word").agg(F.count("*").alias("uses")), ["brand", "word"])
+    counted = with_group_figures(words, ["brand", "word"], {"uses": F.count("*")})
     common_first = Window.partitionBy("wording", "brand").orderBy(F.desc("uses"), F.desc("word"))
 
     def weight_up_to(last_row: int) -> Column:

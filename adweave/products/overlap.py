@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.skew import with_group_figures
 from adweave.storage import materialize
 
 STORE = ["brand", "store"]
@@ -36,11 +37,11 @@ def _shared_days(schedules: DataFrame, campaigns_per_tile: int) -> DataFrame:
     The campaigns of a popular product are dealt into tiles. Each pair of tiles is a join key of its
     own, so the product's work is spread over many tasks and none of it is skipped.
     """
-    rivals = schedules.groupBy(*PRODUCT).count().where(F.col("count") > 1)
-    tiles = F.ceil(F.col("count") / campaigns_per_tile)
+    counted = with_group_figures(schedules, PRODUCT, {"rivals": F.count("*")})
+    contested = materialize(counted.where(F.col("rivals") > 1))
+    tiles = F.ceil(F.col("rivals") / campaigns_per_tile)
     own_tile = F.pmod(F.xxhash64("campaign_id"), tiles)
     any_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    contested = schedules.join(rivals, PRODUCT)
 
     def side(name: str, other: str) -> DataFrame:
         return contested.select(

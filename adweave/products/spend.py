@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adweave.functions.datetimes import month_start
 from adweave.functions.numbers import total, totals
 from adweave.operators.running_totals import with_running_total
-from adweave.operators.versions import per_key
+from adweave.operators.keys import per_key
 
 ACCOUNT = ["brand", "store", "currency_code"]
 PRODUCT = [*ACCOUNT, "product_item_id"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero, total
-from adweave.operators.joins import join_on
 from adweave.operators.rates import RATE, RATE_CODE
+from adweave.operators.skew import with_group_figures
 from adweave.plans.current import CAMPAIGN_DAY
 from adweave.reports import METRICS, RUNTIME
 from adweave.storage import materialize
@@ -20,10 +20,10 @@ def key_conflicts(report: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     causes = {"runtime_count": [RUNTIME], "rate_count": [RATE_CODE, RATE], "metric_count": list(METRICS)}
     rows = materialize(report.select(*key, RUNTIME, RATE_CODE, RATE, *METRICS))
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    repeated = with_group_figures(rows, key, {"row_count": F.count("*")}).where(F.col("row_count") > 1)
     # A struct is never null, so null counts as a value.
     counts = [F.count_distinct(F.struct(*columns)).alias(name) for name, columns in causes.items()]
-    return join_on(rows, repeated, key).groupBy(*key, "row_count").agg(*counts)
+    return repeated.groupBy(*key, "row_count").agg(*counts)
 
 
 def renamed_spend(report: DataFrame, current: DataFrame) -> DataFrame:

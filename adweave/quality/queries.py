@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.plans.current import CAMPAIGN_DAY, attributable, current_campaigns, current_products
+from adweave.plans.current import CAMPAIGN_DAY, attributable, current_campaigns, current_products, flat_rows
 from adweave.plans.presets import FIRST_RUN, settings_for
-from adweave.plans.unify import flatten, report_rows, usable_records
+from adweave.plans.unify import report_rows, usable_records
 from adweave.quality.duplicates import key_conflicts, renamed_spend
 from adweave.quality.loads import compare_lookbacks, date_gaps, freshness
 from adweave.quality.reconciliation import compare_encodings, compare_with_products, in_stores
@@ -31,8 +31,7 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days missing inside each campaign's history, as candidates for a new fetch."""
-    keys = CAMPAIGN.narrowed(CAMPAIGN_DAY)
-    return date_gaps(attributable(flatten(StackedWarehouse(spark, data_dir).read(keys), keys)))
+    return date_gaps(attributable(flat_rows(StackedWarehouse(spark, data_dir), CAMPAIGN.narrowed(CAMPAIGN_DAY))))
 
 
 def nested_array_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def nested_array_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each JSON campaign source delivers, to notice changes in its schema."""
-    return delivered_fields(StackedWarehouse(spark, data_dir).stack(CAMPAIGN_JSON), list(CAMPAIGN_JSON.records))
+    return delivered_fields(StackedWarehouse(spark, data_dir).stack(CAMPAIGN_JSON), CAMPAIGN_JSON)
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

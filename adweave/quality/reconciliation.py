@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import or_zero, total
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.plans.current import CAMPAIGN_DAY
 from adweave.storage import materialize
 

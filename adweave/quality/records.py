@@ -30,7 +30,7 @@ def array_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(length == 0).alias("empty_arrays"),
             F.count_if(length == 1).alias("single_arrays"),
             F.count_if(length > 1).alias("multi_arrays"),
-            total(length - F.array_size(F.array_compact(column))).alias("null_records"),
+            total(_null_elements(column)).alias("null_records"),
         )
 
     combinations = math.prod(F.greatest(F.array_size(column), F.lit(1)).cast("long") for column in columns)
@@ -39,13 +39,13 @@ def array_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return by_source.select(SOURCE, F.inline("profiles"), "flat_rows")
 
 
-def delivered_fields(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def delivered_fields(raw: DataFrame, report: Report) -> DataFrame:
     """The fields and JSON types that each source delivers in its JSON columns, how often and since when.
 
     The same text recurs in many fetches, so each source's distinct texts are counted first and
     parsed only once.
     """
-    texts = with_loader_columns(raw).unpivot([SOURCE, RUNTIME], list(columns), "column_name", "text")
+    texts = with_loader_columns(raw, report).unpivot([SOURCE, RUNTIME], list(report.records), "column_name", "text")
     distinct = texts.groupBy(SOURCE, "column_name", "text").agg(
         F.count("*").alias("copies"), F.min(RUNTIME).alias("first"), F.max(RUNTIME).alias("last")
     )
@@ -77,3 +77,10 @@ def separate_faulty_rows(raw: DataFrame, report: Report, clean: Location, quaran
     texts = F.create_map(*(part for column in report.records for part in (F.lit(column), F.col(column))))
     faults = rejected.select("*", F.inline(FAULTS)).withColumn("raw_text", texts[F.col("column_name")])
     return faults.drop(FAULTS, *report.records)
+
+
+def _null_elements(array: str) -> Column:
+    """Nulls sort first, so they end where the least record stands. A lambda would turn code generation off."""
+    before_least = F.array_position(F.sort_array(array), F.array_min(array)) - 1
+    is_regular = (F.array_size(array) == 1) & F.get(array, 0).isNotNull()
+    return F.when(is_regular, 0).otherwise(F.coalesce(before_least, F.array_size(array)))

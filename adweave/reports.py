@@ -59,6 +59,7 @@ class Report:
         cluster_by: Columns by which stored rows are ordered.
         null_defaults: Values that replace null in some columns.
         encoding: How the raw tables hold their records.
+        loader: The name that the loader puts into its own columns, as in `_<loader>_batch_id`.
     """
 
     name: str
@@ -68,6 +69,7 @@ class Report:
     cluster_by: tuple[str, ...]
     null_defaults: Mapping[str, int | str]
     encoding: Encoding = Encoding.TYPED
+    loader: str = "loader"
 
     @property
     def records(self) -> dict[str, list[Field]]:
@@ -75,9 +77,10 @@ class Report:
         return by_record(self.fields)
 
     @property
-    def raw_runtime(self) -> str:
-        """The name of the runtime column in the raw tables."""
-        return self._raw_name(RUNTIME)
+    def raw_loader_columns(self) -> dict[str, str]:
+        """The name that each of the `LOADER_COLUMNS` has in the raw tables. JSON tables drop the leading underscore."""
+        prefix = self.loader if self.encoding is Encoding.JSON else f"_{self.loader}"
+        return {column: prefix + column.removeprefix("_loader") for column in LOADER_COLUMNS}
 
     @property
     def raw_schema(self) -> T.StructType:
@@ -89,8 +92,8 @@ class Report:
         for record, fields in self.records.items():
             element = T.StructType([T.StructField(field.name, field.type) for field in fields])
             schema.add(record, TEXT if self.encoding is Encoding.JSON else T.ArrayType(element))
-        for column in LOADER_COLUMNS:
-            schema.add(self._raw_name(column), INTEGER)
+        for column in self.raw_loader_columns.values():
+            schema.add(column, INTEGER)
         return schema.add(LANDED_AT, T.TimestampNTZType())
 
     @property
@@ -117,9 +120,6 @@ class Report:
         fields = tuple(replace(field, type=field.json_type or field.type) for field in self.fields)
         return replace(self, fields=fields, null_defaults=null_defaults, encoding=Encoding.JSON)
 
-    def _raw_name(self, loader_column: str) -> str:
-        return loader_column.removeprefix("_") if self.encoding is Encoding.JSON else loader_column
-
 
 _CURRENCY = Field("customer", "currency_code", "currency_code")
 _DATE = Field("segments", "date", "date", DATE)
@@ -172,6 +172,7 @@ CAMPAIGN_JSON = CAMPAIGN.as_json(null_defaults={"currency_code": "", "campaign_i
 SHOPPING_JSON = SHOPPING.as_json(null_defaults={})
 
 REPORTS = {
-    Encoding.TYPED: (CAMPAIGN, SHOPPING),
-    Encoding.JSON: (CAMPAIGN_JSON, SHOPPING_JSON),
+    Encoding.TYPED: {report.name: report for report in (CAMPAIGN, SHOPPING)},
+    Encoding.JSON: {report.name: report for report in (CAMPAIGN_JSON, SHOPPING_JSON)},
 }
+REPORT_NAMES = tuple(REPORTS[Encoding.TYPED])

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from adweave.errors import SettingsError
-from adweave.reports import REPORTS, Encoding, Report
+from adweave.reports import REPORT_NAMES, REPORTS, Encoding, Report
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,7 @@ class Settings:
         source_catalog: Catalog of the raw tables, matched exactly.
         source_schema: Schema of the raw tables, matched exactly.
         encoding: How the raw tables hold their records.
+        loader: The name that the loader puts into its own columns, as in `_<loader>_batch_id`.
         brand: Where the `brand` column comes from.
         store: Where the `store` column comes from.
         currency_conversion: Whether exchange rates are attached. If so, a rate table is required.
@@ -74,6 +75,7 @@ class Settings:
     source_catalog: str = "lake"
     source_schema: str = "raw"
     encoding: Encoding = Encoding.TYPED
+    loader: str = "loader"
     brand: NameTag = NameTag(position=0)
     store: NameTag = NameTag(position=1)
     currency_conversion: bool = True
@@ -85,7 +87,7 @@ class Settings:
     reports: Mapping[str, ReportSettings] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        unknown = set(self.reports) - {report.name for report in REPORTS[self.encoding]}
+        unknown = set(self.reports) - set(REPORT_NAMES)
         if unknown:
             raise SettingsError(f"There is no report named {sorted(unknown)}.")
         if self.lookback_days < 0:
@@ -107,10 +109,14 @@ class Settings:
         """The full name of the schema that holds the unified tables."""
         return "_".join(part for part in (self.target_schema, self.target_suffix) if part)
 
+    def report(self, name: str) -> Report:
+        """The report of that name, in this encoding and with its overrides applied."""
+        report = replace(REPORTS[self.encoding][name], loader=self.loader)
+        return self.reports.get(name, ReportSettings()).apply(report)
+
     def enabled_reports(self) -> list[Report]:
-        """The reports to refresh, in this encoding and with their overrides applied."""
-        chosen = [(report, self.reports.get(report.name, ReportSettings())) for report in REPORTS[self.encoding]]
-        return [overrides.apply(report) for report, overrides in chosen if overrides.enabled]
+        """The reports to refresh."""
+        return [self.report(name) for name in REPORT_NAMES if self.reports.get(name, ReportSettings()).enabled]
 
 
 @dataclass(frozen=True)

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
-from adweave.operators.joins import join_on
-from adweave.operators.versions import per_key
+from adweave.operators.keys import join_on, per_key
 from adweave.storage import Location, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -36,6 +35,7 @@ MAX_WRITERS_OF_SMALL_CHANGE = 32
 
 _MANIFEST = "_manifest.json"
 _PUBLISHED = "_published"
+_LEFT_BY_SPARK = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 _IS_NEW = "_is_new"
 _PLACE = "_place"
 
@@ -85,7 +85,6 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Make `rows` the whole content of the table, and return their number."""
-        self._require_own_folder()
         with self._change() as stage:
             staged = stage.keep(self._conformed(rows))
             row_count = sum(self._check_key(staged).values()) if self.key else staged.count()
@@ -154,9 +153,11 @@ class PartitionedTable:
         return rows.select(*self.schema.names).to(self.schema)
 
     def _require_own_folder(self) -> None:
-        foreign = [name for name in self.location.names() if not name.startswith((f"{self.partition_by}=", "_", "."))]
+        """A mistyped path must not cost anyone their files."""
+        own = (f"{self.partition_by}=", *_LEFT_BY_SPARK)
+        foreign = [name for name in self.location.names() if not name.startswith(own)]
         if foreign:
-            raise TableStateError(f"Refusing to replace {self.location.path}: '{foreign[0]}' is not a partition of it.")
+            raise TableStateError(f"Refusing to write to {self.location.path}: '{foreign[0]}' is no part of the table.")
 
     def _check_key(self, rows: DataFrame) -> dict[date | None, int]:
         """Raise if a key occurs twice. Returns the rows in each partition, of which there is one a day."""
@@ -175,6 +176,7 @@ class PartitionedTable:
     @contextmanager
     def _change(self) -> Iterator[WorkFolder]:
         """A staging folder that outlives the block only if it is ready and could not be published."""
+        self._require_own_folder()
         if self._interrupted_write():
             raise TableStateError(f"A write to {self.location.path} is unfinished. Call recover() first.")
         stage = WorkFolder(self._staging)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from adweave.functions.names import quoted_name
 from adweave.reports import AUDIT_COLUMNS, Report
 from adweave.settings import Settings
 from adweave.sinks.quarantine import Quarantine
@@ -39,3 +40,12 @@ class TargetSchema:
     def quarantine(self, report: Report) -> Quarantine:
         """Where the report's rejected raw rows go."""
         return Quarantine(self.location / f"{report.name}_quarantine")
+
+    def register(self, report: Report) -> None:
+        """Make the report's table available to SQL as `<schema>.<report>`. Call it again after each refresh."""
+        spark = self.location.spark
+        table = quoted_name(self.location.name, report.name)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(self.location.name)}")
+        definition = f"{table} ({report.schema.toDDL()}) USING parquet PARTITIONED BY (date)"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": self.table(report).location.path})
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")

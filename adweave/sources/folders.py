@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.reports import SOURCE, Report
+from adweave.reports import SOURCE
 from adweave.settings import Settings
 from adweave.sources.warehouse import Sources, Warehouse
 from adweave.storage import Location
@@ -25,11 +25,11 @@ class FolderWarehouse(Warehouse):
         names = (self.root / catalog / schema).names(folders_only=True)
         return self._listing(catalog, schema, [name for name in names if not name.startswith(".")])
 
-    def scan(self, sources: Sources, report: Report, settings: Settings) -> DataFrame:
+    def scan(self, sources: Sources, settings: Settings) -> DataFrame:
         """Read all folders in one scan, so that the plan does not grow with their number."""
         parent = self.root / settings.source_catalog / settings.source_schema
         paths = [(parent / table.table_name).literal_path for table in sources.tables.collect()]
-        rows = self.spark.read.load(paths, self.file_format, report.raw_schema, recursiveFileLookup=True)
+        rows = self.spark.read.load(paths, self.file_format, sources.report.raw_schema, recursiveFileLookup=True)
         below_parent = F.substring_index("_metadata.file_path", f"{parent.url_path}/", -1)
         # In a path, unlike in a form, '+' stands for itself.
         table_name = F.url_decode(F.replace(F.substring_index(below_parent, "/", 1), F.lit("+"), F.lit("%2B")))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.reports import SOURCE, Report
+from adweave.functions.names import quoted_name
+from adweave.reports import SOURCE
 from adweave.settings import Settings
 from adweave.sources.warehouse import Sources, Warehouse
 
@@ -18,21 +19,17 @@ class MetastoreWarehouse(Warehouse):
     """
 
     def list_tables(self, catalog: str, schema: str) -> DataFrame:
-        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:schema)", {"schema": _quoted(catalog, schema)})
+        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:schema)", {"schema": quoted_name(catalog, schema)})
         return self._listing(catalog, schema, [table.tableName for table in listed.collect() if not table.isTemporary])
 
-    def scan(self, sources: Sources, report: Report, settings: Settings) -> DataFrame:
+    def scan(self, sources: Sources, settings: Settings) -> DataFrame:
         def read(source_table: str, table_name: str) -> DataFrame:
-            rows = self.spark.table(_quoted(settings.source_catalog, settings.source_schema, table_name))
-            return rows.to(report.raw_schema).select(F.lit(source_table).alias(SOURCE), "*")
+            rows = self.spark.table(quoted_name(settings.source_catalog, settings.source_schema, table_name))
+            return rows.to(sources.report.raw_schema).select(F.lit(source_table).alias(SOURCE), "*")
 
         return _union([read(table[SOURCE], table.table_name) for table in sources.tables.collect()])
 
 
-def _quoted(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 def _union(tables: Sequence[DataFrame]) -> DataFrame:
     """Union by halves, which keeps the plan shallow for thousands of tables."""
     if len(tables) == 1:

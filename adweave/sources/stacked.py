@@ -30,8 +30,8 @@ class StackedWarehouse(Warehouse):
         in_schema = (F.col("table_catalog") == catalog) & (F.col("table_schema") == schema)
         return listed.where(in_schema).select(SOURCE, "table_name")
 
-    def scan(self, sources: Sources, report: Report, settings: Settings) -> DataFrame:
-        return self.stack(report)
+    def scan(self, sources: Sources, settings: Settings) -> DataFrame:
+        return self.stack(sources.report)
 
     def stack(self, report: Report) -> DataFrame:
         """The report's raw rows from every table, also those that are not among its sources."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adweave.errors import NoSourcesError
 from adweave.functions.names import name_matches, name_tag
+from adweave.operators.columns import with_loader_columns
 from adweave.reports import SOURCE, Report
 from adweave.settings import Settings
 
@@ -19,23 +20,25 @@ class Sources:
     """The raw tables of one report, as they are listed at the moment.
 
     Attributes:
+        report: The report that they feed.
         tables: One row for each table, with `source_table`, `table_name`, `brand` and `store`.
     """
 
-    def __init__(self, tables: DataFrame) -> None:
+    def __init__(self, tables: DataFrame, report: Report) -> None:
+        self.report = report
         self.tables = tables
         self._names = [row[SOURCE] for row in tables.select(SOURCE).take(MAX_INLINE_SOURCES + 1)]
 
     def __bool__(self) -> bool:
         return bool(self._names)
 
-    def tag(self, raw: DataFrame) -> DataFrame:
-        """Keep the rows of `raw` whose `source_table` is one of these, and add `brand` and `store`.
+    def consolidate(self, raw: DataFrame) -> DataFrame:
+        """The rows of `raw` that come from these tables, with `brand`, `store` and `_loader_*` columns.
 
         Up to `MAX_INLINE_SOURCES` names are pushed into the scan and their tags are broadcast.
         Beyond that, this is an ordinary join.
         """
-        tags = self.tables.select(SOURCE, "brand", "store")
+        raw, tags = with_loader_columns(raw, self.report), self.tables.select(SOURCE, "brand", "store")
         if len(self._names) > MAX_INLINE_SOURCES:
             return raw.join(tags, SOURCE)
         return raw.where(F.col(SOURCE).isin(self._names)).join(F.broadcast(tags), SOURCE)
@@ -52,7 +55,7 @@ class Warehouse(ABC):
         """The qualified `source_table` and the bare `table_name` of every table in a schema."""
 
     @abstractmethod
-    def scan(self, sources: Sources, report: Report, settings: Settings) -> DataFrame:
+    def scan(self, sources: Sources, settings: Settings) -> DataFrame:
         """The rows of at least these sources, in the report's raw schema and with `source_table`."""
 
     def matching_tables(self, report: Report, settings: Settings = Settings()) -> DataFrame:
@@ -64,7 +67,7 @@ class Warehouse(ABC):
 
     def sources(self, report: Report, settings: Settings = Settings()) -> Sources:
         """Look the report's tables up afresh. Raises `NoSourcesError` if none matches."""
-        sources = Sources(self.matching_tables(report, settings))
+        sources = Sources(self.matching_tables(report, settings), report)
         if not sources:
             raise NoSourcesError(
                 f"No table in {settings.source_catalog}.{settings.source_schema} matches "
@@ -75,7 +78,7 @@ class Warehouse(ABC):
     def read(self, report: Report, settings: Settings = Settings()) -> DataFrame:
         """The raw rows of all the report's tables together, with `source_table`, `brand` and `store`."""
         sources = self.sources(report, settings)
-        return sources.tag(self.scan(sources, report, settings))
+        return sources.consolidate(self.scan(sources, settings))
 
     def _listing(self, catalog: str, schema: str, names: Sequence[str]) -> DataFrame:
         tables = self.spark.createDataFrame(pa.table({"table_name": pa.array(names, pa.string())}))

@@ -16,8 +16,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
@@ -34,7 +35,7 @@ class Location:
     @property
     def parent(self) -> Location:
         """The folder that holds this location."""
-        return Location(self.spark, self._system.makeQualified(self._path).getParent().toString())
+        return Location(self.spark, self._path.getParent().toString())
 
     @property
     def literal_path(self) -> str:
@@ -44,7 +45,7 @@ class Location:
     @property
     def url_path(self) -> str:
         """The absolute, percent-encoded path, as it appears in the URLs of the files below it."""
-        return self._system.makeQualified(self._path).toUri().getRawPath()
+        return self._path.toUri().getRawPath()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""

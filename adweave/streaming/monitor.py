@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adweave.functions.datetimes import calendar_day, epoch_millis, hour_start, month_start
 from adweave.operators.columns import with_loader_columns
 from adweave.quality.loads import LATE_AFTER_MILLIS
-from adweave.reports import LANDED_AT, RUNTIME, SOURCE
+from adweave.reports import LANDED_AT, RUNTIME, SOURCE, Report
 from adweave.sinks import PartitionedTable, TargetSchema
 from adweave.streaming.inbox import start_feeding
 
@@ -18,16 +18,16 @@ MONITOR_SCHEMA = """
 """
 
 
-def load_monitor_table(target: TargetSchema) -> PartitionedTable:
+def load_monitor_table(target: TargetSchema, report: Report) -> PartitionedTable:
     """The counts of each source and hour. They are few, so a partition holds a month."""
     schema, key = T.StructType.fromDDL(MONITOR_SCHEMA), ["month", "window_start", SOURCE]
-    return PartitionedTable(target.location / "load_monitor", schema, key=key, partition_by="month")
+    return PartitionedTable(target.location / f"{report.name}_arrivals", schema, key=key, partition_by="month")
 
 
 def hourly_arrivals(raw: DataFrame) -> DataFrame:
     """The rows that landed from each source in each clock hour, and how long after their fetch."""
     landed, runtime = epoch_millis(F.col(LANDED_AT)), F.col(RUNTIME)
-    return with_loader_columns(raw).groupBy(SOURCE, hour_start(F.col(LANDED_AT)).alias("window_start")).agg(
+    return raw.groupBy(SOURCE, hour_start(F.col(LANDED_AT)).alias("window_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if(runtime < landed - LATE_AFTER_MILLIS).alias("late_rows"),
         F.count_if(runtime.isNull()).alias("no_runtime_rows"),
@@ -35,16 +35,19 @@ def hourly_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-def start_load_monitor(raw: DataFrame, target: TargetSchema, *, every: str | None = None) -> StreamingQuery:
-    """Keep the `hourly_arrivals` of a raw stream in `load_monitor_table(target)`.
+def start_load_monitor(
+    raw: DataFrame, report: Report, target: TargetSchema, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the `hourly_arrivals` of a raw stream in `load_monitor_table(target, report)`.
 
     The stream's state is one row for each source and hour, however many rows arrive. Each batch
     upserts the hours that it changed, so the latest hour is visible at once.
     """
-    table = load_monitor_table(target)
+    table = load_monitor_table(target, report)
 
     def apply_batch(changed_hours: DataFrame, _number: int) -> None:
         table.recover()
         table.upsert(changed_hours.withColumn("month", month_start(calendar_day(F.col("window_start")))))
 
-    return start_feeding(hourly_arrivals(raw), table, apply_batch, every=every, output_mode="update")
+    hours = hourly_arrivals(with_loader_columns(raw, report))
+    return start_feeding(hours, table, apply_batch, every=every, output_mode="update")

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adweave.functions.datetimes import date_from_millis
-from adweave.reports import DATE, SOURCE, Report
+from adweave.reports import DATE, RUNTIME, SOURCE, Report
 from adweave.sinks import PartitionedTable, TargetSchema
 from adweave.sources.stacked import stacked_schema
 from adweave.streaming.inbox import start_feeding
@@ -17,7 +17,7 @@ LOAD_DATE = "load_date"
 def fetches_table(target: TargetSchema, report: Report) -> PartitionedTable:
     """Each distinct source, runtime and set of records, in one partition for each day of fetching."""
     raw = stacked_schema(report)
-    identity = [raw[column] for column in (SOURCE, report.raw_runtime, *report.records)]
+    identity = [raw[column] for column in (SOURCE, report.raw_loader_columns[RUNTIME], *report.records)]
     schema = T.StructType([T.StructField(LOAD_DATE, DATE), *identity])
     location = target.location / f"{report.name}_fetches"
     return PartitionedTable(location, schema, key=schema.names, cluster_by=[SOURCE], partition_by=LOAD_DATE)
@@ -32,5 +32,6 @@ def start_dropping_redeliveries(
     however late it comes, only that day's partition has to be searched.
     """
     table = fetches_table(target, report)
-    dated = raw.withColumn(LOAD_DATE, date_from_millis(F.col(report.raw_runtime))).select(*table.schema.names)
+    load_date = date_from_millis(F.col(report.raw_loader_columns[RUNTIME]))
+    dated = raw.withColumn(LOAD_DATE, load_date).select(*table.schema.names)
     return start_feeding(dated, table, lambda batch, _number: table.insert_missing(batch), every=every)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adweave.analytics.stores import daily_totals
 from adweave.functions.datetimes import month_start
 from adweave.plans.current import CAMPAIGN_DAY, campaign_fetches
+from adweave.plans.unify import flatten
 from adweave.reports import CAMPAIGN
 from adweave.settings import Settings
 from adweave.sinks import PartitionedTable, TargetSchema
@@ -41,10 +42,10 @@ def start_daily_totals(
     The current rows are stored beside it. A batch merges into those and adds up the days that it
     touched afresh, which also takes a row out of a store or currency that it has left.
     """
-    table = daily_totals_table(target)
+    table, report = daily_totals_table(target), settings.report(CAMPAIGN.name)
 
     def apply_batch(batch: DataFrame, _number: int) -> None:
-        fetches = campaign_fetches(warehouse.sources(CAMPAIGN, settings).tag(batch))
+        fetches = campaign_fetches(flatten(warehouse.sources(report, settings).consolidate(batch), report))
         current = PartitionedTable(target.location / "current_campaigns", fetches.schema.toNullable(), key=CAMPAIGN_DAY)
         days = current.partitions_of(fetches)
         keep_greatest(current, fetches, days)

@@ -36,7 +36,7 @@ def start_upsert(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with work_folder(batch.sparkSession) as folder:
-            records, rejected = decode(warehouse.sources(report, settings).tag(batch), report, folder)
+            records, rejected = decode(warehouse.sources(report, settings).consolidate(batch), report, folder)
             if rejected is not None:
                 target.quarantine(report).write(rejected, f"batch-{number}")
             keep_greatest(table, keyed_rows(records, report, rates), table.partitions_of(flatten(records, report)))

@@ -36,6 +36,14 @@ def test_a_refresh_reports_each_table_that_it_wrote(warehouse_of, tmp_path, caps
     assert (tmp_path / "analytics_stg_adfeed" / "shopping" / f"date={day(0)}").is_dir()
 
 
+def test_a_registered_table_follows_its_refreshes(spark, warehouse_of, tmp_path):
+    options = [f"--target-root={tmp_path}/it's here", "--disable=shopping", "--no-currency-conversion", "--register"]
+    for days in ([day(0), day(1)], [day(1), day(2), None]):
+        folder = warehouse_of(campaign_raw=[campaign_row(on) for on in days]).folder
+        assert main(["refresh", f"--stacked={folder}", "--full-refresh", *options]) == 0
+        assert set(bag(spark.table("analytics_stg_adfeed.campaign"), "date")) == {(on,) for on in days}
+
+
 def test_options_take_precedence_over_the_settings_file(spark, tmp_path):
     rows = [as_json(campaign_row()), as_json(campaign_row(name="Renamed", loaded=2))]
     write_file(tmp_path / "vault" / "raw" / "Acme_US_Adverts" / "part-0.parquet", "campaign_raw_json", rows)

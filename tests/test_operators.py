@@ -7,17 +7,19 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from adweave.operators import joins
+from adweave.operators import broadcasts
 from adweave.operators.columns import without_columns
 from adweave.operators.components import star_edges, with_components
+from adweave.operators.keys import join_on
 from adweave.operators.rates import RATE, RATE_CODE, attach_rates, with_converted_amounts
 from adweave.operators.running_totals import with_running_total
-from adweave.operators.skew import split_hot_keys
+from adweave.operators.skew import find_hot_keys, look_up, with_group_figures
 from adweave.operators.timezones import with_local_times
 from adweave.operators.unnest import unnest
 from adweave.operators.versions import newest_versions, one_per_key, with_version_rank
 from adweave.reports import BATCH_ID, RUNTIME
 from adweave.sources.stacked import OFFSETS_SCHEMA, RATES_SCHEMA
+from tests.comparison import assert_same_rows
 from tests.rows import bag, day, values
 
 VERSIONS = f"key string, {RUNTIME} bigint, {BATCH_ID} bigint, b string, a double"
@@ -67,11 +69,19 @@ class TestHotKey:
         key = F.when(number % 3 != 0, F.floor(number / 3)).alias("key")
         return spark.range(120_000, numPartitions=8).select(key, (number % 2).alias(RUNTIME))
 
-    def test_it_is_split_off_whole(self, rows):
-        ordinary, hot = split_hot_keys(rows, ["key"])
-        assert bag(hot.groupBy("key").count()) == {(None, 40_000): 1}
-        assert ordinary.count() == 80_000
-        assert split_hot_keys(ordinary, ["key"])[1] is None
+    def test_it_is_found_and_no_other(self, rows):
+        is_hot = find_hot_keys(rows, ["key"])
+        assert bag(rows.where(is_hot).groupBy("key").count()) == {(None, 40_000): 1}
+        assert find_hot_keys(rows.where(~is_hot), ["key"]) is None
+
+    def test_its_rows_get_their_group_figures_like_any_others(self, rows):
+        figures = with_group_figures(rows, ["key"], {"size": F.count("*"), "sum": F.sum(RUNTIME)})
+        assert bag(figures.groupBy("size", "sum").count()) == {(40_000, 20_000, 40_000): 1, (2, 1, 80_000): 1}
+
+    @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+    def test_looking_it_up_gives_what_a_plain_join_gives(self, spark, rows, how):
+        lookup = spark.createDataFrame([(None, "hot"), (7, "ordinary"), (-1, "unused")], "key bigint, label string")
+        assert_same_rows(look_up(rows, lookup, ["key"], how).toArrow(), join_on(rows, lookup, ["key"], how).toArrow())
 
     def test_its_ties_all_stay_and_are_not_gathered_in_one_task(self, rows):
         newest = newest_versions(rows, ["key"]).withColumn("task", F.spark_partition_id())
@@ -91,7 +101,7 @@ class TestRates:
 
     @pytest.mark.parametrize("broadcast_rows", [100, 1])
     def test_rate_and_code_fall_back_on_their_own(self, spark, rows, monkeypatch, broadcast_rows):
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+        monkeypatch.setattr(broadcasts, "BROADCAST_ROWS", broadcast_rows)
         today = [("USD", "CAD", 1.25), ("EUR", "CAD", 1.5), ("USD", "GBP", None), (None, "INR", 80.0), ("USD", None, 9.0)]
         rates = spark.createDataFrame([*((day(0), *quote) for quote in today), (day(-1), "USD", "JPY", 150.0)], RATES_SCHEMA)
         assert set(bag(attach_rates(rows, rates), "currency_code", RATE_CODE, RATE)) == {

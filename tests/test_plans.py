@@ -5,7 +5,7 @@ import re
 import pytest
 
 from adweave import CAMPAIGN, CAMPAIGN_JSON, SHOPPING, StackedWarehouse
-from adweave.operators import joins
+from adweave.operators import broadcasts
 from adweave.operators.incremental import loaded_since
 from adweave.operators.rates import attach_rates
 from adweave.operators.unnest import unnest_text
@@ -52,7 +52,7 @@ def test_unused_nested_fields_are_not_read(warehouse, plan_of):
 
 
 def test_a_large_rate_table_is_not_broadcast(warehouse, plan_of, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(broadcasts, "BROADCAST_ROWS", 10)
     assert "SortMergeJoin" in plan_of(attach_rates(current_campaigns(warehouse), warehouse.rates()))
 
 

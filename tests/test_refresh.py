@@ -1,6 +1,5 @@
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta, timezone
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +118,7 @@ def test_json_rows_without_records_are_dropped_and_bad_ones_quarantined_once_for
     # The text is cut off on purpose. Were the row good, it would replace the one with 12 clicks.
     broken = as_json(campaign_row(loaded=39), metrics='[{"clicks": 99')
     warehouse = warehouse_of(campaign_raw_json=[*map(as_json, FIRST_ROWS), broken])
+    assert target.quarantine(CAMPAIGN_JSON).is_empty()
     first, second = Run("first"), Run("second")
     for run in (first, first, second):
         refresh(warehouse, target, warehouse.rates(), settings_for(CAMPAIGN_JSON), run)
@@ -144,7 +144,7 @@ def test_nothing_is_written_if_any_report_cannot_run(warehouse_of, target):
         refresh(warehouse, target, None, settings_for(CAMPAIGN))
     with pytest.raises(SettingsError, match="to_currency_code"):
         refresh(warehouse, target, warehouse.rates().drop("to_currency_code"), settings_for(CAMPAIGN))
-    assert not Path(target.location.path).exists()
+    assert not target.location.exists()
 
 
 class TestRestart:

@@ -1,11 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from adweave import CAMPAIGN, CAMPAIGN_JSON, FolderWarehouse, MetastoreWarehouse, Settings
+from adweave import CAMPAIGN, CAMPAIGN_JSON, SHOPPING_JSON, FolderWarehouse, MetastoreWarehouse, Settings
 from adweave.errors import NoSourcesError
+from adweave.plans.current import current_campaigns, current_products
+from adweave.plans.presets import settings_for
 from adweave.plans.unify import flatten
 from adweave.sources import warehouse as warehouse_module
-from tests.rows import as_json, bag, campaign_row, values
+from tests.comparison import assert_same_rows
+from tests.rows import as_json, bag, campaign_row, runtime, shopping_row, values
 
 LOOK_ALIKES = [
     "lake.raw.Acme_US_AdFeed_campaign_budget",
@@ -69,3 +72,18 @@ def test_tables_are_found_in_the_session_catalog(spark, table):
     table.write.saveAsTable("landing.Acme_US_AdFeed_campaign_budget")
     raw = MetastoreWarehouse(spark).read(CAMPAIGN, Settings(source_catalog="spark_catalog", source_schema="landing"))
     assert bag(flatten(raw, CAMPAIGN), "brand", "store", "clicks") == {("acme", "us", 7): 1, ("zeta", "uk", 7): 1}
+
+
+def test_a_loader_may_put_its_own_name_into_its_columns(spark, table, tmp_path):
+    renamed = table.toDF(*(column.replace("_loader", "_fetcher") for column in table.columns))
+    renamed.write.parquet(f"{tmp_path}/lake/raw/Acme_US_AdFeed_campaign")
+    current = current_campaigns(FolderWarehouse(spark, str(tmp_path)), Settings(loader="fetcher"))
+    assert bag(current, "clicks", "_loader_batch_runtime") == {(7, runtime(1)): 1}
+
+
+def test_analyses_see_the_same_rows_in_either_encoding(warehouse_of):
+    rows = [shopping_row(clicks=1), shopping_row(clicks=2, loaded=2), shopping_row(item=None), shopping_row(on=None)]
+    warehouse = warehouse_of(shopping_raw=rows, shopping_raw_json=[as_json(row) for row in rows])
+    typed, from_json = current_products(warehouse), current_products(warehouse, settings_for(SHOPPING_JSON))
+    assert typed.count() == 2
+    assert_same_rows(from_json.toArrow(), typed.toArrow())

@@ -76,7 +76,10 @@ def test_json_upsert_quarantines_each_bad_row_once(warehouse, target, run_with_a
 
 
 def test_daily_totals(warehouse, target, run_with_a_crash):
-    run_with_a_crash("campaign_raw", CAMPAIGN, lambda raw: streaming.start_daily_totals(raw, warehouse, target), "_overwrite")
+    def start(raw):
+        return streaming.start_daily_totals(raw, warehouse, target)
+
+    run_with_a_crash("campaign_raw", CAMPAIGN, start, "_overwrite")
     stored = streaming.daily_totals_table(target).read().drop("month")
     assert_same_rows(stored.toArrow(), daily_totals(current_campaigns(warehouse), FIGURES).toArrow())
 
@@ -98,8 +101,11 @@ def test_a_group_that_loses_its_last_row_disappears_from_running_totals(spark, w
 
 
 def test_load_monitor(warehouse, target, run_with_a_crash):
-    run_with_a_crash("shopping_raw", SHOPPING, lambda raw: streaming.start_load_monitor(raw, target), "_overwrite")
-    stored = streaming.load_monitor_table(target).read().drop("month")
+    def start(raw):
+        return streaming.start_load_monitor(raw, SHOPPING, target)
+
+    run_with_a_crash("shopping_raw", SHOPPING, start, "_overwrite")
+    stored = streaming.load_monitor_table(target, SHOPPING).read().drop("month")
     assert_same_rows(stored.toArrow(), hourly_arrivals(warehouse.stack(SHOPPING)).toArrow())
 
 

@@ -33,7 +33,7 @@ def table(spark, table_at, tmp_path):
 
 
 def files(table, partition="*"):
-    return {path: path.stat().st_mtime_ns for path in Path(table.location.path).glob(f"date={partition}/*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in Path(table.location.url_path).glob(f"date={partition}/*.parquet")}
 
 
 def test_an_upsert_matches_null_keys_and_leaves_other_dates_alone(spark, table, tmp_path):
