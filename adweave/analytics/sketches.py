@@ -37,8 +37,8 @@ def click_cost_quantiles(products: DataFrame, quantiles: Mapping[str, float]) ->
     clicked = products.where((F.col("clicks") > 0) & F.col("cost_micros").isNotNull())
     estimates = F.percentile_approx(F.col("cost_micros") / F.col("clicks"), list(quantiles.values()), QUANTILE_ACCURACY)
     months = clicked.groupBy("brand", "store", "currency_code", month_start("date").alias("month"))
-    named = {name: F.col("estimates")[position] for position, name in enumerate(quantiles)}
-    return months.agg(F.count("*").alias("row_count"), estimates.alias("estimates")).withColumns(named).drop("estimates")
+    named = [estimates[position].alias(name) for position, name in enumerate(quantiles)]
+    return months.agg(F.count("*").alias("row_count"), *named)
 
 
 def heavy_values(rows: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:

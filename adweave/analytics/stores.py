@@ -45,5 +45,6 @@ def monthly_rollup(campaigns: DataFrame) -> DataFrame:
     nested = [[*period, *levels[:depth]] for depth in range(len(levels) + 1)]
     depth = len(levels) - sum(F.grouping(level).cast("int") for level in levels)
     subtotals = months.agg(*totals(*figures)).groupingSets(nested, *period, *levels)
-    rolled = subtotals.agg(depth.alias("depth"), F.count_distinct("campaign_id").alias("campaign_count"), *totals(*figures))
+    campaign_count = F.count_distinct("campaign_id").alias("campaign_count")
+    rolled = subtotals.agg(depth.alias("depth"), campaign_count, *totals(*figures))
     return rolled.select(*period, "depth", *levels, "campaign_count", *figures)

@@ -29,7 +29,8 @@ def rolling_spend(campaigns: DataFrame) -> DataFrame:
         or_zero(F.sum("cost_micros").over(in_month)).alias("cost_micros_mtd"),
         trailing("conversions_value", 28).alias("value_28d"),
     )
-    return sums.withColumn("roas_28d", F.try_divide("value_28d", from_micros(F.col("cost_micros_28d")))).drop("value_28d")
+    return_on_spend = F.try_divide("value_28d", from_micros(F.col("cost_micros_28d")))
+    return sums.withColumn("roas_28d", return_on_spend).drop("value_28d")
 
 
 def weekly_change(products: DataFrame) -> DataFrame:

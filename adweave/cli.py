@@ -1,4 +1,4 @@
-"""The command line: refresh or export the unified tables."""
+"""The command line: maintain the unified tables, run a stream, or store a ready-made query's result."""
 
 import argparse
 import json
@@ -6,99 +6,151 @@ import logging
 import sys
 import tomllib
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adweave import streaming
 from adweave.errors import AdweaveError, SettingsError
 from adweave.plans.refresh import export, refresh
-from adweave.reports import REPORT_NAMES, Encoding
+from adweave.query_index import ready_made_queries
+from adweave.reports import CAMPAIGN, REPORT_NAMES, Encoding
 from adweave.settings import Run, Settings
 from adweave.sinks import TargetSchema
 from adweave.sources import FolderWarehouse, MetastoreWarehouse, StackedWarehouse, Warehouse
 
-JOBS = {"refresh": refresh, "export": export}
-SETTINGS_WITH_OPTIONS = (
-    "source_catalog",
-    "source_schema",
-    "encoding",
-    "target_schema",
-    "target_suffix",
-    "currency_conversion",
-    "base_currency",
-    "lookback_days",
-    "full_refresh",
-)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job, print one line of JSON for each table written, and return the exit status."""
+    """Run a command and return the exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("adweave").setLevel(logging.INFO)
     try:
-        settings = _settings(options)
-        run = Run(options.run_id, options.run_time) if options.run_time else Run(options.run_id)
-        spark = SparkSession.builder.getOrCreate()
-        target = TargetSchema.under(spark, options.target_root, settings)
-        results = JOBS[options.job](_warehouse(spark, options), target, _rates(spark, options), settings, run)
-        if options.register:
-            for report in settings.enabled_reports():
-                target.register(report)
+        options.command(options)
     except AdweaveError as error:
         print(f"adweave: {error}", file=sys.stderr)
         return 1
-    for result in results:
-        print(json.dumps(asdict(result)))
     return 0
 
 
+def _build_tables(options: argparse.Namespace) -> None:
+    settings = _settings(options, options.disable)
+    run = Run(options.run_id, options.run_time) if options.run_time else Run(options.run_id)
+    spark = SparkSession.builder.getOrCreate()
+    target = TargetSchema.under(spark, options.target_root, settings)
+    for result in options.job(_warehouse(spark, options), target, _rates(spark, options), settings, run):
+        if options.register:
+            target.register(settings.report(result.report))
+        print(json.dumps(asdict(result)))
+
+
+def _run_stream(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    spark = SparkSession.builder.getOrCreate()
+    report, warehouse = settings.report(options.report), _warehouse(spark, options)
+    raw = streaming.read_inbox(spark, options.inbox, report)
+    target = TargetSchema.under(spark, options.target_root, settings)
+    match options.job:
+        case "upsert":
+            rates = partial(_rates, spark, options)
+            job = streaming.start_upsert(raw, report, warehouse, target, rates, settings, every=options.every)
+        case "daily-totals":
+            if report.name != CAMPAIGN.name:
+                raise SettingsError("Daily totals are kept for the campaign report only.")
+            job = streaming.start_daily_totals(raw, warehouse, target, settings, every=options.every)
+        case "load-monitor":
+            job = streaming.start_load_monitor(raw, report, target, every=options.every)
+        case _:
+            job = streaming.start_dropping_redeliveries(raw, report, target, every=options.every)
+    job.awaitTermination()
+
+
+def _store_query(options: argparse.Namespace) -> None:
+    query = ready_made_queries().get(options.name)
+    if query is None:
+        raise SettingsError(f"There is no query named '{options.name}'. 'adweave list' shows them all.")
+    query(SparkSession.builder.getOrCreate(), options.stacked).write.parquet(options.output)
+
+
+def _list_queries(_options: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name:36}{query.__doc__.splitlines()[0]}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adweave", description="Unify the raw ad reports of many brands and stores.")
-    parser.add_argument("job", choices=JOBS, help="refresh: keep one row for each key; export: rebuild with all ties")
-    parser.add_argument("--target-root", required=True, metavar="FOLDER", help="where the target schema lies")
-    parser.add_argument("--register", action="store_true", help="also list the tables in the session's catalog")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    for job, summary in (
+        (refresh, "create or update the unified tables, with one row for each key"),
+        (export, "rebuild the unified tables with every source's newest rows, ties included"),
+    ):
+        build = commands.add_parser(job.__name__, parents=[_table_options()], help=summary)
+        build.add_argument("--disable", action="append", default=[], choices=REPORT_NAMES, help="skip this report")
+        build.add_argument("--register", action="store_true", help="also list the tables in the session's catalog")
+        build.add_argument("--lookback-days", type=int, metavar="DAYS")
+        build.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
+        build.add_argument("--run-id", default=Run().id, metavar="ID", help="stamped on rows (default: %(default)s)")
+        build.add_argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="ISO 8601 (default: now)")
+        build.set_defaults(command=_build_tables, job=job)
+
+    stream = commands.add_parser("stream", parents=[_table_options()], help="keep a table current as raw rows arrive")
+    stream.add_argument("job", choices=["upsert", "daily-totals", "load-monitor", "drop-redeliveries"])
+    stream.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet files of raw rows arrive")
+    stream.add_argument("--report", required=True, choices=REPORT_NAMES, help="the report that they belong to")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes' (default: catch up and stop)")
+    stream.set_defaults(command=_run_stream)
+
+    query = commands.add_parser("query", help="store the result of a ready-made query")
+    query.add_argument("name")
+    query.add_argument("--stacked", required=True, metavar="FOLDER", help="the stacked tables to read")
+    query.add_argument("--output", required=True, metavar="FOLDER", help="a new Parquet table")
+    query.set_defaults(command=_store_query)
+
+    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list_queries)
+    return parser
+
+
+def _table_options() -> argparse.ArgumentParser:
+    """The options of every command that maintains tables. Those named like a setting override it."""
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--settings", type=Path, metavar="FILE", help="a TOML file; options take precedence over it")
 
-    group = parser.add_argument_group("raw tables")
-    layout = group.add_mutually_exclusive_group(required=True)
+    source = parser.add_argument_group("raw tables")
+    layout = source.add_mutually_exclusive_group(required=True)
     layout.add_argument("--folders", metavar="FOLDER", help="one folder <catalog>/<schema>/<table> for each table")
     layout.add_argument("--stacked", metavar="FOLDER", help="source_catalog.parquet and one table for each report")
     layout.add_argument("--metastore", action="store_true", help="tables in a catalog of the Spark session")
-    group.add_argument("--file-format", default="parquet", help="format of the files in --folders")
+    source.add_argument("--file-format", default="parquet", metavar="NAME", help="of the files in --folders")
+    source.add_argument("--source-catalog", metavar="NAME")
+    source.add_argument("--source-schema", metavar="NAME")
+    source.add_argument("--encoding", choices=[encoding.value for encoding in Encoding])
 
-    rates = parser.add_argument_group("exchange rates").add_mutually_exclusive_group()
+    currency = parser.add_argument_group("exchange rates")
+    rates = currency.add_mutually_exclusive_group()
     rates.add_argument("--rates", metavar="PATH", help="a Parquet table")
     rates.add_argument("--rates-table", metavar="NAME", help="a table in a catalog of the Spark session")
+    currency.add_argument("--currency-conversion", action=argparse.BooleanOptionalAction)
+    currency.add_argument("--base-currency", metavar="CODE")
 
-    group = parser.add_argument_group("settings", "Options take precedence over the settings file.")
-    group.add_argument("--settings", type=Path, metavar="FILE", help="a TOML file")
-    group.add_argument("--source-catalog", metavar="NAME")
-    group.add_argument("--source-schema", metavar="NAME")
-    group.add_argument("--encoding", choices=[encoding.value for encoding in Encoding])
-    group.add_argument("--target-schema", metavar="NAME")
-    group.add_argument("--target-suffix", metavar="TEXT")
-    group.add_argument("--currency-conversion", action=argparse.BooleanOptionalAction)
-    group.add_argument("--base-currency", metavar="CODE")
-    group.add_argument("--lookback-days", type=int, metavar="DAYS")
-    group.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
-    group.add_argument("--disable", action="append", default=[], choices=REPORT_NAMES, help="leave this report alone")
-
-    group = parser.add_argument_group("run")
-    group.add_argument("--run-id", default=Run().id, metavar="ID", help="stamped on the rows (default: %(default)s)")
-    group.add_argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="ISO 8601 (default: now)")
+    target = parser.add_argument_group("unified tables")
+    target.add_argument("--target-root", required=True, metavar="FOLDER", help="where the target schema lies")
+    target.add_argument("--target-schema", metavar="NAME")
+    target.add_argument("--target-suffix", metavar="TEXT")
     return parser
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _settings(options: argparse.Namespace, disabled: Sequence[str] = ()) -> Settings:
     try:
         values = tomllib.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
     except (OSError, tomllib.TOMLDecodeError) as error:
         raise SettingsError(f"Cannot read {options.settings}: {error}") from error
-    given = {name: getattr(options, name) for name in SETTINGS_WITH_OPTIONS}
+    given = {setting.name: getattr(options, setting.name, None) for setting in fields(Settings)}
     values |= {name: value for name, value in given.items() if value is not None}
-    for name in options.disable:
+    for name in disabled:
         values.setdefault("reports", {}).setdefault(name, {})["enabled"] = False
     return Settings.from_mapping(values)
 
@@ -113,5 +165,6 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 def _rates(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.rates_table:
+        spark.catalog.refreshTable(options.rates_table)
         return spark.table(options.rates_table)
     return spark.read.parquet(options.rates) if options.rates else None

@@ -16,6 +16,11 @@ def is_positive(value: Column) -> Column:
     return F.coalesce(finite(value) > 0, F.lit(False))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """`value` brought within two limits. Null gives the lower one."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def or_zero(value: Column | str) -> Column:
     """`value`, with null as 0."""
     return F.coalesce(value, F.lit(0))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adweave.functions.numbers import totals
 from adweave.operators.broadcasts import broadcaster_for
 from adweave.storage import materialize
 
@@ -30,7 +31,7 @@ def demand_index(campaigns: DataFrame, *, sweeps: int = 10) -> DataFrame:
     for _ in range(sweeps):
         vectors = indexed.groupBy("brand").agg(in_slot_order)
         levels = schedules.join(small(vectors), "brand").withColumn("level", F.col("clicks") / exposure)
-        running = levels.withColumn("slot", F.explode("slots")).groupBy("brand", "slot").agg(F.sum("level").alias("level"))
+        running = levels.withColumn("slot", F.explode("slots")).groupBy("brand", "slot").agg(*totals("level"))
         indexed = running.join(small(days), ["brand", "slot"]).withColumn("index", F.col("clicks") / F.col("level"))
 
     relative = F.col("index") / F.avg("index").over(Window.partitionBy("brand"))

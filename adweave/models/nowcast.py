@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.functions.numbers import clamp
 from adweave.history.restatements import age_days
 from adweave.operators.broadcasts import broadcast_if_small
 from adweave.plans.current import CAMPAIGN_DAY
@@ -36,12 +37,13 @@ def nowcast_conversions(versions: DataFrame, start: date) -> DataFrame:
     ):
         factors = _median_growth(examples, group, minimum).withColumnRenamed("growth", name)
         scored = scored.join(broadcast_if_small(factors), group, "left")
-    predicted = F.greatest("first_conversions", F.lit(0.0)) * F.coalesce("by_channel", "by_age", F.lit(1.0))
-    return scored.select(*CAMPAIGN_DAY, "first_conversions", predicted.alias("predicted_conversions"), "last_conversions")
+    growth = F.coalesce("by_channel", "by_age", F.lit(1.0))
+    predicted = (F.greatest("first_conversions", F.lit(0.0)) * growth).alias("predicted_conversions")
+    return scored.select(*CAMPAIGN_DAY, "first_conversions", predicted, "last_conversions")
 
 
 def _first_and_last(versions: DataFrame) -> DataFrame:
-    age = F.least(F.greatest(age_days(), F.lit(0)), F.lit(SETTLED_AGE_DAYS)).alias("age")
+    age = clamp(age_days(), 0, SETTLED_AGE_DAYS).alias("age")
     first = F.min_by(F.struct(F.col("conversions").alias("first_conversions"), "channel_type", age), RUNTIME)
     last = F.when(F.count("*") > 1, F.max_by("conversions", RUNTIME))
     days = versions.groupBy(*CAMPAIGN_DAY).agg(first.alias("first"), last.alias("last_conversions"))
@@ -51,7 +53,7 @@ def _first_and_last(versions: DataFrame) -> DataFrame:
 def _median_growth(examples: DataFrame, group: Sequence[str], minimum: int) -> DataFrame:
     """The factor with the least absolute error: the median of last over first, weighted by first."""
     ratio = F.col("last_conversions") / F.col("first_conversions")
-    binned = F.rint(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(MAX_GROWTH)) * 100) / 100
-    weight = F.ceil(F.least("first_conversions", F.lit(1e6)) * 100)
+    binned = F.rint(clamp(ratio, 0.0, MAX_GROWTH) * 100) / 100
+    weight = F.ceil(F.col("first_conversions") * 100)
     groups = examples.groupBy(*group).agg(F.percentile(binned, 0.5, weight).alias("growth"), F.count("*").alias("size"))
     return groups.where(F.col("size") >= minimum).drop("size")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.functions.numbers import or_zero, total
+from adweave.functions.numbers import clamp, or_zero, total
 from adweave.operators.keys import per_key
 from adweave.storage import materialize
 
@@ -30,13 +30,14 @@ def conversion_propensity(products: DataFrame, start: date) -> DataFrame:
     examples = materialize(clicked.groupBy(*EXAMPLE).agg(*outcome))
 
     is_past = F.col("date") < start
-    days, converted, clicks = examples.where(is_past).agg(F.count("*"), F.count_if("converted"), total("clicks")).first()
+    history = examples.where(is_past).agg(F.count("*"), F.count_if("converted"), total("clicks"))
+    days, converted, clicks = history.first()
     if 0 < converted < days:
         examples = materialize(examples.withColumn("features", _features(is_past, converted / clicks)))
         probability = _fitted_probability(examples.where(is_past))
     else:
         probability = F.lit((converted + 1) / (days + 2))
-    bounded = F.least(F.greatest(probability, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
+    bounded = clamp(probability, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
     return examples.where(~is_past).select(*EXAMPLE, "clicks", "converted", bounded.alias("probability"))
 
 
@@ -56,5 +57,6 @@ def _fitted_probability(training: DataFrame) -> Column:
     """Fit the regression, and return it as a plain expression over `features`."""
     labelled = training.select(array_to_vector("features").alias("features"), F.col("converted").cast("double"))
     model = LogisticRegression(labelCol="converted", regParam=PENALTY, tol=1e-5).fit(labelled)
-    terms = (F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[position] * weight for position, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.functions.numbers import from_micros
+from adweave.functions.numbers import clamp, from_micros
 from adweave.operators.broadcasts import broadcaster_for
 from adweave.storage import materialize
 
@@ -60,7 +60,7 @@ def best_budgets(curves: DataFrame, *, min_factor: float = 0.5, max_factor: floa
     def budget_at(level: Column) -> Column:
         """The budget at which the log of a campaign's marginal return has fallen to `level`."""
         factor = F.exp((F.col("log_return") - level) / (1 - elasticity))
-        return mean_cost * F.least(F.greatest(factor, F.lit(min_factor)), F.lit(max_factor))
+        return mean_cost * clamp(factor, min_factor, max_factor)
 
     lowest, highest = F.min("log_return"), F.max("log_return")
     intervals = campaigns.groupBy(*ACCOUNT).agg(lowest.alias("low"), (highest - lowest).alias("width"))
@@ -77,7 +77,7 @@ def best_budgets(curves: DataFrame, *, min_factor: float = 0.5, max_factor: floa
 
     # Blending the budgets at both ends of the last interval makes them add up exactly.
     most, least = budget_at(low), budget_at(low + F.col("width"))
-    blend = F.least(F.greatest(F.try_divide(F.sum(mean_cost - least), F.sum(most - least)), F.lit(0.0)), F.lit(1.0))
+    blend = clamp(F.try_divide(F.sum(mean_cost - least), F.sum(most - least)), 0.0, 1.0)
     blends = campaigns.join(small(intervals), ACCOUNT).groupBy(*interval).agg(blend.alias("blend"))
     budgets = campaigns.join(small(blends), ACCOUNT).withColumn("budget", least + F.col("blend") * (most - least))
     expected_clicks = (F.exp("intercept") * F.pow("budget", elasticity)).alias("expected_clicks")

@@ -53,13 +53,16 @@ def flat_rows(warehouse: Warehouse, wanted: Report, settings: Settings = Setting
 
     Typed sources are read in just those fields. JSON sources are validated in all of theirs.
     """
-    types = {field.column: field.type for field in wanted.fields}
     report = settings.report(wanted.name)
     if report.encoding is Encoding.TYPED:
-        report = report.narrowed(types)
-        return flatten(warehouse.read(report, settings), report)
-    rows = flatten(usable_records(warehouse.read(report, settings), report), report)
-    return rows.withColumns({column: F.col(column).try_cast(kind) for column, kind in types.items()})
+        report = report.narrowed([field.column for field in wanted.fields])
+    return with_types_of(flatten(usable_records(warehouse.read(report, settings), report), report), wanted)
+
+
+def with_types_of(rows: DataFrame, report: Report) -> DataFrame:
+    """Flat rows with the report's column types, such as numeric ids where JSON gave text."""
+    differing = [field for field in report.fields if rows.schema[field.column].dataType != field.type]
+    return rows.withColumns({field.column: F.col(field.column).try_cast(field.type) for field in differing})
 
 
 def campaign_fetches(rows: DataFrame, *extra: str) -> DataFrame:

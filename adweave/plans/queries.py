@@ -189,5 +189,6 @@ def _refreshed(warehouse: StackedWarehouse, settings: Settings) -> DataFrame:
 
 
 def _totals_by_run(stored: DataFrame) -> DataFrame:
-    figures = [F.count("*").alias("row_count"), *totals("clicks", "cost_micros"), F.max(RUNTIME).alias("newest_runtime")]
-    return stored.groupBy("date", "_run_id").agg(*figures)
+    return stored.groupBy("date", "_run_id").agg(
+        F.count("*").alias("row_count"), *totals("clicks", "cost_micros"), F.max(RUNTIME).alias("newest_runtime")
+    )

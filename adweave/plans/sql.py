@@ -26,7 +26,8 @@ def same(columns: str, left: str, right: str) -> str:
 def unnested(rows: str, records: tuple[str, ...]) -> str:
     """Every combination of the typed arrays' elements, with a null for a null or empty array."""
     for name in records:
-        rows = f"SELECT * REPLACE (unnest(CASE WHEN len({name}) > 0 THEN {name} ELSE [NULL] END) AS {name}) FROM ({rows})"
+        elements = f"CASE WHEN len({name}) > 0 THEN {name} ELSE [NULL] END"
+        rows = f"SELECT * REPLACE (unnest({elements}) AS {name}) FROM ({rows})"
     return rows
 
 

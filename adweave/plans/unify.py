@@ -45,6 +45,8 @@ def decode(raw: DataFrame, report: Report, folder: WorkFolder) -> tuple[DataFram
 
 def usable_records(raw: DataFrame, report: Report) -> DataFrame:
     """The usable side of `decode`, for an analysis that keeps no quarantine."""
+    if report.encoding is Encoding.TYPED:
+        return raw
     folder = work_folder(raw.sparkSession)
     records, _ = decode(raw, report, folder)
     folder.remove_on_exit()

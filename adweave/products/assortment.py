@@ -57,8 +57,8 @@ def missing_listings(products: DataFrame) -> DataFrame:
 
 def launch_cohorts(products: DataFrame) -> DataFrame:
     """For the products first shown in each week, how many are still shown in each later week, and their traffic."""
-    shown = products.where(F.col("impressions") > 0)
-    weeks = shown.groupBy("brand", "product_item_id", week_start("date").alias("week")).agg(*totals("clicks", "conversions"))
+    shown = products.where(F.col("impressions") > 0).withColumn("week", week_start("date"))
+    weeks = shown.groupBy("brand", "product_item_id", "week").agg(*totals("clicks", "conversions"))
     launched = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("product_item_id", "brand")))
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     cohorts = launched.groupBy("brand", "cohort_week", weeks_since).agg(

@@ -70,10 +70,11 @@ def similar_wordings(wordings: DataFrame, min_similarity: float = MIN_SIMILARITY
     for name in ("a", "b"):
         pairs = pairs.join(side(weighted.drop("probes"), name), ["brand", f"wording_{name}"])
 
-    shared = F.aggregate(F.array_intersect("words_a", "words_b"), F.lit(0.0), lambda weight, word: weight + 1 / word["uses"])
+    common_words = F.array_intersect("words_a", "words_b")
+    shared = F.aggregate(common_words, F.lit(0.0), lambda weight, word: weight + 1 / word["uses"])
     similarity = F.col("shared") / (F.col("weight_a") + F.col("weight_b") - F.col("shared") + BACKGROUND_WEIGHT)
-    scored = pairs.withColumn("shared", shared).select("brand", "wording_a", "wording_b", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= min_similarity)
+    scored = pairs.withColumn("shared", shared).withColumn("similarity", similarity)
+    return scored.where(F.col("similarity") >= min_similarity).select("brand", "wording_a", "wording_b", "similarity")
 
 
 def _weighted(wordings: DataFrame, min_similarity: float) -> DataFrame:

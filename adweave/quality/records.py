@@ -70,7 +70,8 @@ def separate_faulty_rows(raw: DataFrame, report: Report, clean: Location, quaran
         checked.where(F.col(FAULTS).isNotNull()).hint("rebalance").write.parquet(quarantine.path)
 
     rejected = spark.read.schema(checked.schema).parquet(quarantine.literal_path)
-    written, given = spark.read.schema(raw.schema).parquet(clean.literal_path, quarantine.literal_path).count(), raw.count()
+    written = spark.read.schema(raw.schema).parquet(clean.literal_path, quarantine.literal_path).count()
+    given = raw.count()
     if written != given:
         raise TableStateError(f"{clean.path} and {quarantine.path} hold {written} rows, but the input has {given}.")
 

@@ -14,8 +14,12 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Report rows compress so well that a megabyte is worth several tasks.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Listing a few hundred local folders takes less time than scheduling a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # A refresh runs more distinct stages than the default cache of generated code holds.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
-from adweave.operators.keys import join_on, per_key
+from adweave.operators.keys import join_on
 from adweave.storage import Location, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,6 @@ MAX_WRITERS_OF_SMALL_CHANGE = 32
 _MANIFEST = "_manifest.json"
 _PUBLISHED = "_published"
 _LEFT_BY_SPARK = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
-_IS_NEW = "_is_new"
-_PLACE = "_place"
 
 Note = Mapping[str, Any]
 
@@ -66,7 +64,7 @@ class PartitionedTable:
             raise SettingsError(f"The key {list(key)} of {location.path} must include '{partition_by}'.")
         self.spark = location.spark
         self.location = location
-        self.schema = schema
+        self.schema = schema.toNullable()
         self.key = tuple(key)
         self.cluster_by = tuple(cluster_by)
         self.partition_by = partition_by
@@ -79,7 +77,8 @@ class PartitionedTable:
     def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Read again after each write: files are replaced."""
         if not self.location.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(self.location.literal_path).select(*self.schema.names)
         return rows if partitions is None else rows.where(is_among(F.col(self.partition_by), partitions))
 
@@ -115,20 +114,14 @@ class PartitionedTable:
             stage.keep(self._conformed(rows))
             self._commit(stage, whole_table=False, note={})
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append one row for each key in `rows` that is not stored yet. No stored file is rewritten.
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, whose keys must be new, without rewriting any stored file.
 
-        This needs no staging: after a crash, the same call appends just what is still missing.
+        This is not staged. A crash can leave some of the rows added, but it loses no stored row.
         """
-        if not self.key:
-            raise SettingsError(f"{self.location.path} has no key to recognise rows by.")
-        stored = self.read(self.partitions_of(rows))
-        # A key's place in the stored table and its repeats within `rows` are settled in one shuffle.
-        both = stored.withColumn(_IS_NEW, F.lit(False)).unionByName(self._conformed(rows).withColumn(_IS_NEW, F.lit(True)))
-        others = [column for column in self.schema.names if column not in self.key]
-        first = both.withColumn(_PLACE, F.row_number().over(per_key(self.key).orderBy(_IS_NEW, *others)))
-        missing = first.where((F.col(_PLACE) == 1) & F.col(_IS_NEW)).select(*self.schema.names)
-        ordered = missing.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
+        self._require_own_folder()
+        spread = self._conformed(rows).hint("rebalance", self.partition_by)
+        ordered = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
         ordered.write.parquet(self.location.path, mode="append", partitionBy=self.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> list[date | None]:
@@ -160,7 +153,7 @@ class PartitionedTable:
             raise TableStateError(f"Refusing to write to {self.location.path}: '{foreign[0]}' is no part of the table.")
 
     def _check_key(self, rows: DataFrame) -> dict[date | None, int]:
-        """Raise if a key occurs twice. Returns the rows in each partition, of which there is one a day."""
+        """Raise if a key occurs twice. Returns the number of rows for each day."""
         keys = rows.groupBy(*self.key).count()
         partitions = keys.groupBy(self.partition_by).agg(F.count("*"), F.count_if(F.col("count") > 1)).collect()
         repeated = sum(repeats for _, _, repeats in partitions)

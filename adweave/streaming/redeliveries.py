@@ -6,9 +6,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adweave.functions.datetimes import date_from_millis
+from adweave.operators.broadcasts import broadcast_if_small
+from adweave.operators.keys import join_on
 from adweave.reports import DATE, RUNTIME, SOURCE, Report
 from adweave.sinks import PartitionedTable, TargetSchema
 from adweave.sources.stacked import stacked_schema
+from adweave.storage import work_folder
 from adweave.streaming.inbox import start_feeding
 
 LOAD_DATE = "load_date"
@@ -16,11 +19,10 @@ LOAD_DATE = "load_date"
 
 def fetches_table(target: TargetSchema, report: Report) -> PartitionedTable:
     """Each distinct source, runtime and set of records, in one partition for each day of fetching."""
-    raw = stacked_schema(report)
-    identity = [raw[column] for column in (SOURCE, report.raw_loader_columns[RUNTIME], *report.records)]
-    schema = T.StructType([T.StructField(LOAD_DATE, DATE), *identity])
+    raw, load = stacked_schema(report), [SOURCE, report.raw_loader_columns[RUNTIME]]
+    schema = T.StructType([T.StructField(LOAD_DATE, DATE), *(raw[column] for column in (*load, *report.records))])
     location = target.location / f"{report.name}_fetches"
-    return PartitionedTable(location, schema, key=schema.names, cluster_by=[SOURCE], partition_by=LOAD_DATE)
+    return PartitionedTable(location, schema, key=schema.names, cluster_by=load, partition_by=LOAD_DATE)
 
 
 def start_dropping_redeliveries(
@@ -28,10 +30,23 @@ def start_dropping_redeliveries(
 ) -> StreamingQuery:
     """Append the rows of a raw stream to `fetches_table(target, report)`, unless they are there already.
 
-    Records are compared exactly, without parsing them. A repeat has its original's runtime, so
-    however late it comes, only that day's partition has to be searched.
+    Records are compared exactly, without parsing them. A repeat has its original's source and
+    runtime, so however late it comes, it is compared only with the stored rows of that load. A batch
+    that is applied again after a crash appends just what is still missing.
     """
-    table = fetches_table(target, report)
-    load_date = date_from_millis(F.col(report.raw_loader_columns[RUNTIME]))
-    dated = raw.withColumn(LOAD_DATE, load_date).select(*table.schema.names)
-    return start_feeding(dated, table, lambda batch, _number: table.insert_missing(batch), every=every)
+    table, runtime = fetches_table(target, report), report.raw_loader_columns[RUNTIME]
+
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        with work_folder(batch.sparkSession) as folder:
+            loads = folder.keep(batch.select(LOAD_DATE, SOURCE, runtime).distinct())
+            stored = join_on(table.read(table.partitions_of(loads)), broadcast_if_small(loads), loads.columns, "semi")
+            table.append(_unseen(batch, stored))
+
+    dated = raw.withColumn(LOAD_DATE, date_from_millis(F.col(runtime))).select(*table.schema.names)
+    return start_feeding(dated, table, apply_batch, every=every)
+
+
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct `rows` that are not in `stored`. Unlike `subtract`, this folds copies before its one shuffle."""
+    both = rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")

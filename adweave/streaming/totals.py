@@ -1,5 +1,7 @@
 """Live daily totals in which a restated row replaces its earlier figures."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweave.analytics.stores import daily_totals
 from adweave.functions.datetimes import month_start
-from adweave.plans.current import CAMPAIGN_DAY, campaign_fetches
-from adweave.plans.unify import flatten
+from adweave.plans.current import CAMPAIGN_DAY, campaign_fetches, with_types_of
+from adweave.plans.unify import decode, flatten
 from adweave.reports import CAMPAIGN
 from adweave.settings import Settings
 from adweave.sinks import PartitionedTable, TargetSchema
 from adweave.sources import Warehouse
+from adweave.storage import work_folder
 from adweave.streaming.inbox import start_feeding
 from adweave.streaming.upsert import keep_greatest
 
@@ -37,7 +40,7 @@ def start_daily_totals(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `daily_totals_table(target)` equal to the totals of the current rows in a stream of typed campaign rows.
+    """Keep `daily_totals_table(target)` equal to the totals of the current rows in a stream of raw campaign rows.
 
     The current rows are stored beside it. A batch merges into those and adds up the days that it
     touched afresh, which also takes a row out of a store or currency that it has left.
@@ -45,14 +48,21 @@ def start_daily_totals(
     table, report = daily_totals_table(target), settings.report(CAMPAIGN.name)
 
     def apply_batch(batch: DataFrame, _number: int) -> None:
-        fetches = campaign_fetches(flatten(warehouse.sources(report, settings).consolidate(batch), report))
-        current = PartitionedTable(target.location / "current_campaigns", fetches.schema.toNullable(), key=CAMPAIGN_DAY)
-        days = current.partitions_of(fetches)
-        keep_greatest(current, fetches, days)
-        table.recover()
-        if days:
-            untouched = table.read({day.replace(day=1) for day in days}).where(~F.col("date").isin(days))
-            recounted = daily_totals(current.read(days), FIGURES).withColumn("month", month_start("date"))
-            table.replace_partitions(untouched.unionByName(recounted))
+        with work_folder(batch.sparkSession) as folder:
+            records, _rejected = decode(warehouse.sources(report, settings).consolidate(batch), report, folder)
+            fetches = campaign_fetches(with_types_of(flatten(records, report), CAMPAIGN))
+            current = PartitionedTable(target.location / "current_campaigns", fetches.schema, key=CAMPAIGN_DAY)
+            days = current.partitions_of(fetches)
+            keep_greatest(current, fetches, days)
+        _recount(table, current, days)
 
     return start_feeding(raw, table, apply_batch, every=every)
+
+
+def _recount(table: PartitionedTable, current: PartitionedTable, days: list[date]) -> None:
+    """Replace the totals of `days` by those of the current rows."""
+    table.recover()
+    if days:
+        untouched = table.read({day.replace(day=1) for day in days}).where(~F.col("date").isin(days))
+        recounted = daily_totals(current.read(days), FIGURES).withColumn("month", month_start("date"))
+        table.replace_partitions(untouched.unionByName(recounted))

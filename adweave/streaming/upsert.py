@@ -1,6 +1,6 @@
 """Keeping a unified table current from a stream of raw rows."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,20 +21,21 @@ def start_upsert(
     report: Report,
     warehouse: Warehouse,
     target: TargetSchema,
-    rates: DataFrame | None = None,
+    read_rates: Callable[[], DataFrame | None] = lambda: None,
     settings: Settings = Settings(),
     *,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the greatest row of each key in `target.live_table(report)`, whatever the order of arrival.
 
-    Only rows of the report's sources count. These are looked up in `warehouse` for each batch, so a
-    new table joins without a restart. JSON rows that fail validation go to the report's quarantine
-    and neither stop the stream nor displace a good version.
+    Each batch looks the report's sources up in `warehouse` and calls `read_rates`, so new tables and
+    new rates need no restart. JSON rows that fail validation go to the report's quarantine and
+    neither stop the stream nor displace a good version.
     """
-    table, rates = target.live_table(report), rates_in_use(rates, settings)
+    table = target.live_table(report)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
+        rates = rates_in_use(read_rates(), settings)
         with work_folder(batch.sparkSession) as folder:
             records, rejected = decode(warehouse.sources(report, settings).consolidate(batch), report, folder)
             if rejected is not None:

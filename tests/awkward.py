@@ -74,10 +74,14 @@ class Draws(random.Random):
         store = self.randrange(len(STORES))
         loaded = self.choice(LOAD_DAYS)
         delay = self.choice([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=40)])
-        customer = {"resource_name": self.mostly("customers/1", None)}
+        account = self.mostly("customers/1", None)
+
+        def customer():
+            return {"resource_name": account, "currency_code": self.mostly(CURRENCIES[store], *CURRENCIES)}
+
         return {
             "source_table": self.mostly(STORES[store], *OTHER_STORES) + report_name,
-            "customer": self.records(lambda: {**customer, "currency_code": self.mostly(CURRENCIES[store], *CURRENCIES)}),
+            "customer": self.records(customer),
             "campaign": self.records(self.campaign),
             "ad_group": self.records(lambda: {"id": self.mostly(1, 2, None), "name": self.choice(["x", "y"])}),
             "metrics": self.records(lambda: self.metrics(odd_numbers)),
@@ -94,7 +98,17 @@ class Draws(random.Random):
         rows = [self.raw_row(report_name, odd_numbers) for _ in range(700)]
         other = [self.raw_row(report_name, odd_numbers) for _ in range(200)]
         changed = [self.choice(["metrics", "customer", "source_table"]) for _ in other]
-        return rows + rows[:50] + [{**row, name: new[name]} for row, new, name in zip(rows, other, changed, strict=False)]
+        retried = [{**row, name: new[name]} for row, new, name in zip(rows, other, changed, strict=False)]
+        return rows + rows[:50] + retried
+
+    def steady_rows(self, report_name):
+        """Three campaigns that run every day in one store and currency, so that curves can be fitted to them."""
+        steady = {"source_table": STORES[0] + report_name, "customer": [{"currency_code": "USD"}]}
+        return [
+            {**self.raw_row(report_name, NOT_FINITE), **steady, "campaign": [{"id": n}], "segments": [{"date": on}]}
+            for n in (11, 12, 13)
+            for on in DAYS
+        ]
 
     def json_rows(self, report_name):
         def spoiled(row):
@@ -116,14 +130,14 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     """Write a folder of stacked tables that depends on `seed` alone."""
     draws = Draws(seed)
     campaign, shopping = REPORT_NAMES
-    offsets = [-7.0, 5.5, 24.01, math.nan, -0.025, None]
+    offsets = zip(STORES + OTHER_STORES, [-7.0, 5.5, 24.01, math.nan, -0.025, None], strict=True)
     return write_tables(
         folder,
         also_listed=[f"{catalog}.raw.Idle_DE_AdFeed_{name}" for catalog in ("lake", "vault") for name in REPORT_NAMES],
-        campaign_raw=draws.raw_rows(campaign),
+        campaign_raw=draws.raw_rows(campaign) + draws.steady_rows(campaign),
         shopping_raw=draws.raw_rows(shopping),
         campaign_raw_json=draws.json_rows(campaign),
         shopping_raw_json=draws.json_rows(shopping),
         exchange_rates=draws.rates(),
-        timezone_offsets=[(store + shopping, hours) for store, hours in zip(STORES + OTHER_STORES, offsets, strict=True)],
+        timezone_offsets=[(store + shopping, hours) for store, hours in offsets],
     )

@@ -36,6 +36,14 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables that list a source for each report and hold no rows."""
+    reports = ("campaign", "shopping_performance_view")
+    sources = [f"{catalog}.raw.Acme_US_AdFeed_{report}" for catalog in ("lake", "vault") for report in reports]
+    return write_tables(tmp_path_factory.mktemp("empty"), also_listed=sources)
+
+
 @pytest.fixture
 def warehouse_of(spark, tmp_path_factory):
     """Makes a warehouse from the rows of each of its tables."""

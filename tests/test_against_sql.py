@@ -1,28 +1,50 @@
 """Every ready-made query whose result SQL can state must return exactly that result."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.comparison import assert_matches_sql
-
-PACKAGES = ("plans", "sources", "operators", "sinks", "quality", "history", "currency", "analytics", "products", "models")
-
-
-def stated_queries():
-    for package in PACKAGES:
-        queries, statements = import_module(f"adweave.{package}.queries"), import_module(f"adweave.{package}.sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
-
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_awkward_rows(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
-
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+from adweave.query_index import ready_made_queries
+from tests.comparison import assert_same_rows, run_sql
+
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper(), None)
+    for name, query in QUERIES.items()
+}
+CHECKED_OTHERWISE = {
+    "approx_product_reach",
+    "approx_cpc_quantiles",
+    "approx_heavy_campaigns",
+    "campaign_spend_forecast",
+    "conversion_nowcast",
+    "product_conversion_propensity",
+    "product_segments",
+    "product_title_matching",
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The pending result of each selected case. Queries on small tables mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
+def test_query(request, results, name, folder):
+    result = results[name, folder].result()
+    if name not in CHECKED_OTHERWISE:
+        assert_same_rows(result, run_sql(STATEMENTS[name], request.getfixturevalue(folder)))
+    assert result.num_rows > 0 or folder == "empty_dir"

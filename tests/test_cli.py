@@ -25,7 +25,8 @@ key = ["date", "campaign_id"]
 
 def test_a_refresh_reports_each_table_that_it_wrote(warehouse_of, tmp_path, capsys):
     folder = warehouse_of(campaign_raw=[campaign_row(loaded=9)], shopping_raw=[shopping_row()]).folder
-    command = ["refresh", f"--stacked={folder}", f"--rates={folder}/exchange_rates.parquet", f"--target-root={tmp_path}"]
+    inputs = [f"--stacked={folder}", f"--rates={folder}/exchange_rates.parquet"]
+    command = ["refresh", *inputs, f"--target-root={tmp_path}"]
     assert main(command) == 0
     assert main([*command, "--disable=shopping", "--lookback-days=2"]) == 0
     assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
@@ -54,6 +55,34 @@ def test_options_take_precedence_over_the_settings_file(spark, tmp_path):
     assert bag(table.read(), "brand", "store", "campaign_name", "_run_id") == {("House", "US", "Renamed", "nightly"): 1}
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("upsert", "campaign_live", 1),
+        ("daily-totals", "daily_totals", 1),
+        ("load-monitor", "campaign_arrivals", 2),
+        ("drop-redeliveries", "campaign_fetches", 2),
+    ],
+)
+def test_a_stream_catches_up_and_stops(spark, warehouse_of, tmp_path, job, table, rows):
+    delivered = [as_json(campaign_row(loaded=loaded)) for loaded in (1, 1, 2)]
+    write_file(tmp_path / "inbox" / "part-0.parquet", "campaign_raw_json", delivered)
+    folder = warehouse_of(campaign_raw_json=delivered).folder
+    source = [f"--stacked={folder}", "--source-catalog=vault", "--encoding=json", "--report=campaign"]
+    places = [f"--inbox={tmp_path}/inbox", f"--rates={folder}/exchange_rates.parquet", f"--target-root={tmp_path}"]
+    assert main(["stream", job, *source, *places]) == 0
+    assert spark.read.parquet(f"{tmp_path}/analytics_stg_adfeed/{table}").count() == rows
+
+
+def test_queries_are_listed_and_their_results_stored(spark, warehouse_of, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "campaign_current" in capsys.readouterr().out
+    places = [f"--stacked={warehouse_of(campaign_raw=[campaign_row(clicks=4)]).folder}", f"--output={tmp_path}/result"]
+    assert main(["query", "no_such_query", *places]) == 1
+    assert main(["query", "campaign_current", *places]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/result"), "clicks") == {(4,): 1}
+
+
 def test_a_job_that_cannot_run_says_why_and_fails(spark, tmp_path, capsys):
     assert main(["refresh", f"--folders={tmp_path}", f"--target-root={tmp_path}"]) == 1
     assert "no exchange rate table" in capsys.readouterr().err

@@ -64,7 +64,8 @@ def test_wall_clocks_count_as_utc_even_in_an_hour_that_the_session_zone_skips(ap
     clocks = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999_500)]
     assert apply(datetimes.epoch_millis, "timestamp_ntz", clocks) == [1_710_037_800_000, -1]
     assert apply(lambda c: datetimes.epoch_millis(c, round_up=True), "timestamp_ntz", clocks) == [1_710_037_800_001, 0]
-    assert apply(datetimes.hour_start, "timestamp_ntz", clocks) == [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
+    hours = [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
+    assert apply(datetimes.hour_start, "timestamp_ntz", clocks) == hours
 
 
 @pytest.mark.parametrize(

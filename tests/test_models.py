@@ -50,7 +50,8 @@ class TestForecast:
     def test_it_is_finite_and_blind_to_the_future(self, awkward):
         campaigns = current_campaigns(awkward)
         changed = altered(campaigns, "cost_micros", F.col("date") >= FORECAST_START)
-        before, after = (forecast_spend(rows, FORECAST_START).drop("actual_cost_micros") for rows in (campaigns, changed))
+        before = forecast_spend(campaigns, FORECAST_START).drop("actual_cost_micros")
+        after = forecast_spend(changed, FORECAST_START).drop("actual_cost_micros")
         assert_same_rows(before.toArrow(), after.toArrow())
         forecasts = frame(before).forecast_cost_micros
         assert len(forecasts) and np.isfinite(forecasts).all() and (forecasts > 0).all()
@@ -73,7 +74,8 @@ class TestNowcast:
         versions = campaign_versions(awkward)
         is_later = F.col(RUNTIME) > F.min(RUNTIME).over(Window.partitionBy("date", "campaign_id"))
         changed = altered(versions, "conversions", is_later & (F.col("date") >= NOWCAST_START))
-        before, after = (nowcast_conversions(rows, NOWCAST_START).drop("last_conversions") for rows in (versions, changed))
+        before = nowcast_conversions(versions, NOWCAST_START).drop("last_conversions")
+        after = nowcast_conversions(changed, NOWCAST_START).drop("last_conversions")
         assert_same_rows(before.toArrow(), after.toArrow())
         predictions = frame(before).predicted_conversions
         assert len(predictions) and np.isfinite(predictions).all() and (predictions >= 0).all()
@@ -83,8 +85,8 @@ class TestPropensity:
     def test_it_beats_the_average_and_is_blind_to_later_outcomes(self, sample):
         products = identified_products(sample)
         scored = frame(conversion_propensity(products, PROPENSITY_START)).sort_values(EXAMPLE)
-        past = frame(products.where((F.col("clicks") > 0) & (F.col("date") < PROPENSITY_START))).dropna(subset="conversions")
-        share = (past.groupby(EXAMPLE).conversions.max() > 0).mean()
+        past = frame(products.where((F.col("clicks") > 0) & (F.col("date") < PROPENSITY_START)))
+        share = (past.dropna(subset="conversions").groupby(EXAMPLE).conversions.max() > 0).mean()
 
         def log_loss(probability):
             return -np.where(scored.converted, np.log(probability), np.log1p(-probability)).mean()
@@ -110,7 +112,8 @@ class TestSegments:
         distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
         assert list(centres.index) == [0, 1, 2, 3, 4] and centres.sum(axis=1).is_monotonic_increasing
         assert (distances.argmin(axis=1) == products.segment).mean() >= 0.95
-        assert distances[products.index, products.segment].sum() <= 0.25 * ((points - points.mean()) ** 2).to_numpy().sum()
+        overall_spread = ((points - points.mean()) ** 2).to_numpy().sum()
+        assert distances[products.index, products.segment].sum() <= 0.25 * overall_spread
 
     @pytest.mark.parametrize("count", [0, 1, 3])
     def test_fewer_points_than_segments_and_negative_figures(self, spark, count):

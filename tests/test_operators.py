@@ -41,7 +41,8 @@ def test_newest_versions_keep_ties_and_rank_null_last(spark):
     runtimes = [("k", 2), ("k", 2), ("k", 1), ("k", None), (None, None), (None, None)]
     rows = spark.createDataFrame(runtimes, f"key string, {RUNTIME} bigint")
     assert bag(newest_versions(rows, ["key"])) == {("k", 2): 2, (None, None): 2}
-    assert bag(with_version_rank(rows, ["key"])) == {("k", 2, 1): 2, ("k", 1, 2): 1, ("k", None, 3): 1, (None, None, 1): 2}
+    ranked = {("k", 2, 1): 2, ("k", 1, 2): 1, ("k", None, 3): 1, (None, None, 1): 2}
+    assert bag(with_version_rank(rows, ["key"])) == ranked
 
 
 @pytest.mark.parametrize(
@@ -102,8 +103,15 @@ class TestRates:
     @pytest.mark.parametrize("broadcast_rows", [100, 1])
     def test_rate_and_code_fall_back_on_their_own(self, spark, rows, monkeypatch, broadcast_rows):
         monkeypatch.setattr(broadcasts, "BROADCAST_ROWS", broadcast_rows)
-        today = [("USD", "CAD", 1.25), ("EUR", "CAD", 1.5), ("USD", "GBP", None), (None, "INR", 80.0), ("USD", None, 9.0)]
-        rates = spark.createDataFrame([*((day(0), *quote) for quote in today), (day(-1), "USD", "JPY", 150.0)], RATES_SCHEMA)
+        quotes = [
+            (day(0), "USD", "CAD", 1.25),
+            (day(0), "EUR", "CAD", 1.5),
+            (day(0), "USD", "GBP", None),
+            (day(0), None, "INR", 80.0),
+            (day(0), "USD", None, 9.0),
+            (day(-1), "USD", "JPY", 150.0),
+        ]
+        rates = spark.createDataFrame(quotes, RATES_SCHEMA)
         assert set(bag(attach_rates(rows, rates), "currency_code", RATE_CODE, RATE)) == {
             ("CAD", "USD", 1.25),
             ("CAD", "EUR", 1.5),
@@ -119,7 +127,8 @@ class TestRates:
     @pytest.mark.parametrize(("divide", "converted"), [(True, -5.0), (False, -20.0)])
     def test_amounts_convert_either_way_but_not_at_rate_zero(self, spark, divide, converted):
         amounts = spark.createDataFrame([(-10.0, 2.0), (10.0, 0.0)], f"amount double, {RATE} double")
-        assert values(with_converted_amounts(amounts, {"new": F.col("amount")}, divide=divide), "new") == [None, converted]
+        result = with_converted_amounts(amounts, {"new": F.col("amount")}, divide=divide)
+        assert values(result, "new") == [None, converted]
 
 
 def test_times_shift_by_their_source_offset(spark):
@@ -148,13 +157,15 @@ def test_running_totals_continue_across_slices(spark, session_settings):
 
 def test_components_follow_long_chains_and_stay_within_their_scope(spark):
     chain = random.Random(0).sample(range(300), 300)
-    links = [("x", a, b) for a, b in pairwise(chain)] + [("y", 5, 4), ("y", 4, 5), ("y", 7, 7), ("y", 8, 9), ("y", 9, 6)]
-    nodes = spark.createDataFrame([("x", n) for n in range(301)] + [("y", n) for n in range(4, 10)], "scope string, node int")
+    links = [("x", a, b) for a, b in pairwise(chain)]
+    links += [("y", 5, 4), ("y", 4, 5), ("y", 7, 7), ("y", 8, 9), ("y", 9, 6)]
+    listed = [("x", node) for node in range(301)] + [("y", node) for node in range(4, 10)]
+    nodes = spark.createDataFrame(listed, "scope string, node int")
     found = with_components(nodes, spark.createDataFrame(links, "scope string, a int, b int"), ["scope"])
     sizes = {("x", 0): 300, ("x", 300): 1, ("y", 4): 2, ("y", 6): 3, ("y", 7): 1}
     assert bag(found, "scope", "component", "component_size") == {(*name, size): size for name, size in sizes.items()}
 
 
 def test_a_group_is_connected_by_a_star_and_not_by_all_pairs(spark):
-    members = spark.range(1000).select(F.lit("x").alias("scope"), F.lit("same").alias("title"), F.col("id").alias("node"))
+    members = spark.range(1000).toDF("node").withColumns({"scope": F.lit("x"), "title": F.lit("same")})
     assert bag(star_edges(members, ["scope"], ["title"]), "a") == {(0,): 999}

@@ -57,7 +57,8 @@ def test_a_large_rate_table_is_not_broadcast(warehouse, plan_of, monkeypatch):
 
 
 def test_top_products_are_cut_down_before_they_are_gathered(warehouse, plan_of):
-    assert re.search(r"WindowGroupLimit.*row_number\(\), 10, Partial", plan_of(best_sellers(identified_products(warehouse))))
+    plan = plan_of(best_sellers(identified_products(warehouse)))
+    assert re.search(r"WindowGroupLimit.*row_number\(\), 10, Partial", plan)
 
 
 def test_json_is_not_parsed_again_for_a_filter(warehouse, plan_of):

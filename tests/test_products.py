@@ -55,7 +55,7 @@ def test_the_search_finds_every_pair_that_comparing_all_pairs_finds(spark, thres
     expected = {pair: score for pair, score in scores.items() if score >= threshold}
     rows = [("x", number, sorted(words)) for number, words in enumerate(wordings)]
     frame = spark.createDataFrame(rows, "brand string, wording int, words array<string>")
-    found = {(row.wording_a, row.wording_b): row.similarity for row in matching.similar_wordings(frame, threshold).collect()}
+    found = {(a, b): score for _, a, b, score in matching.similar_wordings(frame, threshold).collect()}
     assert len(expected) > 20 and found == pytest.approx(expected)
 
 
@@ -65,7 +65,8 @@ def test_reworded_titles_under_unrelated_ids_are_recognised(spark):
     for product in range(300):
         style, material, thing, colour = map(draw.choice, (STYLES, MATERIALS, THINGS, COLOURS))
         title = f"Acme {style} {material} {thing} M{product} - {colour}"
-        rewordings = [f"Acme {thing} M{product} ({colour})", f"{title} NEW", f"{thing}, {material}: acme m{product}".upper()]
+        shouted = f"{thing}, {material}: Acme M{product}".upper()
+        rewordings = [f"Acme {thing} M{product} ({colour})", f"{title} NEW", shouted]
         for wording in [title, *draw.sample(rewordings, draw.randint(0, 2))]:
             item = f"sku-{len(listings)}"
             listings.append(("Acme", item, wording))

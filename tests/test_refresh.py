@@ -96,16 +96,17 @@ def test_a_key_with_the_store_keeps_both_sources_of_a_campaign(run_on, target):
 
 
 def test_an_export_keeps_ties_other_sources_and_both_kinds_of_missing_id(run_on, target):
-    tied = [campaign_row(clicks=2, loaded=2)] * 2 + [campaign_row(clicks=1, loaded=1), campaign_row(clicks=3, store="CA")]
+    tied = [campaign_row(clicks=2, loaded=2)] * 2 + [campaign_row(clicks=1, loaded=1)]
     missing = [campaign_row(campaign_id=None, clicks=4, loaded=1), campaign_row(campaign_id=0, clicks=5, loaded=2)]
-    assert run_on(tied + missing, job=export).rows == 5
+    assert run_on([*tied, campaign_row(clicks=3, store="CA"), *missing], job=export).rows == 5
     assert clicks(target) == [2, 2, 3, 4, 5]
 
 
 def test_rows_are_stamped_manual_and_now_by_default(run_on, target):
     before = datetime.now(UTC)
     run_on(FIRST_ROWS)
-    ((run_id, micros),) = target.table(CAMPAIGN).read().select("_run_id", F.unix_micros("_last_updated")).distinct().collect()
+    stamps = target.table(CAMPAIGN).read().select("_run_id", F.unix_micros("_last_updated"))
+    ((run_id, micros),) = stamps.distinct().collect()
     assert run_id == "manual" and before.timestamp() <= micros / 1e6 <= datetime.now(UTC).timestamp()
 
 
@@ -130,7 +131,8 @@ def test_json_rows_without_records_are_dropped_and_bad_ones_quarantined_once_for
 def test_a_disabled_report_is_left_alone(warehouse_of, target):
     settings = Settings(currency_conversion=False)
     refresh(warehouse_of(campaign_raw=[campaign_row()], shopping_raw=[shopping_row()]), target, None, settings)
-    later = warehouse_of(campaign_raw=[campaign_row(clicks=2, loaded=2)], shopping_raw=[shopping_row(clicks=2, loaded=2)])
+    restated = {"clicks": 2, "loaded": 2}
+    later = warehouse_of(campaign_raw=[campaign_row(**restated)], shopping_raw=[shopping_row(**restated)])
     refresh(later, target, None, replace(settings, reports={"shopping": ReportSettings(enabled=False)}))
     assert (clicks(target, CAMPAIGN), clicks(target, SHOPPING)) == ([2], [1])
     assert target.location.name == "analytics_stg_adfeed"

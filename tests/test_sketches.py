@@ -50,7 +50,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(products):
     for row in estimates:
         ordered, size = sorted(costs[row[:4]]), row.row_count
         for name, quantile in CLICK_COST_QUANTILES.items():
-            lowest, highest = max(math.floor((quantile - 0.005) * size), 1), min(math.ceil((quantile + 0.005) * size), size)
+            lowest = max(math.floor((quantile - 0.005) * size), 1)
+            highest = min(math.ceil((quantile + 0.005) * size), size)
             assert ordered[lowest - 1] <= row[name] <= ordered[highest - 1]
 
 
@@ -59,7 +60,8 @@ def assert_heavy(found, counts):
     estimates = {value: estimate for value, estimate, _ in found}
     assert {row.total_records for row in found} == {size}
     assert {value for value, count in counts.items() if count >= 0.01 * size} <= set(estimates)
-    assert all(counts[value] >= 0.005 * size and abs(estimates[value] - counts[value]) <= 0.001 * size for value in estimates)
+    assert all(counts[value] >= 0.005 * size for value in estimates)
+    assert all(abs(estimate - counts[value]) <= 0.001 * size for value, estimate in estimates.items())
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])

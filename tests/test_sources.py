@@ -25,7 +25,8 @@ def table(warehouse_of):
 
 
 def without_tracking(table):
-    return table.withColumn("campaign", F.transform("campaign", lambda record: record.dropFields("url_custom_parameters")))
+    records = F.transform("campaign", lambda record: record.dropFields("url_custom_parameters"))
+    return table.withColumn("campaign", records)
 
 
 @pytest.mark.parametrize("inline_limit", [100, 1])
@@ -60,9 +61,10 @@ def test_folders_may_be_empty_nested_oddly_named_and_differ_in_unused_fields(spa
 
 def test_folders_may_hold_json_text(spark, warehouse_of, tmp_path):
     stacked = warehouse_of(campaign_raw_json=[as_json(campaign_row())])
-    stacked.table("campaign_raw_json").drop("source_table").write.parquet(f"{tmp_path}/vault/raw/Acme_US_AdFeed_campaign")
-    vault = Settings(source_catalog="vault")
-    assert bag(FolderWarehouse(spark, str(tmp_path)).read(CAMPAIGN_JSON, vault)) == bag(stacked.read(CAMPAIGN_JSON, vault))
+    rows = stacked.table("campaign_raw_json").drop("source_table")
+    rows.write.parquet(f"{tmp_path}/vault/raw/Acme_US_AdFeed_campaign")
+    folders, vault = FolderWarehouse(spark, str(tmp_path)), Settings(source_catalog="vault")
+    assert bag(folders.read(CAMPAIGN_JSON, vault)) == bag(stacked.read(CAMPAIGN_JSON, vault))
 
 
 def test_tables_are_found_in_the_session_catalog(spark, table):

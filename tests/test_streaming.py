@@ -57,7 +57,7 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_campaign_upsert(warehouse, target, run_with_a_crash):
     def start(raw):
-        return streaming.start_upsert(raw, CAMPAIGN, warehouse, target, warehouse.rates())
+        return streaming.start_upsert(raw, CAMPAIGN, warehouse, target, warehouse.rates)
 
     run_with_a_crash("campaign_raw", CAMPAIGN, start, "_overwrite")
     assert_matches_sql(target.live_table(CAMPAIGN).read(), CAMPAIGNS.keyed(), warehouse.folder)
@@ -67,11 +67,12 @@ def test_json_upsert_quarantines_each_bad_row_once(warehouse, target, run_with_a
     settings = settings_for(SHOPPING_JSON)
 
     def start(raw):
-        return streaming.start_upsert(raw, SHOPPING_JSON, warehouse, target, warehouse.rates(), settings)
+        return streaming.start_upsert(raw, SHOPPING_JSON, warehouse, target, warehouse.rates, settings)
 
     run_with_a_crash("shopping_raw_json", SHOPPING_JSON, start, "replace_partitions")
     assert_matches_sql(target.live_table(SHOPPING_JSON).read(), JSON_PRODUCTS.keyed(), warehouse.folder)
-    expected = bag(rejected_rows(check_records(warehouse.read(SHOPPING_JSON, settings), SHOPPING_JSON)), *SHOPPING.records)
+    checked = check_records(warehouse.read(SHOPPING_JSON, settings), SHOPPING_JSON)
+    expected = bag(rejected_rows(checked), *SHOPPING.records)
     assert expected and bag(target.quarantine(SHOPPING_JSON).read(), *SHOPPING.records) == expected
 
 
@@ -113,6 +114,6 @@ def test_dropping_redeliveries(warehouse, target, run_with_a_crash):
     def start(raw):
         return streaming.start_dropping_redeliveries(raw, CAMPAIGN_JSON, target)
 
-    run_with_a_crash("campaign_raw_json", CAMPAIGN_JSON, start, "insert_missing")
+    run_with_a_crash("campaign_raw_json", CAMPAIGN_JSON, start, "append")
     stored = streaming.fetches_table(target, CAMPAIGN_JSON).read().drop("load_date")
     assert bag(stored) == dict.fromkeys(bag(warehouse.stack(CAMPAIGN_JSON), *stored.columns), 1)

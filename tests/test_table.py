@@ -84,16 +84,16 @@ def test_a_key_must_hold_the_partition_column(table_at, tmp_path):
         table_at(tmp_path, key=["id"])
 
 
-def test_only_missing_keys_are_inserted(spark, table):
+def test_appending_rewrites_no_file(spark, table):
     before = files(table)
-    table.insert_missing(spark.createDataFrame(INCOMING * 2, SCHEMA))
+    table.append(spark.createDataFrame([INCOMING[2]], SCHEMA))
     assert bag(table.read()) == dict.fromkeys([*STORED, INCOMING[2]], 1)
     assert before.items() <= files(table).items()
 
 
 def test_a_large_day_is_cut_into_sorted_files_with_ranges_of_their_own(spark, table_at, tmp_path):
     table = table_at(tmp_path / "table")
-    table.replace(spark.range(8000).select(F.lit(day(0)).alias("date"), F.xxhash64("id").alias("id"), F.lit("").alias("note")))
+    table.replace(spark.range(8000).withColumns({"date": F.lit(day(0)), "id": F.xxhash64("id"), "note": F.lit("")}))
     contents = sorted(pq.ParquetFile(path).read()["id"].to_pylist() for path in files(table))
     assert len(contents) > 1 and all(ids == sorted(ids) for ids in contents)
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(contents))
@@ -101,7 +101,7 @@ def test_a_large_day_is_cut_into_sorted_files_with_ranges_of_their_own(spark, ta
 
 def test_copies_of_one_row_are_spread_over_several_files(spark, table_at, tmp_path):
     table = table_at(tmp_path / "table", key=())
-    table.replace(spark.range(8000).select(F.lit(day(0)).alias("date"), F.lit(1).alias("id"), F.lit("").alias("note")))
+    table.replace(spark.range(8000).withColumns({"date": F.lit(day(0)), "id": F.lit(1), "note": F.lit("")}))
     sizes = [pq.ParquetFile(path).metadata.num_rows for path in files(table)]
     assert sum(sizes) == 8000 and max(sizes) < 2000
 
@@ -115,8 +115,9 @@ class LosesRowsAndDies(PartitionedTable):
 
 
 def test_an_interrupted_write_is_finished_from_its_staged_copy(spark, table, table_at):
+    dying = table_at(table.location.path, kind=LosesRowsAndDies)
     with pytest.raises(OSError, match="lost the cluster"):
-        table_at(table.location.path, kind=LosesRowsAndDies).upsert(spark.createDataFrame(INCOMING, SCHEMA), {"run": "x"})
+        dying.upsert(spark.createDataFrame(INCOMING, SCHEMA), {"run": "x"})
     assert STORED[0] not in bag(table.read())
     with pytest.raises(TableStateError, match="unfinished"):
         table.upsert(spark.createDataFrame(INCOMING, SCHEMA))
