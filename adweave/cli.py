@@ -76,8 +76,7 @@ def _store_query(options: argparse.Namespace) -> None:
 
 
 def _list_queries(_options: argparse.Namespace) -> None:
-    for name, query in ready_made_queries().items():
-        print(f"{name:36}{query.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:36}{query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items()))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -45,5 +45,5 @@ def project_fields(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Replace unnested records by one column for each of `fields`. Other columns stay."""
     fields = list(fields)
     records = {field.record for field in fields}
-    others = [column for column in rows.columns if column not in records]
-    return rows.select(*others, *(F.col(f"{field.record}.{field.name}").alias(field.column) for field in fields))
+    projections = [f"{field.record}.{field.name} AS {field.column}" for field in fields]
+    return rows.selectExpr("*", *projections).drop(*records)

@@ -1,8 +1,12 @@
 """Raw tables stored as one folder each."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.reports import SOURCE
 from adweave.settings import Settings
 from adweave.sources.warehouse import Sources, Warehouse
@@ -26,12 +30,17 @@ class FolderWarehouse(Warehouse):
         return self._listing(catalog, schema, [name for name in names if not name.startswith(".")])
 
     def scan(self, sources: Sources, settings: Settings) -> DataFrame:
-        """Read all folders in one scan, so that the plan does not grow with their number."""
+        """Read all folders in one scan, so that the plan does not grow with their number.
+
+        A row's source is looked up by the folder in its file's URL.
+        """
         parent = self.root / settings.source_catalog / settings.source_schema
-        paths = [(parent / table.table_name).literal_path for table in sources.tables.collect()]
+        folders = {table[SOURCE]: parent / table.table_name for table in sources.tables.collect()}
+        paths = [folder.literal_path for folder in folders.values()]
         rows = self.spark.read.load(paths, self.file_format, sources.report.raw_schema, recursiveFileLookup=True)
-        below_parent = F.substring_index("_metadata.file_path", f"{parent.url_path}/", -1)
-        # In a path, unlike in a form, '+' stands for itself.
-        table_name = F.url_decode(F.replace(F.substring_index(below_parent, "/", 1), F.lit("+"), F.lit("%2B")))
-        prefix = F.lit(f"{settings.source_catalog}.{settings.source_schema}.")
-        return rows.select(F.concat(prefix, table_name).alias(SOURCE), "*")
+
+        url_names = [folder.url_path.rpartition("/")[2] for folder in folders.values()]
+        names = self.spark.createDataFrame(pa.table({SOURCE: list(folders), "url_name": url_names}))
+        url_name = F.regexp_extract("_metadata.file_path", f"{re.escape(parent.url_path)}/([^/]+)/", 1)
+        named = rows.withColumn("url_name", url_name).join(broadcast_if_small(names), "url_name")
+        return named.select(SOURCE, *rows.columns)

@@ -47,7 +47,7 @@ def test_no_matching_table_is_a_clear_error(spark, warehouse_of, tmp_path):
 def test_folders_may_be_empty_nested_oddly_named_and_differ_in_unused_fields(spark, table, tmp_path, file_format):
     schema = tmp_path / "a root" / "lake" / "raw"
     table.write.save(str(schema / "Acme_US_AdFeed_campaign"), file_format)
-    without_tracking(table).write.save(str(schema / "A+B [50%]_ca_ADFEED_CAMPAIGN" / "2024" / "01"), file_format)
+    without_tracking(table).write.save(str(schema / "Å+B [50%]_ca_ADFEED_CAMPAIGN" / "2024" / "01"), file_format)
     (schema / "Idle_DE_AdFeed_campaign").mkdir()
     (schema / "Acme_US_AdFeed_campaign_old").mkdir()
     # Deliberately not a data file: opening this folder would fail the read.
@@ -56,7 +56,7 @@ def test_folders_may_be_empty_nested_oddly_named_and_differ_in_unused_fields(spa
     warehouse = FolderWarehouse(spark, str(tmp_path / "a root"), file_format)
     assert values(warehouse.matching_tables(CAMPAIGN), "store") == ["DE", "US", "ca"]
     rows = flatten(warehouse.read(CAMPAIGN), CAMPAIGN)
-    assert bag(rows, "brand", "store", "clicks") == {("Acme", "US", 7): 1, ("A+B [50%]", "ca", 7): 1}
+    assert bag(rows, "brand", "store", "clicks") == {("Acme", "US", 7): 1, ("Å+B [50%]", "ca", 7): 1}
 
 
 def test_folders_may_hold_json_text(spark, warehouse_of, tmp_path):
