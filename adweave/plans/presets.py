@@ -1,6 +1,5 @@
 """The settings, runs and targets with which the ready-made queries call the jobs."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -22,8 +21,8 @@ CATALOGS = {Encoding.TYPED: "lake", Encoding.JSON: "vault"}
 def settings_for(report: Report, overrides: ReportSettings = ReportSettings(), **changes: Any) -> Settings:
     """Settings that enable only `report`, in the catalog of its encoding."""
     reports = dict.fromkeys(REPORT_NAMES, ReportSettings(enabled=False))
-    only = Settings(CATALOGS[report.encoding], encoding=report.encoding, reports={**reports, report.name: overrides})
-    return replace(only, **changes)
+    reports[report.name] = overrides
+    return Settings(source_catalog=CATALOGS[report.encoding], encoding=report.encoding, reports=reports, **changes)
 
 
 def fresh_target(spark: SparkSession) -> TargetSchema:

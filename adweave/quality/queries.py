@@ -14,6 +14,15 @@ from adweave.sources import StackedWarehouse
 from adweave.storage import work_folder
 
 LOOKBACKS_TO_COMPARE = (7, 30, 60)
+# Any one field of a record shows how long its array is and which elements are null.
+ONE_FIELD_OF_EACH_RECORD = (
+    "currency_code",
+    "campaign_id",
+    "ad_group_id",
+    "clicks",
+    "date",
+    "shopping_performance_view_resource_name",
+)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +45,8 @@ def campaign_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_array_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where flattening will multiply or blank the raw product rows, by source and column."""
-    # Any one field of a record shows how long its array is and which elements are null.
-    cheapest = ("currency_code", "campaign_id", "ad_group_id", "clicks", "date", SHOPPING.fields[-1].column)
-    return array_profile(StackedWarehouse(spark, data_dir).stack(SHOPPING.narrowed(cheapest)), list(SHOPPING.records))
+    raw = StackedWarehouse(spark, data_dir).stack(SHOPPING.narrowed(ONE_FIELD_OF_EACH_RECORD))
+    return array_profile(raw, list(SHOPPING.records))
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,7 @@ class PartitionedTable:
         """
         if not self.key:
             raise SettingsError(f"{self.location.path} has no key to merge on.")
+        self._require_same_columns()
         with self._change() as stage:
             incoming = stage.keep(self._conformed(rows))
             counts = self._check_key(incoming)
@@ -110,6 +111,7 @@ class PartitionedTable:
 
         The caller answers for their keys being unique.
         """
+        self._require_same_columns()
         with self._change() as stage:
             stage.keep(self._conformed(rows))
             self._commit(stage, whole_table=False, note={})
@@ -120,6 +122,7 @@ class PartitionedTable:
         This is not staged. A crash can leave some of the rows added, but it loses no stored row.
         """
         self._require_own_folder()
+        self._require_same_columns()
         spread = self._conformed(rows).hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
         ordered.write.parquet(self.location.path, mode="append", partitionBy=self.partition_by)
@@ -152,6 +155,17 @@ class PartitionedTable:
         if foreign:
             raise TableStateError(f"Refusing to write to {self.location.path}: '{foreign[0]}' is no part of the table.")
 
+    def _require_same_columns(self) -> None:
+        """New partitions with other types than the old ones would make the table unreadable."""
+        partition = next((name for name in self.location.names() if name.startswith(f"{self.partition_by}=")), None)
+        if partition is None:
+            return
+        stored = set(self.spark.read.parquet((self.location / partition).literal_path).dtypes)
+        declared = {(column.name, column.dataType.simpleString()) for column in self.schema}
+        differing = sorted({name for name, _ in stored ^ declared} - {self.partition_by})
+        if differing:
+            raise TableStateError(f"{self.location.path} stores {differing} differently. Rebuild it in full.")
+
     def _check_key(self, rows: DataFrame) -> dict[date | None, int]:
         """Raise if a key occurs twice. Returns the number of rows for each day."""
         keys = rows.groupBy(*self.key).count()

@@ -38,7 +38,8 @@ class Sources:
         Up to `MAX_INLINE_SOURCES` names are pushed into the scan and their tags are broadcast.
         Beyond that, this is an ordinary join.
         """
-        raw, tags = with_loader_columns(raw, self.report), self.tables.select(SOURCE, "brand", "store")
+        raw = with_loader_columns(raw, self.report)
+        tags = self.tables.select(SOURCE, "brand", "store")
         if len(self._names) > MAX_INLINE_SOURCES:
             return raw.join(tags, SOURCE)
         return raw.where(F.col(SOURCE).isin(self._names)).join(F.broadcast(tags), SOURCE)

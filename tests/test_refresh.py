@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave import CAMPAIGN, CAMPAIGN_JSON, SHOPPING, RefreshResult, ReportSettings, Run, Settings, export, refresh
-from adweave.errors import NoSourcesError, SettingsError
+from adweave.errors import NoSourcesError, SettingsError, TableStateError
 from adweave.plans.compaction import needed_rows
 from adweave.plans.presets import settings_for
-from adweave.plans.replay import rehearse_restart
-from adweave.plans.unify import report_rows
+from adweave.plans.replay import WarehouseAsOf, rehearse_restart
+from adweave.plans.unify import keyed_rows, report_rows
+from adweave.reports import RUNTIME
 from adweave.sinks import PartitionedTable
 from adweave.sources import StackedWarehouse
 from adweave.storage import materialize
@@ -128,6 +129,31 @@ def test_json_rows_without_records_are_dropped_and_bad_ones_quarantined_once_for
     assert rejected == {(broken["metrics"], first.label): 1, (broken["metrics"], second.label): 1}
 
 
+def test_changing_the_encoding_takes_a_full_refresh(run_on, warehouse_of, target):
+    run_on(FIRST_ROWS)
+    warehouse = warehouse_of(campaign_raw_json=[as_json(campaign_row(day(50), clicks=6, loaded=51))])
+    with pytest.raises(TableStateError, match="campaign_id"):
+        refresh(warehouse, target, warehouse.rates(), settings_for(CAMPAIGN_JSON))
+    refresh(warehouse, target, warehouse.rates(), settings_for(CAMPAIGN_JSON, full_refresh=True))
+    assert clicks(target, CAMPAIGN_JSON) == [6]
+
+
+def test_a_lookback_over_all_loads_misses_nothing(spark, awkward_dir, target):
+    warehouse, settings = StackedWarehouse(spark, awkward_dir), settings_for(CAMPAIGN, lookback_days=365)
+    refresh(WarehouseAsOf(warehouse, datetime(2024, 3, 1)), target, warehouse.rates(), settings)
+    refresh(warehouse, target, warehouse.rates(), settings)
+    rebuilt = keyed_rows(warehouse.read(CAMPAIGN), CAMPAIGN, warehouse.rates())
+    kept = target.table(CAMPAIGN).read().select(*rebuilt.columns)
+    assert_same_rows(kept.dropna(subset=RUNTIME).toArrow(), rebuilt.dropna(subset=RUNTIME).toArrow())
+
+
+def test_keyed_rows_do_not_depend_on_order_partitions_or_repeats(spark, awkward_dir):
+    warehouse = StackedWarehouse(spark, awkward_dir)
+    raw, rates = warehouse.read(SHOPPING), warehouse.rates()
+    disordered = keyed_rows(raw.union(raw).repartition(13), SHOPPING, rates.union(rates).repartition(3))
+    assert_same_rows(disordered.toArrow(), keyed_rows(raw, SHOPPING, rates).toArrow())
+
+
 def test_a_disabled_report_is_left_alone(warehouse_of, target):
     settings = Settings(currency_conversion=False)
     refresh(warehouse_of(campaign_raw=[campaign_row()], shopping_raw=[shopping_row()]), target, None, settings)
