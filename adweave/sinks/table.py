@@ -78,13 +78,13 @@ class PartitionedTable:
         """The stored rows, or those of some partitions. Read again after each write: files are replaced."""
         if not self.location.exists():
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(1).select(*nulls).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(self.location.literal_path).select(*self.schema.names)
         return rows if partitions is None else rows.where(is_among(F.col(self.partition_by), partitions))
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Make `rows` the whole content of the table, and return their number."""
-        with self._change() as stage:
+        with self._change(whole_table=True) as stage:
             staged = stage.keep(self._conformed(rows))
             row_count = sum(self._check_key(staged).values()) if self.key else staged.count()
             self._commit(stage, whole_table=True, note={**(note or {}), "rows": row_count})
@@ -97,8 +97,7 @@ class PartitionedTable:
         """
         if not self.key:
             raise SettingsError(f"{self.location.path} has no key to merge on.")
-        self._require_same_columns()
-        with self._change() as stage:
+        with self._change(whole_table=False) as stage:
             incoming = stage.keep(self._conformed(rows))
             counts = self._check_key(incoming)
             if counts:
@@ -111,8 +110,7 @@ class PartitionedTable:
 
         The caller answers for their keys being unique.
         """
-        self._require_same_columns()
-        with self._change() as stage:
+        with self._change(whole_table=False) as stage:
             stage.keep(self._conformed(rows))
             self._commit(stage, whole_table=False, note={})
 
@@ -121,8 +119,7 @@ class PartitionedTable:
 
         This is not staged. A crash can leave some of the rows added, but it loses no stored row.
         """
-        self._require_own_folder()
-        self._require_same_columns()
+        self._require_same_columns(self._stored_partitions())
         spread = self._conformed(rows).hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
         ordered.write.parquet(self.location.path, mode="append", partitionBy=self.partition_by)
@@ -148,19 +145,19 @@ class PartitionedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _require_own_folder(self) -> None:
-        """A mistyped path must not cost anyone their files."""
-        own = (f"{self.partition_by}=", *_LEFT_BY_SPARK)
-        foreign = [name for name in self.location.names() if not name.startswith(own)]
+    def _stored_partitions(self) -> list[str]:
+        """The partition folders. Anything else there is an error, so that a mistyped path costs nobody their files."""
+        names = [name for name in self.location.names() if not name.startswith(_LEFT_BY_SPARK)]
+        foreign = [name for name in names if not name.startswith(f"{self.partition_by}=")]
         if foreign:
             raise TableStateError(f"Refusing to write to {self.location.path}: '{foreign[0]}' is no part of the table.")
+        return names
 
-    def _require_same_columns(self) -> None:
-        """New partitions with other types than the old ones would make the table unreadable."""
-        partition = next((name for name in self.location.names() if name.startswith(f"{self.partition_by}=")), None)
-        if partition is None:
+    def _require_same_columns(self, partitions: Sequence[str]) -> None:
+        """New partitions with other types than the stored ones would make the table unreadable."""
+        if not partitions:
             return
-        stored = set(self.spark.read.parquet((self.location / partition).literal_path).dtypes)
+        stored = set(self.spark.read.parquet((self.location / partitions[0]).literal_path).dtypes)
         declared = {(column.name, column.dataType.simpleString()) for column in self.schema}
         differing = sorted({name for name, _ in stored ^ declared} - {self.partition_by})
         if differing:
@@ -181,11 +178,13 @@ class PartitionedTable:
         return next((s for s in stages if (s / _MANIFEST).exists() and not (s / _PUBLISHED).exists()), None)
 
     @contextmanager
-    def _change(self) -> Iterator[WorkFolder]:
+    def _change(self, *, whole_table: bool) -> Iterator[WorkFolder]:
         """A staging folder that outlives the block only if it is ready and could not be published."""
-        self._require_own_folder()
         if self._interrupted_write():
             raise TableStateError(f"A write to {self.location.path} is unfinished. Call recover() first.")
+        partitions = self._stored_partitions()
+        if not whole_table:
+            self._require_same_columns(partitions)
         stage = WorkFolder(self._staging)
         try:
             yield stage
