@@ -185,9 +185,11 @@ class ReportSql:
     def runs(self, first_rates: str = "exchange_rates", lookback_days: int = 30) -> str:
         """A WITH clause for the rows that the first and the second run write."""
         recent = f"_loader_batch_runtime >= {cutoff_of('first_run', lookback_days)}"
+        report = replace(self, flat="FROM flat")
         return f"""
-        WITH first_run AS MATERIALIZED ({stamped(self.keyed(BEFORE_FIRST_RUN, first_rates), "run-1", "2024-04-01")}),
-             second_run AS MATERIALIZED ({stamped(self.keyed(recent), "run-2")})
+        WITH flat AS MATERIALIZED ({self.flat}),
+             first_run AS MATERIALIZED ({stamped(report.keyed(BEFORE_FIRST_RUN, first_rates), "run-1", "2024-04-01")}),
+             second_run AS MATERIALIZED ({stamped(report.keyed(recent), "run-2")})
         """
 
     def refreshed(self, first_rates: str = "exchange_rates", lookback_days: int = 30) -> str:
