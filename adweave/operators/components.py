@@ -30,13 +30,13 @@ def with_components(nodes: DataFrame, edges: DataFrame, scope: Sequence[str]) ->
     Neither nodes nor scope columns may be null.
     """
     figures = {"component": F.min("node"), "component_size": F.count("*")}
-    connected = with_group_figures(_labels(edges, scope), [*scope, "label"], figures).drop("label")
+    connected = with_group_figures(component_labels(edges, scope), [*scope, "label"], figures).drop("label")
     alone = {"component": F.coalesce("component", "node"), "component_size": F.coalesce("component_size", F.lit(1))}
     return nodes.join(connected, [*scope, "node"], "left").withColumns(alone)
 
 
-def _labels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A `label` for each `node` that has an edge, equal exactly within a component."""
+def component_labels(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """A `label` for each `node` that has an edge: one node of its component, the same for all of them."""
     with work_folder(edges.sparkSession) as folder:
         edges = folder.keep(_simple(edges, scope))
         merges: list[DataFrame] = []

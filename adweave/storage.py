@@ -74,10 +74,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):
