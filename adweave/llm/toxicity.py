@@ -1,11 +1,12 @@
 """A toxicity classifier that is trained not to take the mention of a group for an insult.
 
-It is a logistic model of which words a text holds. Weights are never negative, so no amount of harmless
-text hides abuse. Training uses counterfactual logit pairing (Garg and others, 2019): in each labelled
-sentence that names a group, the group is swapped for others, and any change of score is penalised.
+It is a logistic model of which terms a text holds: its words, and stems such as 'idio*', which carry what
+is learnt over to unseen forms of a word. Weights are never negative, so no amount of harmless text hides
+abuse. Training uses counterfactual logit pairing (Garg and others, 2019): in each labelled sentence that
+names a group, the group is swapped for others, and any change of score is penalised.
 
-Spark counts the words, builds the counterfactuals and scores the corpus with its own functions. Only
-the fit is local, on at most `max_examples` rows and `max_swaps` changes of at most `max_terms` words each.
+Spark counts the terms, builds the counterfactuals and scores the corpus with its own functions. Only
+the fit is local, on at most `max_examples` rows and `max_swaps` changes of at most `max_terms` terms each.
 """
 
 from collections.abc import Sequence
@@ -17,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.llm.columns import constant, whole_text
+from adweave.llm.columns import constant, let, whole_text
 from adweave.llm.training import prior_log_odds, sigmoid
 from adweave.storage import work_folder
 
+STEM_LETTERS = (4, 6)
+
 _LETTER = r"\p{L}\p{M}\p{N}"
 
 # Names of groups of people, in lower case. Those in one row can stand in for each other in a sentence.
@@ -44,13 +47,13 @@ IDENTITY_TERMS = (
 class ToxicityTraining:
     """`pairing` weighs the mean squared change of log odds under swaps against the mean log loss.
 
-    `sparsity` is the L1 penalty against the summed log loss, for the word most tied to the label.
-    Weaker words pay more, so that a rare word does not get the credit for one document.
+    A term's weight has a normal prior whose variance is its squared z-score over `shrinkage`. So insults
+    that occur together share the credit, and a rare word gets little for the few documents that hold it.
     """
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     pairing: float = 1.0
-    sparsity: float = 0.05
+    shrinkage: float = 20.0
     max_terms: int = 1_000
     max_swaps: int = 100_000
     sweeps: int = 60
@@ -58,7 +61,7 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text without any listed word, and what each word adds to them."""
+    """The log odds of a text without any listed term, and what each term adds to them."""
 
     bias: float
     weights: dict[str, float]
@@ -79,13 +82,12 @@ def fit_toxicity(examples: DataFrame, training: ToxicityTraining = ToxicityTrain
         table = examples.select("label", _terms_in(F.col("text"), terms).alias("terms")).toArrow()
         swaps = _swap_effects(counterfactuals(examples, training.identity_terms), terms, training.max_swaps)
 
-    strength = np.array(list(strengths.values()))
     bias, weights = _descend(
         labels=table["label"].to_numpy(),
         holders=_rows_by_term(table["terms"], terms),
         swaps=list(zip(_rows_by_term(swaps["lost"], terms), _rows_by_term(swaps["gained"], terms), strict=True)),
         swap_penalties=training.pairing * len(table) * swaps["share"].to_numpy(),
-        l1_penalties=training.sparsity * strength.max(initial=0) / strength,
+        precisions=training.shrinkage / np.array(list(strengths.values())),
         sweeps=training.sweeps,
     )
     rounded = zip(terms, weights.round(6).tolist(), strict=True)
@@ -95,7 +97,7 @@ def fit_toxicity(examples: DataFrame, training: ToxicityTraining = ToxicityTrain
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the text is toxic, replacing any column of that name.
 
-    Null and empty texts get the score of a text without listed words, and a word counts anywhere in a
+    Null and empty texts get the score of a text without listed terms, and a term counts anywhere in a
     long one. Each row is scored by its text alone, so copies tie. An empty table stays empty.
     """
     return docs.withColumn("score", model.score(whole_text()))
@@ -119,21 +121,27 @@ def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]
     return shifted.select("sentence", F.array_join(F.transform(tokens, swap), "").alias("swapped"))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_LETTER}]+"), 0)
+def _terms(text: Column) -> Column:
+    """The text's words and their stems. A term can be listed more than once."""
+
+    def stems(words: Column, letters: int) -> Column:
+        return F.transform(words, lambda word: F.concat(F.substring(word, 1, letters), F.lit("*")))
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{_LETTER}]+"), 0))
+    return let(words, lambda found: F.concat(found, *(stems(found, letters) for letters in STEM_LETTERS)))
 
 
 def _terms_in(text: Column, terms: list[str]) -> Column:
     """Those of `terms` that the text holds, in the order of `terms`."""
-    return F.array_intersect(constant(terms, "array<string>"), _words(text))
+    return F.array_intersect(constant(terms, "array<string>"), _terms(text))
 
 
 def _telling_terms(examples: DataFrame, count: int) -> dict[str, float]:
-    """The words that toxic examples hold most clearly more often than others, with their squared z-scores."""
+    """The terms that toxic examples hold most clearly more often than others, with their squared z-scores."""
     rate = examples.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return {}
-    held = examples.select("label", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    held = examples.select("label", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     excess = (F.sum("label") - rate * F.count("*")) / F.sqrt(rate * (1 - rate) * (F.count("*") + 1 / rate))
     tested = held.groupBy("term").agg(excess.alias("z"), F.sum("label").alias("toxic"))
     best = tested.where((F.col("z") > 0) & (F.col("toxic") > 1)).orderBy(F.desc("z"), "term").take(count)
@@ -162,10 +170,10 @@ def _descend(
     holders: list[np.ndarray],
     swaps: list[tuple[np.ndarray, np.ndarray]],
     swap_penalties: np.ndarray,
-    l1_penalties: np.ndarray,
+    precisions: np.ndarray,
     sweeps: int,
 ) -> tuple[float, np.ndarray]:
-    """Minimise log loss + swap penalties + L1 over non-negative weights, by damped Newton steps on one at a time."""
+    """Minimise log loss, swap penalties and prior over non-negative weights, by Newton steps on one at a time."""
     bias, weights = prior_log_odds(labels), np.zeros(len(holders))
     log_odds, changes = np.full(len(labels), bias), np.zeros(len(swap_penalties))
 
@@ -178,7 +186,8 @@ def _descend(
         for term, (rows, (lost, gained)) in enumerate(zip(holders, swaps, strict=True)):
             pull = swap_penalties[gained] @ changes[gained] - swap_penalties[lost] @ changes[lost]
             stiffness = swap_penalties[gained].sum() + swap_penalties[lost].sum()
-            step = max(newton_step(rows, l1_penalties[term] + 2 * pull, 2 * stiffness), -weights[term])
+            step = newton_step(rows, precisions[term] * weights[term] + 2 * pull, precisions[term] + 2 * stiffness)
+            step = max(step, -weights[term])
             weights[term] += step
             log_odds[rows] += step
             changes[gained] += step
