@@ -10,6 +10,7 @@ TIME_UNITS = ("MICROSECOND", "MILLISECOND", "SECOND", "MINUTE", "HOUR", "DAY", "
 
 # Epoch milliseconds of the first and the last moment of the years 1 to 9999.
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+_ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def timestamp_from_millis(millis: Column) -> Column:
@@ -17,6 +18,13 @@ def timestamp_from_millis(millis: Column) -> Column:
     return F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), F.timestamp_millis(millis.cast("long")))
 
 
+def wall_clock_from_millis(millis: Column, offset_minutes: Column) -> Column:
+    """What a clock `offset_minutes` ahead of UTC shows at that instant; null if either is outside those years."""
+    local = F.try_add(millis, offset_minutes.cast("long") * 60_000)
+    in_range = millis.between(_FIRST_MILLI, _LAST_MILLI) & local.between(_FIRST_MILLI, _LAST_MILLI)
+    return F.when(in_range, add_time(utc_wall_clock(datetime(1970, 1, 1)), local, "MILLISECOND"))
+
+
 def date_from_millis(millis: Column) -> Column:
     """The UTC calendar day of that instant; null outside the years 1 to 9999."""
     return F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), F.date_from_unix_date(epoch_day(millis).cast("int")))
@@ -57,8 +65,8 @@ def hour_start(wall_clock: Column) -> Column:
 
 
 def calendar_day(value: Column) -> Column:
-    """The day of a date, an ISO text or a timestamp without a zone; null if it names none."""
-    return value.try_cast("date")
+    """The day of a date, a yyyy-MM-dd text or a timestamp without a zone; null if it names none."""
+    return F.when((F.typeof(value) != "string") | value.cast("string").rlike(_ISO_DAY), value.try_cast("date"))
 
 
 def week_start(day: Column | str) -> Column:

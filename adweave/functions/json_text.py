@@ -21,6 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adweave.functions.datetimes import calendar_day
 from adweave.functions.numbers import finite
 
 # Random, so that no stored text can imitate a part of the frame.
@@ -35,14 +36,19 @@ _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
 _TYPE_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 _DECIMAL_NUMBER = r"\A\s*+[+-]?+[\d.]++(?:[eE][+-]?+\d++)?+\s*+\z"
-_ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_NUMBER_PARTS = r"\A\s*+[+-]?+(\d*+)\.?+(\d*+)[eE]?+([+-]?+\d*+)"
+
+# Spark turns an unquoted value with a fraction or an exponent into a double, even when asked for text.
+# Such values are put in quotes first. Each match resumes where the last ended and steps over strings.
+_INEXACT = r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?+\d++)?+|[eE][+-]?+\d++)"
+_NEXT_INEXACT = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_INEXACT}))*+:\s*+)({_INEXACT})'
 
 
 def parse_records(fields: Mapping[str, Sequence[str]]) -> Column:
     """Parse several JSON text columns into a struct with one array of records for each.
 
     `fields` maps each column's name to the fields to read from its records. All are read as text,
-    so quoted and unquoted numbers come out alike. Fields that are missing, and all fields of an
+    numbers as they are written, quoted or not. Fields that are missing, and all fields of an
     element that is no object, are null. An array is null only if its text is invalid.
 
     One parser call covers all columns of a regular row. Only a row with broken text or an element
@@ -94,15 +100,23 @@ def convert(text: Column, kind: T.DataType) -> Column:
     """A JSON leaf as a 64-bit integer, a finite number, a yyyy-MM-dd day or text; null if it is none."""
     match kind:
         case T.LongType():
-            return F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0+\z", "").try_cast(kind))
+            return F.coalesce(text.try_cast(kind), F.when(_is_whole(text), text.try_cast("decimal(38)").try_cast(kind)))
         case T.DoubleType():
             return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast(kind)))
         case T.DateType():
-            return F.when(text.rlike(_ISO_DAY), text.try_cast(kind))
+            return calendar_day(text)
         case _:
             return text.try_cast(kind)
 
 
+def _is_whole(text: Column) -> Column:
+    """Whether a text is a decimal number with only zeros behind the point, once its exponent has moved that."""
+    before, behind, exponent = (F.regexp_extract(text, _NUMBER_PARTS, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(before, behind), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    return text.rlike(_DECIMAL_NUMBER) & ((significant == 0) | (significant - F.length(before) <= shift))
+
+
 class _Slot:
     """One text's place in a frame. Its elements are read as `element`: text, or a struct of texts."""
 
@@ -135,7 +149,8 @@ class _Slot:
 
 def _parse_frame(slots: Sequence[_Slot]) -> Column:
     frame = F.concat(F.lit("{"), F.concat_ws(",", *(slot.member() for slot in slots)), F.lit("}"))
-    return F.from_json(frame, T.StructType([slot.field for slot in slots]).add(_UNPARSED, T.StringType()), _STRICT)
+    exact = F.regexp_replace(frame, _NEXT_INEXACT, '$1"$2"')
+    return F.from_json(exact, T.StructType([slot.field for slot in slots]).add(_UNPARSED, T.StringType()), _STRICT)
 
 
 def _is_intact(frame: Column, slots: Sequence[_Slot]) -> Column:

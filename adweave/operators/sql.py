@@ -125,8 +125,9 @@ SELECT brand, store, date, campaign_id, ad_group_id, product_item_id, currency_c
 FROM ({SHOPPING_REPORT})
 """
 
-TO_REPORT_DATE = f"""
-SELECT source_table, segment ->> 'date' AS date_text, TRY_CAST(date_text AS DATE) AS report_date,
+TO_REPORT_DATE = rf"""
+SELECT source_table, segment ->> 'date' AS date_text,
+       TRY_CAST(regexp_extract(date_text, '^\d\d\d\d-\d\d-\d\d$') AS DATE) AS report_date,
        landed_at::DATE AS landed_date
 FROM (SELECT *, unnest({json_elements("segments")}) AS segment FROM campaign_raw_json)
 """

@@ -40,6 +40,12 @@ def test_name_tags(apply, tag, expected):
     assert apply(lambda name: name_tag(name, tag), "string", ["Acme_US_AdFeed_campaign", "Solo", "_x"]) == expected
 
 
+def test_only_a_whole_iso_text_names_a_day(apply):
+    texts = ["2024-02-03", "2024", "2024-2-3", "2024-02-03 junk", "2024-02-30", None]
+    assert apply(datetimes.calendar_day, "string", texts) == [date(2024, 2, 3), *[None] * 5]
+    assert apply(datetimes.calendar_day, "timestamp_ntz", [datetime(2024, 2, 3, 23)]) == [date(2024, 2, 3)]
+
+
 def test_patterns_cover_the_whole_name_in_any_case(apply):
     names = ["A_ADFEED_AD_GROUP", "adfeedad-group", "a_adfeed_ad_group_old", "a_adfeed_adgroup"]
     assert apply(lambda name: name_matches(name, "%AdFeed%ad_group"), "string", names) == [True, True, False, False]

@@ -22,6 +22,7 @@ TEXTS = [
     *('[{"a": "x"}]', ' \n[{"a": 1}, {"b": 2}]\t', '{"a": "x"}', ' {"a": null} ', '[{"A": "x"}]', "[]", "{}"),
     *("null", "7", '"text"', "true", '"[{\\"a\\": 1}]"', "[null]", '[1, {"a": "x"}, [{"a": "y"}], "z"]'),
     *('["{\\"a\\": \\"x\\"}"]', '[{"a": "x", "a": "y"}]', '[0, {"a": "x", "a": "\\u00e9\\"\\\\"}]', '["", {"a": ""}]'),
+    *('{"a": 1.50}', '{"b": 1e1, "a": -0.0E0}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5e}', '{"a": 1.5.5}', "{1.5: 1}"),
     *("", " ", '[{"a": "x"}', '[{"a": "x', '[{"a": "x"}] junk', '[{"a": "x"}][]', '[{"a": "x"}]]', '[{"a": "x"}],[]'),
     *('{"a": "x"},{"a": "y"}', "1,2", "[{'a': 'x'}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": "x"},]', '[{"a": "\t"}]'),
     *('[{"a": "x\n}]', '[{"b": "\\q"}]', '[{"a": "x"}],null]', '[{"a": "x"}],null]}', '[{"a": "x"}],null],"b":[1'),
@@ -35,7 +36,7 @@ def expected_values(text):
         raise ValueError(constant)
 
     try:
-        value = json.loads(text, parse_constant=refuse, parse_int=str)
+        value = json.loads(text, parse_constant=refuse, parse_int=str, parse_float=str)
     except ValueError:
         return None
     elements = value if isinstance(value, list) else [value] if isinstance(value, dict) else []
@@ -81,6 +82,32 @@ def test_leaves_convert_exactly_or_not_at_all(spark, kind, good, bad):
     assert dict(texts.select("text", convert(F.col("text"), kind)).collect()) == {**good, **dict.fromkeys(bad)}
 
 
+def test_counts_are_read_alike_at_any_size_quoted_or_not(warehouse_of):
+    counts = {"9999999.0": 9_999_999, "10000000.0": 10**7, "1e3": 1000, "1e7": 10**7, "-1.50E+1": -15, "0.0e-9": 0}
+    counts |= {"9007199254740993.0": 2**53 + 1, "9223372036854775807.00": 2**63 - 1, "1200e-2": 12}
+    counts |= dict.fromkeys(["1.00000000000000001", f"1.{'0' * 60}1", "15e-1", "1e19"])
+    counts |= dict.fromkeys(["1e999999999999", "1e-999999999"])
+    texts = {form: count for text, count in counts.items() for form in (text, f'"{text}"')}
+    # A scalar among the elements sends a row down the slower of the two ways of parsing.
+    cases = [(form, shape % form) for form in texts for shape in ('[{"impressions": %s}]', '[{"impressions":%s}, 1.5]')]
+    rows = [as_json(campaign_row(name=form), metrics=metrics) for form, metrics in cases]
+    checked = check_records(warehouse_of(campaign_raw_json=rows).stack(CAMPAIGN_JSON), CAMPAIGN_JSON)
+    found = bag(good_records(checked).selectExpr("campaign[0].name", "metrics[0].impressions"))
+    assert found == {(form, count): 2 for form, count in texts.items() if count is not None}
+    assert set(bag(rejected_rows(checked).selectExpr("inline(faults)"))) == {("metrics", "bad_value")}
+
+
+@pytest.mark.parametrize("number", ["12345678.0", "1e3", "0.10"])
+def test_ids_stay_as_written_quoted_or_not(warehouse_of, number):
+    texts = [f'[{{"name": "a: 1.50 \\": 2.0", "id": {form}}}]' for form in (number, f'"{number}"')]
+    rows = [as_json(campaign_row(), campaign=text) for text in texts]
+    raw = warehouse_of(campaign_raw_json=rows).stack(CAMPAIGN_JSON)
+    expected = {(number, 'a: 1.50 ": 2.0'): 2}
+    records = good_records(check_records(raw, CAMPAIGN_JSON))
+    assert bag(records.selectExpr("campaign[0].id", "campaign[0].name")) == expected
+    assert bag(unnest_text(raw, "campaign", ["id", "name"]), "campaign.*") == expected
+
+
 def test_field_types_are_those_written_and_the_last_of_a_name_counts(spark):
     text = '[{"n": "x", "q": "1", "t": "true", "b": false, "z": null, "l": [], "o": {"inner": 1}, "n": -1.5}, "{}", 3]'
     found = spark.range(1).select(F.inline(field_types(F.lit(text)))).collect()
