@@ -17,8 +17,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def plain_text(text: Column) -> Column:
+    """`text` in lower case and without Latin accents."""
+    plain = F.translate(F.lower(text), "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    return F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+
+
 def word_set(text: Column) -> Column:
     """The sorted distinct words of a whole text, without case, Latin accents or punctuation."""
-    plain = F.translate(F.lower(text), "".join(_ACCENTED), "".join(_ACCENTED.values()))
-    without_marks = F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(without_marks, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(plain_text(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))

@@ -1,33 +1,48 @@
 """Recognising one product behind differently worded titles.
 
-A title's wording is its set of words. Within a brand, a word weighs 1 over the number of wordings
-that use it, so a model number counts for much and a colour for little. Two wordings are as similar as
+A title's wording is its model code and its set of other words. Wordings with different codes never
+match. Within a brand, a word weighs its log inverse frequency, scaled so that a word used once weighs
+1. A code weighs 1 however often it is used. Two wordings are as similar as
 
-    weight of the shared words / (weight of the words in either + BACKGROUND_WEIGHT).
+    weight of what they share / weight of the heavier one.
 
-The last term asks for evidence: wordings that share only very common words do not match, however
-alike they look. It is also what makes an exact search cheap. Following the prefix filter of
-Chaudhuri, Ganti and Kaushik (2006), a wording is looked up only under the rare words that a match
-cannot do without, so common words join nothing and no match is lost.
+A shared code is strong evidence, so less is asked of wordings that have one. Following the prefix
+filter of Chaudhuri, Ganti and Kaushik (2006), a wording is listed only under the heavy words that a
+match cannot do without. No list is cut short, however long it is.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import totals
-from adweave.functions.text import ascii_lower, word_set
+from adweave.functions.text import ascii_lower
 from adweave.operators.components import star_edges, with_components
-from adweave.operators.skew import with_group_figures
+from adweave.operators.skew import look_up, with_group_figures
+from adweave.operators.tiles import pairs_within
+from adweave.products.wording import usual_spellings, with_wording
 from adweave.storage import materialize
 
 BRAND = ["brand"]
 WORDING = ["brand", "wording"]
-MIN_SIMILARITY = 0.5
-BACKGROUND_WEIGHT = 0.05
+LIST = ["brand", "model", "word"]
 FIGURES = ("impressions", "clicks", "conversions")
+WORDINGS_PER_TILE = 512
+
+# The margin keeps a rounding error from losing a pair that is exactly at the threshold.
+_MARGIN = 1e-9
+
 
+@dataclass(frozen=True)
+class MinSimilarity:
+    """How similar two wordings must be if they share a model code, and if neither has one."""
 
-def match_products(products: DataFrame, *, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    with_code: float = 0.3
+    without_code: float = 0.8
+
+
+def match_products(products: DataFrame, min_similarity: MinSimilarity = MinSimilarity()) -> DataFrame:
     """Each of a brand's product ids, with the product that it belongs to and that product's performance.
 
     Ids belong together if they differ only in case, or have titles with the same or similar
@@ -35,8 +50,7 @@ def match_products(products: DataFrame, *, min_similarity: float = MIN_SIMILARIT
     `matched_` figures are totals over all of them, in all stores.
     """
     by_title = products.groupBy("brand", F.col("product_item_id").alias("node"), "product_title")
-    titles = by_title.agg(F.max("date").alias("date"), *totals(*FIGURES))
-    listings = materialize(titles.withColumn("words", word_set(F.col("product_title"))))
+    listings = materialize(with_wording(by_title.agg(F.max("date").alias("date"), *totals(*FIGURES))))
 
     latest_title = F.max(F.when(F.col("product_title") != "", F.struct("date", "product_title")))["product_title"]
     ids = listings.groupBy("brand", "node").agg(latest_title.alias("product_title"), *totals(*FIGURES))
@@ -54,60 +68,74 @@ def match_products(products: DataFrame, *, min_similarity: float = MIN_SIMILARIT
     )
 
 
-def similar_wordings(wordings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """All pairs `wording_a`, `wording_b` of a brand that reach `min_similarity`, with their `similarity`.
+def wording_links(
+    wordings: DataFrame, min_similarity: MinSimilarity = MinSimilarity(), wordings_per_tile: int = WORDINGS_PER_TILE
+) -> DataFrame:
+    """Edges `a`, `b` within a `brand` that connect exactly the wordings that similar pairs connect.
 
-    `wordings` has one row for each `brand` and `wording`, an id, with its distinct `words`.
+    `wordings` has one row for each `brand` and `wording`, an id, with its `model` and distinct `words`.
+    Each wording first joins the camp of a list's lightest member that it resembles, which settles the
+    many rewordings of one product in one pass. Only members of different camps are then compared.
     """
-    weighted = materialize(_weighted(wordings, min_similarity))
-    probes = weighted.select(*WORDING, F.explode("probes").alias("word"))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnsRenamed({column: f"{column}_{name}" for column in ("wording", "words", "weight")})
-
-    sharing = side(probes, "a").join(side(probes, "b"), ["brand", "word"])
-    pairs = sharing.where(F.col("wording_a") < F.col("wording_b")).drop("word").distinct()
-    for name in ("a", "b"):
-        pairs = pairs.join(side(weighted.drop("probes"), name), ["brand", f"wording_{name}"])
-
-    common_words = F.array_intersect("words_a", "words_b")
-    shared = F.aggregate(common_words, F.lit(0.0), lambda weight, word: weight + 1 / word["uses"])
-    similarity = F.col("shared") / (F.col("weight_a") + F.col("weight_b") - F.col("shared") + BACKGROUND_WEIGHT)
-    scored = pairs.withColumn("shared", shared).withColumn("similarity", similarity)
-    return scored.where(F.col("similarity") >= min_similarity).select("brand", "wording_a", "wording_b", "similarity")
-
-
-def _weighted(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Each wording's `words` with their uses, its `weight`, and the `probes` under which it is looked up.
-
-    With words ordered from rare to common, the first word that two matching wordings share is
-    followed, in both, by enough weight to reach the threshold. Only such words are probes.
+    entries = materialize(_list_entries(wordings, min_similarity))
+    led = with_group_figures(entries, LIST, {"leader": F.min(F.struct("weight", "wording", "terms"))})
+    follows = _is_similar(F.col("terms"), F.col("leader.terms"), F.col("needed"))
+    camp = F.coalesce(F.min(F.when(follows, F.struct("leader.weight", "leader.wording")))["wording"], "wording")
+    camps = materialize(led.groupBy(WORDING).agg(camp.alias("camp")))
+
+    figures = {"size": F.count("*"), "first_camp": F.min("camp"), "last_camp": F.max("camp")}
+    lists = with_group_figures(entries.join(camps, WORDING), LIST, figures)
+    divided = lists.where(F.col("first_camp") != F.col("last_camp")).select(*LIST, "size", "camp", "terms", "needed")
+    pairs = pairs_within(materialize(divided), LIST, "camp", wordings_per_tile)
+    bridges = pairs.where(_is_similar(F.col("a.terms"), F.col("b.terms"), F.greatest("a.needed", "b.needed")))
+    between = bridges.select("brand", F.col("a.camp").alias("a"), F.col("b.camp").alias("b")).distinct()
+    return camps.select("brand", F.col("camp").alias("a"), F.col("wording").alias("b")).unionByName(between)
+
+
+def _is_similar(terms: Column, other_terms: Column, needed: Column) -> Column:
+    shared = F.aggregate(F.array_intersect(terms, other_terms), F.lit(0.0), lambda total, term: total + term["share"])
+    return shared + _MARGIN >= needed
+
+
+def _weighted_terms(wordings: DataFrame) -> DataFrame:
+    """A row for each wording's code and each of its words in their usual spelling, with its `share` of weight."""
+    words = wordings.select(*WORDING, "model", F.explode("words").alias("word"))
+    vocabulary = materialize(words.groupBy("brand", "word").agg(F.count("*").alias("uses")))
+    sized = usual_spellings(vocabulary).join(wordings.groupBy("brand").count(), "brand")
+    share = (F.log1p(F.col("count") / F.col("uses")) / F.log1p("count")).alias("share")
+    weighed = look_up(words, materialize(sized.select("brand", "word", "spelling", share)), ["brand", "word"])
+    codes = wordings.where(F.col("model") != "").withColumns({"spelling": F.col("model"), "share": F.lit(1.0)})
+    columns = [*WORDING, "model", F.col("spelling").alias("word"), "share"]
+    return weighed.select(columns).unionByName(codes.select(columns)).distinct()
+
+
+def _list_entries(wordings: DataFrame, min_similarity: MinSimilarity) -> DataFrame:
+    """Each wording under each `word` that it is listed by, with its `terms`, `weight` and the weight `needed`.
+
+    With terms ordered from heavy to light, the first that two matching wordings share is followed, in
+    both, by enough weight to reach the threshold. Only such terms list a wording.
     """
-    words = wordings.select(*WORDING, F.explode("words").alias("word"))
-    counted = with_group_figures(words, ["brand", "word"], {"uses": F.count("*")})
-    common_first = Window.partitionBy("wording", "brand").orderBy(F.desc("uses"), F.desc("word"))
-
-    def weight_up_to(last_row: int) -> Column:
-        return F.sum(1 / F.col("uses")).over(common_first.rowsBetween(Window.unboundedPreceding, last_row))
-
-    weights = {"remaining": weight_up_to(Window.currentRow), "weight": weight_up_to(Window.unboundedFollowing)}
-    # The margin keeps a rounding error from losing a pair that is exactly at the threshold.
-    is_probe = F.col("remaining") + 1e-9 >= min_similarity * (F.col("weight") + BACKGROUND_WEIGHT)
-    return counted.withColumns(weights).groupBy(*WORDING).agg(
-        F.sort_array(F.collect_list(F.struct("word", "uses"))).alias("words"),
-        F.max("weight").alias("weight"),
-        F.collect_list(F.when(is_probe & (F.col("uses") > 1), F.col("word"))).alias("probes"),
+    light_first = Window.partitionBy("wording", "brand").orderBy("share", "word")
+    terms = _weighted_terms(wordings).withColumn("remaining", F.sum("share").over(light_first))
+    weighted = terms.groupBy(*WORDING, "model").agg(
+        F.sort_array(F.collect_list(F.struct("word", "share"))).alias("terms"),
+        F.max("remaining").alias("weight"),
+        F.collect_list(F.struct("word", "remaining")).alias("options"),
     )
+    threshold = F.when(F.col("model") == "", min_similarity.without_code).otherwise(min_similarity.with_code)
+    options = weighted.withColumn("needed", threshold * F.col("weight")).select("*", F.inline("options"))
+    return options.where(F.col("remaining") + _MARGIN >= F.col("needed")).drop("options", "remaining")
 
 
-def _links(listings: DataFrame, min_similarity: float) -> DataFrame:
-    """Edges between ids that are equal but for case, share a wording, or stand for similar wordings."""
-    worded = listings.where(F.size("words") > 0).withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
-    wordings = materialize(worded.groupBy(*WORDING).agg(F.min("node").alias("node"), F.first("words").alias("words")))
-    similar = similar_wordings(wordings, min_similarity)
+def _links(listings: DataFrame, min_similarity: MinSimilarity) -> DataFrame:
+    """Edges between ids that are equal but for case, share a wording, or stand for linked wordings."""
+    text = F.concat_ws(" ", "model", "words")
+    worded = listings.where(text != "").withColumn("wording", F.unhex(F.sha2(text, 256)))
+    wordings = materialize(worded.groupBy(*WORDING, "model", "words").agg(F.min("node").alias("node")))
+    linked = wording_links(wordings, min_similarity)
     for end in ("a", "b"):
-        least_ids = wordings.select("brand", F.col("wording").alias(f"wording_{end}"), F.col("node").alias(end))
-        similar = similar.join(least_ids, ["brand", f"wording_{end}"])
+        least_ids = wordings.select("brand", F.col("wording").alias(end), "node")
+        linked = linked.join(least_ids, ["brand", end]).drop(end).withColumnRenamed("node", end)
 
     same_id = star_edges(listings.withColumn("folded", ascii_lower(F.col("node"))), BRAND, ["folded"])
-    return similar.select("brand", "a", "b").unionByName(star_edges(worded, BRAND, ["wording"])).unionByName(same_id)
+    return linked.unionByName(star_edges(worded, BRAND, ["wording"])).unionByName(same_id)

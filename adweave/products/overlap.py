@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.skew import with_group_figures
+from adweave.operators.tiles import pairs_within
 from adweave.storage import materialize
 
 STORE = ["brand", "store"]
@@ -32,26 +33,12 @@ def campaign_overlap(products: DataFrame, *, campaigns_per_tile: int = CAMPAIGNS
 
 
 def _shared_days(schedules: DataFrame, campaigns_per_tile: int) -> DataFrame:
-    """For each product, the pairs of campaigns with a day in common, and the number of such days.
-
-    The campaigns of a popular product are dealt into tiles. Each pair of tiles is a join key of its
-    own, so the product's work is spread over many tasks and none of it is skipped.
-    """
-    counted = with_group_figures(schedules, PRODUCT, {"rivals": F.count("*")})
-    contested = materialize(counted.where(F.col("rivals") > 1))
-    tiles = F.ceil(F.col("rivals") / campaigns_per_tile)
-    own_tile = F.pmod(F.xxhash64("campaign_id"), tiles)
-    any_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-
-    def side(name: str, other: str) -> DataFrame:
-        return contested.select(
-            *PRODUCT,
-            F.col("campaign_id").alias(f"campaign_{name}"),
-            F.col("days").alias(f"days_{name}"),
-            own_tile.alias(f"tile_{name}"),
-            any_tile.alias(f"tile_{other}"),
-        )
-
-    met = side("a", "b").join(side("b", "a").hint("merge"), [*PRODUCT, "tile_a", "tile_b"])
-    sharing = met.where((F.col("campaign_a") < F.col("campaign_b")) & F.arrays_overlap("days_a", "days_b"))
-    return sharing.withColumn("shared_days", F.size(F.array_intersect("days_a", "days_b")))
+    """For each product, the pairs of campaigns with a day in common, and the number of such days."""
+    contested = with_group_figures(schedules, PRODUCT, {"size": F.count("*")}).where(F.col("size") > 1)
+    met = pairs_within(materialize(contested), PRODUCT, "campaign_id", campaigns_per_tile)
+    return met.where(F.arrays_overlap("a.days", "b.days")).select(
+        *STORE,
+        F.least("a.campaign_id", "b.campaign_id").alias("campaign_a"),
+        F.greatest("a.campaign_id", "b.campaign_id").alias("campaign_b"),
+        F.size(F.array_intersect("a.days", "b.days")).alias("shared_days"),
+    )

@@ -1,8 +1,9 @@
 """The titles and ids here are made up for the tests."""
 
+import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -41,22 +42,49 @@ def test_overlap_is_the_same_when_popular_products_are_tiled(spark, awkward_dir)
     assert_matches_sql(tiled, CAMPAIGN_PRODUCT_OVERLAP, awkward_dir)
 
 
-@pytest.mark.parametrize("threshold", [0.21, 0.51])
-def test_the_search_finds_every_pair_that_comparing_all_pairs_finds(spark, threshold):
+def groups_of(edges):
+    """The connected groups of more than one node."""
+    groups = set()
+    for edge in edges:
+        touched = {group for group in groups if not group.isdisjoint(edge)}
+        groups = groups - touched | {frozenset(edge).union(*touched)}
+    return {group for group in groups if len(group) > 1}
+
+
+@pytest.mark.parametrize(("threshold", "wordings_per_tile"), [(0.51, 3), (0.71, 512)])
+def test_the_search_links_all_that_comparing_all_pairs_links(spark, threshold, wordings_per_tile):
     draw = random.Random(0)
     wordings = [{f"w{int(draw.paretovariate(0.5))}" for _ in range(draw.randint(1, 7))} for _ in range(300)]
+    models = [draw.choice(["", "", "x1", f"y{draw.randint(1, 20)}"]) for _ in wordings]
     uses = Counter(word for words in wordings for word in words)
 
-    def similarity(left, right):
-        shared, either = (sum(1 / uses[word] for word in words) for words in (left & right, left | right))
-        return shared / (either + matching.BACKGROUND_WEIGHT)
-
-    scores = {(a, b): similarity(wordings[a], wordings[b]) for a, b in combinations(range(len(wordings)), 2)}
-    expected = {pair: score for pair, score in scores.items() if score >= threshold}
-    rows = [("x", number, sorted(words)) for number, words in enumerate(wordings)]
-    frame = spark.createDataFrame(rows, "brand string, wording int, words array<string>")
-    found = {(a, b): score for _, a, b, score in matching.similar_wordings(frame, threshold).collect()}
-    assert len(expected) > 20 and found == pytest.approx(expected)
+    def weight(words, model):
+        return bool(model) + sum(math.log1p(300 / uses[word]) / math.log1p(300) for word in words)
+
+    def is_similar(a, b):
+        heavier = max(weight(wordings[a], models[a]), weight(wordings[b], models[b]))
+        return models[a] == models[b] and weight(wordings[a] & wordings[b], models[a]) >= threshold * heavier
+
+    expected = groups_of(pair for pair in combinations(range(300), 2) if is_similar(*pair))
+    rows = [("x", number, models[number], sorted(words)) for number, words in enumerate(wordings)]
+    frame = spark.createDataFrame(rows, "brand string, wording int, model string, words array<string>")
+    links = matching.wording_links(frame, matching.MinSimilarity(threshold, threshold), wordings_per_tile)
+    assert len(expected) > 10 and groups_of(links.select("a", "b").collect()) == expected
+
+
+def test_any_number_of_rewordings_is_one_product_and_another_code_is_another(spark):
+    draw, kinds = random.Random(0), (STYLES, MATERIALS, THINGS, COLOURS)
+    titles = {f"Acme {' '.join(map(draw.choice, kinds))} K{number}": f"other {number}" for number in range(3_000)}
+    extras = map("".join, permutations("abcdefgh", 6))
+    for count in (25, 200, 2_000):
+        titles |= {f"Acme Slim Oak Lamp ZX{count} {draw.choice(COLOURS)} {next(extras)}": count for _ in range(count)}
+    titles |= {"Acme Slim Oak Lamp TY77 Ink": "lamp", "Acme Slim Oak Lampe TY77 Ink": "lamp"}
+    titles |= {"Acme Wide Cork Rug HX-900 Red": "rug", "Acme Wide Cork Rug HX900 Red": "rug"}
+    titles |= {"Acme Wide Cork Rug HX900 Red, 120 cm (2024)": "rug", "Acme Wide Cork Rug HX901 Red": "next rug"}
+    titles |= {"Acme Folding Steel Stool": "stool", "Acme Foldng Steel Stool": "stool", "Acme Folding Oak Tent": "tent"}
+    found = matched(spark, [("Acme", f"sku-{number}", title) for number, title in enumerate(titles)])
+    pairings = {(titles[row.product_title], row.matched_product_id) for row in found}
+    assert len(pairings) == len(set(titles.values())) == len({row.matched_product_id for row in found})
 
 
 def test_reworded_titles_under_unrelated_ids_are_recognised(spark):
