@@ -1,59 +1,74 @@
 """Predicting a day's final conversions from its first fetch."""
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adweave.functions.numbers import clamp
 from adweave.history.restatements import age_days
-from adweave.operators.broadcasts import broadcast_if_small
+from adweave.operators.broadcasts import broadcaster_for
+from adweave.operators.keys import join_on
 from adweave.plans.current import CAMPAIGN_DAY
 from adweave.reports import RUNTIME
 from adweave.storage import materialize
 
-# First fetches that are this old or older share one growth factor.
-SETTLED_AGE_DAYS = 7
-# How many examples it takes to trust the factor of an age, and that of a channel at an age.
-MIN_EXAMPLES_OF_AGE, MIN_EXAMPLES_OF_CHANNEL = 10, 200
-# Growth is measured in hundredths up to this factor, which bounds the memory of its median.
-MAX_GROWTH = 100.0
+# Growth is measured in steps of half a percent, however large it is.
+STEPS_PER_LOG_UNIT = 200
+# Ever narrower groups of first fetches, each with the number of examples that the estimate of the
+# group around it counts for. An age band holds the ages between two powers of two.
+LEVELS = (("everything", 0), ("age_band", 2), ("age", 10), ("channel_type", 200))
 
 
 def nowcast_conversions(versions: DataFrame, start: date) -> DataFrame:
     """For each campaign day from `start` on, the conversions that its last fetch is expected to report.
 
     The first fetch's conversions are multiplied by the growth that days before `start` showed from
-    a first fetch of the same age and channel. Where those are few, all channels of that age count,
-    and failing that no growth is assumed.
+    a first fetch of the same age and channel. The fewer those are, the more the estimate leans on
+    wider groups. Without any example, no growth is assumed.
     """
     days = materialize(_first_and_last(versions).dropna(subset="first_conversions"))
     examples = days.where((F.col("date") < start) & (F.col("first_conversions") > 0)).dropna(subset="last_conversions")
-    scored = days.where(F.col("date") >= start)
-    for name, group, minimum in (
-        ("by_channel", ["age", "channel_type"], MIN_EXAMPLES_OF_CHANNEL),
-        ("by_age", ["age"], MIN_EXAMPLES_OF_AGE),
-    ):
-        factors = _median_growth(examples, group, minimum).withColumnRenamed("growth", name)
-        scored = scored.join(broadcast_if_small(factors), group, "left")
-    growth = F.coalesce("by_channel", "by_age", F.lit(1.0))
-    predicted = (F.greatest("first_conversions", F.lit(0.0)) * growth).alias("predicted_conversions")
+    histogram = materialize(_growth_histogram(examples))
+
+    scored, growth, group, small = days.where(F.col("date") >= start), F.lit(1.0), [], broadcaster_for(histogram)
+    for column, prior_examples in LEVELS:
+        group.append(column)
+        scored = join_on(scored.withColumn("prior", growth), small(_median_growth(histogram, group)), group, "left")
+        trust = F.col("examples") / (F.col("examples") + prior_examples)
+        blended = F.coalesce(trust * F.col("median") + (1 - trust) * F.col("prior"), "prior")
+        scored, growth = scored.withColumn("growth", blended).drop("examples", "median"), F.col("growth")
+    predicted = _bounded(_bounded(F.col("first_conversions")) * growth).alias("predicted_conversions")
     return scored.select(*CAMPAIGN_DAY, "first_conversions", predicted, "last_conversions")
 
 
 def _first_and_last(versions: DataFrame) -> DataFrame:
-    age = clamp(age_days(), 0, SETTLED_AGE_DAYS).alias("age")
-    first = F.min_by(F.struct(F.col("conversions").alias("first_conversions"), "channel_type", age), RUNTIME)
+    age = F.greatest(age_days(), F.lit(0))
+    traits = [F.lit(True).alias("everything"), F.floor(F.log2(age + 1)).alias("age_band"), age.alias("age")]
+    first = F.min_by(F.struct(F.col("conversions").alias("first_conversions"), "channel_type", *traits), RUNTIME)
     last = F.when(F.count("*") > 1, F.max_by("conversions", RUNTIME))
     days = versions.groupBy(*CAMPAIGN_DAY).agg(first.alias("first"), last.alias("last_conversions"))
     return days.select(*CAMPAIGN_DAY, "first.*", "last_conversions")
 
 
-def _median_growth(examples: DataFrame, group: Sequence[str], minimum: int) -> DataFrame:
+def _growth_histogram(examples: DataFrame) -> DataFrame:
+    """The `examples` and their first conversions, as `weight`, for each narrowest group and step of `growth`."""
+    step = F.rint(F.log(F.col("last_conversions") / F.col("first_conversions")) * STEPS_PER_LOG_UNIT)
+    growth = _bounded(F.exp(step / STEPS_PER_LOG_UNIT)).alias("growth")
+    steps = examples.groupBy(*(column for column, _ in LEVELS), growth)
+    return steps.agg(F.count("*").alias("examples"), F.sum("first_conversions").alias("weight"))
+
+
+def _median_growth(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     """The factor with the least absolute error: the median of last over first, weighted by first."""
-    ratio = F.col("last_conversions") / F.col("first_conversions")
-    binned = F.rint(clamp(ratio, 0.0, MAX_GROWTH) * 100) / 100
-    weight = F.ceil(F.col("first_conversions") * 100)
-    groups = examples.groupBy(*group).agg(F.percentile(binned, 0.5, weight).alias("growth"), F.count("*").alias("size"))
-    return groups.where(F.col("size") >= minimum).drop("size")
+    whole = Window.partitionBy(*group)
+    # The margin keeps the order of summation from deciding an exact tie.
+    is_past_half = F.sum("weight").over(whole.orderBy("growth")) >= (0.5 - 1e-9) * F.sum("weight").over(whole)
+    marked = histogram.withColumn("upper", F.when(is_past_half, F.col("growth")))
+    return marked.groupBy(*group).agg(F.min("upper").alias("median"), F.sum("examples").alias("examples"))
+
+
+def _bounded(number: Column) -> Column:
+    """The nearest finite number that is not negative; 0 for null."""
+    return F.least(F.greatest(number, F.lit(0.0)), F.lit(sys.float_info.max))

@@ -7,6 +7,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from adweave import SHOPPING
 
 DAY_MILLIS = 86_400_000
 NEW_YEAR = date(2024, 1, 1)
@@ -59,6 +63,26 @@ def as_json(row: dict, **columns) -> dict:
     return {**renamed, "source_table": row["source_table"].replace("lake.", "vault.", 1), **columns}
 
 
+def repair_of(repair_id: int, row: dict, column: str, text: str | None) -> dict:
+    """A repair that sets one column of a raw JSON product row."""
+    return {**row, "repair_id": repair_id, "column_name": column, "repaired_text": text}
+
+
+def flat_table(spark, columns: str, rows):
+    """Flat product rows from tuples for some `columns`. All rows agree in the others, which are mostly null."""
+    further = StructType.fromDDL("channel_type string, source_table string, landed_at timestamp_ntz")
+    schema = StructType([*SHOPPING.schema, *further])
+    usual = {"brand": "Acme", "store": "US", "date": NEW_YEAR, "campaign_id": 1, "product_item_id": "sku-1"}
+    names = ["_loader_batch_runtime" if name == "runtime" else name for name in columns.split()]
+    named = [usual | dict(zip(names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def stored_files(location) -> dict:
+    """The Parquet files below a location, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(location.url_path).rglob("*.parquet")}
+
+
 def bag(frame, *columns: str) -> Counter:
     """The rows of a DataFrame, or of some of its columns, as tuples with their number of occurrences."""
     return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
@@ -104,7 +128,14 @@ def _raw_schema(records: dict[str, pa.DataType], prefix: str) -> pa.Schema:
 SCHEMAS = {
     **{f"{name}_raw": _raw_schema(records, "_") for name, records in _RECORDS.items()},
     **{f"{name}_raw_json": _raw_schema(dict.fromkeys(records, _TEXT), "") for name, records in _RECORDS.items()},
-    "source_catalog": pa.schema(dict.fromkeys(["source_table", "table_catalog", "table_schema", "table_name"], _TEXT)),
+    "source_catalog": pa.schema(
+        dict.fromkeys(["source_table", "table_catalog", "table_schema", "table_name"], _TEXT)
+        | {"created_at": pa.timestamp("us")}
+    ),
+    "shopping_json_repairs": pa.schema(
+        {"repair_id": _INTEGER, "loader_batch_runtime": _INTEGER}
+        | dict.fromkeys(["source_table", *_RECORDS["shopping"], "column_name", "repaired_text"], _TEXT)
+    ),
     "exchange_rates": pa.schema(
         {"date": pa.date32(), "from_currency_code": _TEXT, "to_currency_code": _TEXT, "value": _NUMBER}
     ),
@@ -121,9 +152,13 @@ def write_file(path: Path, table: str, rows) -> None:
 
 
 def write_tables(folder: Path, also_listed=(), **tables) -> str:
-    """Write a folder of stacked tables. The catalog lists every source with rows, and `also_listed`."""
+    """Write a folder of stacked tables. The catalog lists every source with rows, and `also_listed`.
+
+    Canadian stores were connected on the first of April, and all others at the start of the year.
+    """
     sources = {row["source_table"] for name, rows in tables.items() if "_raw" in name for row in rows}
-    tables.setdefault("source_catalog", [(name, *name.split(".")) for name in sorted({*sources, *also_listed})])
+    created = {name: datetime(2024, 4 if "_CA_" in name else 1, 1) for name in sorted({*sources, *also_listed})}
+    tables.setdefault("source_catalog", [(name, *name.split("."), moment) for name, moment in created.items()])
     for name in SCHEMAS:
         write_file(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)

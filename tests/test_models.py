@@ -16,7 +16,7 @@ from adweave.models.segments import FIGURES, segment_products
 from adweave.plans.current import campaign_versions, current_campaigns, identified_products
 from adweave.reports import RUNTIME
 from tests.comparison import assert_same_rows
-from tests.rows import day
+from tests.rows import day, flat_table, runtime
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,21 @@ class TestNowcast:
         assert len(known) >= 500
         assert error < 0.8 * (known.first_conversions - known.last_conversions).abs().mean()
 
+    @pytest.mark.parametrize(("growth", "examples"), [(500, 30), (3, 9), (3, 10), (0, 5), (1, 0)])
+    def test_any_growth_is_learnt_from_any_number_of_examples(self, spark, growth, examples):
+        fetches = [(n, day(0), runtime(age), value) for n in range(examples) for age, value in ((1, 1), (9, growth))]
+        versions = flat_table(spark, "campaign_id date runtime conversions", [*fetches, (1, day(50), runtime(51), 2)])
+        predicted = nowcast_conversions(versions, day(50)).first().predicted_conversions
+        assert predicted == pytest.approx(2 * growth, rel=0.005)
+
+    def test_late_first_fetches_keep_their_own_growth(self, spark):
+        growth = {10: 4, 40: 1}
+        fetches = [(n, day(age), runtime(2 * age), 1) for n in range(40) for age in growth]
+        fetches += [(n, day(age), runtime(95), growth[age]) for n in range(40) for age in growth]
+        fetches += [(age, day(100), runtime(100 + age), 1) for age in growth]
+        scored = nowcast_conversions(flat_table(spark, "campaign_id date runtime conversions", fetches), day(100))
+        assert dict(scored.select("campaign_id", "predicted_conversions").collect()) == pytest.approx(growth, rel=0.02)
+
     def test_it_is_not_negative_and_blind_to_later_versions(self, awkward):
         versions = campaign_versions(awkward)
         is_later = F.col(RUNTIME) > F.min(RUNTIME).over(Window.partitionBy("date", "campaign_id"))
