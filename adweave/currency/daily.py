@@ -13,7 +13,8 @@ CURRENCY_DAY = ["date", "currency_code"]
 
 def daily_rates(rates: DataFrame, base: str) -> DataFrame:
     """One `rate` for each `date` and `currency_code`: the greatest usable quote from `base`."""
-    usable = rates.where((F.col("from_currency_code") == base) & is_positive(F.col("value"))).dropna()
+    quotes = rates.dropna(subset=["date", "to_currency_code"])
+    usable = quotes.where((F.col("from_currency_code") == base) & is_positive(F.col("value")))
     days = usable.groupBy("date", F.col("to_currency_code").alias("currency_code"))
     return days.agg(F.max("value").alias("rate"))
 
