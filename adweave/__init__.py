@@ -1,7 +1,8 @@
 """Unify the raw advertising reports of many brands and stores with Spark."""
 
 from adweave.errors import AdweaveError
-from adweave.plans.refresh import RefreshResult, export, refresh
+from adweave.plans.refresh import RefreshResult, backfill, export, refresh
+from adweave.plans.repairs import ReplayResult, replay_quarantine
 from adweave.reports import CAMPAIGN, CAMPAIGN_JSON, SHOPPING, SHOPPING_JSON, Encoding
 from adweave.settings import NameTag, ReportSettings, Run, Settings
 from adweave.sinks import TargetSchema
@@ -18,11 +19,14 @@ __all__ = [
     "MetastoreWarehouse",
     "NameTag",
     "RefreshResult",
+    "ReplayResult",
     "ReportSettings",
     "Run",
     "Settings",
     "StackedWarehouse",
     "TargetSchema",
+    "backfill",
     "export",
     "refresh",
+    "replay_quarantine",
 ]

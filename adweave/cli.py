@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adweave import streaming
 from adweave.errors import AdweaveError, SettingsError
-from adweave.plans.refresh import export, refresh
+from adweave.plans.refresh import backfill, export, refresh
+from adweave.plans.repairs import replay_quarantine
 from adweave.query_index import ready_made_queries
 from adweave.reports import CAMPAIGN, REPORT_NAMES, Encoding
 from adweave.settings import Run, Settings
@@ -38,15 +39,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build_tables(options: argparse.Namespace) -> None:
     settings = _settings(options, options.disable)
-    run = Run(options.run_id, options.run_time) if options.run_time else Run(options.run_id)
     spark = SparkSession.builder.getOrCreate()
     target = TargetSchema.under(spark, options.target_root, settings)
-    for result in options.job(_warehouse(spark, options), target, _rates(spark, options), settings, run):
+    for result in options.job(_warehouse(spark, options), target, _rates(spark, options), settings, _run(options)):
         if options.register:
             target.register(settings.report(result.report))
         print(json.dumps(asdict(result)))
 
 
+def _replay(options: argparse.Namespace) -> None:
+    settings = _settings(options)
+    spark = SparkSession.builder.getOrCreate()
+    warehouse, target = _warehouse(spark, options), TargetSchema.under(spark, options.target_root, settings)
+    report, repairs = settings.report(options.report), spark.read.parquet(options.repairs)
+    result = replay_quarantine(warehouse, target, report, repairs, _rates(spark, options), settings, _run(options))
+    print(json.dumps(asdict(result)))
+
+
 def _run_stream(options: argparse.Namespace) -> None:
     settings = _settings(options)
     spark = SparkSession.builder.getOrCreate()
@@ -86,16 +95,24 @@ def _parser() -> argparse.ArgumentParser:
     for job, summary in (
         (refresh, "create or update the unified tables, with one row for each key"),
         (export, "rebuild the unified tables with every source's newest rows, ties included"),
+        (backfill, "merge the whole history of some sources into the unified tables"),
     ):
-        build = commands.add_parser(job.__name__, parents=[_table_options()], help=summary)
+        build = commands.add_parser(job.__name__, parents=[_table_options(), _run_options()], help=summary)
         build.add_argument("--disable", action="append", default=[], choices=REPORT_NAMES, help="skip this report")
         build.add_argument("--register", action="store_true", help="also list the tables in the session's catalog")
-        build.add_argument("--lookback-days", type=int, metavar="DAYS")
-        build.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
-        build.add_argument("--run-id", default=Run().id, metavar="ID", help="stamped on rows (default: %(default)s)")
-        build.add_argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="ISO 8601 (default: now)")
+        if job is backfill:
+            build.add_argument("--source", action="append", dest="backfill_sources", metavar="CATALOG.SCHEMA.TABLE")
+        else:
+            build.add_argument("--lookback-days", type=int, metavar="DAYS")
+            build.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
         build.set_defaults(command=_build_tables, job=job)
 
+    summary = "merge the quarantined JSON rows that repairs make valid"
+    replay = commands.add_parser("replay", parents=[_table_options(), _run_options()], help=summary)
+    replay.add_argument("--report", required=True, choices=REPORT_NAMES)
+    replay.add_argument("--repairs", required=True, metavar="PATH", help="a Parquet table")
+    replay.set_defaults(command=_replay)
+
     stream = commands.add_parser("stream", parents=[_table_options()], help="keep a table current as raw rows arrive")
     stream.add_argument("job", choices=["upsert", "daily-totals", "load-monitor", "drop-redeliveries"])
     stream.add_argument("--inbox", required=True, metavar="FOLDER", help="where Parquet files of raw rows arrive")
@@ -113,6 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--run-id", default=Run().id, metavar="ID", help="stamped on rows (default: %(default)s)")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, metavar="TIME", help="ISO 8601 (default: now)")
+    return parser
+
+
 def _table_options() -> argparse.ArgumentParser:
     """The options of every command that maintains tables. Those named like a setting override it."""
     parser = argparse.ArgumentParser(add_help=False)
@@ -139,6 +163,8 @@ def _table_options() -> argparse.ArgumentParser:
     target.add_argument("--target-root", required=True, metavar="FOLDER", help="where the target schema lies")
     target.add_argument("--target-schema", metavar="NAME")
     target.add_argument("--target-suffix", metavar="TEXT")
+    target.add_argument("--amount-conversion", action=argparse.BooleanOptionalAction, help="store converted amounts")
+    target.add_argument("--timezone-conversion", action=argparse.BooleanOptionalAction, help="store local load times")
     return parser
 
 
@@ -154,6 +180,10 @@ def _settings(options: argparse.Namespace, disabled: Sequence[str] = ()) -> Sett
     return Settings.from_mapping(values)
 
 
+def _run(options: argparse.Namespace) -> Run:
+    return Run(options.run_id, options.run_time) if options.run_time else Run(options.run_id)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.folders:
         return FolderWarehouse(spark, options.folders, options.file_format)

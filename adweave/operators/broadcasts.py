@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it has at most `BROADCAST_ROWS`.
+    """Mark a table for broadcast if it has at most `BROADCAST_ROWS` and, written as text, `BROADCAST_BYTES`.
 
     A larger one is returned as it is. It is then joined by a shuffle, whose hot partitions adaptive
     execution splits.
@@ -19,5 +20,6 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def broadcaster_for(bound: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """`broadcast_if_small` for any number of tables that are no larger than `bound`, at the cost of one check."""
-    is_small = bound.select().offset(BROADCAST_ROWS).isEmpty()
+    sizes = bound.select(F.octet_length(F.struct("*").cast("string"))).limit(BROADCAST_ROWS + 1).toArrow().column(0)
+    is_small = len(sizes) <= BROADCAST_ROWS and sizes.to_numpy().sum() <= BROADCAST_BYTES
     return F.broadcast if is_small else lambda lookup: lookup

@@ -6,11 +6,13 @@ from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adweave.functions.json_text import convert, parse_records
 from adweave.reports import TEXT, Field, Report, by_record
 
 FAULTS = "faults"
+FAULTS_TYPE = T.ArrayType(T.StructType().add("column_name", TEXT).add("reason", TEXT))
 _TEXTS = "_texts"
 _RECORDS = "_records"
 

@@ -10,9 +10,19 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def per_key(key: Sequence[str]) -> WindowSpec:
-    """A window over the rows of each key."""
-    return Window.partitionBy(F.xxhash64(*key), *key)
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the key's hash as a column. All windows `per_key` over rows that carry it share one shuffle."""
+    return rows.withColumn(key_hash_column(key), F.xxhash64(*key))
+
+
+def key_hash_column(key: Sequence[str]) -> str:
+    """The name of the column that `with_key_hash` adds."""
+    return "_hash_of_" + "__".join(key)
+
+
+def per_key(key: Sequence[str], columns: Sequence[str] = ()) -> WindowSpec:
+    """A window over the rows of each key, which uses the key's hash if it is among the rows' `columns`."""
+    return Window.partitionBy(key_hash_column(key) if key_hash_column(key) in columns else F.xxhash64(*key), *key)
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

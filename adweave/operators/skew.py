@@ -1,8 +1,8 @@
 """Keeping a key that holds a large share of the rows from ending up in one task.
 
-A key is hot if a sample shows it with thousands of rows and with more than one in `MAX_HOT_KEYS` of
-all. That bounds their number, so one row for each can be broadcast, and their own rows need not be
-shuffled at all. The sample only picks a key's route. Results are the same on either.
+A key is hot if a sample shows it with thousands of rows, and with more than a quarter of the rows that
+one task of a shuffle should get. That bounds their number, so one row for each can be broadcast, and
+their own rows need not be shuffled at all. The sample only picks a key's route. Results are the same on either.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,17 +14,26 @@ from adweave.operators.keys import join_on, per_key
 
 SAMPLE_FRACTION = 0.002
 MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 10_000
+HOT_KEYS_PER_TASK = 4
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for the hot keys of `rows`, or None if there are none."""
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The sample in which hot keys are looked for."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str], sample: DataFrame | None = None) -> Column | None:
+    """A condition on the key columns that holds for the hot keys of `rows`, or None if there are none.
+
+    Where `rows` are costly to derive, pass as `sample` those derived from a `sample_of` their input.
+    """
     key_hash = F.xxhash64(*key)
-    sampled = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
+    most = HOT_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = (sample_of(rows) if sample is None else sample).select(key_hash.alias("key_hash"))
     counts = sampled.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    frequent = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    frequent = dict(counts.orderBy(F.desc("count")).take(most + 1))
     sample_size = frequent.pop(None, 0)
-    hot_hashes = [value for value, count in frequent.items() if count * MAX_HOT_KEYS > sample_size]
+    hot_hashes = [value for value, count in frequent.items() if count * most > sample_size]
     return key_hash.isin(hot_hashes) if hot_hashes else None
 
 

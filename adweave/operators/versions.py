@@ -9,21 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.broadcasts import broadcast_if_small
-from adweave.operators.keys import join_on, per_key
+from adweave.operators.keys import join_on, key_hash_column, per_key
 from adweave.operators.skew import find_hot_keys
-from adweave.reports import BATCH_ID, RUNTIME
+from adweave.reports import AUDIT_COLUMNS, BATCH_ID, CONVERTED_COLUMNS, LOCAL_LOADED_AT, OFFSET_MINUTES, RUNTIME
 from adweave.storage import materialize
 
 _RANK = "_rank"
 
 
-def newest_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def newest_versions(rows: DataFrame, key: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
     """Keep every row that has its key's greatest runtime. Ties and exact repeats all stay.
 
     Because ties stay, no map-side step can shrink a hot key. Such keys are not shuffled at all:
-    their greatest runtimes, at most `MAX_HOT_KEYS` rows, are broadcast to where their rows lie.
+    their greatest runtimes are broadcast to where their rows lie. `sample` is for `find_hot_keys`.
     """
-    is_hot = find_hot_keys(rows, key)
+    is_hot = find_hot_keys(rows, key, sample)
     if is_hot is None:
         return _first_rank(rows, _version_rank(key))
     greatest = rows.where(is_hot).groupBy(*key).agg(F.max(RUNTIME).alias(RUNTIME))
@@ -51,13 +51,17 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     The choice depends on the values alone, so repeating, reordering or splitting the input changes
     nothing. Each task passes on one row for a key before the shuffle, however hot the key is.
     """
-    return _first_rank(rows, F.row_number().over(per_key(key).orderBy(*precedence(rows.columns, key))))
+    return _first_rank(rows, F.row_number().over(per_key(key, rows.columns).orderBy(*precedence(rows.columns, key))))
 
 
 def precedence(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
-    """The order that puts a key's greatest row first: by runtime, batch, then the other columns by name."""
+    """The order that puts a key's greatest row first: by runtime, batch, then the other columns by name.
+
+    Audit and converted columns have no say. A source's time zone decides only between equal rows.
+    """
     leading = (RUNTIME, BATCH_ID)
-    rest = sorted(set(columns) - set(leading))
+    ignored = {*leading, *AUDIT_COLUMNS, *CONVERTED_COLUMNS, LOCAL_LOADED_AT, key_hash_column(key)}
+    rest = sorted(set(columns) - ignored, key=lambda column: (column == OFFSET_MINUTES, column))
     return [F.desc_nulls_last(column) for column in (*leading, *rest) if column not in key]
 
 

@@ -13,6 +13,7 @@ from adweave.operators.versions import one_per_key
 from adweave.plans.unify import flatten, usable_records
 from adweave.reports import BATCH_ID, CAMPAIGN, METRICS, RUNTIME, SHOPPING, Encoding, Report
 from adweave.settings import Settings
+from adweave.sinks import Quarantine
 from adweave.sources import Warehouse
 
 CAMPAIGN_DAY = ("date", "campaign_id")
@@ -26,20 +27,26 @@ CAMPAIGN_INPUT = CAMPAIGN.narrowed({*CAMPAIGN.key, "currency_code", _CHANNEL, *M
 PRODUCT_INPUT = SHOPPING.narrowed({*SHOPPING.key, "currency_code", _CHANNEL, *METRICS})
 
 
-def current_campaigns(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
+def current_campaigns(
+    warehouse: Warehouse, settings: Settings = Settings(), quarantine: Quarantine | None = None
+) -> DataFrame:
     """The greatest fetch of each campaign and day, across all sources and names."""
-    return one_per_key(campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings)), CAMPAIGN_DAY)
+    return one_per_key(campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings, quarantine)), CAMPAIGN_DAY)
 
 
-def campaign_versions(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
+def campaign_versions(
+    warehouse: Warehouse, settings: Settings = Settings(), quarantine: Quarantine | None = None
+) -> DataFrame:
     """What each load reported for each campaign and day: one row for every known runtime."""
-    fetches = campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings))
+    fetches = campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings, quarantine))
     return one_per_key(fetches.where(F.col(RUNTIME).isNotNull()), [*CAMPAIGN_DAY, RUNTIME])
 
 
-def current_products(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
+def current_products(
+    warehouse: Warehouse, settings: Settings = Settings(), quarantine: Quarantine | None = None
+) -> DataFrame:
     """The greatest fetch of each key of the shopping report, across all sources."""
-    rows = with_defaults(_cleaned(flat_rows(warehouse, PRODUCT_INPUT, settings)), SHOPPING.null_defaults)
+    rows = with_defaults(_cleaned(flat_rows(warehouse, PRODUCT_INPUT, settings, quarantine)), SHOPPING.null_defaults)
     return one_per_key(rows.select(*PRODUCT_COLUMNS), SHOPPING.key)
 
 
@@ -48,19 +55,23 @@ def identified_products(warehouse: Warehouse, settings: Settings = Settings()) -
     return current_products(warehouse, settings).where(F.col("product_item_id") != "")
 
 
-def flat_rows(warehouse: Warehouse, wanted: Report, settings: Settings = Settings()) -> DataFrame:
+def flat_rows(
+    warehouse: Warehouse, wanted: Report, settings: Settings = Settings(), quarantine: Quarantine | None = None
+) -> DataFrame:
     """Every fetch, flattened, with the columns and types of the typed report `wanted`, from either encoding.
 
-    Typed sources are read in just those fields. JSON sources are validated in all of theirs.
+    Typed sources are read in just those fields. JSON sources are validated in all of theirs, and must
+    have numeric ids. Rejected rows go to `quarantine`, or else are counted in the log.
     """
-    report = settings.report(wanted.name)
+    report = settings.report(wanted.name).with_numeric_ids()
     if report.encoding is Encoding.TYPED:
         report = report.narrowed([field.column for field in wanted.fields])
-    return with_types_of(flatten(usable_records(warehouse.read(report, settings), report), report), wanted)
+    records = usable_records(warehouse.read(report, settings), report, quarantine)
+    return with_types_of(flatten(records, report), wanted)
 
 
 def with_types_of(rows: DataFrame, report: Report) -> DataFrame:
-    """Flat rows with the report's column types, such as numeric ids where JSON gave text."""
+    """Flat rows with the report's column types, such as whole micros where JSON gave a fraction."""
     differing = [field for field in report.fields if rows.schema[field.column].dataType != field.type]
     return rows.withColumns({field.column: F.col(field.column).try_cast(field.type) for field in differing})
 

@@ -11,8 +11,11 @@ from adweave.sinks import TargetSchema
 from adweave.storage import work_folder
 
 FIRST_RUN = Run("run-1", datetime(2024, 4, 1, tzinfo=UTC))
+NEXT_DAY_RUN = Run("next-day", datetime(2024, 4, 2, tzinfo=UTC))
 SECOND_RUN = Run("run-2", datetime(2024, 6, 1, tzinfo=UTC))
 MANUAL_RUN = Run(time=SECOND_RUN.time)
+BACKFILL_RUN = Run("backfill", datetime(2024, 6, 2, tzinfo=UTC))
+REPLAY_RUN = Run("replay", BACKFILL_RUN.time)
 MONTHLY_RUNS = tuple(Run(f"monthly-{month}", datetime(2024, month, 1, tzinfo=UTC)) for month in range(2, 7))
 
 CATALOGS = {Encoding.TYPED: "lake", Encoding.JSON: "vault"}

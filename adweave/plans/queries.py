@@ -9,16 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.functions.datetimes import utc_wall_clock
 from adweave.functions.numbers import totals
 from adweave.operators.incremental import find_cutoff, landed_before, loaded_since
 from adweave.plans.changes import metric_changes, rebuild_drift
 from adweave.plans.compaction import compact
 from adweave.plans.current import current_campaigns, current_products
-from adweave.plans.presets import FIRST_RUN, MANUAL_RUN, MONTHLY_RUNS, SECOND_RUN, fresh_target, settings_for
-from adweave.plans.refresh import export, refresh
+from adweave.plans.presets import (
+    BACKFILL_RUN,
+    FIRST_RUN,
+    MANUAL_RUN,
+    MONTHLY_RUNS,
+    NEXT_DAY_RUN,
+    REPLAY_RUN,
+    SECOND_RUN,
+    fresh_target,
+    settings_for,
+)
+from adweave.plans.refresh import backfill, export, refresh
+from adweave.plans.repairs import replay_quarantine
 from adweave.plans.replay import WarehouseAsOf, rehearse_restart, replay_schedule
 from adweave.plans.unify import keyed_rows
-from adweave.reports import CAMPAIGN, CAMPAIGN_JSON, METRICS, RUNTIME, SHOPPING, SHOPPING_JSON, Report
+from adweave.reports import CAMPAIGN, CAMPAIGN_JSON, METRICS, RUNTIME, SHOPPING, SHOPPING_JSON, SOURCE, Report
 from adweave.settings import NameTag, ReportSettings, Settings
 from adweave.sinks import TargetSchema
 from adweave.sources import StackedWarehouse
@@ -95,6 +107,47 @@ def campaign_refresh_key_override(spark: SparkSession, data_dir: str) -> DataFra
     return _refreshed(StackedWarehouse(spark, data_dir), settings_for(CAMPAIGN, overrides))
 
 
+def campaign_refresh_partition_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed campaign table partitioned by store, so that a replaced row can change its partition."""
+    return _refreshed(StackedWarehouse(spark, data_dir), settings_for(CAMPAIGN, ReportSettings(partition_by="store")))
+
+
+def shopping_refresh_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed product table with amounts in the reporting currency and load times in each source's zone."""
+    warehouse = StackedWarehouse(spark, data_dir)
+    offsets = warehouse.timezone_offsets().where(F.col(SOURCE).isin(warehouse.sources(SHOPPING).names()))
+    conversions = {"amount_conversion": True, "timezone_conversion": True, "timezone_offsets": dict(offsets.collect())}
+    return _refreshed(warehouse, settings_for(SHOPPING, **conversions))
+
+
+def shopping_source_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed product table, with the whole history of the stores connected since its first build."""
+    warehouse, settings = StackedWarehouse(spark, data_dir), settings_for(SHOPPING)
+    target = _first_run(warehouse, settings, warehouse.rates())
+    refresh(warehouse, target, warehouse.rates(), settings, SECOND_RUN)
+    sources = warehouse.table("source_catalog").where(F.col(SOURCE).isin(warehouse.sources(SHOPPING).names()))
+    new = [table[SOURCE] for table in sources.where(F.col("created_at") >= utc_wall_clock(FIRST_RUN.time)).collect()]
+    backfill(warehouse, target, warehouse.rates(), replace(settings, backfill_sources=new), BACKFILL_RUN)
+    return target.table(SHOPPING).read()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table from JSON sources, with the quarantined rows that the handed-in repairs make valid."""
+    warehouse, target, settings = StackedWarehouse(spark, data_dir), fresh_target(spark), settings_for(SHOPPING_JSON)
+    refresh(warehouse, target, warehouse.rates(), settings, MANUAL_RUN)
+    repairs = warehouse.table("shopping_json_repairs")
+    replay_quarantine(warehouse, target, SHOPPING_JSON, repairs, warehouse.rates(), settings, REPLAY_RUN)
+    return target.table(SHOPPING_JSON).read()
+
+
+def campaign_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign table after a first build and a refresh one day later, which looks back a single day."""
+    warehouse, settings = StackedWarehouse(spark, data_dir), settings_for(CAMPAIGN, lookback_days=1)
+    target = _first_run(warehouse, settings, warehouse.rates())
+    refresh(WarehouseAsOf(warehouse, NEXT_DAY_RUN.time), target, warehouse.rates(), settings, NEXT_DAY_RUN)
+    return target.table(CAMPAIGN).read()
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed campaign table with a lookback of one week, which reads less and misses more."""
     return _refreshed(StackedWarehouse(spark, data_dir), settings_for(CAMPAIGN, lookback_days=7))

@@ -6,14 +6,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adweave.errors import NoSourcesError, TableStateError
 from adweave.operators.columns import with_audit_columns
 from adweave.operators.incremental import find_cutoff, loaded_since
-from adweave.plans.unify import decode, keyed_rows, rates_in_use, report_rows
-from adweave.reports import Report
+from adweave.plans.unify import decode, rates_in_use, report_rows, table_rows
+from adweave.reports import RUNTIME, SOURCE, Report
 from adweave.settings import Run, Settings
 from adweave.sinks import TargetSchema
-from adweave.sources import Warehouse
+from adweave.sinks.merging import keep_greatest
+from adweave.sources.warehouse import Sources, Warehouse
 from adweave.storage import work_folder
 
 log = logging.getLogger(__name__)
@@ -25,7 +28,7 @@ class RefreshResult:
 
     Attributes:
         report: The report's name.
-        cutoff: The runtime from which raw rows were merged in; None if the table was built whole.
+        cutoff: The runtime from which raw rows were merged in; None if the run had no cutoff.
         rows: How many rows the run inserted or replaced.
     """
 
@@ -65,7 +68,7 @@ def export(
 ) -> list[RefreshResult]:
     """Rebuild every enabled report's table with all of each source's newest rows, ties included.
 
-    Such a table can hold a key more than once, so keep it apart from those that `refresh` maintains.
+    Such a table can hold a key more than once, so `refresh` refuses to merge into it.
     """
     run = run or Run()
     rates = rates_in_use(rates, settings)
@@ -80,6 +83,36 @@ def export(
     return results
 
 
+def backfill(
+    warehouse: Warehouse,
+    target: TargetSchema,
+    rates: DataFrame | None = None,
+    settings: Settings = Settings(),
+    run: Run | None = None,
+) -> list[RefreshResult]:
+    """Merge the whole history of `settings.backfill_sources`, which the lookback would skip, into the tables.
+
+    No other source is read, and a stored row gives way only to a strictly greater version. Repeating
+    a backfill, also after a crash, writes only what is still missing.
+    """
+    run = run or Run()
+    rates, is_wanted = rates_in_use(rates, settings), F.col(SOURCE).isin(list(settings.backfill_sources))
+    matching = ((warehouse.matching_tables(report, settings), report) for report in settings.enabled_reports())
+    listed = [sources for tables, report in matching if (sources := Sources(tables.where(is_wanted), report))]
+    if unknown := set(settings.backfill_sources).difference(*(sources.names() for sources in listed)):
+        raise NoSourcesError(f"No enabled report reads {sorted(unknown)}.")
+    if missing := [sources.report.name for sources in listed if not target.table(sources.report).exists()]:
+        raise TableStateError(f"There is no table for {missing} to backfill. Refresh it first.")
+
+    results = []
+    for sources in listed:
+        report, raw = sources.report, sources.consolidate(warehouse.scan(sources, settings))
+        with _screened(raw, report, target, run) as records:
+            rows = with_audit_columns(table_rows(records, report, rates), run)
+            results.append(RefreshResult(report.name, None, keep_greatest(target.table(report), rows)))
+    return results
+
+
 def _refresh_table(
     report: Report, raw: DataFrame, target: TargetSchema, rates: DataFrame | None, settings: Settings, run: Run
 ) -> RefreshResult:
@@ -89,12 +122,13 @@ def _refresh_table(
         return RefreshResult(report.name, finished["cutoff"], finished["rows"])
 
     if table.exists() and not settings.full_refresh:
-        cutoff = find_cutoff(table.read(), settings.lookback_days)
+        table.require_same_layout()
+        cutoff = find_cutoff(table.read_greatest(RUNTIME), settings.lookback_days)
         raw, write = loaded_since(raw, cutoff), table.upsert
     else:
         cutoff, write = None, table.replace
     with _screened(raw, report, target, run) as records:
-        rows = with_audit_columns(keyed_rows(records, report, rates), run)
+        rows = with_audit_columns(table_rows(records, report, rates), run)
         result = RefreshResult(report.name, cutoff, write(rows, {"run": run.label, "cutoff": cutoff}))
     log.info("Run %s wrote %d rows to %s (cutoff: %s)", run.id, result.rows, table.location.path, cutoff)
     return result
@@ -106,5 +140,5 @@ def _screened(raw: DataFrame, report: Report, target: TargetSchema, run: Run) ->
     with work_folder(raw.sparkSession) as folder:
         records, rejected = decode(raw, report, folder)
         if rejected is not None:
-            target.quarantine(report).write(rejected, run.label)
+            target.quarantine(report).add_run(rejected, run.label)
         yield records

@@ -11,7 +11,7 @@ from adweave.operators.incremental import landed_before
 from adweave.plans.refresh import RefreshResult, refresh
 from adweave.settings import Run, Settings
 from adweave.sinks import PartitionedTable, TargetSchema
-from adweave.sinks.table import is_among
+from adweave.sinks.partitions import is_among
 from adweave.sources.warehouse import Sources, Warehouse
 
 

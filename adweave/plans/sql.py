@@ -38,7 +38,8 @@ def json_elements(text: str) -> str:
 
 
 def _integer(record: str, field: str) -> str:
-    return rf"TRY_CAST(regexp_extract({record} ->> '{field}', '^\s*([+-]?\d+)(\.0+|\s*)$', 1) AS BIGINT)"
+    value = f"TRY_CAST({record} ->> '{field}' AS DECIMAL(38, 18))"
+    return f"CASE WHEN {value} % 1 = 0 THEN TRY_CAST({value} AS BIGINT) END"
 
 
 def _number(record: str, field: str) -> str:
@@ -112,14 +113,16 @@ SELECT {_JSON_COMMON}
 FROM ({_unnested_json(f"FROM campaign_raw_json JOIN ({CAMPAIGN_JSON_SOURCES}) USING (source_table)", CAMPAIGN_RECORDS)})
 """
 
-FLAT_JSON_PRODUCTS = f"""
-SELECT {_JSON_COMMON}, customer ->> 'resource_name' AS customer_resource_name,
+_JSON_PRODUCT_FIELDS = f"""
+       {_JSON_COMMON}, customer ->> 'resource_name' AS customer_resource_name,
        campaign ->> 'resource_name' AS campaign_resource_name, ad_group ->> 'resource_name' AS ad_group_resource_name,
        ad_group ->> 'id' AS ad_group_id, ad_group ->> 'name' AS ad_group_name,
        segments ->> 'product_item_id' AS product_item_id, segments ->> 'product_title' AS product_title,
        shopping_performance_view ->> 'resource_name' AS shopping_performance_view_resource_name
-FROM ({_unnested_json(f"FROM shopping_raw_json JOIN ({SHOPPING_JSON_SOURCES}) USING (source_table)", SHOPPING_RECORDS)})
 """
+_RAW_JSON_PRODUCTS = f"FROM shopping_raw_json JOIN ({SHOPPING_JSON_SOURCES}) USING (source_table)"
+
+FLAT_JSON_PRODUCTS = f"SELECT {_JSON_PRODUCT_FIELDS} FROM ({_unnested_json(_RAW_JSON_PRODUCTS, SHOPPING_RECORDS)})"
 
 _CAMPAIGN_COLUMNS = """
     brand, store, exchange_currency_rate, exchange_currency_code, currency_code, campaign_name, campaign_id,
@@ -173,11 +176,20 @@ class ReportSql:
 
     def keyed(self, where: str = "true", rates: str = "exchange_rates") -> str:
         """The greatest of those rows for each key."""
-        by_name = ", ".join(sorted(column.strip() for column in self.columns.split(",")))
-        order = descending(f"_loader_batch_runtime, _loader_batch_id, {by_name}")
-        winner = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {order}) = 1"
+        winner = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {self.greatest_first}) = 1"
         return f"SELECT * FROM ({self.rows(where, rates)}) QUALIFY {winner}"
 
+    @property
+    def greatest_first(self) -> str:
+        """The order among the rows of a key. A time zone offset counts last."""
+        names = sorted(map(str.strip, self.columns.split(",")), key=lambda name: (name == "offset_minutes", name))
+        return descending(", ".join(["_loader_batch_runtime", "_loader_batch_id", *names]))
+
+    def improved(self, stored: str, incoming: str) -> str:
+        """A stored table after a later run has written the rows that are new or strictly greater."""
+        winner = f"row_number() OVER (PARTITION BY {self.key} ORDER BY {self.greatest_first}, _last_updated) = 1"
+        return f"SELECT * FROM (FROM {stored} UNION ALL FROM {incoming}) QUALIFY {winner}"
+
     def merged(self, stored: str, incoming: str) -> str:
         """A stored table after an upsert."""
         return f"FROM {incoming} UNION ALL FROM {stored} s ANTI JOIN {incoming} i ON {same(self.key, 's', 'i')}"
@@ -275,6 +287,53 @@ CAMPAIGN_INCREMENTAL_REFRESH_JSON = JSON_CAMPAIGNS.refreshed()
 SHOPPING_INCREMENTAL_REFRESH_JSON = JSON_PRODUCTS.refreshed()
 CAMPAIGN_REFRESH_KEY_OVERRIDE = replace(CAMPAIGNS, key="date, campaign_id").refreshed()
 INCREMENTAL_REFRESH = CAMPAIGNS.refreshed(lookback_days=7)
+CAMPAIGN_REFRESH_PARTITION_OVERRIDE = CAMPAIGN_INCREMENTAL_REFRESH
+
+_LAST_DAY = f"landed_at < TIMESTAMP '2024-04-02' AND _loader_batch_runtime >= {cutoff_of('first_run', 1)}"
+
+CAMPAIGN_DAILY_REFRESH = f"""
+WITH first_run AS MATERIALIZED ({stamped(CAMPAIGNS.keyed(BEFORE_FIRST_RUN), "run-1", "2024-04-01")}),
+     next_day AS MATERIALIZED ({stamped(CAMPAIGNS.keyed(_LAST_DAY), "next-day", "2024-04-02")})
+SELECT * FROM ({CAMPAIGNS.merged("first_run", "next_day")})
+"""
+
+_ZONED_PRODUCTS = f"""
+SELECT *, CASE WHEN offset_hours BETWEEN -24 AND 24 THEN round(offset_hours * 60)::INT ELSE 0 END AS offset_minutes
+FROM ({FLAT_PRODUCTS}) LEFT JOIN timezone_offsets USING (source_table)
+"""
+
+SHOPPING_REFRESH_STANDARDISED = f"""
+SELECT * EXCLUDE (offset_minutes), cost_micros / 1e6 / nullif(exchange_currency_rate, 0) AS converted_cost,
+       conversions_value / nullif(exchange_currency_rate, 0) AS converted_value, offset_minutes,
+       make_timestamp(_loader_batch_runtime * 1000) + to_minutes(offset_minutes) AS local_loaded_at
+FROM ({replace(PRODUCTS, flat=_ZONED_PRODUCTS, columns=f"{_SHOPPING_COLUMNS}, offset_minutes").refreshed()})
+"""
+
+_IS_NEW_SOURCE = "source_table IN (SELECT source_table FROM source_catalog WHERE created_at >= TIMESTAMP '2024-04-01')"
+
+SHOPPING_SOURCE_BACKFILL = PRODUCTS.improved(
+    f"({SHOPPING_INCREMENTAL_REFRESH})", f"({stamped(PRODUCTS.keyed(_IS_NEW_SOURCE), 'backfill', '2024-06-02')})"
+)
+
+
+def _repaired_text(column: str) -> str:
+    names_row = same(", ".join(["source_table", "loader_batch_runtime", *SHOPPING_RECORDS]), "r", "q")
+    repairs = f"FROM shopping_json_repairs r WHERE column_name = '{column}' AND {names_row}"
+    return f"coalesce((SELECT arg_max([repaired_text], repair_id) {repairs}), [q.{column}])[1] AS {column}"
+
+
+_REPAIRED = f"""
+SELECT * REPLACE ({", ".join(map(_repaired_text, SHOPPING_RECORDS))})
+FROM ({_RAW_JSON_PRODUCTS} WHERE coalesce({", ".join(map(json_fault, SHOPPING_RECORDS))}) IS NOT NULL) q
+"""
+_RELEASED = f"SELECT {_JSON_PRODUCT_FIELDS} FROM ({_unnested_json('FROM repaired', SHOPPING_RECORDS)})"
+
+QUARANTINE_REPLAY = f"""
+WITH repaired AS MATERIALIZED ({_REPAIRED}),
+     built AS ({stamped(JSON_PRODUCTS.keyed())}),
+     released AS ({stamped(replace(JSON_PRODUCTS, flat=_RELEASED).keyed(), "replay", "2024-06-02")})
+{JSON_PRODUCTS.improved("built", "released")}
+"""
 
 CAMPAIGN_REFRESH_LATE_RATES = f"""
 SELECT {CAMPAIGN_KEY}, currency_code, exchange_currency_rate, exchange_currency_code, _loader_batch_runtime, _run_id

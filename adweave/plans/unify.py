@@ -3,19 +3,40 @@
 All sources go through one plan together, so a report takes one shuffle however many there are.
 """
 
+import logging
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.errors import SettingsError
+from adweave.functions.datetimes import wall_clock_from_millis
+from adweave.functions.numbers import from_micros
 from adweave.operators.columns import with_defaults
 from adweave.operators.json_records import check_records, good_records, rejected_rows, without_good_text
-from adweave.operators.rates import RATE_TABLE_COLUMNS, attach_rates, one_rate_per_day
+from adweave.operators.keys import with_key_hash
+from adweave.operators.rates import RATE_TABLE_COLUMNS, attach_rates, one_rate_per_day, with_converted_amounts
+from adweave.operators.skew import sample_of
+from adweave.operators.timezones import with_local_times
 from adweave.operators.unnest import project_fields, unnest
 from adweave.operators.versions import newest_versions, one_per_key
-from adweave.reports import AUDIT_COLUMNS, LANDED_AT, SOURCE, Encoding, Report
-from adweave.settings import Settings
+from adweave.reports import (
+    AUDIT_COLUMNS,
+    CONVERTED_COLUMNS,
+    LANDED_AT,
+    LOCAL_LOADED_AT,
+    OFFSET_MINUTES,
+    RUNTIME,
+    SOURCE,
+    Encoding,
+    Report,
+)
+from adweave.settings import Run, Settings
+from adweave.sinks import Quarantine
 from adweave.storage import WorkFolder, work_folder
 
+log = logging.getLogger(__name__)
+
 
 def rates_in_use(rates: DataFrame | None, settings: Settings) -> DataFrame | None:
     """The rates that the settings call for; None if conversion is off."""
@@ -43,13 +64,17 @@ def decode(raw: DataFrame, report: Report, folder: WorkFolder) -> tuple[DataFram
     return good_records(checked), rejected_rows(checked).drop("brand", "store")
 
 
-def usable_records(raw: DataFrame, report: Report) -> DataFrame:
-    """The usable side of `decode`, for an analysis that keeps no quarantine."""
+def usable_records(raw: DataFrame, report: Report, quarantine: Quarantine | None = None) -> DataFrame:
+    """The usable side of `decode`. Rejected rows go to `quarantine`, or else are counted in the log."""
     if report.encoding is Encoding.TYPED:
         return raw
     folder = work_folder(raw.sparkSession)
-    records, _ = decode(raw, report, folder)
+    records, rejected = decode(raw, report, folder)
     folder.remove_on_exit()
+    if quarantine:
+        quarantine.add_run(rejected, Run("analysis").label)
+    elif count := rejected.count():
+        log.warning("Left out %d raw %s rows that failed validation", count, report.name)
     return records
 
 
@@ -67,8 +92,9 @@ def report_rows(records: DataFrame, report: Report, rates: DataFrame | None) ->
     A key can occur several times: through tied loads, in two sources, or with two rates for its
     day. Null defaults are applied after the choice, so a null id and an id of 0 do not compete.
     """
-    newest = newest_versions(flatten(records, report), [SOURCE, *report.key])
-    return _in_report_order(attach_rates(with_defaults(newest, report.null_defaults), rates), report)
+    key, sample = [SOURCE, *report.key], flatten(sample_of(records), report.narrowed(report.key))
+    newest = with_defaults(newest_versions(flatten(records, report), key, sample), report.null_defaults)
+    return _in_report_order(_finished(_with_offsets(newest, report), report, rates), report)
 
 
 def keyed_rows(records: DataFrame, report: Report, rates: DataFrame | None) -> DataFrame:
@@ -78,9 +104,33 @@ def keyed_rows(records: DataFrame, report: Report, rates: DataFrame | None) -> D
     source's newest. And its currency takes precedence over its rate columns, so the winning row
     and the winning rate can be chosen apart.
     """
-    rows = with_defaults(flatten(records.drop(SOURCE, LANDED_AT), report), report.null_defaults)
+    return _in_report_order(table_rows(records, report, rates), report)
+
+
+def table_rows(records: DataFrame, report: Report, rates: DataFrame | None) -> DataFrame:
+    """The `keyed_rows` with their key's hash, by which a table can check the key without a shuffle."""
+    rows = with_defaults(flatten(_with_offsets(records, report).drop(SOURCE, LANDED_AT), report), report.null_defaults)
     daily_rates = None if rates is None else one_rate_per_day(rates)
-    return _in_report_order(attach_rates(one_per_key(rows, report.key), daily_rates), report)
+    return _finished(one_per_key(with_key_hash(rows, report.key), report.key), report, daily_rates)
+
+
+def _with_offsets(rows: DataFrame, report: Report) -> DataFrame:
+    if report.offset_hours is None:
+        return rows
+    hours = pa.array(report.offset_hours.values(), pa.float64())
+    offsets = pa.table({SOURCE: pa.array(list(report.offset_hours), pa.string()), "offset_hours": hours})
+    return with_local_times(rows, rows.sparkSession.createDataFrame(offsets), {})
+
+
+def _finished(rows: DataFrame, report: Report, rates: DataFrame | None) -> DataFrame:
+    """Add the rate, and whichever converted amounts and local times the report stores."""
+    rows = attach_rates(rows, rates)
+    if report.converts_amounts:
+        amounts = from_micros(F.col("cost_micros")), F.col("conversions_value")
+        rows = with_converted_amounts(rows, dict(zip(CONVERTED_COLUMNS, amounts, strict=True)))
+    if report.offset_hours is not None:
+        rows = rows.withColumn(LOCAL_LOADED_AT, wall_clock_from_millis(F.col(RUNTIME), F.col(OFFSET_MINUTES)))
+    return rows
 
 
 def _in_report_order(rows: DataFrame, report: Report) -> DataFrame:

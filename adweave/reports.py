@@ -13,9 +13,12 @@ LANDED_AT = "landed_at"
 USER_ID = "_loader_user_id"
 RUNTIME = "_loader_batch_runtime"
 BATCH_ID = "_loader_batch_id"
+OFFSET_MINUTES = "offset_minutes"
+LOCAL_LOADED_AT = "local_loaded_at"
 
 LOADER_COLUMNS = (USER_ID, RUNTIME, BATCH_ID)
 AUDIT_COLUMNS = ("_last_updated", "_run_id")
+CONVERTED_COLUMNS = ("converted_cost", "converted_value")
 METRICS = ("clicks", "impressions", "cost_micros", "conversions", "conversions_value")
 
 TEXT, INTEGER, NUMBER, DATE = T.StringType(), T.LongType(), T.DoubleType(), T.DateType()
@@ -60,6 +63,9 @@ class Report:
         null_defaults: Values that replace null in some columns.
         encoding: How the raw tables hold their records.
         loader: The name that the loader puts into its own columns, as in `_<loader>_batch_id`.
+        partition_by: The column by which the stored table is partitioned.
+        converts_amounts: Whether the table also holds cost and value in the currency of the rate.
+        offset_hours: If set, the table also holds load times, shifted by these hours for each source.
     """
 
     name: str
@@ -70,6 +76,9 @@ class Report:
     null_defaults: Mapping[str, int | str]
     encoding: Encoding = Encoding.TYPED
     loader: str = "loader"
+    partition_by: str = "date"
+    converts_amounts: bool = False
+    offset_hours: Mapping[str, float | None] | None = None
 
     @property
     def records(self) -> dict[str, list[Field]]:
@@ -109,12 +118,21 @@ class Report:
             "_last_updated": T.TimestampType(),
             "_run_id": TEXT,
         }
+        if self.converts_amounts:
+            columns |= dict.fromkeys(CONVERTED_COLUMNS, NUMBER)
+        if self.offset_hours is not None:
+            columns |= {OFFSET_MINUTES: T.IntegerType(), LOCAL_LOADED_AT: T.TimestampNTZType()}
         return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
     def narrowed(self, columns: Collection[str]) -> Report:
         """The same report with only the fields behind `columns`, for jobs that need few of them."""
         return replace(self, fields=tuple(field for field in self.fields if field.column in columns))
 
+    def with_numeric_ids(self) -> Report:
+        """The same report with ids read as integers, so that validation rejects a JSON row with any other id."""
+        fields = (replace(field, type=INTEGER) if field.json_type == TEXT else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def as_json(self, null_defaults: Mapping[str, int | str]) -> Report:
         """The same report for raw tables that hold JSON text."""
         fields = tuple(replace(field, type=field.json_type or field.type) for field in self.fields)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
 from adweave.errors import SettingsError
-from adweave.reports import REPORT_NAMES, REPORTS, Encoding, Report
+from adweave.reports import DATE, INTEGER, REPORT_NAMES, REPORTS, TEXT, Encoding, Report
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,13 @@ class ReportSettings:
     table_pattern: str | None = None
     key: tuple[str, ...] | None = None
     cluster_by: tuple[str, ...] | None = None
+    partition_by: str | None = None
 
     def apply(self, report: Report) -> Report:
         """`report` with these settings in force.
 
-        A key must hold `date`, so that a row never moves to another partition, and can name only
-        what a raw row brings along: brand, store and record fields.
+        A key must hold `date`, since figures are daily, and can name only what a raw row brings
+        along: brand, store and record fields. Any date, text or integer column can be partitioned by.
         """
         key = tuple(self.key or report.key)
         cluster_by = tuple(self.cluster_by or report.cluster_by)
@@ -49,7 +50,11 @@ class ReportSettings:
         unknown |= set(cluster_by) - set(report.schema.names)
         if unknown:
             raise SettingsError(f"Report '{report.name}' cannot be keyed or clustered by {sorted(unknown)}.")
-        return replace(report, table_pattern=self.table_pattern or report.table_pattern, key=key, cluster_by=cluster_by)
+        partition_by = self.partition_by or report.partition_by
+        if partition_by not in (column.name for column in report.schema if column.dataType in (DATE, TEXT, INTEGER)):
+            raise SettingsError(f"Report '{report.name}' cannot be partitioned by '{partition_by}'.")
+        pattern = self.table_pattern or report.table_pattern
+        return replace(report, table_pattern=pattern, key=key, cluster_by=cluster_by, partition_by=partition_by)
 
 
 @dataclass(frozen=True)
@@ -63,12 +68,17 @@ class Settings:
         loader: The name that the loader puts into its own columns, as in `_<loader>_batch_id`.
         brand: Where the `brand` column comes from.
         store: Where the `store` column comes from.
+        table_tags: A `brand`, a `store` or both for single tables, by their bare names.
         currency_conversion: Whether exchange rates are attached. If so, a rate table is required.
         base_currency: If set, only rates quoted from this currency are attached.
+        amount_conversion: Whether `converted_cost` and `converted_value` are stored too.
+        timezone_conversion: Whether `offset_minutes` and `local_loaded_at` are stored too.
+        timezone_offsets: The hours to add to UTC, by qualified source table. Others are not shifted.
         target_schema: Schema of the unified tables, before its suffix.
         target_suffix: Appended to `target_schema` with an underscore, unless empty.
         lookback_days: How far behind the newest stored load a refresh starts reading.
         full_refresh: Rebuild the tables from all raw rows instead of merging into them.
+        backfill_sources: The qualified source tables whose whole history `backfill` merges in.
         reports: Settings per report name.
     """
 
@@ -78,18 +88,26 @@ class Settings:
     loader: str = "loader"
     brand: NameTag = NameTag(position=0)
     store: NameTag = NameTag(position=1)
+    table_tags: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     currency_conversion: bool = True
     base_currency: str | None = None
+    amount_conversion: bool = False
+    timezone_conversion: bool = False
+    timezone_offsets: Mapping[str, float | None] = field(default_factory=dict)
     target_schema: str = "analytics"
     target_suffix: str = "stg_adfeed"
     lookback_days: int = 30
     full_refresh: bool = False
+    backfill_sources: Sequence[str] = ()
     reports: Mapping[str, ReportSettings] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = set(self.reports) - set(REPORT_NAMES)
         if unknown:
             raise SettingsError(f"There is no report named {sorted(unknown)}.")
+        unknown = {tag for tags in self.table_tags.values() for tag in tags} - {"brand", "store"}
+        if unknown:
+            raise SettingsError(f"A table's tags are 'brand' and 'store', not {sorted(unknown)}.")
         if self.lookback_days < 0:
             raise SettingsError(f"lookback_days must not be negative, but is {self.lookback_days}.")
 
@@ -111,7 +129,12 @@ class Settings:
 
     def report(self, name: str) -> Report:
         """The report of that name, in this encoding and with its overrides applied."""
-        report = replace(REPORTS[self.encoding][name], loader=self.loader)
+        report = replace(
+            REPORTS[self.encoding][name],
+            loader=self.loader,
+            converts_amounts=self.amount_conversion,
+            offset_hours=self.timezone_offsets if self.timezone_conversion else None,
+        )
         return self.reports.get(name, ReportSettings()).apply(report)
 
     def enabled_reports(self) -> list[Report]:

@@ -1,4 +1,4 @@
-"""Where results are stored: date-partitioned Parquet tables, and the quarantine beside them."""
+"""Where results are stored: partitioned Parquet tables, and the quarantine beside them."""
 
 from adweave.sinks.quarantine import Quarantine
 from adweave.sinks.table import PartitionedTable

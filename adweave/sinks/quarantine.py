@@ -2,28 +2,44 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from adweave.operators.json_records import FAULTS, FAULTS_TYPE
+from adweave.reports import INTEGER, LANDED_AT, LOADER_COLUMNS, SOURCE, TEXT, Report
+from adweave.sinks.table import PartitionedTable
 from adweave.storage import Location
 
 REJECTED_BY = "rejected_by"
 
 
 class Quarantine:
-    """Rejected raw rows, whole and with their faults, in one partition for each run or batch."""
+    """A report's rejected JSON rows, whole and with their faults, in one partition for each run or batch."""
 
-    def __init__(self, location: Location) -> None:
-        self.location = location
+    def __init__(self, location: Location, report: Report) -> None:
+        columns = dict.fromkeys([SOURCE, *report.records], TEXT) | dict.fromkeys(LOADER_COLUMNS, INTEGER)
+        columns |= {LANDED_AT: T.TimestampNTZType(), FAULTS: FAULTS_TYPE, REJECTED_BY: TEXT}
+        schema = T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+        self.table = PartitionedTable(location, schema, partition_by=REJECTED_BY)
 
-    def write(self, rejected: DataFrame, rejected_by: str) -> None:
-        """Store what one run or batch rejected. Repeating it replaces its own rows and no others."""
-        rows = rejected.hint("rebalance").withColumn(REJECTED_BY, F.lit(rejected_by))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path, mode="overwrite", partitionBy=REJECTED_BY)
+    def add_run(self, rejected: DataFrame, label: str) -> None:
+        """Store what a run rejected. Runs read the same raw rows again, so those already here are left out."""
+        self._add(rejected, label, known_under=None)
+
+    def add_batch(self, rejected: DataFrame, label: str) -> None:
+        """Store what a batch of a stream rejected. Repeating the batch adds only what it has not yet stored."""
+        self._add(rejected, label, known_under=[label])
 
     def is_empty(self) -> bool:
-        """Whether no row has been rejected so far."""
-        return not any(name.startswith(f"{REJECTED_BY}=") for name in self.location.names())
+        """Whether it holds no row."""
+        return self.read().isEmpty()
 
     def read(self) -> DataFrame:
-        """All rejected rows, with `faults` and `rejected_by`. The quarantine must not be empty."""
-        return self.location.spark.read.parquet(self.location.literal_path)
+        """All rejected rows, with `faults` and `rejected_by`."""
+        return self.table.read()
+
+    def _add(self, rejected: DataFrame, label: str, known_under: list[str] | None) -> None:
+        self.table.recover()
+        if self.table.exists():
+            known = self.table.read(known_under).drop(REJECTED_BY)
+            rejected = rejected.select(known.columns).exceptAll(known)
+        self.table.append(rejected.withColumn(REJECTED_BY, F.lit(label)))

@@ -8,8 +8,9 @@ from adweave.operators.columns import with_audit_columns
 from adweave.operators.incremental import landed_before
 from adweave.plans.presets import FIRST_RUN, MANUAL_RUN, SECOND_RUN, fresh_target, settings_for
 from adweave.plans.refresh import refresh
-from adweave.plans.unify import keyed_rows
+from adweave.plans.unify import table_rows
 from adweave.reports import CAMPAIGN
+from adweave.sinks.merging import keep_greatest
 from adweave.sources import StackedWarehouse
 
 
@@ -21,11 +22,11 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign table after upserting the rows that landed since its first build, whatever their runtime."""
+    """The campaign table after upserting the rows that landed since its first build, unless they are older."""
     warehouse, table = StackedWarehouse(spark, data_dir), fresh_target(spark).table(CAMPAIGN)
     raw, is_old = warehouse.read(CAMPAIGN), landed_before(FIRST_RUN.time)
-    table.replace(with_audit_columns(keyed_rows(raw.where(is_old), CAMPAIGN, warehouse.rates()), FIRST_RUN))
-    table.upsert(with_audit_columns(keyed_rows(raw.where(~is_old), CAMPAIGN, warehouse.rates()), SECOND_RUN))
+    table.replace(with_audit_columns(table_rows(raw.where(is_old), CAMPAIGN, warehouse.rates()), FIRST_RUN))
+    keep_greatest(table, with_audit_columns(table_rows(raw.where(~is_old), CAMPAIGN, warehouse.rates()), SECOND_RUN))
     return table.read()
 
 

@@ -7,7 +7,7 @@ FULL_LOAD = stamped(CAMPAIGNS.keyed())
 MERGE_UPSERT = f"""
 WITH existing AS ({stamped(CAMPAIGNS.keyed(BEFORE_FIRST_RUN), "run-1", "2024-04-01")}),
      incoming AS ({stamped(CAMPAIGNS.keyed(f"NOT {BEFORE_FIRST_RUN}"), "run-2")})
-SELECT * FROM ({CAMPAIGNS.merged("existing", "incoming")})
+SELECT * FROM ({CAMPAIGNS.improved("existing", "incoming")})
 """
 
 WRITE_PARTITIONED = f"""

@@ -1,31 +1,37 @@
-"""A Parquet table that is partitioned by a date, clustered, and safe to write again after a crash.
+"""A Parquet table that is partitioned, clustered, and safe to write again after a crash.
 
-Spark swaps partitions one at a time, so a write that dies can leave some of them new, some old and
-one missing. Every change therefore takes three steps:
+A new table is written once, beside its place, and moved there when it is complete. Changing a table
+is harder. Spark swaps partitions one at a time, so a write that dies can leave some of them new, some
+old and one missing. A change therefore takes three steps:
 
 1. The complete new content of the affected partitions is staged beside the table and checked.
 2. A small manifest declares it ready.
 3. Spark overwrites the partitions from the staged copy.
 
 Before step 2 the table is untouched. After it, step 3 can be repeated until it succeeds, which is
-what `recover` does. A table has one writer at a time.
+what `recover` does. A table has one writer at a time. Its `_layout.json` records the columns, key
+and partition column that it was built with, and nothing is merged into it under other ones.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
-from adweave.operators.keys import join_on
+from adweave.functions.names import quoted_name
+from adweave.operators.keys import join_on, per_key
+from adweave.sinks.partitions import Partition, folder_name, folder_value, is_among, stored_value
 from adweave.storage import Location, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -33,9 +39,11 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MAX_WRITERS_OF_SMALL_CHANGE = 32
 
+_LAYOUT = "_layout.json"
 _MANIFEST = "_manifest.json"
 _PUBLISHED = "_published"
-_LEFT_BY_SPARK = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+_BOOKKEEPING = (_LAYOUT, f".{_LAYOUT}", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+_REPEATED_KEY = "repeated key "
 
 Note = Mapping[str, Any]
 
@@ -48,7 +56,8 @@ class PartitionedTable:
         schema: Its columns, in the order in which `read` returns them.
         key: Columns that no two rows may share, with nulls equal. Empty for a table without a key.
         cluster_by: Columns by which rows are ordered across and within the files of a partition.
-        partition_by: The date column that gives each partition its folder.
+        partition_by: The date, text or integer column that gives each partition its folder. If it is
+            not part of the key, rows can change partition, and a merge reads the keys of all of them.
     """
 
     def __init__(
@@ -60,8 +69,6 @@ class PartitionedTable:
         cluster_by: Sequence[str] = (),
         partition_by: str = "date",
     ) -> None:
-        if key and partition_by not in key:
-            raise SettingsError(f"The key {list(key)} of {location.path} must include '{partition_by}'.")
         self.spark = location.spark
         self.location = location
         self.schema = schema.toNullable()
@@ -74,35 +81,71 @@ class PartitionedTable:
         """Whether the table has been written, even if without rows."""
         return self.location.has_entries()
 
-    def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Read again after each write: files are replaced."""
-        if not self.location.exists():
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.location.literal_path).select(*self.schema.names)
+        rows = self._files(self.location).selectExpr(self.select_list()) if self.location.exists() else self._no_rows()
         return rows if partitions is None else rows.where(is_among(F.col(self.partition_by), partitions))
 
+    def select_list(self) -> list[str]:
+        """SQL for the table's columns, given those that Spark finds in its files and folder names."""
+        return [stored_value(c) if c.name == self.partition_by else quoted_name(c.name) for c in self.schema]
+
+    def read_greatest(self, column: str) -> DataFrame:
+        """Some of the stored rows, among them all with the greatest value in `column`.
+
+        The last partition gives a lower bound, by which Parquet's statistics rule out most of the others.
+        """
+        last = max(self._stored_partitions(), key=lambda name: (not name.endswith("__"), name), default=None)
+        bound = last and self._files(self.location / last).agg(F.max(column)).first()[0]
+        return self.read() if bound is None else self.read().where(F.col(column) >= bound)
+
+    def read_rivals(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with `rows`."""
+        partitions = self.partitions_of(rows) if self.partition_by in self.key else None
+        return join_on(self.read(partitions), rows.select(*self.key), self.key, "semi")
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions in which `rows` fall."""
+        return [partition for (partition,) in rows.select(self.partition_by).distinct().collect()]
+
+    def require_same_layout(self) -> None:
+        """Raise unless the table is empty or was built with these columns, this key and this partition column."""
+        if (self.location / _LAYOUT).exists():
+            stored, declared = json.loads((self.location / _LAYOUT).read_text()), self._layout()
+            changed = [name for name in stored | declared if stored.get(name) != declared.get(name)]
+            differences = [f"its {name} is {stored.get(name, 'missing')}" for name in changed]
+        else:
+            differences = ["its key is unknown"] if self._stored_partitions() else []
+        if differences:
+            raise TableStateError(f"{self.location.path} differs: {', '.join(differences)}. Rebuild it in full.")
+
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """Make `rows` the whole content of the table, and return their number."""
         with self._change(whole_table=True) as stage:
-            staged = stage.keep(self._conformed(rows))
-            row_count = sum(self._check_key(staged).values()) if self.key else staged.count()
+            rows = self._conformed(self._check_key(rows))
+            if not self.location.exists():
+                return self._create(rows, stage)
+            row_count = stage.keep(rows).count()
             self._commit(stage, whole_table=True, note={**(note or {}), "rows": row_count})
         return row_count
 
     def upsert(self, rows: DataFrame, note: Note | None = None) -> int:
         """Replace the stored rows that share a key with `rows`, insert the others, and return their number.
 
-        Only the partitions in which `rows` fall are read and rewritten. Nothing is deleted.
+        Only the partitions that receive or lose a row are rewritten. No key is deleted.
         """
         if not self.key:
             raise SettingsError(f"{self.location.path} has no key to merge on.")
         with self._change(whole_table=False) as stage:
-            incoming = stage.keep(self._conformed(rows))
-            counts = self._check_key(incoming)
+            incoming = stage.keep(self._conformed(self._check_key(rows)))
+            counts = dict(incoming.groupBy(self.partition_by).count().collect())
             if counts:
-                stage.keep(join_on(self.read(counts), incoming.select(*self.key), self.key, "anti"))
-                self._commit(stage, whole_table=False, note={**(note or {}), "rows": sum(counts.values())})
+                losing = self._partitions_left_by(incoming, counts)
+                stored = self.read([*counts, *losing])
+                staying = stage.keep(join_on(stored, incoming.select(*self.key), self.key, "anti"))
+                emptied = [losing[gone] for gone in losing.keys() - self.partitions_of(staying)] if losing else []
+                note = {**(note or {}), "rows": sum(counts.values())}
+                self._commit(stage, whole_table=False, note=note, emptied=emptied)
         return sum(counts.values())
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -119,15 +162,12 @@ class PartitionedTable:
 
         This is not staged. A crash can leave some of the rows added, but it loses no stored row.
         """
-        self._require_same_columns(self._stored_partitions())
-        spread = self._conformed(rows).hint("rebalance", self.partition_by)
+        self._require_writable(whole_table=False)
+        self._record_layout(self.location)
+        spread = self._in_folders(self._conformed(rows)).hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
         ordered.write.parquet(self.location.path, mode="append", partitionBy=self.partition_by)
 
-    def partitions_of(self, rows: DataFrame) -> list[date | None]:
-        """The partitions in which `rows` fall, of which there is at most one for each calendar day."""
-        return [partition for (partition,) in rows.select(self.partition_by).distinct().collect()]
-
     def recover(self) -> Note | None:
         """Finish a write that was ready but got interrupted, and return its note; None if there is none.
 
@@ -138,86 +178,121 @@ class PartitionedTable:
             return None
         log.warning("Finishing an interrupted write to %s from %s", self.location.path, stage.path)
         manifest = json.loads((stage / _MANIFEST).read_text())
-        self._publish(stage, manifest["whole_table"])
+        self._publish(stage, manifest)
         (stage / _PUBLISHED).write_text("")
         return manifest["note"]
 
+    def _files(self, folder: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder.literal_path)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+        return self.spark.range(1).select(*nulls).limit(0)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by, folder_value(self.schema[self.partition_by]))
+
+    def _layout(self) -> dict[str, Any]:
+        columns = {f"column {column.name}": column.dataType.simpleString() for column in self.schema}
+        return {"key": sorted(self.key), "partition column": self.partition_by, **columns}
+
+    def _record_layout(self, folder: Location) -> None:
+        if not (folder / _LAYOUT).exists():
+            (folder / _LAYOUT).write_text(json.dumps(self._layout()))
+
     def _stored_partitions(self) -> list[str]:
         """The partition folders. Anything else there is an error, so that a mistyped path costs nobody their files."""
-        names = [name for name in self.location.names() if not name.startswith(_LEFT_BY_SPARK)]
-        foreign = [name for name in names if not name.startswith(f"{self.partition_by}=")]
+        names = [name for name in self.location.names() if not name.startswith(_BOOKKEEPING)]
+        foreign = [name for name in names if not name.startswith(tuple(f"{column}=" for column in self.schema.names))]
         if foreign:
             raise TableStateError(f"Refusing to write to {self.location.path}: '{foreign[0]}' is no part of the table.")
         return names
 
-    def _require_same_columns(self, partitions: Sequence[str]) -> None:
-        """New partitions with other types than the stored ones would make the table unreadable."""
-        if not partitions:
-            return
-        stored = set(self.spark.read.parquet((self.location / partitions[0]).literal_path).dtypes)
-        declared = {(column.name, column.dataType.simpleString()) for column in self.schema}
-        differing = sorted({name for name, _ in stored ^ declared} - {self.partition_by})
-        if differing:
-            raise TableStateError(f"{self.location.path} stores {differing} differently. Rebuild it in full.")
-
-    def _check_key(self, rows: DataFrame) -> dict[date | None, int]:
-        """Raise if a key occurs twice. Returns the number of rows for each day."""
-        keys = rows.groupBy(*self.key).count()
-        partitions = keys.groupBy(self.partition_by).agg(F.count("*"), F.count_if(F.col("count") > 1)).collect()
-        repeated = sum(repeats for _, _, repeats in partitions)
-        if repeated:
-            example = keys.where(F.col("count") > 1).first().asDict()
-            raise DuplicateKeyError(f"{repeated} keys for {self.location.path} are not unique, such as {example}.")
-        return {partition: row_count for partition, row_count, _ in partitions}
+    def _check_key(self, rows: DataFrame) -> DataFrame:
+        """The same rows, whose computation fails if a key occurs twice.
+
+        Rows that `one_per_key` has partitioned by their `with_key_hash` column are not shuffled again.
+        """
+        if not self.key:
+            return rows
+        example = F.hex(F.to_json(F.struct(*self.key), {"ignoreNullFields": "false"}))
+        counted = rows.withColumn("_copies", F.count("*").over(per_key(self.key, rows.columns)))
+        return counted.where(F.assert_true(F.col("_copies") == 1, F.concat(F.lit(_REPEATED_KEY), example)).isNull())
+
+    def _partitions_left_by(self, incoming: DataFrame, receiving: Collection[Partition]) -> dict[Partition, str]:
+        """The partitions that lose rows to `incoming` and receive none, with the names of their folders."""
+        if self.partition_by in self.key:
+            return {}
+        folders = self.read_rivals(incoming).select(self.partition_by, folder_name(self.schema[self.partition_by]))
+        return {partition: name for partition, name in folders.distinct().collect() if partition not in receiving}
 
     def _interrupted_write(self) -> Location | None:
         stages = (self._staging / name for name in self._staging.names())
         return next((s for s in stages if (s / _MANIFEST).exists() and not (s / _PUBLISHED).exists()), None)
 
+    def _require_writable(self, *, whole_table: bool) -> None:
+        if self._interrupted_write():
+            raise TableStateError(f"A write to {self.location.path} is unfinished. Call recover() first.")
+        if whole_table:
+            self._stored_partitions()
+        else:
+            self.require_same_layout()
+
     @contextmanager
     def _change(self, *, whole_table: bool) -> Iterator[WorkFolder]:
         """A staging folder that outlives the block only if it is ready and could not be published."""
-        if self._interrupted_write():
-            raise TableStateError(f"A write to {self.location.path} is unfinished. Call recover() first.")
-        partitions = self._stored_partitions()
-        if not whole_table:
-            self._require_same_columns(partitions)
+        self._require_writable(whole_table=whole_table)
         stage = WorkFolder(self._staging)
         try:
             yield stage
+        except (PySparkException, Py4JJavaError) as error:
+            if not (found := re.search(f"{_REPEATED_KEY}([0-9A-F]+)", str(error))):
+                raise
+            example = json.loads(bytes.fromhex(found[1]))
+            raise DuplicateKeyError(f"Keys for {self.location.path} are not unique, such as {example}.") from error
         finally:
             if not (stage / _MANIFEST).exists():
                 stage.remove()
 
-    def _commit(self, stage: WorkFolder, *, whole_table: bool, note: Note) -> None:
-        (stage / _MANIFEST).write_text(json.dumps({"whole_table": whole_table, "note": note}))
-        self._publish(stage, whole_table)
+    def _create(self, rows: DataFrame, stage: WorkFolder) -> int:
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._clustered(rows, writers, F.spark_partition_id()).write.parquet(stage.path, partitionBy=self.partition_by)
+        row_count = self._files(stage).count()
+        self._record_layout(stage)
+        stage.move_to(self.location)
+        return row_count
+
+    def _commit(self, stage: WorkFolder, *, whole_table: bool, note: Note, emptied: Sequence[str] = ()) -> None:
+        manifest = {"whole_table": whole_table, "emptied": emptied, "layout": self._layout(), "note": note}
+        (stage / _MANIFEST).write_text(json.dumps(manifest))
+        self._publish(stage, manifest)
         stage.remove(_MANIFEST)
 
-    def _publish(self, stage: Location, whole_table: bool) -> None:
+    def _publish(self, stage: Location, manifest: Note) -> None:
+        if manifest["layout"] != self._layout():
+            raise TableStateError(f"Finish the write in {stage.path} with the settings that it was started with.")
         rows = self.spark.read.schema(self.schema).parquet(stage.literal_path, recursiveFileLookup=True)
         few = min(self.spark.sparkContext.defaultParallelism, MAX_WRITERS_OF_SMALL_CHANGE)
-        self._overwrite(self._clustered(rows, max(few, stage.size() // TARGET_FILE_BYTES)), whole_table)
+        writers = max(few, stage.size() // TARGET_FILE_BYTES)
+        self._overwrite(self._clustered(rows, writers, F.col("_metadata.row_index")), manifest["whole_table"])
+        for name in manifest["emptied"]:
+            self._no_rows().drop(self.partition_by).write.parquet((self.location / name).path, mode="overwrite")
+        self._record_layout(self.location)
 
-    def _clustered(self, rows: DataFrame, writers: int) -> DataFrame:
+    def _clustered(self, rows: DataFrame, writers: int, origin: Column) -> DataFrame:
         """Cut the rows into equal, sorted ranges, so that a large day or campaign spans several files.
 
-        The rest of the key, or else a row's place in its staged file, splits a range of equal
-        cluster values. Both stay the same when a task is retried.
+        The rest of the key, or else a row's `origin`, splits a range of equal cluster values. Both
+        stay the same when a task is retried.
         """
         order = list(dict.fromkeys([self.partition_by, *self.cluster_by, *self.key]))
-        ranges = order if self.key else [*order, "_metadata.row_index"]
-        return rows.repartitionByRange(writers, *ranges).sortWithinPartitions(*order)
+        ranges = order if self.key else [*order, "_origin"]
+        dealt = self._in_folders(rows.withColumn("_origin", origin)).repartitionByRange(writers, *ranges)
+        return dealt.drop("_origin").sortWithinPartitions(*order)
 
     def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
         writer = rows.write.option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         writer.parquet(self.location.path, mode="overwrite", partitionBy=self.partition_by)
-
-
-def is_among(day: Column, days: Collection[date | None]) -> Column:
-    """Whether `day` is one of `days`, which may include None."""
-    listed = day.isin([value for value in days if value is not None])
-    return listed | day.isNull() if None in days else listed

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from adweave.functions.names import quoted_name
-from adweave.reports import AUDIT_COLUMNS, Report
+from adweave.reports import AUDIT_COLUMNS, TEXT, Report
 from adweave.settings import Settings
 from adweave.sinks.quarantine import Quarantine
 from adweave.sinks.table import PartitionedTable
@@ -28,24 +28,33 @@ class TargetSchema:
 
     def table(self, report: Report, *, keyed: bool = True) -> PartitionedTable:
         """The report's unified table. Unless `keyed`, it may hold a key twice and cannot be merged into."""
-        key = report.key if keyed else ()
-        return self.table_class(self.location / report.name, report.schema, key=key, cluster_by=report.cluster_by)
+        return self._laid_out(report, report.name, report.schema, report.key if keyed else ())
 
     def live_table(self, report: Report) -> PartitionedTable:
         """The report's table as a stream maintains it. It has no audit columns, since there are no runs."""
         schema = T.StructType([column for column in report.schema if column.name not in AUDIT_COLUMNS])
-        location = self.location / f"{report.name}_live"
-        return self.table_class(location, schema, key=report.key, cluster_by=report.cluster_by)
+        return self._laid_out(report, f"{report.name}_live", schema, report.key)
 
     def quarantine(self, report: Report) -> Quarantine:
         """Where the report's rejected raw rows go."""
-        return Quarantine(self.location / f"{report.name}_quarantine")
+        return Quarantine(self.location / f"{report.name}_quarantine", report)
 
     def register(self, report: Report) -> None:
-        """Make the report's table available to SQL as `<schema>.<report>`. Call it again after each refresh."""
-        spark = self.location.spark
-        table = quoted_name(self.location.name, report.name)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(self.location.name)}")
-        definition = f"{table} ({report.schema.toDDL()}) USING parquet PARTITIONED BY (date)"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": self.table(report).location.path})
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        """Make the report's table available to SQL as `<schema>.<report>`. Call it again after each refresh.
+
+        Text is encoded in folder names, so a table partitioned by text is a view of `<report>_folders`.
+        """
+        spark, table, schema = self.location.spark, self.table(report), self.location.name
+        is_encoded = report.schema[report.partition_by].dataType == TEXT
+        files = quoted_name(schema, f"{report.name}_folders" if is_encoded else report.name)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(schema)}")
+        definition = f"{files} ({report.schema.toDDL()}) USING parquet PARTITIONED BY ({report.partition_by})"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": table.location.path})
+        spark.sql(f"REPAIR TABLE {files} SYNC PARTITIONS")
+        if is_encoded:
+            decoded = f"SELECT {', '.join(table.select_list())} FROM {files}"
+            spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(schema, report.name)} AS {decoded}")
+
+    def _laid_out(self, report: Report, name: str, schema: T.StructType, key: tuple[str, ...]) -> PartitionedTable:
+        layout = {"key": key, "cluster_by": report.cluster_by, "partition_by": report.partition_by}
+        return self.table_class(self.location / name, schema, **layout)

@@ -27,7 +27,7 @@ class FolderWarehouse(Warehouse):
 
     def list_tables(self, catalog: str, schema: str) -> DataFrame:
         names = (self.root / catalog / schema).names(folders_only=True)
-        return self._listing(catalog, schema, [name for name in names if not name.startswith(".")])
+        return self._listing(catalog, schema, {name: name for name in names if not name.startswith(".")})
 
     def scan(self, sources: Sources, settings: Settings) -> DataFrame:
         """Read all folders in one scan, so that the plan does not grow with their number.
@@ -35,7 +35,8 @@ class FolderWarehouse(Warehouse):
         A row's source is looked up by the folder in its file's URL.
         """
         parent = self.root / settings.source_catalog / settings.source_schema
-        folders = {table[SOURCE]: parent / table.table_name for table in sources.tables.collect()}
+        qualifier = f"{settings.source_catalog}.{settings.source_schema}."
+        folders = {name: parent / name.removeprefix(qualifier) for name in sources.names()}
         paths = [folder.literal_path for folder in folders.values()]
         rows = self.spark.read.load(paths, self.file_format, sources.report.raw_schema, recursiveFileLookup=True)
 

@@ -10,24 +10,36 @@ from adweave.reports import SOURCE
 from adweave.settings import Settings
 from adweave.sources.warehouse import Sources, Warehouse
 
+ORIGINAL_NAME = "adweave.original_name"
+
 
 class MetastoreWarehouse(Warehouse):
     """Tables that Spark knows as `<catalog>.<schema>.<table>`, in whatever format they are stored.
 
-    Brand and store come from the names as the catalog lists them. Spark's built-in catalog turns
-    names to lower case.
+    Spark's built-in catalog turns names to lower case and refuses hyphens. A table can therefore give
+    its name in the property `adweave.original_name`, which is then matched and split into brand and
+    store. `Settings.table_tags` sets those two directly.
     """
 
     def list_tables(self, catalog: str, schema: str) -> DataFrame:
-        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(:schema)", {"schema": quoted_name(catalog, schema)})
-        return self._listing(catalog, schema, [table.tableName for table in listed.collect() if not table.isTemporary])
+        def original_name(name: str) -> str:
+            properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [quoted_name(catalog, schema, name)])
+            return dict(properties.collect()).get(ORIGINAL_NAME, name)
+
+        names = []
+        if self.spark.catalog.databaseExists(quoted_name(catalog, schema)):
+            listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(?)", [quoted_name(catalog, schema)])
+            names = [table.tableName for table in listed.collect() if not table.isTemporary]
+        return self._listing(catalog, schema, {name: original_name(name) for name in names})
 
     def scan(self, sources: Sources, settings: Settings) -> DataFrame:
-        def read(source_table: str, table_name: str) -> DataFrame:
-            rows = self.spark.table(quoted_name(settings.source_catalog, settings.source_schema, table_name))
+        catalog, schema = settings.source_catalog, settings.source_schema
+
+        def read(source_table: str) -> DataFrame:
+            rows = self.spark.table(quoted_name(catalog, schema, source_table.removeprefix(f"{catalog}.{schema}.")))
             return rows.to(sources.report.raw_schema).select(F.lit(source_table).alias(SOURCE), "*")
 
-        return _union([read(table[SOURCE], table.table_name) for table in sources.tables.collect()])
+        return _union([read(name) for name in sources.names()])
 
 
 def _union(tables: Sequence[DataFrame]) -> DataFrame:

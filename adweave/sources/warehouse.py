@@ -1,13 +1,14 @@
 """What all places that hold raw tables have in common: discovery by name, and brand and store tags."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.errors import NoSourcesError
+from adweave.errors import NoSourcesError, SettingsError
 from adweave.functions.names import name_matches, name_tag
 from adweave.operators.columns import with_loader_columns
 from adweave.reports import SOURCE, Report
@@ -32,6 +33,12 @@ class Sources:
     def __bool__(self) -> bool:
         return bool(self._names)
 
+    def names(self) -> list[str]:
+        """The qualified names, for a layout that opens each table by itself and so cannot take any number."""
+        if len(self._names) > MAX_INLINE_SOURCES:
+            raise SettingsError(f"Over {MAX_INLINE_SOURCES} tables match report '{self.report.name}'. Stack them.")
+        return self._names
+
     def consolidate(self, raw: DataFrame) -> DataFrame:
         """The rows of `raw` that come from these tables, with `brand`, `store` and `_loader_*` columns.
 
@@ -64,6 +71,9 @@ class Warehouse(ABC):
         name = F.col("table_name")
         listing = self.list_tables(settings.source_catalog, settings.source_schema)
         tags = {"brand": name_tag(name, settings.brand), "store": name_tag(name, settings.store)}
+        if settings.table_tags:
+            given = F.from_json(F.lit(json.dumps(settings.table_tags)), "map<string, map<string, string>>")[name]
+            tags = {tag: F.coalesce(given[tag], by_name) for tag, by_name in tags.items()}
         return listing.where(name_matches(name, report.table_pattern)).withColumns(tags)
 
     def sources(self, report: Report, settings: Settings = Settings()) -> Sources:
@@ -81,6 +91,7 @@ class Warehouse(ABC):
         sources = self.sources(report, settings)
         return sources.consolidate(self.scan(sources, settings))
 
-    def _listing(self, catalog: str, schema: str, names: Sequence[str]) -> DataFrame:
-        tables = self.spark.createDataFrame(pa.table({"table_name": pa.array(names, pa.string())}))
-        return tables.select(F.concat(F.lit(f"{catalog}.{schema}."), "table_name").alias(SOURCE), "table_name")
+    def _listing(self, catalog: str, schema: str, names: Mapping[str, str]) -> DataFrame:
+        """The result of `list_tables`, given the `table_name` for each name under which a table is stored."""
+        tables = {SOURCE: [f"{catalog}.{schema}.{stored}" for stored in names], "table_name": list(names.values())}
+        return self.spark.createDataFrame(pa.table(tables, pa.schema(dict.fromkeys(tables, pa.string()))))

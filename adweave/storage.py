@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,6 +111,11 @@ class WorkFolder(Location):
         rows.write.parquet(table.path)
         return rows.sparkSession.read.schema(rows.schema).parquet(table.literal_path)
 
+    def move_to(self, target: Location) -> None:
+        """Hand the folder over under a name that is still free."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise TableStateError(f"Could not create {target.path}.")
+
     def remove(self, entry: str | None = None) -> None:
         """Remove the whole folder, or only the named entry in it."""
         self._system.delete((self / entry)._path if entry else self._path, True)
@@ -122,14 +128,16 @@ class WorkFolder(Location):
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SettingsError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="adweave-"))
+        own = WorkFolder(Location(spark, Path(tempfile.gettempdir()).as_uri()))
+        context.setCheckpointDir(own.path)
+        own.remove_on_exit()
         path = context.getCheckpointDir()
     return Location(spark, path)
 

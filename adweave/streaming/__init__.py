@@ -9,10 +9,11 @@ its checkpoint neither loses nor doubles rows.
 from adweave.streaming.inbox import read_inbox
 from adweave.streaming.monitor import load_monitor_table, start_load_monitor
 from adweave.streaming.redeliveries import fetches_table, start_dropping_redeliveries
-from adweave.streaming.totals import daily_totals_table, start_daily_totals
+from adweave.streaming.totals import daily_totals_quarantine, daily_totals_table, start_daily_totals
 from adweave.streaming.upsert import start_upsert
 
 __all__ = [
+    "daily_totals_quarantine",
     "daily_totals_table",
     "fetches_table",
     "load_monitor_table",

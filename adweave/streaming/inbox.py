@@ -1,5 +1,6 @@
 """Reading arriving files as a stream, and handing its batches to a stored table."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,22 @@ def read_inbox(spark: SparkSession, folder: str, report: Report, *, files_per_ba
 def start_feeding(
     stream: DataFrame,
     table: PartitionedTable,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, str], None],
     *,
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling `apply_batch` with each batch of `stream` and its number.
+    """Start calling `apply_batch` with each batch of `stream` and a label that only a repeat of it shares.
 
     With `every`, such as '5 minutes', the job runs until it is stopped. Without, it takes in what
     has arrived and ends. Its progress is kept in `_checkpoints/<name>` beside `table`.
     """
     checkpoint = table.location.parent / f"_checkpoints/{table.location.name}"
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
+
+    def labelled(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        apply_batch(batch, f"stream-{stream_id}-batch-{number}")
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(labelled)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint.path)

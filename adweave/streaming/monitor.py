@@ -45,7 +45,7 @@ def start_load_monitor(
     """
     table = load_monitor_table(target, report)
 
-    def apply_batch(changed_hours: DataFrame, _number: int) -> None:
+    def apply_batch(changed_hours: DataFrame, _label: str) -> None:
         table.recover()
         table.upsert(changed_hours.withColumn("month", month_start(calendar_day(F.col("window_start")))))
 

@@ -36,7 +36,7 @@ def start_dropping_redeliveries(
     """
     table, runtime = fetches_table(target, report), report.raw_loader_columns[RUNTIME]
 
-    def apply_batch(batch: DataFrame, _number: int) -> None:
+    def apply_batch(batch: DataFrame, _label: str) -> None:
         with work_folder(batch.sparkSession) as folder:
             loads = folder.keep(batch.select(LOAD_DATE, SOURCE, runtime).distinct())
             stored = join_on(table.read(table.partitions_of(loads)), broadcast_if_small(loads), loads.columns, "semi")

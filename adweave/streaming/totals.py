@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adweave.analytics.stores import daily_totals
 from adweave.functions.datetimes import month_start
+from adweave.operators.versions import one_per_key
 from adweave.plans.current import CAMPAIGN_DAY, campaign_fetches, with_types_of
 from adweave.plans.unify import decode, flatten
 from adweave.reports import CAMPAIGN
 from adweave.settings import Settings
-from adweave.sinks import PartitionedTable, TargetSchema
+from adweave.sinks import PartitionedTable, Quarantine, TargetSchema
+from adweave.sinks.merging import keep_greatest
 from adweave.sources import Warehouse
 from adweave.storage import work_folder
 from adweave.streaming.inbox import start_feeding
-from adweave.streaming.upsert import keep_greatest
 
 FIGURES = ("impressions", "clicks", "cost_micros", "conversions")
 TOTALS_SCHEMA = """
@@ -32,6 +33,11 @@ def daily_totals_table(target: TargetSchema) -> PartitionedTable:
     return PartitionedTable(target.location / "daily_totals", schema, cluster_by=["date"], partition_by="month")
 
 
+def daily_totals_quarantine(target: TargetSchema) -> Quarantine:
+    """The raw rows that the totals leave out."""
+    return Quarantine(target.location / "daily_totals_quarantine", CAMPAIGN)
+
+
 def start_daily_totals(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -43,18 +49,23 @@ def start_daily_totals(
     """Keep `daily_totals_table(target)` equal to the totals of the current rows in a stream of raw campaign rows.
 
     The current rows are stored beside it. A batch merges into those and adds up the days that it
-    touched afresh, which also takes a row out of a store or currency that it has left.
+    changed afresh, which also takes a row out of a store or currency that it has left. Rows carry the
+    label of the batch that wrote them, so a batch that is repeated after a crash finds those days again.
+    JSON rows that fail validation, or whose id is no number, go to `daily_totals_quarantine(target)`.
     """
-    table, report = daily_totals_table(target), settings.report(CAMPAIGN.name)
+    table, report = daily_totals_table(target), settings.report(CAMPAIGN.name).with_numeric_ids()
 
-    def apply_batch(batch: DataFrame, _number: int) -> None:
+    def apply_batch(batch: DataFrame, label: str) -> None:
         with work_folder(batch.sparkSession) as folder:
-            records, _rejected = decode(warehouse.sources(report, settings).consolidate(batch), report, folder)
+            records, rejected = decode(warehouse.sources(report, settings).consolidate(batch), report, folder)
+            if rejected is not None:
+                daily_totals_quarantine(target).add_batch(rejected, label)
             fetches = campaign_fetches(with_types_of(flatten(records, report), CAMPAIGN))
-            current = PartitionedTable(target.location / "current_campaigns", fetches.schema, key=CAMPAIGN_DAY)
-            days = current.partitions_of(fetches)
-            keep_greatest(current, fetches, days)
-        _recount(table, current, days)
+            rows = one_per_key(fetches, CAMPAIGN_DAY).withColumn("_run_id", F.lit(label))
+            current = PartitionedTable(target.location / "current_campaigns", rows.schema, key=CAMPAIGN_DAY)
+            keep_greatest(current, rows)
+            written = current.read(current.partitions_of(fetches)).where(F.col("_run_id") == label)
+        _recount(table, current, current.partitions_of(written))
 
     return start_feeding(raw, table, apply_batch, every=every)
 

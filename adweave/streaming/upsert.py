@@ -1,16 +1,15 @@
 """Keeping a unified table current from a stream of raw rows."""
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adweave.operators.versions import one_per_key
-from adweave.plans.unify import decode, flatten, keyed_rows, rates_in_use
+from adweave.plans.unify import decode, rates_in_use, table_rows
 from adweave.reports import Report
 from adweave.settings import Settings
-from adweave.sinks import PartitionedTable, TargetSchema
+from adweave.sinks import TargetSchema
+from adweave.sinks.merging import keep_greatest
 from adweave.sources import Warehouse
 from adweave.storage import work_folder
 from adweave.streaming.inbox import start_feeding
@@ -34,19 +33,12 @@ def start_upsert(
     """
     table = target.live_table(report)
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
+    def apply_batch(batch: DataFrame, label: str) -> None:
         rates = rates_in_use(read_rates(), settings)
         with work_folder(batch.sparkSession) as folder:
             records, rejected = decode(warehouse.sources(report, settings).consolidate(batch), report, folder)
             if rejected is not None:
-                target.quarantine(report).write(rejected, f"batch-{number}")
-            keep_greatest(table, keyed_rows(records, report, rates), table.partitions_of(flatten(records, report)))
+                target.quarantine(report).add_batch(rejected, label)
+            keep_greatest(table, table_rows(records, report, rates))
 
     return start_feeding(raw, table, apply_batch, every=every)
-
-
-def keep_greatest(table: PartitionedTable, rows: DataFrame, days: Collection[date | None]) -> None:
-    """Merge `rows`, which fall on `days`, into `table` so that an older version never replaces a newer one."""
-    table.recover()
-    if days:
-        table.replace_partitions(one_per_key(table.read(days).unionByName(rows), table.key))

@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.rows import as_json, day, runtime, write_tables
+from tests.rows import as_json, day, repair_of, runtime, write_tables
 
 DAYS = [day(number) for number in (*range(24, 38), 59, 60, 90, 91, 100, 108)]
 LOAD_DAYS = [10, 30, 30.5, 58, 59, 61, 69.1, 89, 89, 95, 110, 130]
@@ -23,6 +23,7 @@ ODD_RECORDS = {
     "metrics": [
         '{"clicks": "12", "cost_micros": "1.5e3"}',
         ' [{"Clicks": "n/a", "impressions": 4.0}]\n',
+        '[{"clicks": "1e3", "impressions": 10000000.0}]',
         '[{"clicks": "1,204"}]',
         '[{"clicks": 1.5}]',
         '[{"impressions": 9223372036854775808}]',
@@ -117,6 +118,12 @@ class Draws(random.Random):
 
         return [self.mostly(as_json(row), spoiled(row)) for row in self.raw_rows(report_name, odd_numbers=[])]
 
+    def repairs(self, json_rows):
+        """Corrections for good and bad rows alike: several for one column, and some that mend nothing."""
+        columns, texts = [*ODD_RECORDS, "Metrics"], ['[{"id": 1, "clicks": 77, "date": "2024-01-25"}]'] * 20 + ODD_TEXTS
+        drawn = ([self.choice(options) for options in (json_rows, columns, texts)] for _ in range(5 * len(json_rows)))
+        return [repair_of(number, *repair) for number, repair in enumerate(drawn)]
+
     def rates(self):
         def quote():
             value = self.mostly(self.choice([0.5, 1.25, 2.0]), None, 0.0, -1.0, *NOT_FINITE)
@@ -137,7 +144,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         campaign_raw=draws.raw_rows(campaign) + draws.steady_rows(campaign),
         shopping_raw=draws.raw_rows(shopping),
         campaign_raw_json=draws.json_rows(campaign),
-        shopping_raw_json=draws.json_rows(shopping),
+        shopping_raw_json=(json_products := draws.json_rows(shopping)),
         exchange_rates=draws.rates(),
+        shopping_json_repairs=draws.repairs(json_products),
         timezone_offsets=[(store + shopping, hours) for store, hours in offsets],
     )

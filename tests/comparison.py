@@ -16,6 +16,7 @@ TABLES = (
     "shopping_raw_json",
     "exchange_rates",
     "timezone_offsets",
+    "shopping_json_repairs",
 )
 
 

@@ -105,6 +105,8 @@ def test_settings_left_out_keep_their_defaults():
         {"reports": {"campaign": {"key": ["campaign_id"]}}},
         {"reports": {"campaign": {"key": ["date", "_run_id"]}}},
         {"reports": {"campaign": {"cluster_by": ["colour"]}}},
+        {"reports": {"campaign": {"partition_by": "conversions"}}},
+        {"table_tags": {"Acme_US_AdFeed_campaign": {"shop": "US"}}},
     ],
 )
 def test_faulty_settings_are_refused(values):

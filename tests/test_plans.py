@@ -10,7 +10,7 @@ from adweave.operators.incremental import loaded_since
 from adweave.operators.rates import attach_rates
 from adweave.operators.unnest import unnest_text
 from adweave.plans.current import current_campaigns, current_products, identified_products
-from adweave.plans.unify import keyed_rows, report_rows
+from adweave.plans.unify import keyed_rows, report_rows, table_rows
 from adweave.products.spend import best_sellers
 
 
@@ -56,6 +56,17 @@ def test_a_large_rate_table_is_not_broadcast(warehouse, plan_of, monkeypatch):
     assert "SortMergeJoin" in plan_of(attach_rates(current_campaigns(warehouse), warehouse.rates()))
 
 
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 1_000)
+    narrow, wide = spark.range(10), spark.range(10).selectExpr("array(repeat('x', 200)) AS titles")
+    assert broadcasts.broadcast_if_small(narrow) is not narrow and broadcasts.broadcast_if_small(wide) is wide
+
+
+def test_checking_the_key_adds_no_shuffle(warehouse, plan_of, target):
+    plan = plan_of(target.table(SHOPPING)._check_key(table_rows(warehouse.read(SHOPPING), SHOPPING, warehouse.rates())))
+    assert "repeated key" in plan and len(re.findall(r"Exchange hashpartitioning.*product_title", plan)) == 1
+
+
 def test_top_products_are_cut_down_before_they_are_gathered(warehouse, plan_of):
     plan = plan_of(best_sellers(identified_products(warehouse)))
     assert re.search(r"WindowGroupLimit.*row_number\(\), 10, Partial", plan)

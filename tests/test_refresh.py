@@ -15,7 +15,7 @@ from adweave.sinks import PartitionedTable
 from adweave.sources import StackedWarehouse
 from adweave.storage import materialize
 from tests.comparison import assert_same_rows
-from tests.rows import as_json, bag, campaign_row, day, runtime, shopping_row, values
+from tests.rows import as_json, bag, campaign_row, day, runtime, shopping_row, stored_files, values
 
 CANADA = {"campaign_id": 2, "name": "Shop", "store": "CA", "currency": "CAD"}
 RATES = [(day(0), "USD", "CAD", 1.25)]
@@ -116,7 +116,7 @@ def test_run_times_are_kept_in_utc():
     assert in_paris.label == Run(time=datetime(2024, 6, 1)).label
 
 
-def test_json_rows_without_records_are_dropped_and_bad_ones_quarantined_once_for_each_run(warehouse_of, target):
+def test_json_rows_without_records_are_dropped_and_bad_ones_quarantined_once(warehouse_of, target):
     # The text is cut off on purpose. Were the row good, it would replace the one with 12 clicks.
     broken = as_json(campaign_row(loaded=39), metrics='[{"clicks": 99')
     warehouse = warehouse_of(campaign_raw_json=[*map(as_json, FIRST_ROWS), broken])
@@ -126,7 +126,30 @@ def test_json_rows_without_records_are_dropped_and_bad_ones_quarantined_once_for
         refresh(warehouse, target, warehouse.rates(), settings_for(CAMPAIGN_JSON), run)
     assert set(bag(target.table(CAMPAIGN_JSON).read(), "campaign_id", "clicks")) == {("1", 12), ("", 3), ("2", 5)}
     rejected = bag(target.quarantine(CAMPAIGN_JSON).read(), "metrics", "rejected_by")
-    assert rejected == {(broken["metrics"], first.label): 1, (broken["metrics"], second.label): 1}
+    assert rejected == {(broken["metrics"], first.label): 1}
+
+    redelivered, third = warehouse_of(campaign_raw_json=[broken] * 3), Run("third")
+    refresh(redelivered, target, warehouse.rates(), settings_for(CAMPAIGN_JSON), third)
+    assert bag(target.quarantine(CAMPAIGN_JSON).read(), "rejected_by") == {(first.label,): 1, (third.label,): 2}
+
+
+@pytest.mark.parametrize(
+    ("first_job", "overrides", "cause"),
+    [
+        (export, ReportSettings(), "key"),
+        (refresh, ReportSettings(key=("date", "campaign_id")), "key"),
+        (refresh, ReportSettings(partition_by="store"), "partition column"),
+    ],
+)
+def test_another_key_or_partition_column_takes_a_full_refresh(run_on, target, first_job, overrides, cause):
+    run_on(FIRST_ROWS, job=first_job)
+    files, settings = stored_files(target.location), settings_for(CAMPAIGN, overrides)
+    with pytest.raises(TableStateError, match=f"its {cause} is"):
+        run_on(FIRST_ROWS, settings)
+    assert stored_files(target.location) == files
+    run_on(FIRST_ROWS, replace(settings, full_refresh=True))
+    run_on(FIRST_ROWS + LATER_ROWS[:1], settings)
+    assert clicks(target, settings.report("campaign")) == [None, 3, 5, 15]
 
 
 def test_changing_the_encoding_takes_a_full_refresh(run_on, warehouse_of, target):

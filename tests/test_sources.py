@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,26 @@ def test_tables_are_found_in_the_session_catalog(spark, table):
     assert bag(flatten(raw, CAMPAIGN), "brand", "store", "clicks") == {("acme", "us", 7): 1, ("zeta", "uk", 7): 1}
 
 
+def test_catalog_tables_keep_their_original_names_and_take_explicit_tags(spark, table):
+    warehouse, settings = MetastoreWarehouse(spark), Settings(source_catalog="spark_catalog", source_schema="renamed")
+    with pytest.raises(NoSourcesError):
+        warehouse.read(CAMPAIGN, settings)
+    spark.sql("CREATE SCHEMA renamed")
+    for name in ("first", "zeta_uk_adfeed_campaign"):
+        table.write.saveAsTable(f"renamed.{name}")
+    spark.sql("ALTER TABLE renamed.first SET TBLPROPERTIES ('adweave.original_name' = 'Big-Co_US_AdFeed_campaign')")
+    raw = warehouse.read(CAMPAIGN, replace(settings, table_tags={"zeta_uk_adfeed_campaign": {"brand": "ZETA"}}))
+    assert bag(raw, "brand", "store") == {("Big-Co", "US"): 1, ("ZETA", "uk"): 1}
+
+
+def test_an_analysis_accounts_for_json_rows_whose_id_is_no_number(warehouse_of, target, caplog):
+    warehouse = warehouse_of(campaign_raw_json=[as_json(campaign_row()), as_json(campaign_row(campaign_id="x"))])
+    settings, quarantine = settings_for(CAMPAIGN_JSON), target.quarantine(CAMPAIGN_JSON)
+    assert current_campaigns(warehouse, settings).count() == 1 and "Left out 1 raw campaign rows" in caplog.text
+    current_campaigns(warehouse, settings, quarantine)
+    assert bag(quarantine.read().selectExpr("inline(faults)")) == {("campaign", "bad_value"): 1}
+
+
 def test_a_loader_may_put_its_own_name_into_its_columns(spark, table, tmp_path):
     renamed = table.toDF(*(column.replace("_loader", "_fetcher") for column in table.columns))
     renamed.write.parquet(f"{tmp_path}/lake/raw/Acme_US_AdFeed_campaign")

@@ -1,13 +1,14 @@
 """Each job reads the awkward tables in random order, crashes once, and must still end with the batch result."""
 
 import random
+import shutil
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adweave import CAMPAIGN, CAMPAIGN_JSON, SHOPPING, SHOPPING_JSON, StackedWarehouse, streaming
+from adweave import CAMPAIGN, CAMPAIGN_JSON, SHOPPING, SHOPPING_JSON, StackedWarehouse, TargetSchema, streaming
 from adweave.analytics.stores import daily_totals
 from adweave.operators.json_records import check_records, rejected_rows
 from adweave.plans.current import current_campaigns
@@ -17,7 +18,7 @@ from adweave.sinks import PartitionedTable
 from adweave.streaming.monitor import hourly_arrivals
 from adweave.streaming.totals import FIGURES
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import bag, campaign_row, write_file
+from tests.rows import as_json, bag, campaign_row, day, stored_files, write_file
 
 
 @pytest.fixture
@@ -69,7 +70,7 @@ def test_json_upsert_quarantines_each_bad_row_once(warehouse, target, run_with_a
     def start(raw):
         return streaming.start_upsert(raw, SHOPPING_JSON, warehouse, target, warehouse.rates, settings)
 
-    run_with_a_crash("shopping_raw_json", SHOPPING_JSON, start, "replace_partitions")
+    run_with_a_crash("shopping_raw_json", SHOPPING_JSON, start, "upsert")
     assert_matches_sql(target.live_table(SHOPPING_JSON).read(), JSON_PRODUCTS.keyed(), warehouse.folder)
     checked = check_records(warehouse.read(SHOPPING_JSON, settings), SHOPPING_JSON)
     expected = bag(rejected_rows(checked), *SHOPPING.records)
@@ -101,6 +102,44 @@ def test_a_group_that_loses_its_last_row_disappears_from_running_totals(spark, w
     assert seen == [{("US", 5): 1}, {("CA", 7): 1}, {("CA", 7): 1}]
 
 
+@pytest.mark.parametrize("job", ["upsert", "totals"])
+def test_a_batch_writes_only_what_it_changes(spark, warehouse_of, target, tmp_path, job):
+    first = [campaign_row(day(number), loaded=5) for number in range(3)]
+    warehouse, settings = warehouse_of(campaign_raw=first), settings_for(CAMPAIGN, currency_conversion=False)
+
+    def deliver(name, rows):
+        """The folders in which the batch removed and added files."""
+        write_file(tmp_path / "inbox" / f"{name}.parquet", "campaign_raw", rows)
+        raw, before = streaming.read_inbox(spark, str(tmp_path / "inbox"), CAMPAIGN), stored_files(target.location)
+        if job == "upsert":
+            streaming.start_upsert(raw, CAMPAIGN, warehouse, target, settings=settings).awaitTermination()
+        else:
+            streaming.start_daily_totals(raw, warehouse, target).awaitTermination()
+        after = stored_files(target.location)
+        return [{path.parent.name for path in one.keys() - other} for one, other in ((before, after), (after, before))]
+
+    deliver("first", first)
+    assert deliver("stale", [*first, campaign_row(day(1), clicks=9, loaded=4)]) == [set(), set()]
+    totals = {f"month={day(0)}"} if job == "totals" else set()
+    mixed = [first[0], campaign_row(day(1), campaign_id=2), campaign_row(day(2), loaded=6)]
+    assert deliver("mixed", mixed) == [{f"date={day(2)}", *totals}, {f"date={day(1)}", f"date={day(2)}", *totals}]
+
+
+def test_totals_quarantine_what_they_leave_out_and_a_new_stream_adds_to_it(spark, warehouse_of, target, tmp_path):
+    # The cut-off text and the id that is no number are made up for the test.
+    rows = [as_json(campaign_row()), as_json(campaign_row(), metrics="[{"), as_json(campaign_row(campaign_id="x"))]
+    write_file(tmp_path / "inbox" / "rows.parquet", "campaign_raw_json", rows)
+    raw, settings = streaming.read_inbox(spark, str(tmp_path / "inbox"), CAMPAIGN_JSON), settings_for(CAMPAIGN_JSON)
+    streaming.start_daily_totals(raw, warehouse_of(campaign_raw_json=rows), target, settings).awaitTermination()
+
+    restored = TargetSchema.under(spark, str(tmp_path / "restored"))
+    shutil.copytree(tmp_path / "target", tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    streaming.start_daily_totals(raw, warehouse_of(campaign_raw_json=rows), restored, settings).awaitTermination()
+    faults = streaming.daily_totals_quarantine(restored).read().selectExpr("inline(faults)")
+    assert bag(faults) == {("metrics", "invalid_json"): 2, ("campaign", "bad_value"): 2}
+    assert bag(streaming.daily_totals_table(restored).read(), "campaign_count") == {(1,): 1}
+
+
 def test_load_monitor(warehouse, target, run_with_a_crash):
     def start(raw):
         return streaming.start_load_monitor(raw, SHOPPING, target)

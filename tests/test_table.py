@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
 from adweave.sinks import PartitionedTable
 from adweave.storage import Location
-from tests.rows import bag, day
+from tests.rows import bag, day, stored_files
 
 SCHEMA = "date date, id bigint, note string"
 STORED = [(day(0), 1, "old"), (day(0), None, "old"), (day(1), 1, "old"), (day(1), 2, "old"), (None, 1, "old")]
@@ -79,9 +79,39 @@ def test_a_folder_with_other_content_is_not_replaced(spark, table_at, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_key_must_hold_the_partition_column(table_at, tmp_path):
-    with pytest.raises(SettingsError, match="date"):
-        table_at(tmp_path, key=["id"])
+def test_a_table_without_a_key_cannot_be_merged_into(table, table_at):
+    with pytest.raises(SettingsError, match="no key"):
+        table_at(table.location.path, key=()).upsert(table.read())
+
+
+def test_a_first_build_with_a_repeated_key_leaves_no_table(spark, table_at, tmp_path):
+    table = table_at(tmp_path / "new")
+    with pytest.raises(DuplicateKeyError):
+        table.replace(spark.createDataFrame(STORED * 2, SCHEMA))
+    assert not table.exists() and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_rows_move_between_text_partitions_and_leave_them_empty(spark, tmp_path):
+    notes = ["", None, "007", "7", "us", "US", " a+b ", "é/%41*=", "~", "__HIVE_DEFAULT_PARTITION__", "shared"]
+    staying = [(day(0), -1, "quiet"), (None, -2, "shared")]
+    rows = [(day(0), number, note) for number, note in enumerate(notes)]
+    schema = T.StructType.fromDDL(SCHEMA)
+    table = PartitionedTable(Location(spark, tmp_path / "table"), schema, key=["date", "id"], partition_by="note")
+    table.replace(spark.createDataFrame(rows + staying, SCHEMA))
+    assert bag(table.read()) == dict.fromkeys(rows + staying, 1)
+
+    moved, quiet = [(on, number, "new") for on, number, _ in rows], stored_files(table.location / "note=quiet")
+    for _ in range(2):
+        table.upsert(spark.createDataFrame(moved, SCHEMA))
+        assert bag(table.read()) == dict.fromkeys(moved + staying, 1)
+    table.upsert(spark.createDataFrame(rows, SCHEMA))
+    assert bag(table.read()) == dict.fromkeys(rows + staying, 1)
+    assert quiet and stored_files(table.location / "note=quiet") == quiet
+
+
+def test_the_greatest_value_is_found_in_any_partition(spark, table):
+    table.upsert(spark.createDataFrame([(day(0), 9, "new")], SCHEMA))
+    assert bag(table.read_greatest("id"), "id") == {(2,): 1, (9,): 1}
 
 
 def test_appending_rewrites_no_file(spark, table):
