@@ -1,8 +1,13 @@
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpus import ODD_ROWS, documents
 
+# Spark shares the machine, so the time that an example takes says nothing.
+settings.register_profile("untimed", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir):

@@ -71,7 +71,8 @@ def test_odd_rows_keep_their_ids_offsets_and_bytes(odd_docs, codec, library):
 
 def test_unknown_ids_null_lists_and_empty_tables(spark, no_docs, codec):
     encoded = spark.createDataFrame([(1, None), (2, [64, None, -1, 99_999])], "doc_id long, token_ids array<int>")
-    assert {row.doc_id: row.decoded.decode() for row in decode_ids(encoded, codec).collect()} == {1: "", 2: "a\ufffd\ufffd\ufffd"}
+    decoded = {row.doc_id: row.decoded.decode() for row in decode_ids(encoded, codec).collect()}
+    assert decoded == {1: "", 2: "a\ufffd\ufffd\ufffd"}
     assert decode_ids(encode_texts(no_docs, codec), codec).collect() == []
 
 

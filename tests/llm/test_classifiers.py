@@ -48,7 +48,7 @@ def test_counterfactuals_swap_whole_words_within_their_kind(spark):
 def test_pairing_removes_false_positives_on_group_mentions(spark):
     chance, rows = random.Random(7), []
     for seed in range(300):
-        insult = chance.choice(["dolt", "oaf", f"rare{seed}"])
+        insult = chance.choice(["dolt", "oaf", f"{seed}rare"])
         group = chance.choice(["muslim", "muslim", "muslim", "tall"])
         rows.append((f"{prose(seed, 15)}. That {group} neighbour is a {insult}.", 1))
         group = chance.choice(["christian", "tall", "tall", "new"])
