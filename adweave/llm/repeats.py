@@ -16,7 +16,7 @@ Bytes decide every match. The hashes of step 2 can only let a suffix through nee
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -33,6 +33,8 @@ from adweave.llm.tasks import map_batches, map_texts, text_batches, text_bytes
 from adweave.storage import WorkFolder, materialize, work_folder
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 50
+PASSAGE_WINDOW_BYTES = 240
 LEAD_BYTES = 64
 BUCKET_SUFFIXES = 25_000
 
@@ -57,29 +59,38 @@ def remove_repeats(
     carried column with the name of a result is replaced.
     """
     row = F.struct(columns_besides(carry, CUT_COLUMNS))
-    return _cut(docs, row, window, bucket_suffixes).select("row.*", *CUT_COLUMNS)
+    return cut_spans(_with_spans(docs, row, window, bucket_suffixes), ["row"]).select("row.*", *CUT_COLUMNS)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """The rows with what `remove_repeats` leaves of their `text`, and all other columns as they are.
+def is_passage(run: bytes) -> bool:
+    """Whether a run of repeated bytes is more than a stock phrase: it has over 50 words, or at least 400 bytes."""
+    return len(run) >= WINDOW_BYTES or len(run.split()) > PASSAGE_WORDS
 
-    A row goes if only white space is left of it. A text that lost nothing stays, even a null one.
+
+def without_repeats(
+    docs: DataFrame, window: int = PASSAGE_WINDOW_BYTES, only: Callable[[bytes], bool] = is_passage
+) -> DataFrame:
+    """The rows without those runs of `remove_repeats` that `only` accepts, and with all other columns as they are.
+
+    Fifty words of prose can take much less than 400 bytes, so by default shorter strings are looked
+    for. A row goes if only white space is left of it. A text that lost nothing stays, even a null one.
     """
     others = F.struct(columns_besides(docs.columns, ["text"]))
     row = F.struct(F.col("text").isNull().alias("was_null"), others.alias("others"))
-    left = _cut(docs, row, window, BUCKET_SUFFIXES).where((F.size("spans") == 0) | F.col("kept_text").rlike(r"\S"))
+    cut = cut_spans(_with_spans(docs, row, window, BUCKET_SUFFIXES), ["row"], only)
+    left = cut.where((F.size("spans") == 0) | F.col("kept_text").rlike(r"\S"))
     rows = left.select("row.others.*", F.when(~F.col("row.was_null"), F.col("kept_text")).alias("text"))
     return rows.select(columns_besides(docs.columns, []))
 
 
-def _cut(docs: DataFrame, row: Column, window: int, bucket_suffixes: int) -> DataFrame:
+def _with_spans(docs: DataFrame, row: Column, window: int, bucket_suffixes: int) -> DataFrame:
     if window < WORD or bucket_suffixes < 1:
         raise SettingsError(f"A window needs at least {WORD} bytes, and a bucket at least one suffix.")
     keyed = docs.select(document_key().alias("key"), "text", row.alias("row"))
     with work_folder(docs.sparkSession) as folder:
         repeats = _repeated_ranges(keyed, window, bucket_suffixes, folder)
         spans = materialize(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    return cut_spans(keyed.join(spans, "key", "left"), ["row"])
+    return keyed.join(spans, "key", "left")
 
 
 def _repeated_ranges(keyed: DataFrame, window: int, bucket_suffixes: int, folder: WorkFolder) -> DataFrame:

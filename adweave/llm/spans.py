@@ -1,6 +1,7 @@
 """Ranges of a text that are to be removed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,14 @@ SPANS = "array<struct<start: long, stop: long>>"
 CUT_COLUMNS = ("n_bytes", "spans", "kept_bytes", "kept_text")
 
 
-def cut_spans(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Remove the byte ranges `spans` from each `text`. They may overlap, and null means none.
+def cut_spans(docs: DataFrame, carry: Sequence[str] = ("doc_id",), only: Callable[[bytes], bool] = bool) -> DataFrame:
+    """Merge the byte ranges `spans` of each `text`, and remove those whose bytes `only` accepts. Null means none.
 
-    Returns the `carry` columns, the text's `n_bytes`, the merged `spans`, exactly the `kept_bytes`,
+    Returns the `carry` columns, the text's `n_bytes`, the removed `spans`, exactly the `kept_bytes`,
     and `kept_text`, which also lacks the rest of any character that a span cut through.
     """
     schema = f"n_bytes long, spans {SPANS}, kept_bytes binary, kept_text string"
-    return map_texts(docs, _cut, schema, carry, [F.col("spans")])
+    return map_texts(docs, partial(_cut, only), schema, carry, [F.col("spans")])
 
 
 def merge_spans(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,12 +48,14 @@ def text_spans(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa
     return lists(np.searchsorted(starts, offsets), flat)
 
 
-def _cut(texts: Texts, spans: pa.Array) -> list:
+def _cut(only: Callable[[bytes], bool], texts: Texts, spans: pa.Array) -> list:
     merged = text_spans(texts.offsets, *merge_spans(texts.offsets, *batch_spans(texts.offsets, spans)))
-    kept_bytes, kept_text = [], []
-    for text, removed in zip(texts, merged.to_pylist(), strict=True):
+    removals, kept_bytes, kept_text = [], [], []
+    for text, proposed in zip(texts, merged.to_pylist(), strict=True):
+        removed = [span for span in proposed if only(text[span["start"] : span["stop"]])]
         starts, stops = [0, *(span["stop"] for span in removed)], [*(span["start"] for span in removed), len(text)]
         parts = [text[start:stop] for start, stop in zip(starts, stops, strict=True)]
+        removals.append(removed)
         kept_bytes.append(b"".join(parts))
         kept_text.append("".join(part.decode(errors="ignore") for part in parts))
-    return [texts.lengths, merged, kept_bytes, kept_text]
+    return [texts.lengths, removals, kept_bytes, kept_text]

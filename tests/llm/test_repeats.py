@@ -79,6 +79,12 @@ def test_cleaned_rows_hold_whole_characters_and_emptied_rows_go(spark):
     assert bag(kept.select("doc_id", "text", "spans")) == bag((*row, "theirs") for row in expected)
 
 
+def test_cleaning_cuts_passages_of_over_fifty_words_and_leaves_stock_phrases(spark):
+    passage, phrase = (" ".join(f"{kind}{n:03}" for n in range(words)) for kind, words in (("a", 51), ("b", 50)))
+    rows = [(1, f"({passage}) and ({phrase})"), (2, f"[{phrase}] or [{passage}]")]
+    assert bag(without_repeats(documents(spark, rows))) == bag([(1, f"() and ({phrase})"), (2, f"[{phrase}] or []")])
+
+
 def test_an_empty_corpus_and_a_tiny_window(no_docs):
     assert remove_repeats(no_docs).collect() == []
     with pytest.raises(SettingsError):
