@@ -258,7 +258,9 @@ class PartitionedTable:
                 stage.remove()
 
     def _create(self, rows: DataFrame, stage: WorkFolder) -> int:
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        """The size is not known yet, so adaptive execution decides how many writers are needed beyond a few."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writers = partitions if partitions <= MAX_WRITERS_OF_SMALL_CHANGE else None
         self._clustered(rows, writers, F.spark_partition_id()).write.parquet(stage.path, partitionBy=self.partition_by)
         row_count = self._files(stage).count()
         self._record_layout(stage)
@@ -282,7 +284,7 @@ class PartitionedTable:
             self._no_rows().drop(self.partition_by).write.parquet((self.location / name).path, mode="overwrite")
         self._record_layout(self.location)
 
-    def _clustered(self, rows: DataFrame, writers: int, origin: Column) -> DataFrame:
+    def _clustered(self, rows: DataFrame, writers: int | None, origin: Column) -> DataFrame:
         """Cut the rows into equal, sorted ranges, so that a large day or campaign spans several files.
 
         The rest of the key, or else a row's `origin`, splits a range of equal cluster values. Both
@@ -290,7 +292,8 @@ class PartitionedTable:
         """
         order = list(dict.fromkeys([self.partition_by, *self.cluster_by, *self.key]))
         ranges = order if self.key else [*order, "_origin"]
-        dealt = self._in_folders(rows.withColumn("_origin", origin)).repartitionByRange(writers, *ranges)
+        rows = self._in_folders(rows.withColumn("_origin", origin))
+        dealt = rows.repartitionByRange(writers, *ranges) if writers else rows.repartitionByRange(*ranges)
         return dealt.drop("_origin").sortWithinPartitions(*order)
 
     def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
