@@ -82,9 +82,13 @@ class BytePairCodec:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, codec: BytePairCodec, carry: Sequence[str] = ("doc_id",), *, decode: bool = False
+) -> DataFrame:
     """The `carry` columns of each row, its `token_ids`, and the `token_offsets` at which they start in its bytes.
 
+    With `decode`, the same pass also turns the ids back into bytes, as `decoded`.
+
     There are no special tokens. A null or empty text has no ids, and a long text or word is encoded
     whole. Each row is encoded by itself, whatever its id, and an empty table gives no rows. A carried
     column with the name of a result is replaced.
@@ -94,9 +98,11 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, carry: Sequence[str] = (
     def encode(texts: Texts) -> list[pa.Array]:
         ids, offsets = shared.value.encode(texts)
         starts = shared.value.byte_offsets(ids)[:-1] - np.repeat(texts.offsets[:-1], np.diff(offsets))
-        return [lists(offsets, ids.astype(np.int32)), lists(offsets, starts.astype(np.int32))]
+        columns = [lists(offsets, ids.astype(np.int32)), lists(offsets, starts.astype(np.int32))]
+        return [*columns, shared.value.decode(ids, offsets).to_arrow()] if decode else columns
 
-    return map_texts(docs, encode, "token_ids array<int>, token_offsets array<int>", carry)
+    schema = "token_ids array<int>, token_offsets array<int>"
+    return map_texts(docs, encode, f"{schema}, decoded binary" if decode else schema, carry)
 
 
 def decode_ids(encoded: DataFrame, codec: BytePairCodec, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

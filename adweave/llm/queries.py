@@ -7,7 +7,7 @@ cheap to store and to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
+from adweave.llm.byte_bpe import BytePairCodec, encode_texts
 from adweave.llm.decontamination import find_contamination
 from adweave.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from adweave.llm.licenses import with_licenses
@@ -55,7 +55,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids` themselves."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_RANKS))
-    return decode_ids(encode_texts(docs, codec), codec, ["doc_id", "token_ids"]).select(
+    return encode_texts(docs, codec, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
