@@ -51,10 +51,10 @@ def repeated_words(words: Column) -> Column:
 
     Hashes show that most texts have no such window. In the others, the windows themselves are sorted.
     """
-    starts = indices(F.size(words) - (REPEAT_WINDOW - 1))
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def window(start: Column) -> Column:
+        joined = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(joined.alias("words"), start.alias("start"))
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -65,17 +65,32 @@ def repeated_words(words: Column) -> Column:
     def covered(repeats: Column) -> Column:
         return total(F.transform(repeats, lambda at, n: F.least(F.get(repeats, n + 1) - at, F.lit(REPEAT_WINDOW))))
 
-    hashes = F.transform(starts, lambda at: F.xxhash64(*window(at)))
-    windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
+    windows = F.transform(indices(F.size(words) - (REPEAT_WINDOW - 1)), window)
     exact = let(let(F.sort_array(windows), starts_of_repeats), covered)
-    return F.when(let(hashes, repeats_in) > 0, exact).otherwise(0)
+    return F.when(_repeated_windows(words, REPEAT_WINDOW) > 0, exact).otherwise(0)
+
+
+def _repeated_windows(parts: Column, size: int, width: int = 1) -> Column:
+    """How many windows of `size` words share a hash with an earlier one. Parts of `width` words are paired up to it."""
+    if width == size:
+        return repeats_in(parts)
+    step = min(width, size - width)
+    count = F.greatest(F.size(parts) - step, F.lit(0))
+    pairs = F.zip_with(F.slice(parts, 1, count), F.slice(parts, step + 1, count), lambda a, b: F.xxhash64(a, b))
+    return let(pairs, lambda wider: _repeated_windows(wider, size, width + step))
 
 
 def _size(values: Column) -> Column:
     return F.size(values).cast("long")
 
 
-def _mostly_repeats(lines: Column) -> Column:
+def _mostly_repeated_words(words: Column) -> Column:
+    """Repeated windows cover under three words for each pair of words that recurs, which clears most texts early."""
+    could_be = is_too_repetitive(3 * _repeated_windows(words, 2), _size(words))
+    return could_be & is_too_repetitive(repeated_words(words), _size(words))
+
+
+def _mostly_repeated_lines(lines: Column) -> Column:
     return 2 * repeats_in(lines) >= F.greatest(_size(lines), F.lit(4))
 
 
@@ -112,8 +127,8 @@ def is_too_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
 
 RULES = (
     Rule("too_short", lambda text, words: is_too_short(_size(words))),
-    Rule("repeated_words", lambda text, words: is_too_repetitive(repeated_words(words), _size(words))),
-    Rule("repeated_lines", lambda text, words: let(worded_lines(text), _mostly_repeats)),
+    Rule("repeated_words", lambda text, words: _mostly_repeated_words(words)),
+    Rule("repeated_lines", lambda text, words: let(worded_lines(text), _mostly_repeated_lines)),
     Rule("symbols", lambda text, words: 10 * symbols(text) > _size(words)),
     Rule("capitals", lambda text, words: 2 * characters_in(text, r"\p{Lu}") > word_chars(words)),
     Rule("word_length", lambda text, words: ~F.try_divide(word_chars(words), _size(words)).between(2, 20)),
