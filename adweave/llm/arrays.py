@@ -49,12 +49,12 @@ class Texts:
         """The strings with A to Z in lower case."""
         return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.offsets)
 
-    def split(self, word_bytes: np.ndarray) -> Words:
-        """The longest runs of the bytes that the table `word_bytes` marks. No run leaves its string."""
+    def split(self, word_bytes: np.ndarray, breaks: np.ndarray | None = None) -> Words:
+        """The longest runs of the bytes that `word_bytes` marks. None leaves its string or crosses one of `breaks`."""
         inside = word_bytes[self.data]
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.offsets] = False
+        joined[self.offsets if breaks is None else np.append(self.offsets, breaks)] = False
         starts, stops = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         values = Texts(self.data[inside], offsets_of(stops - starts)).to_arrow()
         return Words(values, starts, stops, np.searchsorted(starts, self.offsets))

@@ -2,19 +2,23 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from adweave.errors import SettingsError
-from adweave.llm.arrays import NOT_SPACE, Texts, offsets_of
+from adweave.llm.arrays import NOT_SPACE, Texts, Words, offsets_of
 from adweave.llm.piece_cache import ID_TYPE, PieceCache
 
 PIECES_PER_CALL = 256
+
+_ASCII_LETTER = np.array([chr(value) in string.ascii_letters for value in range(256)])
 _SPACING_PROBE = "It's  a\ttest,\nof 12 34 words .\r\n\n- and\x0bsigns\x0c! é \u0301 "
 
 
@@ -29,23 +33,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class FileTokenizer:
     """Gives the ids that the library gives for whole texts, without added special tokens.
 
-    Pass `by_word` for a tokenizer that drops white space and never looks across it. The library then
-    sees each distinct word once, which is several times faster. The object holds the file's content,
-    so executors need no copy of it.
+    Pass `by_word` for a tokenizer that drops white space, and looks neither across it nor from a letter
+    into the punctuation after it. The library then sees each distinct word once, which is several times
+    faster. The object holds the file's content, so executors need no copy of it.
     """
 
     def __init__(self, file: Path | str, *, by_word: bool = False) -> None:
-        self._definition = json.dumps(json.loads(Path(file).read_bytes()) | {"truncation": None, "padding": None})
+        definition = json.loads(Path(file).read_bytes()) | {"truncation": None, "padding": None}
+        marks = set(string.punctuation).difference(*(token["content"] for token in definition["added_tokens"]))
+        self._definition = json.dumps(definition)
+        self._ends_word = np.array([chr(value) in marks for value in range(256)])
         self._by_word = by_word
         self._cache = PieceCache()
-        if by_word and not _ignores_spacing(Tokenizer.from_str(self._definition)):
-            raise SettingsError(f"{file} encodes white space, so it cannot be applied word by word.")
+        if by_word and not self._is_separable():
+            raise SettingsError(f"{file} looks beyond single words, so it cannot be applied word by word.")
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's offset in them."""
         if not self._by_word:
             return self._cache.encode(texts.to_arrow(), self._encode_pieces)
-        words = texts.split(NOT_SPACE)
+        words = self._words(texts)
         ids, offsets = self._cache.encode(words.values, self._encode_pieces)
         return ids, offsets[words.offsets]
 
@@ -53,14 +60,19 @@ class FileTokenizer:
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    def _words(self, texts: Texts) -> Words:
+        marks = np.flatnonzero(self._ends_word[texts.data])
+        return texts.split(NOT_SPACE, breaks=marks[_ASCII_LETTER[texts.data[marks - 1]]])
+
+    def _is_separable(self) -> bool:
+        library, probe = Tokenizer.from_str(self._definition), _SPACING_PROBE + "it".join(string.punctuation)
+        words = self._words(Texts.from_arrow(pa.array([probe]))).values.cast(pa.string()).to_pylist()
+        by_word = library.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return by_word.ids == library.encode(probe, add_special_tokens=False).ids
+
     def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
         for group in batched(map(bytes.decode, pieces), PIECES_PER_CALL):
             encoding = self._library.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
             counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
             yield from (ids[start:stop] for start, stop in pairwise(offsets_of(counts * ID_TYPE.itemsize).tolist()))
-
-
-def _ignores_spacing(library: Tokenizer) -> bool:
-    by_word = library.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return by_word.ids == library.encode(_SPACING_PROBE, add_special_tokens=False).ids

@@ -1,3 +1,4 @@
+import string
 import zlib
 from itertools import accumulate
 
@@ -17,6 +18,8 @@ from adweave.llm.token_planes import PlaneLayout, TokenStore, write_token_planes
 from adweave.llm.tokenizer_files import FileTokenizer, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashes
 
+CHARACTERS = st.sampled_from(" \n\t'séΣ1.\u0301\x1c\x85\xa0") | st.characters(codec="utf-8")
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -46,13 +49,19 @@ def test_a_block_is_transposed_and_checked():
         PlaneLayout().unpack([frames[0].replace(b"\2\4\6", b"\2\4\7")], 3)
 
 
-@given(texts=st.lists(st.text(st.sampled_from(" \n\t'séΣ1.\u0301\x1c\x85\xa0") | st.characters(codec="utf-8")), min_size=1))
+@given(texts=st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(library, tokenizer, texts):
     ids, offsets = tokenizer.encode(Texts.from_arrow(pa.array(texts)))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_any_punctuation_may_follow_a_letter(library, tokenizer):
+    endings = ["", "s", "ll", "1", "!", "'s", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    text = " ".join(f"{word}{mark}{end}" for word in ("It", "we'r") for mark in string.punctuation for end in endings)
+    assert tokenizer.encode(Texts.from_arrow(pa.array([text])))[0].tolist() == library.encode(text).ids
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     file = tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(SettingsError):
