@@ -1,5 +1,6 @@
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,8 @@ from adweave.llm import queries
 from adweave.llm.decontamination import OverlapRule, find_contamination, uncontaminated_documents
 from adweave.llm.fm_index import FMIndex, suffix_array
 from adweave.llm.spans import cut_spans
+from adweave.llm.sql import BENCHMARK_OVERLAP
+from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashes
 
@@ -70,6 +73,14 @@ def test_empty_tables(spark, odd_docs, no_docs):
     assert summary(find_contamination(odd_docs, benchmark(spark, []))) == bag(brute_force.contamination(ODD_ROWS, []))
 
 
+def test_the_report_matches_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(BENCHMARK_OVERLAP).to_arrow_table()
+    assert_same_rows(queries.benchmark_overlap(spark, sample_dir).toArrow(), expected)
+
+
 def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
     items = [(row["item_id"], row["text"]) for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
     expected = [
