@@ -17,16 +17,19 @@ from adweave.storage import materialize
 _RANK = "_rank"
 
 
-def newest_versions(rows: DataFrame, key: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
+def newest_versions(
+    rows: DataFrame, key: Sequence[str], *, sample: DataFrame | None = None, narrow: DataFrame | None = None
+) -> DataFrame:
     """Keep every row that has its key's greatest runtime. Ties and exact repeats all stay.
 
     Because ties stay, no map-side step can shrink a hot key. Such keys are not shuffled at all:
-    their greatest runtimes are broadcast to where their rows lie. `sample` is for `find_hot_keys`.
+    their greatest runtimes are broadcast to where their rows lie. `sample` is for `find_hot_keys`,
+    and `narrow` may hold the same keys and runtimes as `rows` in a form that is cheaper to read.
     """
     is_hot = find_hot_keys(rows, key, sample)
     if is_hot is None:
         return _first_rank(rows, _version_rank(key))
-    greatest = rows.where(is_hot).groupBy(*key).agg(F.max(RUNTIME).alias(RUNTIME))
+    greatest = (rows if narrow is None else narrow).where(is_hot).groupBy(*key).agg(F.max(RUNTIME).alias(RUNTIME))
     hot = join_on(rows, F.broadcast(greatest), [*key, RUNTIME], "semi")
     return _first_rank(rows.where(~is_hot), _version_rank(key)).unionByName(hot)
 

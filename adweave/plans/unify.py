@@ -92,9 +92,13 @@ def report_rows(records: DataFrame, report: Report, rates: DataFrame | None) ->
     A key can occur several times: through tied loads, in two sources, or with two rates for its
     day. Null defaults are applied after the choice, so a null id and an id of 0 do not compete.
     """
-    key, sample = [SOURCE, *report.key], flatten(sample_of(records), report.narrowed(report.key))
-    newest = with_defaults(newest_versions(flatten(records, report), key, sample), report.null_defaults)
-    return _in_report_order(_finished(_with_offsets(newest, report), report, rates), report)
+    key_fields = report.narrowed(report.key)
+    sample = flatten(sample_of(records), key_fields)
+    # A JSON row that lacks any record is dropped, so there the key's records alone would show too many.
+    narrow = flatten(records, key_fields) if report.encoding is Encoding.TYPED else None
+    newest = newest_versions(flatten(records, report), [SOURCE, *report.key], sample=sample, narrow=narrow)
+    rows = _with_offsets(with_defaults(newest, report.null_defaults), report)
+    return _in_report_order(_finished(rows, report, rates), report)
 
 
 def keyed_rows(records: DataFrame, report: Report, rates: DataFrame | None) -> DataFrame:

@@ -177,6 +177,12 @@ def test_keyed_rows_do_not_depend_on_order_partitions_or_repeats(spark, awkward_
     assert_same_rows(disordered.toArrow(), keyed_rows(raw, SHOPPING, rates).toArrow())
 
 
+def test_a_report_keeps_all_copies_of_a_hot_keys_newest_load(warehouse_of):
+    rows = [campaign_row(clicks=1), campaign_row(clicks=2, loaded=2, metrics=[]), campaign_row(campaign_id=2, clicks=3)]
+    raw = warehouse_of(campaign_raw=rows[:2] * 6_000 + rows[2:]).read(CAMPAIGN)
+    assert bag(report_rows(raw, CAMPAIGN, None), "clicks") == {(None,): 6_000, (3,): 1}
+
+
 def test_a_disabled_report_is_left_alone(warehouse_of, target):
     settings = Settings(currency_conversion=False)
     refresh(warehouse_of(campaign_raw=[campaign_row()], shopping_raw=[shopping_row()]), target, None, settings)
