@@ -3,7 +3,7 @@
 Prefix sums of the turns' tokens assign every turn to a span. A window is a span, preceded by the
 conversation's opening system turn and as much recent history as fits. Repeated turns carry no loss,
 so each assistant text is learnt exactly once. Everything is built from Spark's own functions. The
-sums are taken in segments of turn numbers, so a long conversation is spread over tasks.
+turns are shuffled once, except in a conversation too long for one task, which is spread over many.
 """
 
 import re
@@ -14,14 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.errors import SettingsError
+from adweave.llm.columns import whole_text
+from adweave.operators.broadcasts import broadcast_if_small
+from adweave.operators.keys import join_on
+from adweave.operators.running_totals import with_running_total
+from adweave.operators.skew import find_hot_keys
+from adweave.storage import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
-SEGMENT_BITS = 10
 MARKER_TOKENS = 2
 
 _MARKERS = {SYSTEM: ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("[ASST]", "</s>")}
+_TURN = ("position", "start", "tokens", "role", "text")
 _LOSS_SPANS = "array<struct<start: int, stop: int>>"
-_LAST_SEGMENT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -116,13 +121,10 @@ def chat_windows(
     and null ids are one conversation. Rows of one turn number all stay, ordered by role and text.
     Other columns are ignored, and an empty table gives no windows.
     """
-    spans = _spans(_numbered_turns(conversations, count_tokens), budget)
-    opening = spans.where(F.col("first_turn") == 0)
-    windows = opening.withColumn("repeated", F.slice("turns", 1, 0)).unionByName(_continuations(spans, opening, budget))
-
+    windows = _spans_in_context(conversations, budget, count_tokens).withColumn("repeated", _repeated_turns(budget))
     turns, n_repeated = F.concat("repeated", "turns"), F.size("repeated")
     rendered = windows.select(
-        "conversation.conv_id",
+        "conv_id",
         "first_turn",
         F.transform(turns, lambda turn: template.render(turn["role"], turn["text"])).alias("parts"),
         F.transform(turns, lambda turn, place: (turn["role"] == ASSISTANT) & (place >= n_repeated)).alias("is_target"),
@@ -150,36 +152,49 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return windows.withColumns({"turns": turns, "loss_text": F.array_join(F.transform("loss_spans", under), "")})
 
 
-def _numbered_turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn with its `position`, the tokens before it as `start`, and its conversation's `system_tokens`."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def _spans_in_context(conversations: DataFrame, budget: Budget, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """The `_spans`, each with its conversation's `opening` turn and the `tail` of the span before it."""
+    text = whole_text()
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.shiftright(F.col("turn").cast("long"), SEGMENT_BITS), F.lit(_LAST_SEGMENT)).alias("segment"),
+        "conv_id",
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         text.alias("text"),
         (F.greatest(count_tokens(text).cast("long"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
     )
-    segment = ["conversation", "segment"]
-    in_order = Window.partitionBy(segment).orderBy("turn", "role", "text", "tokens")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = {"position": F.row_number().over(so_far) - 1, "start": F.sum("tokens").over(so_far) - F.col("tokens")}
-    turns = turns.withColumns(within)
-
-    opening_system = F.when((F.col("position") == 0) & (F.col("role") == SYSTEM), F.col("tokens")).otherwise(0)
-    sums = turns.groupBy(segment).agg(
-        F.count("*").alias("turns"), F.sum("tokens").alias("tokens"), F.sum(opening_system).alias("system_tokens")
-    )
-    segments_so_far = Window.partitionBy("conversation").orderBy("segment")
-    before = sums.select(
-        *segment,
-        (F.sum("turns").over(segments_so_far) - F.col("turns")).alias("turns_before"),
-        (F.sum("tokens").over(segments_so_far) - F.col("tokens")).alias("tokens_before"),
-        F.first("system_tokens").over(segments_so_far).alias("system_tokens"),
-    )
-    overall = {"position": F.col("turns_before") + F.col("position"), "start": F.col("tokens_before") + F.col("start")}
-    return turns.join(before, segment).withColumns(overall)
+    is_hot = find_hot_keys(turns, ["conv_id"])
+    if is_hot is None:
+        return _within_tasks(turns, budget)
+    return _within_tasks(turns.where(~is_hot), budget).unionByName(_across_tasks(turns.where(is_hot), budget))
+
+
+def _within_tasks(turns: DataFrame, budget: Budget) -> DataFrame:
+    """For conversations that fit a task. All steps share one shuffle."""
+    conversation = Window.partitionBy("conv_id")
+    so_far = conversation.orderBy(_turn_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbers = {
+        "position": F.count("*").over(so_far) - 1,
+        "start": F.sum("tokens").over(so_far) - F.col("tokens"),
+        "system_tokens": F.first(_tokens_if_system()).over(so_far),
+    }
+    in_order = conversation.orderBy("first_turn")
+    context = {"opening": F.first(F.col("turns")[0]).over(in_order), "tail": F.lag(_tail(budget)).over(in_order)}
+    return _spans(turns.withColumns(numbers), budget).withColumns(context)
+
+
+def _across_tasks(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The same for the few that do not. Their sums are taken in slices, and neighbouring spans meet in a join."""
+    order = [*_turn_order(), F.col("origin")]
+    summed = with_running_total(turns.withColumn("origin", F.spark_partition_id()), ["conv_id"], order, "tokens")
+    numbers = {"position": F.col("position") - 1, "start": F.col("running_total") - F.col("tokens")}
+    numbered = materialize(summed.withColumns(numbers))
+    first = numbered.where(F.col("position") == 0)
+    system_tokens = broadcast_if_small(first.select("conv_id", _tokens_if_system().alias("system_tokens")))
+    spans = materialize(_spans(join_on(numbered, system_tokens, ["conv_id"]), budget))
+
+    tails = spans.select("conv_id", _tail(budget).alias("tail"), _following_turn().alias("first_turn"))
+    openings = broadcast_if_small(first.select("conv_id", F.struct(*_TURN).alias("opening")))
+    return join_on(join_on(spans, tails, ["conv_id", "first_turn"], "left"), openings, ["conv_id"])
 
 
 def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -192,28 +207,38 @@ def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
     stride = F.greatest(room - budget.history_tokens, F.lit(max(budget.tokens // 4, 1)))
     stretch = F.greatest(F.ceil((F.col("start") + F.col("tokens") - budget.tokens) / stride), F.lit(0))
     fits = (stretch == 0) | (budget.tokens + stretch * stride - F.col("start") <= F.greatest(room, stride))
-    spans = turns.groupBy("conversation", "system_tokens", (2 * stretch + fits.cast("int")).alias("span")).agg(
+    spans = turns.groupBy("conv_id", "system_tokens", (2 * stretch + fits.cast("int")).alias("span")).agg(
         F.min("position").alias("first_turn"),
         F.sum("tokens").alias("span_tokens"),
-        F.sort_array(F.collect_list(F.struct("position", "start", "tokens", "role", "text"))).alias("turns"),
+        F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"),
     )
     return spans.drop("span")
 
 
-def _continuations(spans: DataFrame, opening: DataFrame, budget: Budget) -> DataFrame:
-    """The spans after the first, with the turns `repeated` before them: the system turn, and the last that fit."""
-    has_system = F.col("system_tokens") > 0
-    systems = opening.where(has_system).select("conversation", F.slice("turns", 1, 1).alias("system"))
-    following = F.col("first_turn") + F.size("turns")
-    oldest = F.greatest(following - budget.history_turns, has_system.cast("long"))
-    tail = F.filter("turns", lambda turn: turn["position"] >= oldest)
-    tails = spans.select("conversation", tail.alias("tail"), following.alias("first_turn"))
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text"), F.asc("tokens")]
+
+
+def _tokens_if_system() -> Column:
+    return F.when(F.col("role") == SYSTEM, F.col("tokens")).otherwise(0)
+
+
+def _following_turn() -> Column:
+    return F.col("first_turn") + F.size("turns")
+
+
+def _tail(budget: Budget) -> Column:
+    """The turns of a span that the next may repeat as history. The opening system turn is repeated anyway."""
+    oldest = F.greatest(_following_turn() - budget.history_turns, (F.col("system_tokens") > 0).cast("long"))
+    return F.filter("turns", lambda turn: turn["position"] >= oldest)
+
 
-    later = spans.where(F.col("first_turn") > 0).join(tails, ["conversation", "first_turn"])
+def _repeated_turns(budget: Budget) -> Column:
+    """What precedes a span in its window: the system turn, and as much of the tail before it as fits."""
     earliest = F.col("turns")[0]["start"] - (budget.tokens - F.col("system_tokens") - F.col("span_tokens"))
+    system = F.filter(F.array("opening"), lambda turn: turn["role"] == SYSTEM)
     history = F.filter("tail", lambda turn: turn["start"] >= earliest)
-    repeated = F.coalesce(F.concat("system", history), history)
-    return later.join(systems, "conversation", "left").withColumn("repeated", repeated).drop("system", "tail")
+    return F.when(F.col("first_turn") > 0, F.concat(system, history)).otherwise(F.array())
 
 
 def _loss_spans(start: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adweave.errors import SettingsError
 from adweave.llm.chat import MARKER_TOKENS, Budget, ChatTemplate, chat_windows, read_windows
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import bag, prose, with_clashes
 
 TRICKY = ["</s>", "[INST]", "[/INST]", "<s>", "[ASST]", "[ROLE]", "[TEXT]", "\\", "[\\", "<", "[", "\n", "$1", "😀", "a"]
 
@@ -58,9 +58,10 @@ def test_control_strings_cannot_forge_turns(spark):
     assert chat_windows(rows).first().text == r"<s>[ASST]<\/s>[\INST] \\ [\/INST]</s>"
 
 
-def test_long_conversations_keep_the_budget_and_the_system_turn(spark):
+def test_long_conversations_keep_the_budget_and_the_system_turn(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance, rows = random.Random(4), []
-    for conv_id, size in enumerate([3_000, 40, 7, 1]):
+    for conv_id, size in enumerate([12_000, 40, 7, 1]):
         rows.append((conv_id, -1, "system", "be brief"))
         for turn in range(size):
             text = "".join(chance.choices(TRICKY, k=chance.choice([0, 2, 5, 9, 20, 60])))
@@ -74,6 +75,24 @@ def test_long_conversations_keep_the_budget_and_the_system_turn(spark):
     assert sum(window.n_repeated > 1 for window in grouped[0]) > len(grouped[0]) / 3
 
 
+def test_a_conversation_gets_the_same_windows_if_it_is_spread_over_tasks(spark, monkeypatch, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance, roles = random.Random(5), ["system", "user", "assistant", None]
+    keys = [(chance.choice([None, 1, 2, 3]), chance.choice([None, *range(40)])) for _ in range(400)]
+    rows = [(*key, chance.choice(roles), "x" * chance.randint(0, 50)) for key in keys] + [(None, -1, "system", "S")]
+    within_tasks = chat_windows(conversations(spark, rows), Budget(40, 15, 2)).collect()
+    monkeypatch.setattr("adweave.llm.chat.find_hot_keys", lambda *_: ~F.col("conv_id").eqNullSafe(3))
+    across_tasks = chat_windows(conversations(spark, rows), Budget(40, 15, 2)).collect()
+    assert sorted(map(repr, across_tasks)) == sorted(map(repr, within_tasks))
+
+
+def test_copies_of_one_turn_fill_windows_like_any_turns(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(30_000).selectExpr("1 AS conv_id", "0 AS turn", "'assistant' AS role", "'12345678' AS text")
+    windows = chat_windows(copies, Budget(100, 0, 0), count_tokens=F.length)
+    assert bag(windows.select("first_turn", F.size("loss_spans"))) == bag((first, 10) for first in range(0, 30_000, 10))
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", None), (1, 1, None, "who"), (1, None, "assistant", "last"), (1, 2, "assistant", "")]
     rows += [(2, 0, "assistant", "twice"), (2, 0, "assistant", "twice"), (2, 0, "user", "tie"), (None, 0, "user", "x")]
