@@ -20,13 +20,13 @@ def training_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
 
     The ids of least hash are taken, so the sample depends on neither row order nor partitioning.
     Labels other than 0 and 1 are ignored. An id that is repeated counts once, with its greatest label
-    and its greatest text.
+    and its greatest text. So does a text that is repeated under one label.
     """
     usable = labels.where(F.col(label).isin(0, 1) & ~is_held_out())
     distinct = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label")
+    return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("text", "label").distinct()
 
 
 def prior_log_odds(labels: np.ndarray) -> float:

@@ -34,6 +34,11 @@ def test_examples_leave_out_held_out_ids_and_unusable_labels(spark):
     assert len(few) == 10 and few == bag(training_examples(docs.repartition(5), labels.repartition(2), "toxic", 10))
 
 
+def test_a_group_of_copies_is_one_example(spark):
+    copies = spark.range(100).selectExpr("id AS doc_id", "'same' AS text", "1 AS toxic")
+    assert bag(training_examples(copies, copies, "toxic")) == bag([("same", 1)])
+
+
 def test_counterfactuals_swap_whole_words_within_their_kind(spark):
     rows = examples(spark, [("No one. Cats chase dogs, not catsup!\nRed sky", 0), (None, 1)])
     assert bag(counterfactuals(rows, [("cats", "dogs", "mice"), ("red", "blue")])) == bag(
