@@ -10,13 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from adweave.errors import SettingsError
 from adweave.llm.arrays import NOT_SPACE, Texts, Words, offsets_of
 from adweave.llm.piece_cache import ID_TYPE, PieceCache
 
-PIECES_PER_CALL = 256
+WORDS_PER_CALL = 32
 
 _ASCII_LETTER = np.array([chr(value) in string.ascii_letters for value in range(256)])
 _SPACING_PROBE = "It's  a\ttest,\nof 12 34 words .\r\n\n- and\x0bsigns\x0c! é \u0301 "
@@ -51,14 +51,29 @@ class FileTokenizer:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and each text's offset in them."""
         if not self._by_word:
-            return self._cache.encode(texts.to_arrow(), self._encode_pieces)
+            return self._cache.encode(texts.to_arrow(), lambda new: (self._ids(text).tobytes() for text in new))
         words = self._words(texts)
-        ids, offsets = self._cache.encode(words.values, self._encode_pieces)
+        ids, offsets = self._cache.encode(words.values, self._encode_words)
         return ids, offsets[words.offsets]
 
     @cached_property
     def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        """For single words, a space is made a token, so that one call can encode many and show where each ends."""
+        library = Tokenizer.from_str(self._definition)
+        if self._by_word:
+            library.add_tokens([AddedToken(" ", normalized=False)])
+        return library
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._library.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        space = self._library.token_to_id(" ")
+        encoded = [self._ids(b" ".join(group) + b" ") for group in batched(words, WORDS_PER_CALL)]
+        ids = np.concatenate([np.empty(0, ID_TYPE), *encoded])
+        counts = np.diff(np.flatnonzero(ids == space), prepend=-1) - 1
+        packed, offsets = ids[ids != space].tobytes(), offsets_of(counts * ID_TYPE.itemsize)
+        return (packed[start:stop] for start, stop in pairwise(offsets.tolist()))
 
     def _words(self, texts: Texts) -> Words:
         marks = np.flatnonzero(self._ends_word[texts.data])
@@ -69,10 +84,3 @@ class FileTokenizer:
         words = self._words(Texts.from_arrow(pa.array([probe]))).values.cast(pa.string()).to_pylist()
         by_word = library.encode(words, is_pretokenized=True, add_special_tokens=False)
         return by_word.ids == library.encode(probe, add_special_tokens=False).ids
-
-    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
-        for group in batched(map(bytes.decode, pieces), PIECES_PER_CALL):
-            encoding = self._library.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group))
-            yield from (ids[start:stop] for start, stop in pairwise(offsets_of(counts * ID_TYPE.itemsize).tolist()))
