@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 LOWER_CASE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -28,8 +29,11 @@ def folded_words(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null, and that tells apart different texts under one `doc_id`."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    """A join key that is never null, and that tells apart different texts under one `doc_id`.
+
+    It has the type that it has when read from storage, so a join with stored keys keeps its partitioning.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

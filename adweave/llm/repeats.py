@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adweave.errors import SettingsError
 from adweave.llm.arrays import Texts, expand, lists, owners
-from adweave.llm.columns import columns_besides, document_key
+from adweave.llm.columns import DOCUMENT_KEY, columns_besides, document_key
 from adweave.llm.spans import CUT_COLUMNS, cut_spans, merge_spans
 from adweave.llm.suffix_sort import WORD, anchored_pieces, compare_bucket, lead_hashes
 from adweave.llm.tasks import map_batches, map_texts, text_batches, text_bytes
@@ -39,7 +39,7 @@ LEAD_BYTES = 64
 BUCKET_SUFFIXES = 25_000
 
 # A row is a byte range of a document. With a `piece` it is yet to be compared; without, it is a repeat.
-_RANGES = "key struct<doc_id: long, text_hash: long>, start long, stop long, anchor int, piece binary"
+_RANGES = f"key {DOCUMENT_KEY}, start long, stop long, anchor int, piece binary"
 
 
 def remove_repeats(

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -67,6 +68,12 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(5, text), (5, other), (None, nameless), (8, None)])
 
 
+def test_dropping_rows_shuffles_them_and_their_chosen_keys_once(spark, session_settings, capsys):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    one_per_group(documents(spark, [(1, "text")])).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?key", capsys.readouterr().out)) == 2
+
+
 def test_an_empty_corpus(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
