@@ -39,9 +39,9 @@ _DECIMAL_NUMBER = r"\A\s*+[+-]?+[\d.]++(?:[eE][+-]?+\d++)?+\s*+\z"
 _NUMBER_PARTS = r"\A\s*+[+-]?+(\d*+)\.?+(\d*+)[eE]?+([+-]?+\d*+)"
 
 # Spark turns an unquoted value with a fraction or an exponent into a double, even when asked for text.
-# Such values are put in quotes first. Each match resumes where the last ended and steps over strings.
+# Such values are put in quotes first. The character before a quote tells whether it ends a member's name.
 _INEXACT = r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?+\d++)?+|[eE][+-]?+\d++)"
-_NEXT_INEXACT = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_INEXACT}))*+:\s*+)({_INEXACT})'
+_INEXACT_MEMBER = rf'"(?<![\\\s\[{{,:]")(\s*+:\s*+)({_INEXACT})'
 
 
 def parse_records(fields: Mapping[str, Sequence[str]]) -> Column:
@@ -149,7 +149,7 @@ class _Slot:
 
 def _parse_frame(slots: Sequence[_Slot]) -> Column:
     frame = F.concat(F.lit("{"), F.concat_ws(",", *(slot.member() for slot in slots)), F.lit("}"))
-    exact = F.regexp_replace(frame, _NEXT_INEXACT, '$1"$2"')
+    exact = F.regexp_replace(frame, _INEXACT_MEMBER, '"$1"$2"')
     return F.from_json(exact, T.StructType([slot.field for slot in slots]).add(_UNPARSED, T.StringType()), _STRICT)
 
 

@@ -23,6 +23,7 @@ TEXTS = [
     *("null", "7", '"text"', "true", '"[{\\"a\\": 1}]"', "[null]", '[1, {"a": "x"}, [{"a": "y"}], "z"]'),
     *('["{\\"a\\": \\"x\\"}"]', '[{"a": "x", "a": "y"}]', '[0, {"a": "x", "a": "\\u00e9\\"\\\\"}]', '["", {"a": ""}]'),
     *('{"a": 1.50}', '{"b": 1e1, "a": -0.0E0}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5e}', '{"a": 1.5.5}', "{1.5: 1}"),
+    *('{"a": ":1.5"}', '{"a":":1.5"}', '[":1.5", {"a" : 2.50}]', '{"a": "x\\":1.5"}', '{"a": "x":1.5"}'),
     *("", " ", '[{"a": "x"}', '[{"a": "x', '[{"a": "x"}] junk', '[{"a": "x"}][]', '[{"a": "x"}]]', '[{"a": "x"}],[]'),
     *('{"a": "x"},{"a": "y"}', "1,2", "[{'a': 'x'}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": "x"},]', '[{"a": "\t"}]'),
     *('[{"a": "x\n}]', '[{"b": "\\q"}]', '[{"a": "x"}],null]', '[{"a": "x"}],null]}', '[{"a": "x"}],null],"b":[1'),
