@@ -6,10 +6,11 @@ Shuffling the suffix of every byte would multiply the corpus by the window lengt
 1. Each window picks an anchor by its own content. Equal windows pick the same, which is why the
    suffixes at anchors lose no repeat. A suffix travels in a piece, the text of all its windows.
 2. Suffixes whose leading bytes occur only once can share no window, and stay behind.
-3. Sampled splitters range-partition the others by their leading bytes. Each bucket sorts its suffixes
-   by multikey quicksort and reads the equal windows off the common prefixes.
-4. Splitters may cut through a passage that many documents share, so no bucket grows with it. Windows
-   that reach a bucket's boundary are compared across it: they are mirrored and go through step 3
+3. Sampled splitters range-partition the others by their leading bytes, and a task takes its range one
+   bucket at a time. Each bucket sorts its suffixes by multikey quicksort and reads the equal windows
+   off the common prefixes.
+4. A lead that many documents share is cut through by the bytes after it, so no bucket grows with it.
+   Windows that reach a bucket's boundary are compared across it: they are mirrored and go through step 3
    again, and those that reach a boundary there too are grouped, one row for each bucket at most.
 
 Bytes decide every match. The hashes of step 2 can only let a suffix through needlessly.
@@ -29,7 +30,8 @@ from adweave.llm.arrays import Texts, expand, lists, owners
 from adweave.llm.columns import DOCUMENT_KEY, columns_besides, document_key
 from adweave.llm.spans import CUT_COLUMNS, cut_spans, merge_spans
 from adweave.llm.suffix_sort import WORD, anchored_pieces, compare_bucket, lead_hashes
-from adweave.llm.tasks import map_batches, map_texts, text_batches, text_bytes
+from adweave.llm.tasks import map_batches, map_texts, text_batches, text_bytes, whole_groups
+from adweave.operators.broadcasts import broadcast_if_small
 from adweave.storage import WorkFolder, materialize, work_folder
 
 WINDOW_BYTES = 400
@@ -37,6 +39,7 @@ PASSAGE_WORDS = 50
 PASSAGE_WINDOW_BYTES = 240
 LEAD_BYTES = 64
 BUCKET_SUFFIXES = 25_000
+CROWDED_SHARE = 0.25
 
 # A row is a byte range of a document. With a `piece` it is yet to be compared; without, it is a repeat.
 _RANGES = f"key {DOCUMENT_KEY}, start long, stop long, anchor int, piece binary"
@@ -72,8 +75,9 @@ def without_repeats(
 ) -> DataFrame:
     """The rows without those runs of `remove_repeats` that `only` accepts, and with all other columns as they are.
 
-    Fifty words of prose can take much less than 400 bytes, so by default shorter strings are looked
-    for. A row goes if only white space is left of it. A text that lost nothing stays, even a null one.
+    Fifty words of prose can take much less than 400 bytes, so by default strings of 240 are looked for.
+    A run below the `window` stays, however many words it has. A row goes if only white space is left
+    of it. A text that lost nothing stays, even a null one.
     """
     others = F.struct(columns_besides(docs.columns, ["text"]))
     row = F.struct(F.col("text").isNull().alias("was_null"), others.alias("others"))
@@ -98,14 +102,15 @@ def _repeated_ranges(keyed: DataFrame, window: int, bucket_suffixes: int, folder
     lead = min(LEAD_BYTES, max(window // 2 // WORD, 1) * WORD)
     is_repeat = F.col("piece").isNull()
 
+    def stored(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[list]]) -> DataFrame:
+        return folder.keep(map_batches(rows, work, _RANGES).withColumn("lead", F.xxhash64(_suffix(lead))))
+
     def compared(ranges: DataFrame, *, single_windows: bool) -> DataFrame:
-        pieces = ranges.where(F.col("anchor").isNotNull())
-        buckets = max(math.ceil(pieces.count() / bucket_suffixes), 1)
-        dealt = pieces.repartitionByRange(buckets, F.substr("piece", F.col("anchor") + 1), F.xxhash64("key", "start"))
-        return folder.keep(map_batches(dealt, partial(_compare, window, lead, single_windows), _RANGES))
+        dealt = _range_partitioned(ranges, lead, bucket_suffixes, folder)
+        return stored(dealt, partial(_compare, window, lead, bucket_suffixes, single_windows))
 
     wanted = keyed.join(_shared_leads(keyed, window, lead, folder), "key").select(text_bytes(), "key", "leads")
-    cut = folder.keep(map_batches(wanted, partial(_cut_pieces, window, lead), _RANGES))
+    cut = stored(wanted, partial(_cut_pieces, window, lead))
     forward = compared(cut, single_windows=False)
     backward = compared(forward, single_windows=True)
     counted = backward.where(~is_repeat).withColumn("buckets", F.count("*").over(Window.partitionBy("piece")))
@@ -123,6 +128,30 @@ def _shared_leads(keyed: DataFrame, window: int, lead: int, folder: WorkFolder)
     return leads.join(shared, "lead", "left_semi").groupBy("key").agg(F.collect_set("lead").alias("leads"))
 
 
+def _range_partitioned(ranges: DataFrame, lead: int, bucket_suffixes: int, folder: WorkFolder) -> DataFrame:
+    """The stored pieces, dealt out so that any cut between two values of `group` is a cut in the suffix order.
+
+    The pieces of one lead are a group. If they would take over `CROWDED_SHARE` of a bucket or a task, each
+    is its own, named by its place in storage. The splitters never outnumber the session's shuffle partitions.
+    """
+    origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    pieces = ranges.withColumn("origin", origin).where(F.col("anchor").isNotNull())
+    count, partitions = pieces.count(), int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_crowded = F.count("*") > max(CROWDED_SHARE * min(bucket_suffixes, count / partitions), 1)
+    crowded = folder.keep(pieces.groupBy("lead").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+
+    group = F.when(F.col("is_crowded"), F.col("origin")).otherwise(F.col("lead"))
+    grouped = pieces.join(broadcast_if_small(crowded), "lead", "left").withColumn("group", group).drop("lead", "origin")
+    order = [F.when(F.col("is_crowded"), _suffix()).otherwise(_suffix(lead)), F.col("group")]
+    tasks = min(max(math.ceil(count / bucket_suffixes), 1), partitions)
+    return grouped.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
+def _suffix(length: int | None = None) -> Column:
+    """A piece from its anchor on, or so many bytes of that."""
+    return F.substr("piece", F.col("anchor") + 1, None if length is None else F.lit(length))
+
+
 def _list_leads(window: int, lead: int, texts: Texts) -> list[pa.Array]:
     """The lead of each of a text's anchors, at most twice: that is enough to show it shared."""
     _, anchors, _ = anchored_pieces(texts, window, lead)
@@ -145,24 +174,23 @@ def _cut_pieces(window: int, lead: int, batches: Iterator[pa.RecordBatch]) -> It
         yield ranges.repeats(*merge_spans(texts.offsets, starts[has_copy], stops[has_copy]))
 
 
-def _compare(window: int, lead: int, single_windows: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """A bucket's repeats, and its windows at a boundary: one by one, or else as mirrored pieces."""
-    filled = [batch for batch in batches if batch.num_rows]
-    if not filled:
-        return
-    bucket = pa.concat_batches(filled)
-    pieces, anchors = Texts.from_arrow(bucket["piece"]), bucket["anchor"].to_numpy().astype(np.int64)
-    ranges, base = _Ranges(pieces, bucket["key"], bucket["start"].to_numpy()), pieces.offsets[:-1]
-    starts, stops, reach = compare_bucket(pieces, anchors, window)
-    yield ranges.repeats((base + starts)[starts < stops], (base + stops)[starts < stops])
-
-    starts, anchors, stops = (places[reach >= window] for places in (base, base + anchors, base + reach))
-    if single_windows:
-        holders, starts = expand(starts, stops - starts - window + 1)
-        yield ranges.distinct_pieces(starts, anchors[holders], starts + window)[0]
-    else:
-        size = len(pieces.data)
-        yield ranges.mirrored().distinct_pieces(size - stops, size - anchors - lead, size - starts)[0]
+def _compare(
+    window: int, lead: int, bucket_suffixes: int, single_windows: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    """Each bucket's repeats, and its windows at a boundary: one by one, or else as mirrored pieces."""
+    for bucket in whole_groups(batches, "group", bucket_suffixes):
+        pieces, anchors = Texts.from_arrow(bucket["piece"]), bucket["anchor"].to_numpy().astype(np.int64)
+        ranges, base = _Ranges(pieces, bucket["key"], bucket["start"].to_numpy()), pieces.offsets[:-1]
+        starts, stops, reach = compare_bucket(pieces, anchors, window)
+        yield ranges.repeats((base + starts)[starts < stops], (base + stops)[starts < stops])
+
+        starts, anchors, stops = (places[reach >= window] for places in (base, base + anchors, base + reach))
+        if single_windows:
+            holders, starts = expand(starts, stops - starts - window + 1)
+            yield ranges.distinct_pieces(starts, anchors[holders], starts + window)[0]
+        else:
+            size = len(pieces.data)
+            yield ranges.mirrored().distinct_pieces(size - stops, size - anchors - lead, size - starts)[0]
 
 
 class _Ranges:

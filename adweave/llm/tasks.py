@@ -68,6 +68,20 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) ->
             yield Texts.from_arrow(texts), others
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `size`, each made longer until the integer `column` changes its value."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        changes, taken = np.flatnonzero(np.diff(held[column].to_numpy())) + 1, 0
+        while (cut := np.searchsorted(changes, taken + size)) < len(changes):
+            yield held[taken : changes[cut]]
+            taken = changes[cut]
+        held = held[taken:]
+    if held:
+        yield held
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[..., Sequence],

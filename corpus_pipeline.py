@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of over 50 words or 400 bytes, and recount `n_chars` if the table has it.
+    """Cut out repeated passages of 400 bytes, or of 240 with over 50 words, and recount any `n_chars`.
 
     A document goes if that leaves only white space. Null and short texts stay as they are.
     """

@@ -14,6 +14,7 @@ from adweave.llm import queries
 from adweave.llm.arrays import Texts
 from adweave.llm.repeats import remove_repeats, without_repeats
 from adweave.llm.suffix_sort import anchored_pieces, sort_strings
+from adweave.llm.tasks import whole_groups
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashes
 
@@ -55,6 +56,24 @@ def test_passages_that_splitters_cut_through(spark, window, bucket_suffixes):
     assert summary(result) == bag(brute_force.remove_repeats(rows, window))
 
 
+@given(values=st.lists(st.lists(st.sampled_from([-(2**63), 0, 2**63 - 1]))), size=st.integers(1, 6))
+def test_a_bucket_ends_with_the_group_that_fills_it(values, size):
+    batches = (pa.record_batch({"group": pa.array(some, pa.int64())}) for some in values)
+    buckets = [bucket["group"].to_pylist() for bucket in whole_groups(batches, "group", size)]
+    assert sum(buckets, []) == sum(values, [])
+    assert all(bucket and len(set(bucket[size - 1 :])) <= 1 for bucket in buckets)
+    assert all(len(bucket) >= size and bucket[-1] != after[0] for bucket, after in pairwise(buckets))
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_tasks_with_many_buckets_of_rare_and_crowded_leads(spark, session_settings, partitions):
+    session_settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    common = prose("common", 12)
+    rows = [(n, f"{n}{common[n % 9 :]}{n}{prose(n // 3, 15)[n % 7 :]}{n}") for n in range(300)] + [(7, common)] * 150
+    result = remove_repeats(documents(spark, rows, 8), 40, bucket_suffixes=40)
+    assert summary(result) == bag(brute_force.remove_repeats(rows, 40))
+
+
 def test_the_window_length_is_exact_and_no_match_crosses_documents(spark):
     text = prose(1, 900).encode("ascii", "ignore").decode()
     long, short, divided = text[:400], text[1000:1399], text[2000:2400]
