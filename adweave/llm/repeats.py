@@ -31,7 +31,6 @@ from adweave.llm.columns import DOCUMENT_KEY, columns_besides, document_key
 from adweave.llm.spans import CUT_COLUMNS, cut_spans, merge_spans
 from adweave.llm.suffix_sort import WORD, anchored_pieces, compare_bucket, lead_hashes
 from adweave.llm.tasks import map_batches, map_texts, text_batches, text_bytes, whole_groups
-from adweave.operators.broadcasts import broadcast_if_small
 from adweave.storage import WorkFolder, materialize, work_folder
 
 WINDOW_BYTES = 400
@@ -40,6 +39,7 @@ PASSAGE_WINDOW_BYTES = 240
 LEAD_BYTES = 64
 BUCKET_SUFFIXES = 25_000
 CROWDED_SHARE = 0.25
+MAX_LISTED_LEADS = 10_000
 
 # A row is a byte range of a document. With a `piece` it is yet to be compared; without, it is a repeat.
 _RANGES = f"key {DOCUMENT_KEY}, start long, stop long, anchor int, piece binary"
@@ -106,7 +106,7 @@ def _repeated_ranges(keyed: DataFrame, window: int, bucket_suffixes: int, folder
         return folder.keep(map_batches(rows, work, _RANGES).withColumn("lead", F.xxhash64(_suffix(lead))))
 
     def compared(ranges: DataFrame, *, single_windows: bool) -> DataFrame:
-        dealt = _range_partitioned(ranges, lead, bucket_suffixes, folder)
+        dealt = _range_partitioned(ranges, lead, bucket_suffixes)
         return stored(dealt, partial(_compare, window, lead, bucket_suffixes, single_windows))
 
     wanted = keyed.join(_shared_leads(keyed, window, lead, folder), "key").select(text_bytes(), "key", "leads")
@@ -128,7 +128,7 @@ def _shared_leads(keyed: DataFrame, window: int, lead: int, folder: WorkFolder)
     return leads.join(shared, "lead", "left_semi").groupBy("key").agg(F.collect_set("lead").alias("leads"))
 
 
-def _range_partitioned(ranges: DataFrame, lead: int, bucket_suffixes: int, folder: WorkFolder) -> DataFrame:
+def _range_partitioned(ranges: DataFrame, lead: int, bucket_suffixes: int) -> DataFrame:
     """The stored pieces, dealt out so that any cut between two values of `group` is a cut in the suffix order.
 
     The pieces of one lead are a group. If they would take over `CROWDED_SHARE` of a bucket or a task, each
@@ -137,16 +137,21 @@ def _range_partitioned(ranges: DataFrame, lead: int, bucket_suffixes: int, folde
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     pieces = ranges.withColumn("origin", origin).where(F.col("anchor").isNotNull())
     count, partitions = pieces.count(), int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_crowded = F.count("*") > max(CROWDED_SHARE * min(bucket_suffixes, count / partitions), 1)
-    crowded = folder.keep(pieces.groupBy("lead").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+    is_crowded = _is_crowded(pieces, max(CROWDED_SHARE * min(bucket_suffixes, count / partitions), 1))
 
-    group = F.when(F.col("is_crowded"), F.col("origin")).otherwise(F.col("lead"))
-    grouped = pieces.join(broadcast_if_small(crowded), "lead", "left").withColumn("group", group).drop("lead", "origin")
+    group = F.when(is_crowded, F.col("origin")).otherwise(F.col("lead"))
+    grouped = pieces.withColumns({"is_crowded": is_crowded, "group": group}).drop("lead", "origin")
     order = [F.when(F.col("is_crowded"), _suffix()).otherwise(_suffix(lead)), F.col("group")]
     tasks = min(max(math.ceil(count / bucket_suffixes), 1), partitions)
     return grouped.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
+def _is_crowded(pieces: DataFrame, most: float) -> Column:
+    """Whether a piece's `lead` has over `most` pieces. If such leads are too many to list, all are taken as such."""
+    crowded = pieces.groupBy("lead").count().where(F.col("count") > most).take(MAX_LISTED_LEADS + 1)
+    return F.col("lead").isin([row.lead for row in crowded]) if len(crowded) <= MAX_LISTED_LEADS else F.lit(True)
+
+
 def _suffix(length: int | None = None) -> Column:
     """A piece from its anchor on, or so many bytes of that."""
     return F.substr("piece", F.col("anchor") + 1, None if length is None else F.lit(length))

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from adweave.errors import SettingsError
-from adweave.llm import queries
+from adweave.llm import queries, repeats
 from adweave.llm.arrays import Texts
 from adweave.llm.repeats import remove_repeats, without_repeats
 from adweave.llm.suffix_sort import anchored_pieces, sort_strings
@@ -65,8 +65,9 @@ def test_a_bucket_ends_with_the_group_that_fills_it(values, size):
     assert all(len(bucket) >= size and bucket[-1] != after[0] for bucket, after in pairwise(buckets))
 
 
-@pytest.mark.parametrize("partitions", [1, 3])
-def test_tasks_with_many_buckets_of_rare_and_crowded_leads(spark, session_settings, partitions):
+@pytest.mark.parametrize(("partitions", "listed"), [(1, 1_000), (3, 1_000), (3, 0)])
+def test_tasks_with_many_buckets_of_rare_and_crowded_leads(spark, session_settings, monkeypatch, partitions, listed):
+    monkeypatch.setattr(repeats, "MAX_LISTED_LEADS", listed)
     session_settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     common = prose("common", 12)
     rows = [(n, f"{n}{common[n % 9 :]}{n}{prose(n // 3, 15)[n % 7 :]}{n}") for n in range(300)] + [(7, common)] * 150
