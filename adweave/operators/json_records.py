@@ -52,12 +52,13 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 
 def _spread(raw: DataFrame) -> DataFrame:
-    """Deal the rows of a source with few file splits out to all cores, since parsing is bound by CPU.
+    """Deal the rows of a small source out to all cores, since parsing is bound by CPU.
 
-    A source with enough splits to keep half of the cores busy is not shuffled.
+    Spark cuts a small file into about one split for each core, and a single one of them can hold all
+    its rows. A source with at least two splits for each core is not shuffled.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() * 2 < cores else raw
+    return raw.repartition(cores) if raw.rdd.getNumPartitions() < 2 * cores else raw
 
 
 def _record_names(checked: DataFrame) -> list[str]:

@@ -7,6 +7,7 @@ import pytest
 from adweave import CAMPAIGN, CAMPAIGN_JSON, SHOPPING, StackedWarehouse
 from adweave.operators import broadcasts
 from adweave.operators.incremental import loaded_since
+from adweave.operators.json_records import check_records
 from adweave.operators.rates import attach_rates
 from adweave.operators.unnest import unnest_text
 from adweave.plans.current import current_campaigns, current_products, identified_products
@@ -75,3 +76,9 @@ def test_top_products_are_cut_down_before_they_are_gathered(warehouse, plan_of):
 def test_json_is_not_parsed_again_for_a_filter(warehouse, plan_of):
     plan = plan_of(unnest_text(warehouse.stack(CAMPAIGN_JSON), "segments", ["date"]))
     assert len([line for line in plan.splitlines() if "from_json" in line]) == 1
+
+
+def test_one_row_group_of_json_is_parsed_by_all_cores(spark, warehouse, session_settings):
+    session_settings({"spark.sql.files.openCostInBytes": "1"})
+    checked = check_records(warehouse.stack(CAMPAIGN_JSON), CAMPAIGN_JSON)
+    assert checked.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
