@@ -41,7 +41,9 @@ def _build_tables(options: argparse.Namespace) -> None:
     settings = _settings(options, options.disable)
     spark = SparkSession.builder.getOrCreate()
     target = TargetSchema.under(spark, options.target_root, settings)
-    for result in options.job(_warehouse(spark, options), target, _rates(spark, options), settings, _run(options)):
+    repairs = {report: spark.read.parquet(path) for report, path in options.repairs}
+    job = partial(options.job, repairs=repairs) if repairs else options.job
+    for result in job(_warehouse(spark, options), target, _rates(spark, options), settings, _run(options)):
         if options.register:
             target.register(settings.report(result.report))
         print(json.dumps(asdict(result)))
@@ -105,7 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         else:
             build.add_argument("--lookback-days", type=int, metavar="DAYS")
             build.add_argument("--full-refresh", action=argparse.BooleanOptionalAction)
-        build.set_defaults(command=_build_tables, job=job)
+        if job is refresh:
+            build.add_argument("--repairs", action="append", nargs=2, metavar=("REPORT", "PATH"), help="for JSON rows")
+        build.set_defaults(command=_build_tables, job=job, repairs=[])
 
     summary = "merge the quarantined JSON rows that repairs make valid"
     replay = commands.add_parser("replay", parents=[_table_options(), _run_options()], help=summary)

@@ -140,6 +140,15 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.table(SHOPPING_JSON).read()
 
 
+def shopping_refresh_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table from JSON sources after a build and a refresh that both apply the handed-in repairs."""
+    warehouse, target, settings = StackedWarehouse(spark, data_dir), fresh_target(spark), settings_for(SHOPPING_JSON)
+    repairs = {SHOPPING_JSON.name: warehouse.table("shopping_json_repairs")}
+    refresh(WarehouseAsOf(warehouse, FIRST_RUN.time), target, warehouse.rates(), settings, FIRST_RUN, repairs)
+    refresh(warehouse, target, warehouse.rates(), settings, SECOND_RUN, repairs)
+    return target.table(SHOPPING_JSON).read()
+
+
 def campaign_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign table after a first build and a refresh one day later, which looks back a single day."""
     warehouse, settings = StackedWarehouse(spark, data_dir), settings_for(CAMPAIGN, lookback_days=1)

@@ -1,18 +1,19 @@
 """Creating the unified tables and keeping them up to date."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.errors import NoSourcesError, TableStateError
+from adweave.errors import NoSourcesError, SettingsError, TableStateError
 from adweave.operators.columns import with_audit_columns
 from adweave.operators.incremental import find_cutoff, loaded_since
+from adweave.plans.repairs import apply_repairs
 from adweave.plans.unify import decode, rates_in_use, report_rows, table_rows
-from adweave.reports import RUNTIME, SOURCE, Report
+from adweave.reports import RUNTIME, SOURCE, Encoding, Report
 from adweave.settings import Run, Settings
 from adweave.sinks import TargetSchema
 from adweave.sinks.merging import keep_greatest
@@ -43,6 +44,7 @@ def refresh(
     rates: DataFrame | None = None,
     settings: Settings = Settings(),
     run: Run | None = None,
+    repairs: Mapping[str, DataFrame] | None = None,
 ) -> list[RefreshResult]:
     """Bring every enabled report's table up to date, with one row for each key.
 
@@ -52,11 +54,18 @@ def refresh(
 
     A run that was interrupted while writing is finished first. If this is that same run started
     again, there is nothing more to do for that table.
+
+    `repairs` maps the names of JSON reports to repairs as `replay_quarantine` takes them. Rows that they
+    make valid count like any other. Without them, a replayed row within the lookback is rejected again,
+    and an older version can take its place.
     """
-    run = run or Run()
+    run, repairs = run or Run(), repairs or {}
+    repairable = [report.name for report in settings.enabled_reports() if report.encoding is Encoding.JSON]
+    if unusable := set(repairs).difference(repairable):
+        raise SettingsError(f"Repairs apply only to enabled reports in JSON encoding, not to {sorted(unusable)}.")
     rates = rates_in_use(rates, settings)
     inputs = [(report, warehouse.read(report, settings)) for report in settings.enabled_reports()]
-    return [_refresh_table(report, raw, target, rates, settings, run) for report, raw in inputs]
+    return [_refresh_table(report, raw, target, rates, settings, run, repairs) for report, raw in inputs]
 
 
 def export(
@@ -114,7 +123,13 @@ def backfill(
 
 
 def _refresh_table(
-    report: Report, raw: DataFrame, target: TargetSchema, rates: DataFrame | None, settings: Settings, run: Run
+    report: Report,
+    raw: DataFrame,
+    target: TargetSchema,
+    rates: DataFrame | None,
+    settings: Settings,
+    run: Run,
+    repairs: Mapping[str, DataFrame],
 ) -> RefreshResult:
     table = target.table(report)
     finished = table.recover()
@@ -127,7 +142,7 @@ def _refresh_table(
         raw, write = loaded_since(raw, cutoff), table.upsert
     else:
         cutoff, write = None, table.replace
-    with _screened(raw, report, target, run) as records:
+    with _screened(raw, report, target, run, repairs.get(report.name)) as records:
         rows = with_audit_columns(table_rows(records, report, rates), run)
         result = RefreshResult(report.name, cutoff, write(rows, {"run": run.label, "cutoff": cutoff}))
     log.info("Run %s wrote %d rows to %s (cutoff: %s)", run.id, result.rows, table.location.path, cutoff)
@@ -135,10 +150,15 @@ def _refresh_table(
 
 
 @contextmanager
-def _screened(raw: DataFrame, report: Report, target: TargetSchema, run: Run) -> Iterator[DataFrame]:
-    """The usable records of `raw`, for the duration of the block. Rejected rows go to the quarantine."""
+def _screened(
+    raw: DataFrame, report: Report, target: TargetSchema, run: Run, repairs: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The usable and the repaired records of `raw`, for the duration of the block. The rest go to the quarantine."""
     with work_folder(raw.sparkSession) as folder:
         records, rejected = decode(raw, report, folder)
+        if repairs is not None:
+            released, rejected = apply_repairs(rejected, repairs, report, folder)
+            records = records.unionByName(released)
         if rejected is not None:
             target.quarantine(report).add_run(rejected, run.label)
         yield records

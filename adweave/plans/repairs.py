@@ -1,4 +1,4 @@
-"""Applying handed-in repairs to quarantined JSON rows, and releasing those that are then valid."""
+"""Applying handed-in repairs to rejected JSON rows, and releasing those that are then valid."""
 
 import logging
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from adweave.settings import Run, Settings
 from adweave.sinks import TargetSchema
 from adweave.sinks.merging import keep_greatest
 from adweave.sources import Warehouse
-from adweave.storage import work_folder
+from adweave.storage import WorkFolder, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,15 +59,13 @@ def replay_quarantine(
 
     with work_folder(warehouse.spark) as folder:
         held = quarantine.read()
-        tagged = _repaired(held, repairs, report).join(sources.tables.select(SOURCE, "brand", "store"), SOURCE, "left")
-        checked = folder.keep(check_records(tagged, report))
-        is_released = F.col("is_repaired") & F.col(FAULTS).isNull() & F.col("brand").isNotNull()
-        released, remaining = checked.where(is_released), checked.where(~is_released).select("delivered.*")
+        tagged = held.join(sources.tables.select(SOURCE, "brand", "store"), SOURCE, "left")
+        released, remaining = apply_repairs(tagged, repairs, report, folder)
         counts = released.count(), remaining.count()
         if sum(counts) != held.count():
             raise TableStateError(f"Released and remaining rows {counts} do not add up to {quarantine.location.path}.")
 
-        records = good_records(released).drop("delivered", "is_repaired", quarantine.partition_by)
+        records = released.drop(quarantine.partition_by)
         written = keep_greatest(table, with_audit_columns(table_rows(records, report, rates), run or Run()))
         if counts[0]:
             quarantine.replace(remaining)
@@ -75,6 +73,19 @@ def replay_quarantine(
     return ReplayResult(report.name, *counts, written)
 
 
+def apply_repairs(
+    rejected: DataFrame, repairs: DataFrame, report: Report, folder: WorkFolder
+) -> tuple[DataFrame, DataFrame]:
+    """Split rejected rows into the typed records that `repairs` release, and the other rows as they were delivered.
+
+    A row without a `brand` belongs to no listed source, and is not released.
+    """
+    checked = folder.keep(check_records(_repaired(rejected, repairs, report), report))
+    is_released = F.col("is_repaired") & F.col(FAULTS).isNull() & F.col("brand").isNotNull()
+    released = good_records(checked.where(is_released)).drop("delivered", "is_repaired")
+    return released, checked.where(~is_released).select("delivered.*")
+
+
 def _repaired(held: DataFrame, repairs: DataFrame, report: Report) -> DataFrame:
     """Each held row with its latest repairs applied, whether it `is_repaired`, and itself as `delivered`."""
 

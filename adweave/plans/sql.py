@@ -335,6 +335,11 @@ WITH repaired AS MATERIALIZED ({_REPAIRED}),
 {JSON_PRODUCTS.improved("built", "released")}
 """
 
+SHOPPING_REFRESH_WITH_REPAIRS = f"""
+WITH repaired AS MATERIALIZED ({_REPAIRED})
+FROM ({replace(JSON_PRODUCTS, flat=f"{FLAT_JSON_PRODUCTS} UNION ALL {_RELEASED}").refreshed()})
+"""
+
 CAMPAIGN_REFRESH_LATE_RATES = f"""
 SELECT {CAMPAIGN_KEY}, currency_code, exchange_currency_rate, exchange_currency_code, _loader_batch_runtime, _run_id
 FROM ({CAMPAIGNS.refreshed(first_rates="(FROM exchange_rates WHERE date < DATE '2024-02-15')")})

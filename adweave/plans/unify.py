@@ -61,7 +61,7 @@ def decode(raw: DataFrame, report: Report, folder: WorkFolder) -> tuple[DataFram
     if report.encoding is Encoding.TYPED:
         return raw, None
     checked = folder.keep(without_good_text(check_records(raw, report)))
-    return good_records(checked), rejected_rows(checked).drop("brand", "store")
+    return good_records(checked), rejected_rows(checked)
 
 
 def usable_records(raw: DataFrame, report: Report, quarantine: Quarantine | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from adweave import (
     replay_quarantine,
 )
 from adweave.cli import main
-from adweave.errors import NoSourcesError, TableStateError
+from adweave.errors import NoSourcesError, SettingsError, TableStateError
 from adweave.plans.presets import settings_for
 from tests.rows import as_json, bag, campaign_row, day, repair_of, shopping_row, stored_files
 
@@ -77,6 +77,26 @@ def test_a_replay_releases_exactly_the_rows_that_repairs_make_valid(warehouse_of
     assert '"released": 0, "remaining": 3' in capsys.readouterr().out and stored_files(target.location) == files
 
 
+def test_a_refresh_that_is_given_the_repairs_does_not_undo_a_replay(warehouse_of, target, tmp_path):
+    mended, hopeless = (as_json(shopping_row(item=item, loaded=2), metrics="[{") for item in ("mended", "hopeless"))
+    warehouse = warehouse_of(
+        shopping_raw_json=[as_json(shopping_row(item="mended", loaded=1)), mended, hopeless],
+        shopping_json_repairs=[repair_of(1, mended, "metrics", '[{"clicks": 7}]')],
+    )
+    settings, repairs = settings_for(SHOPPING_JSON, currency_conversion=False), warehouse.table("shopping_json_repairs")
+    refresh(warehouse, target, None, settings, Run("first"))
+    replay_quarantine(warehouse, target, SHOPPING_JSON, repairs, None, settings, Run("replay"))
+
+    folders = [f"--stacked={warehouse.folder}", f"--target-root={tmp_path / 'target'}"]
+    options = ["--disable=campaign", "--source-catalog=vault", "--encoding=json", "--no-currency-conversion"]
+    handed_in = ["--repairs", "shopping", f"{warehouse.folder}/shopping_json_repairs.parquet"]
+    assert main(["refresh", *folders, *options, *handed_in, "--run-id=next"]) == 0
+    assert bag(target.table(SHOPPING_JSON).read(), "product_item_id", "clicks", "_run_id") == {("mended", 7, "next"): 1}
+    assert bag(target.quarantine(SHOPPING_JSON).read(), "segments") == {(hopeless["segments"],): 1}
+    with pytest.raises(SettingsError, match="campaign"):
+        refresh(warehouse, target, None, settings, repairs={"campaign": repairs})
+
+
 @pytest.mark.parametrize("job", [refresh, export])
 def test_amounts_and_times_are_converted_only_on_request(warehouse_of, target, job):
     rows = [campaign_row(campaign_id=1, currency="CAD", _loader_batch_runtime=1)]
