@@ -4,20 +4,24 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns that they were given, whatever their names, and an empty
 table passes through all of them.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///prepared
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.errors import TableStateError
 from adweave.llm.decontamination import uncontaminated_documents
 from adweave.llm.quality_rules import passing_documents
 from adweave.llm.queries import encoded_with_digests, read_table
 from adweave.llm.repeats import without_repeats
 from adweave.llm.simhash import one_per_group
-from adweave.storage import materialize, work_folder
+from adweave.storage import Location, WorkFolder, materialize, work_folder
+
+log = logging.getLogger(__name__)
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,13 +74,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """`run`, keeping each stage's result in a folder of its name in `output`.
+
+    A result appears whole or not at all, and a stage that has one is skipped, so a job that was stopped
+    goes on where it was. An `output` that was begun from another input folder is refused.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Location(spark, output)
+    origin, tables = folder / "input.txt", Location(spark, sf_dir).path
+    if not origin.exists():
+        origin.write_text(tables)
+    if origin.read_text() != tables:
+        raise TableStateError(f"{folder.path} holds results for {origin.read_text()}. Choose a new folder.")
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            with WorkFolder(folder) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.move_to(folder / name)
+        docs = spark.read.parquet((folder / name).literal_path)
+        log.info("%d documents are left after %s", docs.count(), name)
+    return docs
+
+
 def main() -> None:
     """Run the pipeline on the session that `spark-submit` configures."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("output", help="the folder for each stage's result; name it again to resume a stopped job")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.tables).write.parquet(arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_resumably(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":

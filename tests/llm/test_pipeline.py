@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from adweave.errors import TableStateError
 from adweave.llm.byte_bpe import BytePairCodec, decode_ids
 from adweave.llm.chat import chat_windows
 from adweave.llm.licenses import with_licenses
@@ -47,6 +48,23 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, number, kept):
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") < 0, "stopped on purpose").isNull())
+
+    def resume(first, second, tables):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_resumably(spark, tables, str(tmp_path / "output"))
+
+    tables = write_corpus(spark, tmp_path, [(1, prose(1, 200)), (2, "too short")])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        resume(corpus_pipeline.drop_junk, broken, tables)
+    assert [entry.name for entry in (tmp_path / "output").iterdir() if entry.is_dir()] == ["first"]
+    assert bag(resume(broken, corpus_pipeline.encode, tables).select("doc_id")) == bag([(1,)])
+    with pytest.raises(TableStateError, match="Choose a new folder"):
+        resume(broken, broken, write_corpus(spark, tmp_path / "other", []))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 
