@@ -9,7 +9,7 @@ Spark counts the terms, builds the counterfactuals and scores the corpus with it
 the fit is local, on at most `max_examples` rows and `max_swaps` changes of at most `max_terms` terms each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.errors import SettingsError
+from adweave.llm.arrays import lists, offsets_of
 from adweave.llm.columns import constant, let, whole_text
+from adweave.llm.tasks import map_batches
 from adweave.llm.training import prior_log_odds, sigmoid
 from adweave.storage import work_folder
 
 STEM_LETTERS = (4, 6)
+MOST_TERMS = 1 << 15
 
 _LETTER = r"\p{L}\p{M}\p{N}"
 
@@ -58,6 +62,10 @@ class ToxicityTraining:
     max_swaps: int = 100_000
     sweeps: int = 60
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_terms <= MOST_TERMS:
+            raise SettingsError(f"A toxicity model holds at most {MOST_TERMS} terms.")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,13 +87,14 @@ def fit_toxicity(examples: DataFrame, training: ToxicityTraining = ToxicityTrain
         examples = folder.keep(examples.select("text", "label"))
         strengths = _telling_terms(examples, training.max_terms)
         terms = list(strengths)
-        table = examples.select("label", _terms_in(F.col("text"), terms).alias("terms")).toArrow()
+        table = _labelled_terms(examples, terms)
         swaps = _swap_effects(counterfactuals(examples, training.identity_terms), terms, training.max_swaps)
 
+    lost, gained = (_numbered(swaps[side].combine_chunks(), terms) for side in ("lost", "gained"))
     bias, weights = _descend(
         labels=table["label"].to_numpy(),
-        holders=_rows_by_term(table["terms"], terms),
-        swaps=list(zip(_rows_by_term(swaps["lost"], terms), _rows_by_term(swaps["gained"], terms), strict=True)),
+        holders=_rows_by_term(table["terms"].combine_chunks(), len(terms)),
+        swaps=list(zip(_rows_by_term(lost, len(terms)), _rows_by_term(gained, len(terms)), strict=True)),
         swap_penalties=training.pairing * len(table) * swaps["share"].to_numpy(),
         precisions=training.shrinkage / np.array(list(strengths.values())),
         sweeps=training.sweeps,
@@ -157,12 +166,27 @@ def _swap_effects(pairs: DataFrame, terms: list[str], count: int) -> pa.Table:
     return table.append_column("share", pa.array(counts / max(counts.sum(), 1)))
 
 
-def _rows_by_term(held: pa.ChunkedArray, terms: list[str]) -> list[np.ndarray]:
-    """For each term, the rows whose list holds it."""
-    held = held.combine_chunks()
-    numbers = pc.index_in(held.flatten(), pa.array(terms, held.type.value_type)).to_numpy()
+def _labelled_terms(examples: DataFrame, terms: list[str]) -> pa.Table:
+    """Each example's `label` and `terms`. The executors number those, so that each takes two bytes."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return ([batch["label"], _numbered(batch["terms"], terms)] for batch in batches)
+
+    held = examples.select("label", _terms_in(F.col("text"), terms).alias("terms"))
+    return map_batches(held, number, "label byte, terms array<short>").toArrow()
+
+
+def _numbered(held: pa.ListArray, terms: list[str]) -> pa.ListArray:
+    """Lists of terms as lists of their places in `terms`. A null list is empty."""
+    numbers = pc.index_in(held.flatten(), pa.array(terms, held.type.value_type))
+    return lists(offsets_of(held.value_lengths().fill_null(0).to_numpy()), numbers.cast(pa.int16()))
+
+
+def _rows_by_term(held: pa.ListArray, count: int) -> list[np.ndarray]:
+    """For each of `count` numbered terms, the rows whose list holds it."""
+    numbers = held.flatten().to_numpy()
     rows = held.value_parent_indices().to_numpy()[np.argsort(numbers, kind="stable")]
-    return np.split(rows, np.cumsum(np.bincount(numbers, minlength=len(terms))))[:-1]
+    return np.split(rows, np.cumsum(np.bincount(numbers, minlength=count)))[:-1]
 
 
 def _descend(
