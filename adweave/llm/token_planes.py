@@ -33,6 +33,8 @@ from adweave.operators.broadcasts import broadcast_if_small
 from adweave.storage import Location
 
 ROW_GROUP_BYTES = 16 << 20
+# Encoding takes dozens of times a text's size in arrays, and a reused Python worker keeps what it once took.
+ENCODED_AT_ONCE = 256 << 10
 
 # `position` and `doc_offsets` count ids from the start of the shard.
 _CHUNK = "position long, n_ids int, n_bytes long, doc_ids array<long>, doc_offsets array<long>, planes array<binary>"
@@ -88,11 +90,12 @@ def write_token_planes(
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         shard = _Shard(layout)
-        for texts, (doc_ids,) in text_batches(batches):
+        for texts, (doc_ids,) in text_batches(batches, ENCODED_AT_ONCE):
             ids, offsets = shared.value.encode(texts)
             shard.add(doc_ids, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
             yield from shard.take_chunks(at_least=layout.block_ids)
         yield from shard.take_chunks(at_least=1)
+        pa.default_memory_pool().release_unused()
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select(text_bytes().alias("text"), F.col("doc_id").cast("long"))

@@ -1,6 +1,8 @@
 import string
+import tracemalloc
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from adweave.errors import SettingsError, TableStateError
-from adweave.llm import queries
+from adweave.llm import queries, token_planes
 from adweave.llm.arrays import Texts
 from adweave.llm.piece_cache import PieceCache
 from adweave.llm.token_planes import PlaneLayout, TokenStore, write_token_planes
@@ -111,3 +113,19 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_rows, library):
     starts = accumulate((len(packed) // 4 for packed in ids.values()), initial=0)
     expected = [(i, start, len(packed) // 4, zlib.crc32(packed)) for (i, packed), start in zip(ids.items(), starts)]
     assert bag(queries.stored_token_ids(spark, sample_dir)) == bag(expected)
+
+
+def test_a_task_encodes_a_large_shard_in_little_memory(spark, tokenizer, tmp_path, monkeypatch):
+    tasks = Mock(wraps=token_planes.map_batches)
+    monkeypatch.setattr(token_planes, "map_batches", tasks)
+    write_token_planes(documents(spark, [(0, "word")]), str(tmp_path / "store"), tokenizer, 1)
+    write_shard = tasks.call_args.args[1]
+    shard = pa.record_batch({"text": [prose(0, 2000).encode()] * 400, "doc_id": range(400)})
+    list(write_shard([shard[:1]]))
+
+    tracemalloc.start()
+    try:
+        assert len(list(write_shard([shard]))) > 1
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
