@@ -5,16 +5,48 @@ one task of a shuffle should get. That bounds their number, so one row for each
 their own rows need not be shuffled at all. The sample only picks a key's route. Results are the same on either.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.operators.keys import join_on, per_key
+from adweave.operators.keys import join_on, key_hash_column, per_key, with_key_hash
 
 SAMPLE_FRACTION = 0.002
 MIN_SAMPLED_ROWS = 10
 HOT_KEYS_PER_TASK = 4
+ROWS_PER_TASK = 250_000
+
+
+@dataclass(frozen=True)
+class KeyProfile:
+    """How to bring the rows of each key together, as `profile_keys` finds it.
+
+    Attributes:
+        key: The key's columns.
+        is_hot: A condition that holds for the hot keys, or None if there are none.
+        route: A hash that the keys of a group share, unless the group is hot.
+        tasks: How many tasks of `ROWS_PER_TASK` the rows fill.
+    """
+
+    key: Sequence[str]
+    is_hot: Column | None
+    route: Column
+    tasks: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Prepare `rows` for windows `per_key`, by adding the `key_hash_column`.
+
+        Left to itself, Spark finds first ranks by sorting each input split before the shuffle, and a split
+        of Parquet can unpack to gigabytes. So rows that fill several tasks are shuffled first and sorted
+        in shares of a fixed size. A group's rows repeat the same names, and compress well if they stay together.
+        """
+        if self.tasks <= 1:
+            return with_key_hash(rows, self.key)
+        tasks, route = max(self.tasks, rows.sparkSession.sparkContext.defaultParallelism), key_hash_column(self.key)
+        return rows.withColumn(route, self.route).repartition(tasks, route)
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
@@ -27,14 +59,26 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], sample: DataFrame | None
 
     Where `rows` are costly to derive, pass as `sample` those derived from a `sample_of` their input.
     """
-    key_hash = F.xxhash64(*key)
-    most = HOT_KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = (sample_of(rows) if sample is None else sample).select(key_hash.alias("key_hash"))
-    counts = sampled.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    frequent = dict(counts.orderBy(F.desc("count")).take(most + 1))
-    sample_size = frequent.pop(None, 0)
-    hot_hashes = [value for value, count in frequent.items() if count * most > sample_size]
-    return key_hash.isin(hot_hashes) if hot_hashes else None
+    return profile_keys(sample_of(rows) if sample is None else sample, key).is_hot
+
+
+def profile_keys(sample: DataFrame, key: Sequence[str], group: Sequence[str] = ()) -> KeyProfile:
+    """Estimate from a `sample_of` some rows how many they are, and which keys and groups of keys are hot.
+
+    Keys form a group if they agree in those of their columns that are among `group`.
+    """
+    key_hash, group_hash = F.xxhash64(*key), F.xxhash64(*([column for column in key if column in group] or key))
+    most = HOT_KEYS_PER_TASK * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = sample.select(group_hash.alias("group_hash"), key_hash.alias("key_hash"))
+    counts = sampled.rollup("group_hash", "key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    frequent = counts.orderBy(F.desc("count")).take(2 * most + 1)
+    sample_size = frequent[0]["count"] if frequent else 0
+    hot = [row for row in frequent if row.group_hash is not None and row["count"] * most > sample_size]
+    hot_keys = [row.key_hash for row in hot if row.key_hash is not None]
+    hot_groups = [row.group_hash for row in hot if row.key_hash is None]
+    route = F.when(group_hash.isin(hot_groups), key_hash).otherwise(group_hash) if hot_groups else group_hash
+    tasks = math.ceil(sample_size / SAMPLE_FRACTION / ROWS_PER_TASK)
+    return KeyProfile(key, key_hash.isin(hot_keys) if hot_keys else None, route, tasks)
 
 
 def with_group_figures(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from adweave.operators.broadcasts import broadcast_if_small
 from adweave.operators.keys import join_on, key_hash_column, per_key
-from adweave.operators.skew import find_hot_keys
-from adweave.reports import AUDIT_COLUMNS, BATCH_ID, CONVERTED_COLUMNS, LOCAL_LOADED_AT, OFFSET_MINUTES, RUNTIME
+from adweave.operators.skew import find_hot_keys, profile_keys, sample_of
+from adweave.reports import (
+    AUDIT_COLUMNS,
+    BATCH_ID,
+    CONVERTED_COLUMNS,
+    LOCAL_LOADED_AT,
+    OFFSET_MINUTES,
+    OWNER_IDS,
+    RUNTIME,
+)
 from adweave.storage import materialize
 
 _RANK = "_rank"
@@ -23,15 +31,17 @@ def newest_versions(
     """Keep every row that has its key's greatest runtime. Ties and exact repeats all stay.
 
     Because ties stay, no map-side step can shrink a hot key. Such keys are not shuffled at all:
-    their greatest runtimes are broadcast to where their rows lie. `sample` is for `find_hot_keys`,
+    their greatest runtimes are broadcast to where their rows lie. `sample` is for `profile_keys`,
     and `narrow` may hold the same keys and runtimes as `rows` in a form that is cheaper to read.
     """
-    is_hot = find_hot_keys(rows, key, sample)
+    profile = profile_keys(sample_of(rows) if sample is None else sample, key, OWNER_IDS)
+    is_hot = profile.is_hot
+    dealt = profile.deal(rows if is_hot is None else rows.where(~is_hot))
+    newest = _first_rank(dealt, _version_rank(key, dealt.columns)).drop(key_hash_column(key))
     if is_hot is None:
-        return _first_rank(rows, _version_rank(key))
+        return newest
     greatest = (rows if narrow is None else narrow).where(is_hot).groupBy(*key).agg(F.max(RUNTIME).alias(RUNTIME))
-    hot = join_on(rows, F.broadcast(greatest), [*key, RUNTIME], "semi")
-    return _first_rank(rows.where(~is_hot), _version_rank(key)).unionByName(hot)
+    return newest.unionByName(join_on(rows, F.broadcast(greatest), [*key, RUNTIME], "semi"))
 
 
 def with_version_rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,6 +67,17 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _first_rank(rows, F.row_number().over(per_key(key, rows.columns).orderBy(*precedence(rows.columns, key))))
 
 
+def greatest_versions(rows: DataFrame, key: Sequence[str], sample: DataFrame) -> DataFrame:
+    """`one_per_key` for a whole load history, in tasks of bounded size. The result has the `key_hash_column`.
+
+    Only hot keys are thinned out before the shuffle. `sample` is for `profile_keys`.
+    """
+    profile = profile_keys(sample, key, OWNER_IDS)
+    if profile.tasks > 1 and profile.is_hot is not None:
+        rows = rows.where(~profile.is_hot).unionByName(one_per_key(rows.where(profile.is_hot), key))
+    return one_per_key(profile.deal(rows), key)
+
+
 def precedence(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
     """The order that puts a key's greatest row first: by runtime, batch, then the other columns by name.
 
@@ -72,5 +93,5 @@ def _first_rank(rows: DataFrame, rank: Column) -> DataFrame:
     return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def _version_rank(key: Sequence[str]) -> Column:
-    return F.dense_rank().over(per_key(key).orderBy(F.desc_nulls_last(RUNTIME)))
+def _version_rank(key: Sequence[str], columns: Sequence[str] = ()) -> Column:
+    return F.dense_rank().over(per_key(key, columns).orderBy(F.desc_nulls_last(RUNTIME)))

@@ -14,12 +14,11 @@ from adweave.functions.datetimes import wall_clock_from_millis
 from adweave.functions.numbers import from_micros
 from adweave.operators.columns import with_defaults
 from adweave.operators.json_records import check_records, good_records, rejected_rows, without_good_text
-from adweave.operators.keys import with_key_hash
 from adweave.operators.rates import RATE_TABLE_COLUMNS, attach_rates, one_rate_per_day, with_converted_amounts
 from adweave.operators.skew import sample_of
 from adweave.operators.timezones import with_local_times
 from adweave.operators.unnest import project_fields, unnest
-from adweave.operators.versions import newest_versions, one_per_key
+from adweave.operators.versions import greatest_versions, newest_versions
 from adweave.reports import (
     AUDIT_COLUMNS,
     CONVERTED_COLUMNS,
@@ -113,9 +112,16 @@ def keyed_rows(records: DataFrame, report: Report, rates: DataFrame | None) -> D
 
 def table_rows(records: DataFrame, report: Report, rates: DataFrame | None) -> DataFrame:
     """The `keyed_rows` with their key's hash, by which a table can check the key without a shuffle."""
-    rows = with_defaults(flatten(_with_offsets(records, report).drop(SOURCE, LANDED_AT), report), report.null_defaults)
+    records = _with_offsets(records, report).drop(SOURCE, LANDED_AT)
+    rows = with_defaults(flatten(records, report), report.null_defaults)
     daily_rates = None if rates is None else one_rate_per_day(rates)
-    return _finished(one_per_key(with_key_hash(rows, report.key), report.key), report, daily_rates)
+    return _finished(greatest_versions(rows, report.key, sampled_keys(records, report)), report, daily_rates)
+
+
+def sampled_keys(records: DataFrame, report: Report) -> DataFrame:
+    """A `sample_of` the records in which only the key's fields are flattened, with their null defaults."""
+    defaults = {column: value for column, value in report.null_defaults.items() if column in report.key}
+    return with_defaults(flatten(sample_of(records), report.narrowed(report.key)), defaults)
 
 
 def _with_offsets(rows: DataFrame, report: Report) -> DataFrame:

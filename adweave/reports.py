@@ -19,6 +19,7 @@ LOCAL_LOADED_AT = "local_loaded_at"
 LOADER_COLUMNS = (USER_ID, RUNTIME, BATCH_ID)
 AUDIT_COLUMNS = ("_last_updated", "_run_id")
 CONVERTED_COLUMNS = ("converted_cost", "converted_value")
+OWNER_IDS = ("campaign_id", "ad_group_id")
 METRICS = ("clicks", "impressions", "cost_micros", "conversions", "conversions_value")
 
 TEXT, INTEGER, NUMBER, DATE = T.StringType(), T.LongType(), T.DoubleType(), T.DateType()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,7 +25,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MAX_WRITERS_OF_SMALL_CHANGE = 32
+MAX_ROWS_OF_SMALL_CHANGE = 250_000
+# A writer sorts its rows unpacked, at ten to thirty times their size in Parquet.
+ROWS_PER_WRITER = 500_000
 
 _LAYOUT = "_layout.json"
 _MANIFEST = "_manifest.json"
@@ -142,7 +146,7 @@ class PartitionedTable:
             if counts:
                 losing = self._partitions_left_by(incoming, counts)
                 stored = self.read([*counts, *losing])
-                staying = stage.keep(join_on(stored, incoming.select(*self.key), self.key, "anti"))
+                staying = stage.keep(self._not_replaced(stored, incoming, sum(counts.values())))
                 emptied = [losing[gone] for gone in losing.keys() - self.partitions_of(staying)] if losing else []
                 note = {**(note or {}), "rows": sum(counts.values())}
                 self._commit(stage, whole_table=False, note=note, emptied=emptied)
@@ -214,7 +218,7 @@ class PartitionedTable:
     def _check_key(self, rows: DataFrame) -> DataFrame:
         """The same rows, whose computation fails if a key occurs twice.
 
-        Rows that `one_per_key` has partitioned by their `with_key_hash` column are not shuffled again.
+        Rows that `one_per_key` has partitioned by their `key_hash_column` are not shuffled again.
         """
         if not self.key:
             return rows
@@ -222,6 +226,20 @@ class PartitionedTable:
         counted = rows.withColumn("_copies", F.count("*").over(per_key(self.key, rows.columns)))
         return counted.where(F.assert_true(F.col("_copies") == 1, F.concat(F.lit(_REPEATED_KEY), example)).isNull())
 
+    def _not_replaced(self, stored: DataFrame, incoming: DataFrame, incoming_count: int) -> DataFrame:
+        """The stored rows whose keys are not among the incoming ones.
+
+        Too many keys for a broadcast are met in ranges of the table's own order. A join would scatter
+        the stored rows, which then compress far worse in this shuffle and the next.
+        """
+        keys = incoming.select(*self.key)
+        if incoming_count <= MAX_ROWS_OF_SMALL_CHANGE:
+            return join_on(stored, keys, self.key, "anti")
+        order = [column for column in self._order() if column in self.key]
+        both = stored.unionByName(keys.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+        rivals = F.count("_incoming").over(Window.partitionBy(*order))
+        return both.repartitionByRange(*order).withColumn("_rivals", rivals).where("_rivals = 0").select(stored.columns)
+
     def _partitions_left_by(self, incoming: DataFrame, receiving: Collection[Partition]) -> dict[Partition, str]:
         """The partitions that lose rows to `incoming` and receive none, with the names of their folders."""
         if self.partition_by in self.key:
@@ -278,19 +296,22 @@ class PartitionedTable:
             raise TableStateError(f"Finish the write in {stage.path} with the settings that it was started with.")
         rows = self.spark.read.schema(self.schema).parquet(stage.literal_path, recursiveFileLookup=True)
         few = min(self.spark.sparkContext.defaultParallelism, MAX_WRITERS_OF_SMALL_CHANGE)
-        writers = max(few, stage.size() // TARGET_FILE_BYTES)
+        writers = max(few, stage.size() // TARGET_FILE_BYTES, math.ceil(rows.count() / ROWS_PER_WRITER))
         self._overwrite(self._clustered(rows, writers, F.col("_metadata.row_index")), manifest["whole_table"])
         for name in manifest["emptied"]:
             self._no_rows().drop(self.partition_by).write.parquet((self.location / name).path, mode="overwrite")
         self._record_layout(self.location)
 
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([self.partition_by, *self.cluster_by, *self.key]))
+
     def _clustered(self, rows: DataFrame, writers: int | None, origin: Column) -> DataFrame:
         """Cut the rows into equal, sorted ranges, so that a large day or campaign spans several files.
 
         The rest of the key, or else a row's `origin`, splits a range of equal cluster values. Both
         stay the same when a task is retried.
         """
-        order = list(dict.fromkeys([self.partition_by, *self.cluster_by, *self.key]))
+        order = self._order()
         ranges = order if self.key else [*order, "_origin"]
         rows = self._in_folders(rows.withColumn("_origin", origin))
         dealt = rows.repartitionByRange(writers, *ranges) if writers else rows.repartitionByRange(*ranges)
