@@ -22,6 +22,7 @@ EXACT_QUERIES = [
     "shopping_refresh_standardised",
     "shopping_source_backfill",
     "shopping_incremental_refresh",
+    "shopping_report",
     "campaign_refresh_partition_override",
 ]
 ESTIMATES = [
