@@ -23,6 +23,7 @@ EXACT_QUERIES = [
     "shopping_source_backfill",
     "shopping_incremental_refresh",
     "shopping_report",
+    "shopping_report_custom_settings",
     "campaign_refresh_partition_override",
 ]
 ESTIMATES = [
