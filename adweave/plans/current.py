@@ -4,13 +4,16 @@ The unified tables keep a row for each name a campaign had and can keep one for
 them up counts renames and overlapping sources twice. These rows can be added up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import finite
 from adweave.operators.columns import with_defaults
-from adweave.operators.versions import one_per_key
-from adweave.plans.unify import flatten, usable_records
+from adweave.operators.keys import key_hash_column
+from adweave.operators.versions import greatest_versions
+from adweave.plans.unify import flatten, sampled_keys, usable_records
 from adweave.reports import BATCH_ID, CAMPAIGN, METRICS, RUNTIME, SHOPPING, Encoding, Report
 from adweave.settings import Settings
 from adweave.sinks import Quarantine
@@ -31,23 +34,25 @@ def current_campaigns(
     warehouse: Warehouse, settings: Settings = Settings(), quarantine: Quarantine | None = None
 ) -> DataFrame:
     """The greatest fetch of each campaign and day, across all sources and names."""
-    return one_per_key(campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings, quarantine)), CAMPAIGN_DAY)
+    rows, sample = _rows_and_sample(warehouse, CAMPAIGN_INPUT, settings, quarantine)
+    return _greatest(campaign_fetches(rows), CAMPAIGN_DAY, sample)
 
 
 def campaign_versions(
     warehouse: Warehouse, settings: Settings = Settings(), quarantine: Quarantine | None = None
 ) -> DataFrame:
     """What each load reported for each campaign and day: one row for every known runtime."""
-    fetches = campaign_fetches(flat_rows(warehouse, CAMPAIGN_INPUT, settings, quarantine))
-    return one_per_key(fetches.where(F.col(RUNTIME).isNotNull()), [*CAMPAIGN_DAY, RUNTIME])
+    rows, sample = _rows_and_sample(warehouse, CAMPAIGN_INPUT, settings, quarantine)
+    return _greatest(campaign_fetches(rows).where(F.col(RUNTIME).isNotNull()), [*CAMPAIGN_DAY, RUNTIME], sample)
 
 
 def current_products(
     warehouse: Warehouse, settings: Settings = Settings(), quarantine: Quarantine | None = None
 ) -> DataFrame:
     """The greatest fetch of each key of the shopping report, across all sources."""
-    rows = with_defaults(_cleaned(flat_rows(warehouse, PRODUCT_INPUT, settings, quarantine)), SHOPPING.null_defaults)
-    return one_per_key(rows.select(*PRODUCT_COLUMNS), SHOPPING.key)
+    rows, sample = _rows_and_sample(warehouse, PRODUCT_INPUT, settings, quarantine)
+    fetches = with_defaults(_cleaned(rows), SHOPPING.null_defaults).select(*PRODUCT_COLUMNS)
+    return _greatest(fetches, SHOPPING.key, sample)
 
 
 def identified_products(warehouse: Warehouse, settings: Settings = Settings()) -> DataFrame:
@@ -63,11 +68,7 @@ def flat_rows(
     Typed sources are read in just those fields. JSON sources are validated in all of theirs, and must
     have numeric ids. Rejected rows go to `quarantine`, or else are counted in the log.
     """
-    report = settings.report(wanted.name).with_numeric_ids()
-    if report.encoding is Encoding.TYPED:
-        report = report.narrowed([field.column for field in wanted.fields])
-    records = usable_records(warehouse.read(report, settings), report, quarantine)
-    return with_types_of(flatten(records, report), wanted)
+    return _rows_and_sample(warehouse, wanted, settings, quarantine)[0]
 
 
 def with_types_of(rows: DataFrame, report: Report) -> DataFrame:
@@ -86,6 +87,21 @@ def attributable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNotNull() & (F.col("campaign_id") != 0))
 
 
+def _rows_and_sample(
+    warehouse: Warehouse, wanted: Report, settings: Settings, quarantine: Quarantine | None
+) -> tuple[DataFrame, DataFrame]:
+    """The `flat_rows`, and the `sampled_keys` of the same records."""
+    report = settings.report(wanted.name).with_numeric_ids()
+    if report.encoding is Encoding.TYPED:
+        report = report.narrowed([field.column for field in wanted.fields])
+    records = usable_records(warehouse.read(report, settings), report, quarantine)
+    return with_types_of(flatten(records, report), wanted), sampled_keys(records, wanted)
+
+
+def _greatest(fetches: DataFrame, key: Sequence[str], sample: DataFrame) -> DataFrame:
+    return greatest_versions(fetches, key, attributable(sample)).drop(key_hash_column(key))
+
+
 def _cleaned(rows: DataFrame) -> DataFrame:
     finite_metrics = {metric: finite(F.col(metric)) for metric in ("conversions", "conversions_value")}
     return attributable(rows).withColumns({**finite_metrics, "channel_type": F.col(_CHANNEL)})

@@ -24,7 +24,9 @@ EXACT_QUERIES = [
     "shopping_incremental_refresh",
     "shopping_report",
     "shopping_report_custom_settings",
+    "shopping_current",
     "campaign_refresh_partition_override",
+    "metric_restatements",
 ]
 ESTIMATES = [
 ]
