@@ -25,6 +25,7 @@ EXACT_QUERIES = [
     "shopping_report",
     "shopping_report_custom_settings",
     "shopping_current",
+    "ad_group_weekly_change",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
