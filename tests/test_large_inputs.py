@@ -26,6 +26,7 @@ EXACT_QUERIES = [
     "shopping_report_custom_settings",
     "shopping_current",
     "ad_group_weekly_change",
+    "campaign_product_overlap",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
