@@ -27,6 +27,7 @@ EXACT_QUERIES = [
     "shopping_current",
     "ad_group_weekly_change",
     "campaign_product_overlap",
+    "product_dimension",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
