@@ -28,6 +28,7 @@ EXACT_QUERIES = [
     "ad_group_weekly_change",
     "campaign_product_overlap",
     "product_dimension",
+    "product_launch_cohorts",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
