@@ -34,6 +34,7 @@ EXACT_QUERIES = [
 ]
 ESTIMATES = [
     "approx_product_reach",
+    "product_segments",
 ]
 
 
