@@ -29,6 +29,7 @@ EXACT_QUERIES = [
     "campaign_product_overlap",
     "product_dimension",
     "product_launch_cohorts",
+    "top_products",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
