@@ -30,6 +30,7 @@ EXACT_QUERIES = [
     "product_dimension",
     "product_launch_cohorts",
     "top_products",
+    "wasted_product_spend",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
