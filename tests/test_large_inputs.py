@@ -31,6 +31,7 @@ EXACT_QUERIES = [
     "product_launch_cohorts",
     "top_products",
     "wasted_product_spend",
+    "product_spend_concentration",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
