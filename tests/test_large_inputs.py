@@ -32,6 +32,7 @@ EXACT_QUERIES = [
     "top_products",
     "wasted_product_spend",
     "product_spend_concentration",
+    "campaign_shopping_reconciliation",
     "campaign_refresh_partition_override",
     "metric_restatements",
 ]
