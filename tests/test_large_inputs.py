@@ -20,6 +20,7 @@ KEY = ["ad_group_id", "item"]
 SCHEMA = "date date, id bigint, note string"
 EXACT_QUERIES = [
     "shopping_refresh_standardised",
+    "shopping_refresh_restart",
     "shopping_source_backfill",
     "shopping_incremental_refresh",
     "shopping_report",
