@@ -17,7 +17,8 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str], column
     """
     old = before.select(*key, F.struct(*columns).alias("old"))
     new = after.select(*key, F.struct(*columns).alias("new"))
-    return join_on(new, old, key, "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    # Both are whole tables. Spark would broadcast one whose files are small, however large it is unpacked.
+    return join_on(new, old.hint("merge"), key, "left").where(~F.col("new").eqNullSafe(F.col("old")))
 
 
 def metric_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

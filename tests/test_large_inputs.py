@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from adweave.operators import skew
 from adweave.operators.versions import greatest_versions, newest_versions
+from adweave.plans.changes import changed_rows
 from adweave.query_index import ready_made_queries
 from adweave.reports import BATCH_ID, RUNTIME
 from adweave.sinks import PartitionedTable
@@ -23,6 +24,7 @@ EXACT_QUERIES = [
     "shopping_refresh_restart",
     "shopping_source_backfill",
     "shopping_incremental_refresh",
+    "shopping_merge_changes",
     "shopping_report",
     "shopping_report_custom_settings",
     "shopping_current",
@@ -140,3 +142,10 @@ def test_rows_that_compress_well_still_get_enough_writers(spark, table, monkeypa
     rows = spark.range(8000).withColumns({"date": F.lit(day(0)), "note": F.lit("")})
     assert table.upsert(rows) == 8000
     assert len(stored_files(table.location)) == 16
+
+
+def test_a_table_is_not_broadcast_to_find_its_changes(spark, plan_of):
+    before, after = (spark.range(size).withColumn("clicks", F.lit(1)) for size in (10, 11))
+    changes = changed_rows(before, after, ["id"], ["clicks"])
+    assert "Broadcast" not in plan_of(changes)
+    assert bag(changes, "id") == {(10,): 1}
