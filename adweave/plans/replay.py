@@ -13,6 +13,7 @@ from adweave.settings import Run, Settings
 from adweave.sinks import PartitionedTable, TargetSchema
 from adweave.sinks.partitions import is_among
 from adweave.sources.warehouse import Sources, Warehouse
+from adweave.storage import Location
 
 
 class WarehouseAsOf(Warehouse):
@@ -81,9 +82,13 @@ class WriteStopped(Exception):
 
 
 class _StoppingTable(PartitionedTable):
-    def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
+    def _staged_rows(self, stage: Location) -> DataFrame:
+        rows = super()._staged_rows(stage)
         days = [day for (day,) in rows.select(self.partition_by).distinct().orderBy(self.partition_by).collect()]
-        super()._overwrite(rows.where(is_among(F.col(self.partition_by), days[len(days) // 2 :])), whole_table)
+        return rows.where(is_among(F.col(self.partition_by), days[len(days) // 2 :]))
+
+    def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
+        super()._overwrite(rows, whole_table)
         raise WriteStopped(self.location.path)
 
 

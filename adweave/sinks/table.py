@@ -294,7 +294,7 @@ class PartitionedTable:
     def _publish(self, stage: Location, manifest: Note) -> None:
         if manifest["layout"] != self._layout():
             raise TableStateError(f"Finish the write in {stage.path} with the settings that it was started with.")
-        rows = self.spark.read.schema(self.schema).parquet(stage.literal_path, recursiveFileLookup=True)
+        rows = self._staged_rows(stage)
         few = min(self.spark.sparkContext.defaultParallelism, MAX_WRITERS_OF_SMALL_CHANGE)
         writers = max(few, stage.size() // TARGET_FILE_BYTES, math.ceil(rows.count() / ROWS_PER_WRITER))
         self._overwrite(self._clustered(rows, writers, F.col("_metadata.row_index")), manifest["whole_table"])
@@ -302,6 +302,9 @@ class PartitionedTable:
             self._no_rows().drop(self.partition_by).write.parquet((self.location / name).path, mode="overwrite")
         self._record_layout(self.location)
 
+    def _staged_rows(self, stage: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(stage.literal_path, recursiveFileLookup=True)
+
     def _order(self) -> list[str]:
         return list(dict.fromkeys([self.partition_by, *self.cluster_by, *self.key]))
 

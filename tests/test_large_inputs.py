@@ -10,12 +10,15 @@ from pyspark.sql import types as T
 from adweave.operators import skew
 from adweave.operators.versions import greatest_versions, newest_versions
 from adweave.plans.changes import changed_rows
+from adweave.plans.presets import FIRST_RUN, SECOND_RUN, settings_for
+from adweave.plans.refresh import refresh
+from adweave.plans.replay import rehearse_restart
 from adweave.query_index import ready_made_queries
-from adweave.reports import BATCH_ID, RUNTIME
+from adweave.reports import BATCH_ID, CAMPAIGN, RUNTIME
 from adweave.sinks import PartitionedTable
 from adweave.storage import Location
 from tests.comparison import assert_matches_sql
-from tests.rows import bag, day, stored_files
+from tests.rows import bag, campaign_row, day, stored_files
 
 KEY = ["ad_group_id", "item"]
 SCHEMA = "date date, id bigint, note string"
@@ -149,3 +152,19 @@ def test_a_table_is_not_broadcast_to_find_its_changes(spark, plan_of):
     changes = changed_rows(before, after, ["id"], ["clicks"])
     assert "Broadcast" not in plan_of(changes)
     assert bag(changes, "id") == {(10,): 1}
+
+
+def test_a_stopped_write_shuffles_only_the_days_that_it_writes(warehouse_of, target, monkeypatch):
+    warehouse = warehouse_of(campaign_raw=[campaign_row(day(number)) for number in range(4)])
+    settings = settings_for(CAMPAIGN, currency_conversion=False)
+    refresh(warehouse, target, None, settings, FIRST_RUN)
+    shuffled, clustered = [], PartitionedTable._clustered
+
+    def recorded(table, rows, *arguments):
+        shuffled.append(rows.count())
+        return clustered(table, rows, *arguments)
+
+    monkeypatch.setattr(PartitionedTable, "_clustered", recorded)
+    rehearse_restart(warehouse, target, None, settings, SECOND_RUN)
+    assert shuffled == [2, 4]
+    assert bag(target.table(CAMPAIGN).read(), "_run_id") == {(SECOND_RUN.id,): 4}
