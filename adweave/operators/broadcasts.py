@@ -20,7 +20,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def broadcaster_for(bound: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """`broadcast_if_small` for any number of tables that are no larger than `bound`, at the cost of one check."""
-    sizes = bound.select(F.octet_length(F.struct("*").cast("string")).alias("size")).limit(BROADCAST_ROWS + 1)
+    return F.broadcast if fits_broadcast(bound) else lambda lookup: lookup
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether `broadcast_if_small` would mark the table."""
+    sizes = lookup.select(F.octet_length(F.struct("*").cast("string")).alias("size")).limit(BROADCAST_ROWS + 1)
     rows, size = sizes.agg(F.count("*"), F.sum("size")).collect()[0]
-    is_small = rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
-    return F.broadcast if is_small else lambda lookup: lookup
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
 from adweave.functions.names import quoted_name
+from adweave.operators.broadcasts import fits_broadcast
 from adweave.operators.keys import join_on, per_key
 from adweave.sinks.partitions import Partition, folder_name, folder_value, is_among, stored_value
 from adweave.storage import Location, WorkFolder
@@ -104,9 +105,18 @@ class PartitionedTable:
         return self.read() if bound is None else self.read().where(F.col(column) >= bound)
 
     def read_rivals(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with `rows`."""
-        partitions = self.partitions_of(rows) if self.partition_by in self.key else None
-        return join_on(self.read(partitions), rows.select(*self.key), self.key, "semi")
+        """The stored rows that share a key with `rows`.
+
+        Too many keys for a broadcast mostly have few cluster values, as in the history of one source.
+        Stored rows with other values are then dropped where they lie, so the join does not shuffle the whole table.
+        """
+        stored = self.read(self.partitions_of(rows) if self.partition_by in self.key else None)
+        shared = [column for column in self.key if column in self.cluster_by and column != self.partition_by]
+        if shared and rows.count() > MAX_ROWS_OF_SMALL_CHANGE:
+            clusters = rows.select(*shared).distinct()
+            if fits_broadcast(clusters):
+                stored = join_on(stored, F.broadcast(clusters), shared, "semi")
+        return join_on(stored, rows.select(*self.key), self.key, "semi")
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which `rows` fall."""

@@ -168,3 +168,14 @@ def test_a_stopped_write_shuffles_only_the_days_that_it_writes(warehouse_of, tar
     rehearse_restart(warehouse, target, None, settings, SECOND_RUN)
     assert shuffled == [2, 4]
     assert bag(target.table(CAMPAIGN).read(), "_run_id") == {(SECOND_RUN.id,): 4}
+
+
+def test_other_clusters_are_not_shuffled_to_find_rivals(spark, table, plan_of, session_settings, monkeypatch):
+    monkeypatch.setattr("adweave.sinks.table.MAX_ROWS_OF_SMALL_CHANGE", 0)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    clustered = PartitionedTable(table.location, table.schema, key=table.schema.names, cluster_by=["date", "id"])
+    shared = [(None, None, None), (day(0), 1, "a")]
+    clustered.replace(spark.createDataFrame([*shared, (day(0), 1, "b"), (day(0), 2, "a")], SCHEMA))
+    rivals = clustered.read_rivals(spark.createDataFrame([*shared, *shared, (day(0), 3, "a")], SCHEMA))
+    assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan_of(rivals))
+    assert bag(rivals) == dict.fromkeys(shared, 1)
