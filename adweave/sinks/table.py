@@ -240,14 +240,16 @@ class PartitionedTable:
         """The stored rows whose keys are not among the incoming ones.
 
         Too many keys for a broadcast are met in ranges of the table's own order. A join would scatter
-        the stored rows, which then compress far worse in this shuffle and the next.
+        the stored rows, which then compress far worse in this shuffle and the next. Within a range the
+        partition column is sorted last, which puts a product's days and their repeated names side by side.
         """
         keys = incoming.select(*self.key)
         if incoming_count <= MAX_ROWS_OF_SMALL_CHANGE:
             return join_on(stored, keys, self.key, "anti")
         order = [column for column in self._order() if column in self.key]
         both = stored.unionByName(keys.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-        rivals = F.count("_incoming").over(Window.partitionBy(*order))
+        partition_last = sorted(order, key=lambda column: column == self.partition_by)
+        rivals = F.count("_incoming").over(Window.partitionBy(*partition_last))
         return both.repartitionByRange(*order).withColumn("_rivals", rivals).where("_rivals = 0").select(stored.columns)
 
     def _partitions_left_by(self, incoming: DataFrame, receiving: Collection[Partition]) -> dict[Partition, str]:

@@ -179,3 +179,10 @@ def test_other_clusters_are_not_shuffled_to_find_rivals(spark, table, plan_of, s
     rivals = clustered.read_rivals(spark.createDataFrame([*shared, *shared, (day(0), 3, "a")], SCHEMA))
     assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan_of(rivals))
     assert bag(rivals) == dict.fromkeys(shared, 1)
+
+
+def test_a_large_merge_puts_the_days_of_an_id_side_by_side(spark, table, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "1"})
+    stored = spark.createDataFrame([(day(number), item, "old") for number in range(3) for item in (1, 2)], SCHEMA)
+    staying = table._not_replaced(stored, spark.createDataFrame([(day(1), 2, "new")], SCHEMA), 1_000_000)
+    assert [row.id for row in staying.collect()] == [1, 1, 1, 2, 2]
