@@ -25,7 +25,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,7 +180,7 @@ class PartitionedTable:
         self._record_layout(self.location)
         spread = self._in_folders(self._conformed(rows)).hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        ordered.write.parquet(self.location.path, mode="append", partitionBy=self.partition_by)
+        self._writer(ordered).parquet(self.location.path, mode="append")
 
     def recover(self) -> Note | None:
         """Finish a write that was ready but got interrupted, and return its note; None if there is none.
@@ -291,7 +291,7 @@ class PartitionedTable:
         """The size is not known yet, so adaptive execution decides how many writers are needed beyond a few."""
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         writers = partitions if partitions <= MAX_WRITERS_OF_SMALL_CHANGE else None
-        self._clustered(rows, writers, F.spark_partition_id()).write.parquet(stage.path, partitionBy=self.partition_by)
+        self._writer(self._clustered(rows, writers, F.spark_partition_id())).parquet(stage.path)
         row_count = self._files(stage).count()
         self._record_layout(stage)
         stage.move_to(self.location)
@@ -333,5 +333,10 @@ class PartitionedTable:
         return dealt.drop("_origin").sortWithinPartitions(*order)
 
     def _overwrite(self, rows: DataFrame, whole_table: bool) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "static" if whole_table else "dynamic")
-        writer.parquet(self.location.path, mode="overwrite", partitionBy=self.partition_by)
+        writer = self._writer(rows).option("partitionOverwriteMode", "static" if whole_table else "dynamic")
+        writer.parquet(self.location.path, mode="overwrite")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Names and titles rarely repeat within a day, so files get Zstandard unless the session names a codec."""
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return rows.write.partitionBy(self.partition_by).option("compression", codec)

@@ -186,3 +186,14 @@ def test_a_large_merge_puts_the_days_of_an_id_side_by_side(spark, table, session
     stored = spark.createDataFrame([(day(number), item, "old") for number in range(3) for item in (1, 2)], SCHEMA)
     staying = table._not_replaced(stored, spark.createDataFrame([(day(1), 2, "new")], SCHEMA), 1_000_000)
     assert [row.id for row in staying.collect()] == [1, 1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("write", ["replace", "upsert", "append"])
+def test_files_get_zstandard_unless_the_session_names_a_codec(spark, table, write):
+    getattr(table, write)(spark.createDataFrame([(day(0), 1, "")], SCHEMA))
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        table.upsert(spark.createDataFrame([(day(1), 1, "")], SCHEMA))
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
+    assert [path.suffixes[-2] for path in sorted(stored_files(table.location))] == [".zstd", ".snappy"]
