@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.llm.byte_bpe import BytePairCodec, encode_texts
+from adweave.llm.columns import total
 from adweave.llm.decontamination import find_contamination
 from adweave.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from adweave.llm.licenses import with_licenses
 from adweave.llm.quality_model import fit_quality, score_quality
 from adweave.llm.quality_rules import is_too_repetitive, is_too_short, with_text_counts, with_verdicts
-from adweave.llm.repeats import remove_repeats
+from adweave.llm.repeats import remove_repeats, remove_repeats_and_mark_passages
 from adweave.llm.simhash import near_duplicate_groups
 from adweave.llm.token_planes import write_token_planes
 from adweave.llm.tokenizer_files import FileTokenizer, tokenizer_file
@@ -97,13 +98,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-    )
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(_removals())
+
+
+def repeated_bytes_and_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`repeated_passages`, and how much of each document is repeated if shorter passages of over 50 words count too."""
+    marked = remove_repeats_and_mark_passages(read_table(spark, data_dir, "documents"))
+    size = total(F.transform("passages", lambda passage: passage["stop"] - passage["start"]))
+    return marked.select(*_removals(), (F.size("passages") > 0).alias("has_passage"), size.alias("n_passage_bytes"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +128,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _removals() -> list[Column]:
+    return [
+        F.col("doc_id"),
+        F.col("n_bytes"),
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    ]
+
+
 def _predictions(threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
     return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted.alias("predicted")]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from adweave.errors import SettingsError
 from adweave.llm.arrays import Texts, expand, lists, owners
 from adweave.llm.columns import DOCUMENT_KEY, columns_besides, document_key
-from adweave.llm.spans import CUT_COLUMNS, cut_spans, merge_spans
+from adweave.llm.spans import CUT_COLUMNS, SPANS, batch_spans, cut_and_mark_spans, cut_spans, merge_spans
 from adweave.llm.suffix_sort import WORD, anchored_pieces, compare_bucket, lead_hashes
 from adweave.llm.tasks import map_batches, map_texts, text_batches, text_bytes, whole_groups
 from adweave.storage import WorkFolder, materialize, work_folder
@@ -36,6 +36,7 @@ from adweave.storage import WorkFolder, materialize, work_folder
 WINDOW_BYTES = 400
 PASSAGE_WORDS = 50
 PASSAGE_WINDOW_BYTES = 240
+SHORTEST_PASSAGE_BYTES = 2 * PASSAGE_WORDS + 1
 LEAD_BYTES = 64
 BUCKET_SUFFIXES = 25_000
 CROWDED_SHARE = 0.25
@@ -70,6 +71,20 @@ def is_passage(run: bytes) -> bool:
     return len(run) >= WINDOW_BYTES or len(run.split()) > PASSAGE_WORDS
 
 
+def remove_repeats_and_mark_passages(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """`remove_repeats`, followed by `passages`: the repeated byte ranges of the input for which `is_passage` holds.
+
+    Over 50 words can take much less than 400 bytes, and are then not removed. A second search looks for
+    strings as short as 51 words can be, so it misses none. Repeats that touch or overlap count as one range.
+    """
+    keyed = _keyed(docs, F.struct(columns_besides(carry, [*CUT_COLUMNS, "passages"])))
+    long = _spans(keyed, WINDOW_BYTES, BUCKET_SUFFIXES)
+    short = _spans(keyed, SHORTEST_PASSAGE_BYTES, BUCKET_SUFFIXES, known=long).withColumnRenamed("spans", "short")
+    marks = F.flatten(F.array_compact(F.array("spans", "short")))
+    both = keyed.join(long, "key", "left").join(short, "key", "left").withColumn("marks", marks)
+    return cut_and_mark_spans(both, ["row"], is_passage).select("row.*", *CUT_COLUMNS, F.col("marks").alias("passages"))
+
+
 def without_repeats(
     docs: DataFrame, window: int = PASSAGE_WINDOW_BYTES, only: Callable[[bytes], bool] = is_passage
 ) -> DataFrame:
@@ -90,15 +105,25 @@ def without_repeats(
 def _with_spans(docs: DataFrame, row: Column, window: int, bucket_suffixes: int) -> DataFrame:
     if window < WORD or bucket_suffixes < 1:
         raise SettingsError(f"A window needs at least {WORD} bytes, and a bucket at least one suffix.")
-    keyed = docs.select(document_key().alias("key"), "text", row.alias("row"))
-    with work_folder(docs.sparkSession) as folder:
-        repeats = _repeated_ranges(keyed, window, bucket_suffixes, folder)
-        spans = materialize(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    return keyed.join(spans, "key", "left")
+    keyed = _keyed(docs, row)
+    return keyed.join(_spans(keyed, window, bucket_suffixes), "key", "left")
+
+
+def _keyed(docs: DataFrame, row: Column) -> DataFrame:
+    return docs.select(document_key().alias("key"), "text", row.alias("row"))
+
 
+def _spans(keyed: DataFrame, window: int, bucket_suffixes: int, known: DataFrame | None = None) -> DataFrame:
+    """For each `key`, the `spans` that cover its repeated windows. Those within `known` spans may be left out."""
+    with work_folder(keyed.sparkSession) as folder:
+        repeats = _repeated_ranges(keyed, window, bucket_suffixes, folder, known)
+        return materialize(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
-def _repeated_ranges(keyed: DataFrame, window: int, bucket_suffixes: int, folder: WorkFolder) -> DataFrame:
-    """Ranges `key`, `start`, `stop` that together cover exactly the repeated windows."""
+
+def _repeated_ranges(
+    keyed: DataFrame, window: int, bucket_suffixes: int, folder: WorkFolder, known: DataFrame | None
+) -> DataFrame:
+    """Ranges `key`, `start`, `stop` that, together with any `known` spans, cover exactly the repeated windows."""
     lead = min(LEAD_BYTES, max(window // 2 // WORD, 1) * WORD)
     is_repeat = F.col("piece").isNull()
 
@@ -109,7 +134,7 @@ def _repeated_ranges(keyed: DataFrame, window: int, bucket_suffixes: int, folder
         dealt = _range_partitioned(ranges, lead, bucket_suffixes)
         return stored(dealt, partial(_compare, window, lead, bucket_suffixes, single_windows))
 
-    wanted = keyed.join(_shared_leads(keyed, window, lead, folder), "key").select(text_bytes(), "key", "leads")
+    wanted = keyed.join(_shared_leads(keyed, window, lead, folder, known), "key").select(text_bytes(), "key", "leads")
     cut = stored(wanted, partial(_cut_pieces, window, lead))
     forward = compared(cut, single_windows=False)
     backward = compared(forward, single_windows=True)
@@ -120,11 +145,18 @@ def _repeated_ranges(keyed: DataFrame, window: int, bucket_suffixes: int, folder
     return cut.unionByName(forward).where(is_repeat).select("key", "start", "stop").unionByName(restored)
 
 
-def _shared_leads(keyed: DataFrame, window: int, lead: int, folder: WorkFolder) -> DataFrame:
-    """For each `key`, the hashes of those of its `leads` that the corpus holds more than once."""
-    listed = folder.keep(map_texts(keyed, partial(_list_leads, window, lead), "leads array<long>", ["key"]))
-    leads = listed.select("key", F.explode("leads").alias("lead"))
-    shared = folder.keep(leads.groupBy("lead").count().where(F.col("count") > 1).select("lead"))
+def _shared_leads(keyed: DataFrame, window: int, lead: int, folder: WorkFolder, known: DataFrame | None) -> DataFrame:
+    """For each `key`, the hashes of those of its `leads` that the corpus holds more than once.
+
+    A lead whose pieces all lie within `known` spans can show no new repeat, and is left out.
+    """
+    docs = keyed.withColumn("spans", F.lit(None).cast(SPANS)) if known is None else keyed.join(known, "key", "left")
+    schema = "open array<long>, covered array<long>"
+    listed = folder.keep(map_texts(docs, partial(_list_leads, window, lead), schema, ["key"], [F.col("spans")]))
+    placed = F.posexplode(F.concat("open", "covered")).alias("place", "lead")
+    leads = listed.withColumn("n_open", F.size("open")).select("key", "n_open", placed)
+    is_needed = (F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_open"))
+    shared = folder.keep(leads.groupBy("lead").agg(is_needed.alias("is_needed")).where("is_needed").select("lead"))
     return leads.join(shared, "lead", "left_semi").groupBy("key").agg(F.collect_set("lead").alias("leads"))
 
 
@@ -157,14 +189,21 @@ def _suffix(length: int | None = None) -> Column:
     return F.substr("piece", F.col("anchor") + 1, None if length is None else F.lit(length))
 
 
-def _list_leads(window: int, lead: int, texts: Texts) -> list[pa.Array]:
+def _list_leads(window: int, lead: int, texts: Texts, known: pa.Array) -> list[pa.Array]:
+    """The leads of a text's pieces that reach beyond its `known` spans, and the leads of the others."""
+    starts, anchors, stops = anchored_pieces(texts, window, lead)
+    known_starts, known_stops = merge_spans(texts.offsets, *batch_spans(texts.offsets, known))
+    is_open = stops > np.append(0, known_stops)[np.searchsorted(known_starts, starts, "right")]
+    return [_leads_at(texts, anchors[is_open], lead), _leads_at(texts, anchors[~is_open], lead)]
+
+
+def _leads_at(texts: Texts, anchors: np.ndarray, lead: int) -> pa.Array:
     """The lead of each of a text's anchors, at most twice: that is enough to show it shared."""
-    _, anchors, _ = anchored_pieces(texts, window, lead)
     docs, hashes = owners(texts.offsets, anchors), lead_hashes(texts, anchors, lead)
     hashes = hashes[np.lexsort([hashes, docs])]
     needed = np.ones(len(docs), bool)
     needed[2:] = (docs[2:] != docs[:-2]) | (hashes[2:] != hashes[:-2])
-    return [lists(np.searchsorted(docs[needed], np.arange(len(texts) + 1)), hashes[needed])]
+    return lists(np.searchsorted(docs[needed], np.arange(len(texts) + 1)), hashes[needed])
 
 
 def _cut_pieces(window: int, lead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -15,6 +15,8 @@ from adweave.llm.tasks import map_texts
 SPANS = "array<struct<start: long, stop: long>>"
 CUT_COLUMNS = ("n_bytes", "spans", "kept_bytes", "kept_text")
 
+_CUT_SCHEMA = f"n_bytes long, spans {SPANS}, kept_bytes binary, kept_text string"
+
 
 def cut_spans(docs: DataFrame, carry: Sequence[str] = ("doc_id",), only: Callable[[bytes], bool] = bool) -> DataFrame:
     """Merge the byte ranges `spans` of each `text`, and remove those whose bytes `only` accepts. Null means none.
@@ -22,8 +24,13 @@ def cut_spans(docs: DataFrame, carry: Sequence[str] = ("doc_id",), only: Callabl
     Returns the `carry` columns, the text's `n_bytes`, the removed `spans`, exactly the `kept_bytes`,
     and `kept_text`, which also lacks the rest of any character that a span cut through.
     """
-    schema = f"n_bytes long, spans {SPANS}, kept_bytes binary, kept_text string"
-    return map_texts(docs, partial(_cut, only), schema, carry, [F.col("spans")])
+    return map_texts(docs, partial(_cut, only), _CUT_SCHEMA, carry, [F.col("spans")])
+
+
+def cut_and_mark_spans(docs: DataFrame, carry: Sequence[str], is_marked: Callable[[bytes], bool]) -> DataFrame:
+    """`cut_spans`, followed by those of the merged byte ranges `marks` that `is_marked` accepts. Marks cut nothing."""
+    schema = f"{_CUT_SCHEMA}, marks {SPANS}"
+    return map_texts(docs, partial(_cut_and_mark, is_marked), schema, carry, [F.col("spans"), F.col("marks")])
 
 
 def merge_spans(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,3 +66,8 @@ def _cut(only: Callable[[bytes], bool], texts: Texts, spans: pa.Array) -> list:
         kept_bytes.append(b"".join(parts))
         kept_text.append("".join(part.decode(errors="ignore") for part in parts))
     return [texts.lengths, removals, kept_bytes, kept_text]
+
+
+def _cut_and_mark(is_marked: Callable[[bytes], bool], texts: Texts, spans: pa.Array, marks: pa.Array) -> list:
+    _, accepted, _, _ = _cut(is_marked, texts, marks)
+    return [*_cut(bool, texts, spans), accepted]

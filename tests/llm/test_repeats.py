@@ -1,4 +1,7 @@
 import random
+import re
+import string
+from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
 from os.path import commonprefix
@@ -12,7 +15,7 @@ from hypothesis import strategies as st
 from adweave.errors import SettingsError
 from adweave.llm import queries, repeats
 from adweave.llm.arrays import Texts
-from adweave.llm.repeats import remove_repeats, without_repeats
+from adweave.llm.repeats import remove_repeats, remove_repeats_and_mark_passages, without_repeats
 from adweave.llm.suffix_sort import anchored_pieces, sort_strings
 from adweave.llm.tasks import whole_groups
 from tests.llm import brute_force
@@ -117,3 +120,45 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_rows):
         for doc_id, size, runs, kept in brute_force.remove_repeats(sample_rows, 400)
     ]
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(expected)
+
+
+def passage_sizes(rows):
+    """Each row's bytes in passages, from a count of all strings as long as 51 words of one letter."""
+    texts = [(text or "").encode() for _, text in rows]
+    seen = Counter(hash(text[at : at + 101]) for text in texts for at in range(len(text) - 100))
+    for text in texts:
+        repeated = bytearray(len(text))
+        for at in range(len(text) - 100):
+            if seen[hash(text[at : at + 101])] > 1:
+                repeated[at : at + 101] = b"\1" * 101
+        runs = [text[slice(*run.span())] for run in re.finditer(b"\1+", repeated)]
+        yield sum(len(run) for run in runs if len(run) >= 400 or len(run.split()) > 50)
+
+
+def test_short_passages_are_marked_even_if_their_copy_is_removed(spark):
+    passage, phrase = " ".join(string.ascii_letters[:51]), " ".join(string.ascii_letters[:1:-1])
+    copied = f"{prose(1, 100)}<{passage}>{prose(2, 100)}"
+    rows = [(1, f"({passage})"), (2, copied), (3, copied), (4, f"({phrase})"), (5, f"[{phrase}]")]
+    result = remove_repeats_and_mark_passages(documents(spark, rows)).collect()
+    whole = [(0, len(copied.encode()))]
+    assert {row.doc_id: row.passages for row in result} == {1: [(1, 102)], 2: whole, 3: whole, 4: [], 5: []}
+    assert {row.doc_id: row.kept_text for row in result} == dict(rows) | {2: "", 3: ""}
+
+
+def test_marking_odd_rows_and_no_rows(odd_docs, no_docs):
+    docs = with_clashes(odd_docs, "spans", "short", "marks", "passages")
+    result = remove_repeats_and_mark_passages(docs, docs.columns).collect()
+    sizes = [(row.doc_id, sum(stop - start for start, stop in row.passages)) for row in result]
+    assert bag(sizes) == bag(zip((doc_id for doc_id, _ in ODD_ROWS), passage_sizes(ODD_ROWS), strict=True))
+    assert remove_repeats_and_mark_passages(no_docs).collect() == []
+
+
+def test_the_report_with_passages_on_the_sample(spark, sample_dir, sample_rows):
+    removals = brute_force.remove_repeats(sample_rows, 400)
+    expected = [
+        (doc_id, size, size - len(kept), runs, sha256(kept).hexdigest(), marked > 0, marked)
+        for (doc_id, size, runs, kept), marked in zip(removals, passage_sizes(sample_rows), strict=True)
+    ]
+    report = queries.repeated_bytes_and_words(spark, sample_dir).collect()
+    assert bag(report) == bag(expected)
+    assert any(row.has_passage and not row.n_removed for row in report)
