license_mentions: spend less CPU on each word

Symptom: The licence scan took 279 CPU seconds a GB, although it shuffles almost nothing and few documents name a licence.
Evidence: Its two passes cost the same (69 and 70 JVM seconds on 0.51 GB); a profile put most of that in translate() and a word pattern made of character ranges, and some in a lambda run on every word.
Fix: Fold case with lower() when all template words are ASCII, list the word breaks so that Java looks them up in one table, and run the lambda only on documents that hold an indexed word.
Effect: at 0.6 GB of input CPU 1175 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11472 -> 1376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 129 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 443 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import json
+import re
 import string
 from collections.abc import Callable, Iterable, Sequence
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 LOWER_CASE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, but tests each range of a class by itself, which is far slower.
+_WORD_BREAKS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match(LOWER_CASE_WORD, chr(code)))
 
 
 def whole_text() -> Column:
@@ -22,10 +25,19 @@ def spaced_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
 
 
-def folded_words(text: Column) -> Column:
-    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(LOWER_CASE_WORD), 0)
+def folded_words(text: Column, sought: Iterable[str] | None = None) -> Column:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
+
+    Pass `sought` if the words are only counted and compared with those. If all of them are ASCII, other
+    letters are lowered too, which is much cheaper and changes neither a count nor a comparison.
+    """
+    if sought is not None and all(word.isascii() for word in sought):
+        # No other character is lowered to plain ASCII. The collation keeps the executor's locale out of it.
+        guarded = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+        folded = F.collate(F.lower(F.collate(guarded, "UNICODE")), "UTF8_BINARY")
+    else:
+        folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(folded, F.lit(f"[^{_WORD_BREAKS}]+"), 0)
 
 
 def document_key() -> Column:

@@ -39,7 +39,8 @@ def with_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
     """
     if not templates:
         raise SettingsError("A licence scan needs at least one template.")
-    weights = idf_weights(docs, sorted({word for template in templates for word in words_of(template.text)}))
+    vocabulary = sorted({word for template in templates for word in words_of(template.text)})
+    weights = idf_weights(docs, vocabulary)
 
     def summary(words: Column, matches: Column) -> Column:
         labels, best = F.sort_array(F.array_distinct(matches["label"])), F.array_max(matches["coverage"])
@@ -48,12 +49,13 @@ def with_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
     def scan(words: Column) -> Column:
         return let(_matches(words, templates, weights), lambda matches: summary(words, matches))
 
-    return with_fields(docs, let(folded_words(whole_text()), scan), ["n_words", "matches", "labels", "score"])
+    scanned = let(folded_words(whole_text(), vocabulary), scan)
+    return with_fields(docs, scanned, ["n_words", "matches", "labels", "score"])
 
 
 def idf_weights(docs: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
     """Each word's inverse document frequency over all of `docs`, in thousandths and at least 1."""
-    used = F.array_intersect(folded_words(whole_text()), constant(vocabulary, "array<string>"))
+    used = F.array_intersect(folded_words(whole_text(), vocabulary), constant(vocabulary, "array<string>"))
     users, count = dict(docs.select(F.explode(used).alias("word")).groupBy("word").count().collect()), docs.count()
     return {word: 1 + round(1000 * math.log((count + 1) / (users.get(word, 0) + 0.5))) for word in vocabulary}
 
@@ -104,7 +106,9 @@ def _candidates(words: Column, index: Mapping[str, list[dict]]) -> Column:
     def proposals(place: Column) -> Column:
         return F.transform(postings[words[place]], lambda at: F.shiftleft(place - at["offset"], 32) + at["template"])
 
-    places = F.filter(indices(F.size(words)), lambda place: words[place].isin(list(index)))
+    # Spark interprets a lambda word by word, so a document without any indexed word is spared it.
+    searched = F.when(F.arrays_overlap(words, F.map_keys(postings)), F.size(words)).otherwise(0)
+    places = F.filter(indices(searched), lambda place: words[place].isin(list(index)))
     return F.sort_array(F.array_distinct(F.flatten(F.transform(places, proposals))))
 
 

@@ -1,9 +1,13 @@
 """The notices here are altered and put into files made up for the tests."""
 
+import sys
+
 import pytest
+from pyspark.sql import functions as F
 
 from adweave.errors import SettingsError
 from adweave.llm import queries
+from adweave.llm.columns import folded_words
 from adweave.llm.license_templates import NOTICES, LicenseTemplate, exact_name
 from adweave.llm.licenses import idf_weights, rare_word_index, with_licenses
 from tests.llm import brute_force
@@ -62,6 +66,44 @@ def test_odd_rows(spark, tmp_path):
     assert_reports_mentions(spark, str(tmp_path), rows)
 
 
+def test_ascii_templates_are_found_without_the_slow_steps(odd_docs, capsys):
+    with_licenses(odd_docs).explain()
+    plan = capsys.readouterr().out
+    assert "translate(" not in plan and r"\x00-" not in plan and "arrays_overlap(" in plan
+
+
+def test_lowering_all_letters_changes_no_ascii_word_and_no_position(spark):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    texts = [" A".join(characters[first : first + 10_000]) for first in range(0, len(characters), 10_000)]
+
+    def ascii_words(words):
+        return [word if word.isascii() else None for word in words]
+
+    found = dict(documents(spark, enumerate(texts)).select("doc_id", folded_words(F.col("text"), ["a"])).collect())
+    for number, text in enumerate(texts):
+        assert ascii_words(found[number]) == ascii_words(brute_force.folded_words(text))
+
+
+def test_the_locale_and_broken_bytes_hide_no_name(spark):
+    # The invalid UTF-8 is made up for the test.
+    texts = ["MIT LICENSE é".encode(), "MİT LICENSE".encode(), b"\xe2\x84 MIT License \xf0", b"MIT\xff License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    locale = spark._jvm.com.ibm.icu.util.ULocale
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr_TR"))
+    try:
+        found = {row.doc_id: (row.n_words, row.labels) for row in with_licenses(docs).collect()}
+    finally:
+        locale.setDefault(usual)
+    assert found == {0: (3, ["mit"]), 1: (2, []), 2: (4, ["mit"]), 3: (2, [])}
+
+
+def test_only_ascii_letters_match_in_either_case(spark):
+    expected = {"LICENCE État": ["etalab"], "licence état": [], "licence etat": [], "": [], None: []}
+    scanned = with_licenses(documents(spark, enumerate(expected)), [exact_name("etalab", "Licence État")])
+    assert {row.text: row.labels for row in scanned.collect()} == expected
+
+
 def test_an_empty_corpus_and_a_faulty_template(no_docs):
     assert with_licenses(no_docs).collect() == []
     with pytest.raises(SettingsError):
