@@ -1,9 +1,9 @@
-"""How a table's partition column is written into folder names and read back."""
+"""How a table's partition column is written into folder names, read back, and shared out among tasks."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,3 +43,21 @@ def is_among(value: Column, partitions: Collection[Partition]) -> Column:
     """Whether `value` is one of `partitions`, which may include None."""
     listed = value.isin([partition for partition in partitions if partition is not None])
     return listed | value.isNull() if None in partitions else listed
+
+
+def in_whole_partitions(rows: DataFrame, column: str, sizes: Mapping[Partition, int], share: float) -> DataFrame:
+    """Deal `rows` out by their partition `column` without sampling them, and add the number of their `_task`.
+
+    `sizes` has the rows of each partition. Neighbouring partitions fill a task with up to `share` rows,
+    and a larger one gets a task of its own. Null comes first, and Spark sends its null number to task 0.
+    """
+    ends, filled = [], 0
+    for partition in sorted(sizes, key=lambda partition: (partition is not None, partition)):
+        filled += sizes[partition]
+        if ends and filled <= share:
+            ends[-1] = partition
+        else:
+            ends.append(partition)
+            filled = sizes[partition]
+    task = F.coalesce(*(F.when(F.col(column) <= end, number) for number, end in enumerate(ends)))
+    return rows.withColumn("_task", task).repartitionById(len(ends), "_task")

@@ -19,6 +19,7 @@ import json
 import logging
 import math
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -33,7 +34,8 @@ from adweave.errors import DuplicateKeyError, SettingsError, TableStateError
 from adweave.functions.names import quoted_name
 from adweave.operators.broadcasts import fits_broadcast
 from adweave.operators.keys import join_on, per_key
-from adweave.sinks.partitions import Partition, folder_name, folder_value, is_among, stored_value
+from adweave.operators.skew import ROWS_PER_TASK
+from adweave.sinks.partitions import Partition, folder_name, folder_value, in_whole_partitions, is_among, stored_value
 from adweave.storage import Location, WorkFolder
 
 log = logging.getLogger(__name__)
@@ -51,6 +53,7 @@ _BOOKKEEPING = (_LAYOUT, f".{_LAYOUT}", "_SUCCESS", "._SUCCESS", "_temporary", "
 _REPEATED_KEY = "repeated key "
 
 Note = Mapping[str, Any]
+Sizes = Counter[Partition]
 
 
 class PartitionedTable:
@@ -118,9 +121,9 @@ class PartitionedTable:
                 stored = join_on(stored, F.broadcast(clusters), shared, "semi")
         return join_on(stored, rows.select(*self.key), self.key, "semi")
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions in which `rows` fall."""
-        return [partition for (partition,) in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> Sizes:
+        """The partitions in which `rows` fall, with their number in each."""
+        return Counter(dict(rows.groupBy(self.partition_by).count().collect()))
 
     def require_same_layout(self) -> None:
         """Raise unless the table is empty or was built with these columns, this key and this partition column."""
@@ -152,15 +155,15 @@ class PartitionedTable:
             raise SettingsError(f"{self.location.path} has no key to merge on.")
         with self._change(whole_table=False) as stage:
             incoming = stage.keep(self._conformed(self._check_key(rows)))
-            counts = dict(incoming.groupBy(self.partition_by).count().collect())
+            counts = self.partitions_of(incoming)
             if counts:
                 losing = self._partitions_left_by(incoming, counts)
                 stored = self.read([*counts, *losing])
-                staying = stage.keep(self._not_replaced(stored, incoming, sum(counts.values())))
-                emptied = [losing[gone] for gone in losing.keys() - self.partitions_of(staying)] if losing else []
-                note = {**(note or {}), "rows": sum(counts.values())}
-                self._commit(stage, whole_table=False, note=note, emptied=emptied)
-        return sum(counts.values())
+                staying = self.partitions_of(stage.keep(self._not_replaced(stored, incoming, counts.total(), counts)))
+                emptied = [name for partition, name in losing.items() if partition not in staying]
+                note = {**(note or {}), "rows": counts.total()}
+                self._commit(stage, whole_table=False, note=note, emptied=emptied, sizes=counts + staying)
+        return counts.total()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows`, which may derive from this table, the content of the partitions in which they fall.
@@ -236,12 +239,15 @@ class PartitionedTable:
         counted = rows.withColumn("_copies", F.count("*").over(per_key(self.key, rows.columns)))
         return counted.where(F.assert_true(F.col("_copies") == 1, F.concat(F.lit(_REPEATED_KEY), example)).isNull())
 
-    def _not_replaced(self, stored: DataFrame, incoming: DataFrame, incoming_count: int) -> DataFrame:
+    def _not_replaced(
+        self, stored: DataFrame, incoming: DataFrame, incoming_count: int, incoming_sizes: Sizes | None = None
+    ) -> DataFrame:
         """The stored rows whose keys are not among the incoming ones.
 
         Too many keys for a broadcast are met in ranges of the table's own order. A join would scatter
         the stored rows, which then compress far worse in this shuffle and the next. Within a range the
         partition column is sorted last, which puts a product's days and their repeated names side by side.
+        Given the `incoming_sizes`, small partitions form those ranges without a sample.
         """
         keys = incoming.select(*self.key)
         if incoming_count <= MAX_ROWS_OF_SMALL_CHANGE:
@@ -249,8 +255,25 @@ class PartitionedTable:
         order = [column for column in self._order() if column in self.key]
         both = stored.unionByName(keys.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
         partition_last = sorted(order, key=lambda column: column == self.partition_by)
-        rivals = F.count("_incoming").over(Window.partitionBy(*partition_last))
-        return both.repartitionByRange(*order).withColumn("_rivals", rivals).where("_rivals = 0").select(stored.columns)
+        if incoming_sizes and (sizes := self._sizes_if_small(stored, incoming_sizes)):
+            share = sizes.total() / int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            dealt, group = in_whole_partitions(both, self.partition_by, sizes, share), [*partition_last, "_task"]
+        else:
+            dealt, group = both.repartitionByRange(*order), partition_last
+        rivals = F.count("_incoming").over(Window.partitionBy(*group))
+        return dealt.withColumn("_rivals", rivals).where("_rivals = 0").select(stored.columns)
+
+    def _sizes_if_small(self, stored: DataFrame, incoming: Sizes) -> Sizes | None:
+        """The stored and incoming rows of each partition, or None unless each can be merged whole in one task.
+
+        Such a partition fills at most one task and one core's share of the work. Counting the stored rows
+        decodes no column, whereas Spark's sample for ranges decodes all of them.
+        """
+        if self.partition_by not in self.key or max(incoming.values()) > ROWS_PER_TASK:
+            return None
+        sizes = incoming + self.partitions_of(stored)
+        most = min(ROWS_PER_TASK, sizes.total() / self.spark.sparkContext.defaultParallelism)
+        return sizes if max(sizes.values()) <= most else None
 
     def _partitions_left_by(self, incoming: DataFrame, receiving: Collection[Partition]) -> dict[Partition, str]:
         """The partitions that lose rows to `incoming` and receive none, with the names of their folders."""
@@ -297,19 +320,28 @@ class PartitionedTable:
         stage.move_to(self.location)
         return row_count
 
-    def _commit(self, stage: WorkFolder, *, whole_table: bool, note: Note, emptied: Sequence[str] = ()) -> None:
+    def _commit(
+        self,
+        stage: WorkFolder,
+        *,
+        whole_table: bool,
+        note: Note,
+        emptied: Sequence[str] = (),
+        sizes: Sizes | None = None,
+    ) -> None:
         manifest = {"whole_table": whole_table, "emptied": emptied, "layout": self._layout(), "note": note}
         (stage / _MANIFEST).write_text(json.dumps(manifest))
-        self._publish(stage, manifest)
+        self._publish(stage, manifest, sizes)
         stage.remove(_MANIFEST)
 
-    def _publish(self, stage: Location, manifest: Note) -> None:
+    def _publish(self, stage: Location, manifest: Note, sizes: Sizes | None = None) -> None:
         if manifest["layout"] != self._layout():
             raise TableStateError(f"Finish the write in {stage.path} with the settings that it was started with.")
         rows = self._staged_rows(stage)
         few = min(self.spark.sparkContext.defaultParallelism, MAX_WRITERS_OF_SMALL_CHANGE)
-        writers = max(few, stage.size() // TARGET_FILE_BYTES, math.ceil(rows.count() / ROWS_PER_WRITER))
-        self._overwrite(self._clustered(rows, writers, F.col("_metadata.row_index")), manifest["whole_table"])
+        row_count = sizes.total() if sizes else rows.count()
+        writers = max(few, stage.size() // TARGET_FILE_BYTES, math.ceil(row_count / ROWS_PER_WRITER))
+        self._overwrite(self._clustered(rows, writers, F.col("_metadata.row_index"), sizes), manifest["whole_table"])
         for name in manifest["emptied"]:
             self._no_rows().drop(self.partition_by).write.parquet((self.location / name).path, mode="overwrite")
         self._record_layout(self.location)
@@ -320,13 +352,17 @@ class PartitionedTable:
     def _order(self) -> list[str]:
         return list(dict.fromkeys([self.partition_by, *self.cluster_by, *self.key]))
 
-    def _clustered(self, rows: DataFrame, writers: int | None, origin: Column) -> DataFrame:
+    def _clustered(self, rows: DataFrame, writers: int | None, origin: Column, sizes: Sizes | None = None) -> DataFrame:
         """Cut the rows into equal, sorted ranges, so that a large day or campaign spans several files.
 
         The rest of the key, or else a row's `origin`, splits a range of equal cluster values. Both
-        stay the same when a task is retried.
+        stay the same when a task is retried. To find the ranges, Spark reads all rows once more.
+        That is spared if the partitions' `sizes` are known and none exceeds a writer's share.
         """
         order = self._order()
+        if sizes and max(sizes.values()) <= (share := sizes.total() / writers):
+            dealt = in_whole_partitions(rows, self.partition_by, sizes, share)
+            return self._in_folders(dealt.drop("_task")).sortWithinPartitions(*order)
         ranges = order if self.key else [*order, "_origin"]
         rows = self._in_folders(rows.withColumn("_origin", origin))
         dealt = rows.repartitionByRange(writers, *ranges) if writers else rows.repartitionByRange(*ranges)

@@ -65,7 +65,7 @@ def start_daily_totals(
             current = PartitionedTable(target.location / "current_campaigns", rows.schema, key=CAMPAIGN_DAY)
             keep_greatest(current, rows)
             written = current.read(current.partitions_of(fetches)).where(F.col("_run_id") == label)
-        _recount(table, current, current.partitions_of(written))
+        _recount(table, current, list(current.partitions_of(written)))
 
     return start_feeding(raw, table, apply_batch, every=every)
 

@@ -1,6 +1,7 @@
 """The routes that large inputs take, tried on small ones by lowering what counts as large."""
 
 import re
+from collections import Counter
 from importlib import import_module
 
 import pytest
@@ -16,6 +17,7 @@ from adweave.plans.replay import rehearse_restart
 from adweave.query_index import ready_made_queries
 from adweave.reports import BATCH_ID, CAMPAIGN, RUNTIME
 from adweave.sinks import PartitionedTable
+from adweave.sinks.partitions import in_whole_partitions
 from adweave.storage import Location
 from tests.comparison import assert_matches_sql
 from tests.rows import bag, campaign_row, day, stored_files
@@ -140,6 +142,52 @@ def test_a_large_merge_keeps_the_stored_rows_in_order(spark, table, plan_of):
     assert bag(staying) == {(None, 1, "old"): 1}
 
 
+def days_of(note, ids):
+    return [(on, number, note) for on in [None, *map(day, range(19))] for number in ids]
+
+
+def test_small_days_are_merged_and_written_without_a_sample(spark, table, plan_of, monkeypatch):
+    table.replace(spark.createDataFrame([*days_of("old", [None, 3]), (day(30), 1, "old")], SCHEMA))
+    untouched = stored_files(table.location / f"date={day(30)}")
+    new = [*days_of("new", [2, None]), (day(40), 1, "new")]
+    incoming = spark.createDataFrame(new, SCHEMA)
+    monkeypatch.setattr("adweave.sinks.table.MAX_ROWS_OF_SMALL_CHANGE", 0)
+    monkeypatch.setattr(type(incoming), "repartitionByRange", lambda *_: pytest.fail("The rows were sampled."))
+
+    for _ in range(2):
+        assert table.upsert(incoming) == len(new)
+        assert bag(table.read()) == dict.fromkeys([*new, *days_of("old", [3]), (day(30), 1, "old")], 1)
+    assert [row.id for row in table.read([None]).collect()] == [None, 2, 3]
+    assert untouched and untouched.items() <= stored_files(table.location).items()
+    staying = table._not_replaced(table.read(), incoming, len(new), table.partitions_of(incoming))
+    assert plan_of(staying).count("Exchange") == 1
+
+
+def test_a_large_stored_day_is_still_cut_into_ranges_by_a_merge(spark, table, plan_of, monkeypatch):
+    monkeypatch.setattr("adweave.sinks.table.MAX_ROWS_OF_SMALL_CHANGE", 0)
+    table.replace(spark.range(8000).withColumns({"date": F.lit(day(0)), "note": F.lit("old")}))
+    incoming = spark.createDataFrame(days_of("new", [1]), SCHEMA)
+    staying = table._not_replaced(table.read(), incoming, 20, table.partitions_of(incoming))
+    assert re.findall(r"Exchange (\w+)", plan_of(staying)) == ["rangepartitioning"]
+    table.upsert(incoming)
+    assert bag(table.read(), "note") == {("old",): 7999, ("new",): 20}
+    assert len(stored_files(table.location / f"date={day(0)}")) > 1
+
+
+@pytest.mark.parametrize(
+    ("sizes", "tasks"),
+    [
+        ({"é": 1, "b": 5, "a": 2, "": 1, None: 2, "c": 2}, {None: 0, "": 0, "a": 1, "b": 2, "c": 3, "é": 3}),
+        ({"a": 1, None: 3}, {None: 0, "a": 1}),
+        ({None: 1}, {None: 0}),
+    ],
+)
+def test_neighbouring_partitions_share_a_task_up_to_its_share(spark, sizes, tasks):
+    rows = spark.createDataFrame([(note,) for note in Counter(sizes).elements()], "note string")
+    dealt = in_whole_partitions(rows, "note", sizes, share=3)
+    assert set(bag(dealt.select("note", F.spark_partition_id()))) == set(tasks.items())
+
+
 def test_rows_that_compress_well_still_get_enough_writers(spark, table, monkeypatch):
     monkeypatch.setattr("adweave.sinks.table.ROWS_PER_WRITER", 500)
     rows = spark.range(8000).withColumns({"date": F.lit(day(0)), "note": F.lit("")})
