@@ -110,15 +110,18 @@ class PartitionedTable:
     def read_rivals(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with `rows`.
 
-        Too many keys for a broadcast mostly have few cluster values, as in the history of one source.
-        Stored rows with other values are then dropped where they lie, so the join does not shuffle the whole table.
+        Even many keys mostly have few cluster values, as in the history of one source. Stored rows with
+        other values are dropped where they lie, so the join does not shuffle the whole table. The values are
+        broadcast as hashes, so those of a small change fit without a check.
         """
-        stored = self.read(self.partitions_of(rows) if self.partition_by in self.key else None)
+        sizes = self.partitions_of(rows) if self.partition_by in self.key else None
+        stored, is_small = self.read(sizes), sizes is not None and sizes.total() <= MAX_ROWS_OF_SMALL_CHANGE
         shared = [column for column in self.key if column in self.cluster_by and column != self.partition_by]
-        if shared and rows.count() > MAX_ROWS_OF_SMALL_CHANGE:
-            clusters = rows.select(*shared).distinct()
-            if fits_broadcast(clusters):
-                stored = join_on(stored, F.broadcast(clusters), shared, "semi")
+        if shared:
+            cluster = F.xxhash64(*(F.col(column).cast(self.schema[column].dataType) for column in shared))
+            clusters = rows.select(cluster.alias("_cluster")).distinct()
+            if is_small or fits_broadcast(clusters):
+                stored = stored.join(F.broadcast(clusters), cluster == F.col("_cluster"), "semi")
         return join_on(stored, rows.select(*self.key), self.key, "semi")
 
     def partitions_of(self, rows: DataFrame) -> Sizes:

@@ -229,6 +229,21 @@ def test_other_clusters_are_not_shuffled_to_find_rivals(spark, table, plan_of, s
     assert bag(rivals) == dict.fromkeys(shared, 1)
 
 
+def test_a_small_change_finds_its_rivals_without_a_count_or_other_clusters(
+    spark, table, plan_of, session_settings, monkeypatch
+):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    clustered = PartitionedTable(table.location, table.schema, key=table.schema.names, cluster_by=["date", "id"])
+    shared = [(None, None, None), (day(0), None, ""), (day(0), 1, "a")]
+    clustered.replace(spark.createDataFrame([*shared, (day(0), 1, "b"), (day(0), 2, "a")], SCHEMA))
+    incoming = spark.createDataFrame([*shared, *shared, (day(0), 3, "a")], "date date, id int, note string")
+    monkeypatch.setattr(type(incoming), "count", lambda _: pytest.fail("The rows were counted again."))
+    rivals = clustered.read_rivals(incoming)
+    assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan_of(rivals))
+    assert bag(rivals) == dict.fromkeys(shared, 1)
+    assert not bag(clustered.read_rivals(incoming.limit(0)))
+
+
 def test_a_large_merge_puts_the_days_of_an_id_side_by_side(spark, table, session_settings):
     session_settings({"spark.sql.shuffle.partitions": "1"})
     stored = spark.createDataFrame([(day(number), item, "old") for number in range(3) for item in (1, 2)], SCHEMA)
